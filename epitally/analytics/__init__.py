@@ -1 +1 @@
-"""Reports, audits and models. Each takes DataFrames, returns one, and writes nothing."""
+"""Reports, audits and models. Each takes DataFrames, returns one, and changes no table."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import total
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar
 from epitally.operators.rows import all_present
-from epitally.session import cached
+from epitally.session import checkpointed
 
 STATES_PER_TASK = 20_000
 MAX_ITERATIONS = 100
@@ -40,8 +40,7 @@ def curve_shapes(history: DataFrame) -> DataFrame:
 
 def cluster_curves(history: DataFrame, clusters: int = 8) -> DataFrame:
     """Each state's shape, its k-means cluster, and its distance from that cluster's mean shape."""
-    with cached(curve_shapes(history)) as shapes:
-        assigned = _assign(shapes, clusters)
+    assigned = _assign(checkpointed(curve_shapes(history)), clusters)
     coordinates = assigned.select("cluster_id", F.posexplode("shape").alias("block", "share"))
     means = (
         coordinates.groupBy("cluster_id", "block")

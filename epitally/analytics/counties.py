@@ -22,13 +22,10 @@ def county_indices(records: DataFrame) -> DataFrame:
     State and population are those of the county's latest report in the window.
     """
     window = TrailingWindow(_calendar_of_reports(records), ["uid"])
-    sums = window.panel(one_report_per_day(records)).select(
-        "date",
-        "uid",
-        "state",
-        "population",
-        window.aggregate(F.count, "uid").alias("reports"),
-        *[window.total(name).alias(name) for name in DAILY_COUNTS],
+    reports = one_report_per_day(records).withColumn("reports", F.lit(1))
+    summed = ["reports", *DAILY_COUNTS]
+    sums = window.panel(reports, summed).select(
+        "date", "uid", "state", "population", *[window.total(name).alias(name) for name in summed]
     )
     return with_active_index(sums)
 
@@ -39,7 +36,8 @@ def outbreak_episodes(records: DataFrame, threshold: float = HIGH_INDEX) -> Data
     The index is taken over the county's largest population in the window.
     """
     window = TrailingWindow(_calendar_of_reports(records), ["uid"])
-    sums = window.panel(one_report_per_day(records, ["confirmed_daily", "population"])).select(
+    reports = one_report_per_day(records, ["confirmed_daily", "population"])
+    sums = window.panel(reports, ["confirmed_daily"]).select(
         "uid",
         "date",
         "position",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import total
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar
 from epitally.operators.rows import all_present
-from epitally.session import cached
+from epitally.session import checkpointed
 
 WEEK = 7
 WINDOW_WEEKS = WINDOW_DATES // WEEK
@@ -39,15 +39,15 @@ def forecast_cases(records: DataFrame) -> DataFrame:
     Where the history is too short to learn from, the forecast is the baseline.
     """
     calendar = ReportingCalendar.of(records)
-    weekly = _weekly_figures(records, calendar)
+    weekly = checkpointed(_weekly_figures(records, calendar))
     feature_weeks = min(FEATURE_WEEKS, len(calendar.dates) // WEEK - 2 * WINDOW_WEEKS)
     origins = range(2 * WINDOW_WEEKS, len(calendar.dates) // WEEK - feature_weeks + 1)
 
     log_forecast = _log_count(_window_cases(WINDOW_WEEKS))
     if feature_weeks > 0:
-        with cached(_examples(weekly, origins[:EXAMPLES_PER_COUNTY], feature_weeks)) as examples:
-            if not examples.isEmpty():
-                log_forecast = _fit(examples, _features(WINDOW_WEEKS, feature_weeks))
+        examples = _examples(weekly, origins[:EXAMPLES_PER_COUNTY], feature_weeks)
+        if not examples.isEmpty():
+            log_forecast = _fit(examples, _features(WINDOW_WEEKS, feature_weeks))
     bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(MAX_LOG_CASES))
     return weekly.where(_reported_in_window(WINDOW_WEEKS)).select(
         "uid",

@@ -10,6 +10,7 @@ from epitally.operators.validation import accepted
 from epitally.operators.versions import highest_version
 from epitally.operators.windows import window_figures
 from epitally.schemas import DAILY_COUNTS, STATE_DAILY
+from epitally.session import checkpointed
 from epitally.sources.csv_files import scan_staged_files
 
 UPLOAD = ["batch_date", "version"]
@@ -25,7 +26,7 @@ def restated_totals(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     staged_days = list_dates(staged_files, "batch_date")
     days = [day for day in staged_days if old_calendar.dates and day <= old_calendar.dates[-1]]
     uploads = highest_version(staged_files.where(F.col("batch_date").isin(days)))
-    lines = accepted(scan_staged_files(uploads), STATE_DAILY)
+    lines = checkpointed(accepted(scan_staged_files(uploads), STATE_DAILY))
     revised = history.where(~F.col("date").isin(days)).unionByName(lines)
     new_calendar = ReportingCalendar({*old_calendar.dates} - {*days} | {*list_dates(lines)})
     affected = new_calendar.affected_by(days)
@@ -55,7 +56,7 @@ def replay_runs(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     Which edition of which day each run saw is worked out on the list of uploads alone. The figures
     are summed once per edition and state, and only then joined to the runs.
     """
-    lines = accepted(scan_staged_files(staged_files), STATE_DAILY, "version")
+    lines = checkpointed(accepted(scan_staged_files(staged_files), STATE_DAILY, "version"))
     rows = lines.unionByName(history, allowMissingColumns=True).where(all_present("date"))
     # Stored history is the edition without a version.
     rows = rows.withColumn("edition", F.struct("date", "version"))

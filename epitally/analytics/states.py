@@ -45,7 +45,8 @@ def window_trends(history: DataFrame) -> DataFrame:
     both = TrailingWindow(ReportingCalendar.of(history), ["state"], 2 * WINDOW_DATES)
     current, half = replace(both, length=WINDOW_DATES), replace(both, length=WINDOW_DATES // 2)
     cases = "confirmed_daily"
-    sums = both.panel(daily_figures(history.where(all_present("state")), "state")).select(
+    daily = daily_figures(history.where(all_present("state")), "state")
+    sums = both.panel(daily, DAILY_COUNTS).select(
         "date",
         "state",
         "position",

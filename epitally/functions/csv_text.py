@@ -16,12 +16,11 @@ def non_empty_lines(content: Column) -> Column:
     return F.array_remove(F.split(content, r"\r?\n"), "")
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, unquoted and untrimmed. An empty field is null."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1), _unquote)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field, unquoted and untrimmed; null if it is empty."""
+def _unquote(field: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

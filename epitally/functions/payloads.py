@@ -16,9 +16,13 @@ def to_base64(text: Column) -> Column:
 
 def from_base64(data: Column) -> Column:
     """The text inside base64, white space aside; null unless it decodes to valid UTF-8."""
-    compact = F.regexp_replace(data, r"\s+", "")
-    padded = F.when(F.octet_length(compact) % 4 == 0, compact)
-    return F.try_validate_utf8(F.try_to_binary(padded, F.lit("base64")).cast("string"))
+
+    def decode(text: Column) -> Column:
+        return F.when(F.octet_length(text) % 4 == 0, F.try_to_binary(text, F.lit("base64")))
+
+    # Searching for white space costs more than decoding, so it is only the second attempt.
+    raw = F.coalesce(decode(data), decode(F.regexp_replace(data, r"\s+", "")))
+    return F.try_validate_utf8(raw.cast("string"))
 
 
 def parse_json_array(text: Column, element: DataType) -> Column:

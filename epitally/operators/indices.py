@@ -9,14 +9,14 @@ State names match exactly. A state without a listed area keeps its row, with a n
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import PER, case_index, totals
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar, on_latest_dates
 from epitally.operators.rollup import trim_state_names
 from epitally.operators.rows import all_present, greatest_per
-from epitally.operators.windows import TrailingWindow, daily_figures
+from epitally.operators.windows import TrailingWindow
 from epitally.schemas import DAILY_COUNTS, LEVELS, STATE_INDICES
 
 # From this active index on, a place counts as having an outbreak.
@@ -152,17 +152,22 @@ def rolling_indices(
         history, areas = trim_state_names(history), trim_state_names(areas)
     keyed = history.where(all_present("state", "date"))
 
-    by_state = TrailingWindow(calendar, ["state"], settings.window_dates)
-    rows = by_state.panel(daily_figures(keyed, "state")).select(
-        "state", "date", "population", *[by_state.total(name).alias(name) for name in DAILY_COUNTS]
+    keys = ["state"] if settings.latest_population else ["state", "population"]
+    window = TrailingWindow(calendar, keys, settings.window_dates)
+    daily = keyed.groupBy(*keys, "date").agg(
+        *totals(DAILY_COUNTS), F.max("population").alias("largest")
+    )
+    rows = window.panel(daily, DAILY_COUNTS).select(
+        "state",
+        "date",
+        F.col("largest").alias("population"),
+        *[window.total(name).alias(name) for name in DAILY_COUNTS],
     )
-    rows = join_area(rows, areas)
     if not settings.latest_population:
-        # A state may report any number of populations, so they stay rows and never form a list.
-        by_population = TrailingWindow(calendar, ["state", "population"], settings.window_dates)
-        populations = by_population.panel(keyed.select("state", "population", "date").distinct())
-        rows = populations.join(rows.drop("population"), ["state", "date"])
-    return _index_rows(rows, settings)
+        # So far, each population has only the cases that were reported along with it.
+        state_day = Window.partitionBy("state", "date")
+        rows = rows.withColumns({name: F.sum(name).over(state_day) for name in DAILY_COUNTS})
+    return _index_rows(join_area(rows, areas), settings)
 
 
 def _index_rows(rows: DataFrame, settings: IndexSettings) -> DataFrame:

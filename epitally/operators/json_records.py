@@ -38,9 +38,8 @@ def explode_records(
     """One row per element of ``objects``: its ``position`` from 1, and its fields as a ``record``."""
     exploded = rows.select(*carried, F.posexplode("objects").alias("index", "object"))
     texts = [field_text(F.col("object"), name) for name in fields]
-    return exploded.select(
-        *carried, (F.col("index") + 1).alias("position"), F.struct(*texts).alias("record")
-    )
+    records = with_costly_column(exploded, "record", F.struct(*texts))
+    return records.select(*carried, (F.col("index") + 1).alias("position"), "record")
 
 
 def field_text(item: Column, name: str) -> Column:

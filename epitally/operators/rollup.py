@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import totals
-from epitally.operators.rows import all_present, greatest_per
+from epitally.operators.rows import all_present
 from epitally.schemas import IDENTIFIERS, MEASURES
 
 # Reports carry no time of issue. Cumulative counts grow, so the highest is taken as the newest.
@@ -36,8 +36,12 @@ def one_report_per_day(
     Tie-breakers after the last wanted column cannot change the result, so they are not read.
     """
     order = COUNTY_PRECEDENCE[: 1 + max(map(COUNTY_PRECEDENCE.index, columns))]
-    keyed = records.where(all_present("uid", "date")).select("uid", "date", *order)
-    return greatest_per(keyed, ["uid", "date"], order).select("uid", "date", *columns)
+    return (
+        records.where(all_present("uid", "date"))
+        .groupBy("uid", "date")
+        .agg(F.max(F.struct(*order)).alias("report"))
+        .select("uid", "date", *[f"report.{name}" for name in columns])
+    )
 
 
 def trim_state_names(rows: DataFrame) -> DataFrame:

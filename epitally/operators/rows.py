@@ -27,19 +27,19 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregate, so each task passes on one row per key however hot the key is.
     """
-    return _one_per(rows, keys, order, F.max)
+    return _one_per(rows, keys, order, F.max_by)
 
 
 def least_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the one row that is least by the ``order`` columns."""
-    return _one_per(rows, keys, order, F.min)
+    return _one_per(rows, keys, order, F.min_by)
 
 
 def _one_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("picked"))
     return picked.select(*keys, "picked.*").select(*rows.columns)
 
 

@@ -35,8 +35,8 @@ def has_bad_measure() -> Column:
 
 def bad_measures() -> Column:
     """The names of the record's non-whole measures, in alphabetical order."""
-    flagged = [F.when(is_non_whole(field(name)), F.lit(name)) for name in sorted(MEASURES)]
-    return F.array_compact(F.array(*flagged))
+    flagged = [F.when(is_non_whole(field(name)), name).otherwise("") for name in sorted(MEASURES)]
+    return F.array_remove(F.array(*flagged), "")
 
 
 def first_failure(**checks: Column) -> Column:

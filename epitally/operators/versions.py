@@ -15,12 +15,15 @@ def highest_version(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(highest), ["batch_date", "version"], "left_semi")
 
 
-def latest_per_chunk(messages: DataFrame) -> DataFrame:
-    """The message that was published last for each chunk of each version, once."""
+def latest_per_chunk(messages: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The message that was published last for each chunk of each version, once.
+
+    Name any columns in which redeliveries differ, so that a retried task picks the same one.
+    """
     chunk = ["batch_date", "version", "chunk"]
-    return greatest_per(messages, chunk, ["publish_time", "message_id"])
+    return greatest_per(messages, chunk, ["publish_time", "message_id", *tie_breakers])
 
 
-def current_messages(messages: DataFrame) -> DataFrame:
+def current_messages(messages: DataFrame, *tie_breakers: str) -> DataFrame:
     """The messages that make up each day now, whatever order they arrived in."""
-    return latest_per_chunk(highest_version(messages))
+    return latest_per_chunk(highest_version(messages), *tie_breakers)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import totals
@@ -29,20 +29,25 @@ class TrailingWindow:
         if self.length < 1:
             raise ValueError(f"A window needs at least one date, not {self.length}.")
 
-    def panel(self, daily: DataFrame) -> DataFrame:
+    def panel(self, daily: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
         """One row per key and reporting date whose window holds a row of that key.
 
         On a date without a row of its own, ``reported`` is false and the values repeat the key's
-        latest row, that of ``report_date``. Only gaps are filled: sparse keys stay sparse.
+        latest row, that of ``report_date``. Only gaps are filled: sparse keys stay sparse. The
+        ``summed`` columns are those that :meth:`total` can be asked for.
         """
         position = F.col("position")
-        next_report = F.lead(position).over(Window.partitionBy(*self.keys).orderBy(position))
+        next_report = F.lead(position).over(self._in_order())
         reach = F.least(
             next_report - 1, position + (self.length - 1), F.lit(self.calendar.last_position)
         )
+        so_far = self._in_order().rowsBetween(Window.unboundedPreceding, 0)
+        running = {
+            f"running_{name}": F.sum(F.coalesce(name, F.lit(0))).over(so_far) for name in summed
+        }
         return (
             self.calendar.with_position(daily)
-            .withColumn("reach", reach)
+            .withColumns({"reach": reach, **running})
             .withColumnRenamed("date", "report_date")
             .withColumn("position", F.explode(F.sequence(position, "reach")))
             .withColumn("date", self.calendar.date_at(position))
@@ -50,14 +55,21 @@ class TrailingWindow:
             .drop("reach")
         )
 
+    def total(self, column: str) -> Column:
+        """The window's sum, in which nulls add 0.
+
+        It is the difference of two running sums. A sliding frame would add up every window anew.
+        """
+        running = F.col(f"running_{column}")
+        return running - F.lag(running, self.length, 0).over(self._in_order())
+
     def aggregate(self, function: Callable[[Column], Column], column: str) -> Column:
-        """An aggregate over the reported values in each panel row's window."""
-        frame = Window.partitionBy(*self.keys).orderBy("position").rangeBetween(1 - self.length, 0)
+        """Any other aggregate over the reported values in the window."""
+        frame = self._in_order().rowsBetween(1 - self.length, 0)
         return function(F.when(F.col("reported"), F.col(column))).over(frame)
 
-    def total(self, column: str) -> Column:
-        """The window's sum, in which nulls add 0."""
-        return F.coalesce(self.aggregate(F.sum, column), F.lit(0))
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("position")
 
 
 def daily_figures(records: DataFrame, key: str) -> DataFrame:
@@ -79,7 +91,7 @@ def window_figures(
     """
     window = TrailingWindow(calendar or ReportingCalendar.of(records), [key], length)
     daily = daily_figures(records.where(all_present(key, "date")), key)
-    return window.panel(daily).select(
+    return window.panel(daily, DAILY_COUNTS).select(
         key,
         "date",
         "position",

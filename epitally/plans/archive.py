@@ -14,7 +14,7 @@ from epitally.operators.validation import (
 )
 from epitally.schemas import COUNTY_DAILY, STATE_DAILY
 from epitally.session import cached
-from epitally.sinks.csv_folders import StagingArea
+from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.tables import PartitionedTable, set_aside
 from epitally.sources.csv_files import (
     LINE_REPORT,
@@ -36,6 +36,13 @@ def stage_state_days(raw_files: DataFrame, staging: StagingArea, rejects: str) -
         staging.stage(rollup(accepted(lines, STATE_DAILY)))
 
 
+def stage_archive(archive: RawArchive, staging: StagingArea, rejects: str) -> None:
+    """Do what :func:`stage_state_days` does for the subscriber's archive, which has one header."""
+    with cached(check_for_rollup(archive.records())) as records:
+        set_aside(rejected(records), f"{rejects}/unstaged_records")
+        staging.stage(rollup(accepted(records, STATE_DAILY)))
+
+
 def compact_archive(raw_files: DataFrame, path: str, rejects: str) -> PartitionedTable:
     """Turn raw files into one typed county table, partitioned by date, and return it.
 

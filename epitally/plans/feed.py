@@ -1,24 +1,17 @@
-"""Jobs that start at the feed: fetch it, extract a range of days, or run the whole chain."""
+"""Jobs that start at the feed: ask it for days, and extract the records that it answered with."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from epitally.operators.json_records import ALL_FIELDS
-from epitally.operators.messages import archive_rows, open_messages
-from epitally.operators.rollup import rollup
-from epitally.operators.validation import accepted, check_for_rollup, rejected
-from epitally.schemas import COUNTY_DAILY, FEED_RESPONSES, STATE_DAILY, STRING
+from epitally.operators.calendar import list_dates
+from epitally.operators.validation import accepted, rejected
+from epitally.schemas import COUNTY_DAILY, FEED_RESPONSES, STRING
 from epitally.session import cached
-from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.tables import PartitionedTable, set_aside
-from epitally.sinks.topic import Topic
-from epitally.sinks.warehouse import Warehouse
 from epitally.sources.feed import scan_feed
-from epitally.sources.live_feed import DEFAULT_FETCH, FetchSettings, fetch
-from epitally.streaming.publisher import publish_ready_days
+from epitally.sources.live_feed import DEFAULT_FETCH, FetchSettings, fetch, request_url, unanswered
 
 
 def response_log(spark: SparkSession, path: str) -> PartitionedTable:
@@ -34,6 +27,17 @@ def fetch_into_log(
     log.append(fetch(requests, settings))
 
 
+def poll_feed(
+    requests: DataFrame,
+    url_template: str,
+    log: PartitionedTable,
+    settings: FetchSettings = DEFAULT_FETCH,
+) -> None:
+    """Send only the requests that have no ready answer yet. Run hourly, this waits for a day."""
+    pending = unanswered(requests, log.read(list_dates(requests, "feed_date")))
+    fetch_into_log(pending.withColumn("url", request_url(url_template)), log, settings)
+
+
 def extract_days(
     responses: DataFrame,
     min_date: date,
@@ -54,30 +58,3 @@ def extract_days(
         )
         table.replace(typed)
     return table
-
-
-def run_chain(responses: DataFrame, areas: DataFrame, root: str) -> Warehouse:
-    """Take a stream of feed answers through topic, archive and staging to history and indices.
-
-    Each stage reads what the one before it wrote under ``root``, and replaces its own output. A
-    run that stopped at any stage is completed by the next, without repeated rows.
-    """
-    spark = responses.sparkSession
-    topic = Topic(spark, f"{root}/topic")
-    publish_ready_days(responses, topic, f"{root}/publisher").awaitTermination()
-
-    archive = RawArchive(spark, f"{root}/archive")
-    # The publisher knows which day it asked for, so an undated first record loses no answer.
-    opened = open_messages(topic.read(), ALL_FIELDS)
-    archive.replace(archive_rows(opened.withColumn("batch_date", F.coalesce("batch_date", "feed_date"))))
-
-    staging = StagingArea(spark, f"{root}/staged")
-    with cached(check_for_rollup(archive.records())) as records:
-        set_aside(rejected(records), f"{root}/rejects/archived_records")
-        staging.stage(rollup(accepted(records, STATE_DAILY)))
-
-    warehouse = Warehouse(spark, f"{root}/warehouse")
-    warehouse.load_areas(areas)
-    warehouse.create()
-    warehouse.load_days(staging.days(), staging.dates())
-    return warehouse

@@ -4,3 +4,49 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query wh
 tables does so in a new scratch folder, and returns what it reads back from there. Where plain SQL
 can state the result, it follows the function as ``<NAME>_SQL``, in DuckDB's dialect.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epitally.queries import (
+    analysis_steps,
+    audits,
+    counties,
+    indices,
+    loading,
+    messages,
+    states,
+    streams,
+    transport_steps,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = (
+    indices,
+    messages,
+    loading,
+    streams,
+    states,
+    counties,
+    audits,
+    analysis_steps,
+    transport_steps,
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The statement that gives a query's result, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -10,8 +10,8 @@ from epitally.operators.calendar import date_span
 from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings
 from epitally.operators.rollup import rollup
 from epitally.plans.backfill import seed_system
+from epitally.plans.chain import run_chain
 from epitally.plans.daily_run import run_day
-from epitally.plans.feed import run_chain
 from epitally.plans.history import rebuild_from_feed
 from epitally.queries import common_sql as sql
 from epitally.session import scratch_folder

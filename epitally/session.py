@@ -13,8 +13,8 @@ def get_session(app_name: str = "epitally") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach, under the folder in ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session without that setting falls back to a temporary folder.
     """
@@ -24,8 +24,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.mkdtemp(prefix="epitally-")
+    if not context.getCheckpointDir():
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/epitally/{label}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/epitally/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and save them in the shared folder, where no executor can lose them.
+
+    This is for a small result of costly work that a returned DataFrame reads more than once.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager

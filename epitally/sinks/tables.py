@@ -17,7 +17,7 @@ Partition = date | int | str | None
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark takes every file for data unless its name starts with an underscore or a dot.
 DATA_FILES = "[^_.]*"
-LOADED_MARK = "_LOADED"
+LOADED_MARK = ".loaded"
 
 
 def empty_frame(spark: SparkSession, layout: StructType) -> DataFrame:

@@ -42,10 +42,10 @@ class KeyedTable(PartitionedTable):
         Swapping a partition's files is not atomic. If the job stops in the middle, the replayed
         batch finds these rows here and not in the table.
         """
-        journal = Folder(self.spark, f"{self.path}/_unchanged")
+        journal = Folder(self.spark, f"{self.path}.unchanged")
         mark = f"_BATCH_{batch_id}"
         if not journal.has(mark):
             unchanged = without_matches(self.read(touched), changes, self.keys)
             PARQUET.writer(unchanged).mode("overwrite").save(journal.path)
             journal.mark(mark)
-        return PARQUET.reader(self.spark, self.layout).load(f"{journal.path}/*.parquet")
+        return PARQUET.reader(self.spark, self.layout).load(journal.path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.functions.csv_text import field_value, non_empty_lines, raw_fields
+from epitally.functions.csv_text import non_empty_lines, split_fields
 from epitally.functions.values import valid_date
 from epitally.operators.rows import with_costly_column
 from epitally.operators.validation import field, first_failure, has_bad_measure
@@ -21,28 +21,24 @@ LINE_REPORT = ["file_id", "line_no", "line", "status"]
 def csv_lines(files: DataFrame, layout: StructType) -> DataFrame:
     """One row per non-empty line after the header, with the file's columns other than ``content``.
 
-    Adds ``line_no`` from 1, the ``line``, the file's ``header``, the line's raw ``fields``, and
+    Adds ``line_no`` from 1, the ``line``, the file's ``header``, the line's ``fields``, and
     the ``record`` with the fields of ``layout``. Names are looked up once per file, not per line.
     """
     carried = [name for name in files.columns if name != "content"]
     split = with_costly_column(files, "lines", non_empty_lines(F.col("content")))
-    header = F.transform(raw_fields(F.get("lines", 0)), field_value)
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in layout.names])
     lines = (
-        split.withColumn("header", header)
+        split.withColumn("header", split_fields(F.get("lines", 0)))
         .withColumn("places", places)
         .select(*carried, "header", "places", F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
     )
     values = [
-        field_value(F.get("fields", F.col("places")[index])).alias(name)
+        F.get("fields", F.col("places")[index]).alias(name)
         for index, name in enumerate(layout.names)
     ]
-    return (
-        with_costly_column(lines, "fields", raw_fields(F.col("line")))
-        .withColumn("record", F.struct(*values))
-        .drop("places")
-    )
+    fields = with_costly_column(lines, "fields", split_fields(F.col("line")))
+    return with_costly_column(fields, "record", F.struct(*values)).drop("places")
 
 
 def has_wrong_field_count() -> Column:
@@ -53,8 +49,8 @@ def has_wrong_field_count() -> Column:
 def extra_fields(layout: StructType) -> Column:
     """``name=value`` for each non-empty field of a line that ``layout`` lacks, in header order."""
 
-    def labelled(name: Column, raw: Column) -> Column:
-        return F.when(~name.isin(layout.names), F.concat(name, F.lit("="), field_value(raw)))
+    def labelled(name: Column, value: Column) -> Column:
+        return F.when(~name.isin(layout.names), F.concat(name, F.lit("="), value))
 
     return F.array_compact(F.zip_with("header", "fields", labelled))
 

@@ -1,6 +1,5 @@
 """Remembering what has arrived for each day, so that any order of arrival gives the same result."""
 
-from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +10,22 @@ from epitally.operators.calendar import list_dates
 from epitally.sinks.tables import BatchLog
 
 
-class Inbox:
-    """The pieces of each batch date, be they messages or files, of which some are current.
+class Inbox(BatchLog):
+    """All pieces, be they messages or files, of all versions of each batch date.
 
     A day's pieces are spread over micro-batches, so a day is always rebuilt from here and never
-    from one batch alone. ``select_current`` picks the pieces that count from all that arrived.
+    from one batch alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: StructType,
-        select_current: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self._log = BatchLog(spark, path, layout, "batch_date")
-        self._select_current = select_current
+    def __init__(self, spark: SparkSession, path: str, layout: StructType) -> None:
+        super().__init__(spark, path, layout, "batch_date")
 
     def receive(self, pieces: DataFrame, batch_id: int) -> list[date]:
-        """Store a batch's pieces, and return the days for which it brought the highest version.
+        """Store a batch's pieces, and return the days whose highest version it added to.
 
         Days for which it brought only superseded versions need no work.
         """
-        self._log.record(pieces, batch_id)
-        known = self.received(self._log.days_of(batch_id))
-        newest = known.groupBy("batch_date").agg(F.max(F.struct("version", "batch_id")).alias("top"))
-        return list_dates(newest.where(F.col("top.batch_id") == batch_id), "batch_date")
-
-    def received(self, days: Collection[date]) -> DataFrame:
-        """All pieces that ever arrived for these days, each with its ``batch_id``."""
-        return self._log.read(days)
-
-    def current(self, days: Collection[date]) -> DataFrame:
-        """The pieces that make up these days now."""
-        return self._select_current(self.received(days))
+        self.record(pieces, batch_id)
+        newest = F.max(F.struct("version", "batch_id"))["batch_id"].alias("batch_id")
+        days = self.read(self.days_of(batch_id)).groupBy("batch_date").agg(newest)
+        return list_dates(days.where(F.col("batch_id") == batch_id), "batch_date")

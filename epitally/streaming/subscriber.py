@@ -52,14 +52,14 @@ def archive_messages(
     that it changes.
     """
     layout = schema(**HEADER, data=STRING)
-    inbox = Inbox(messages.sparkSession, f"{folder}/inbox", layout, current_messages)
+    inbox = Inbox(messages.sparkSession, f"{folder}/inbox", layout)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(open_messages(batch).drop("objects")) as opened:
             _quarantine(opened, folder, batch_id)
             changed = inbox.receive(usable(opened), batch_id)
         if changed:
-            archive.land(inbox.current(changed))
+            archive.land(current_messages(inbox.read(changed)))
 
     return start(messages.select(*MESSAGES.names), land, folder, interval)
 
@@ -74,7 +74,7 @@ def index_messages(
     """
     spark = messages.sparkSession
     layout = schema(**HEADER, dates=ArrayType(DATE))
-    inbox = Inbox(spark, f"{folder}/inbox", layout, current_messages)
+    inbox = Inbox(spark, f"{folder}/inbox", layout)
     sums = BatchLog(spark, f"{folder}/sums", MESSAGE_SUMS, "date")
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -89,10 +89,10 @@ def index_messages(
             changed = inbox.receive(usable(opened).withColumn("dates", own_dates), batch_id)
 
         # Superseded messages count here too, since the dates that they fed must be taken back.
-        days = list_dates(inbox.received(changed).select(F.explode("dates").alias("date")))
+        days = list_dates(inbox.read(changed).select(F.explode("dates").alias("date")))
         if days:
             candidates = sums.read(days)
-            current = inbox.current(list_dates(candidates, "batch_date"))
+            current = current_messages(inbox.read(list_dates(candidates, "batch_date")), "batch_id")
             counted = candidates.join(current, ["message_id", "batch_id"], "left_semi")
             warehouse.load_days(rollup(counted), days)
 

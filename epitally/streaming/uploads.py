@@ -20,19 +20,15 @@ def load_uploads(
     A day consists of all files of its highest version, so late and corrected days are loaded like
     new ones, and a version older than the loaded one is ignored.
     """
-    inbox = Inbox(staged_files.sparkSession, f"{folder}/inbox", STAGED_FILES, _current_files)
+    inbox = Inbox(staged_files.sparkSession, f"{folder}/inbox", STAGED_FILES)
 
     def load(files: DataFrame, batch_id: int) -> None:
         bad_lines = rejected(scan_staged_files(files)).select(*LINE_REPORT)
         set_aside_from_batch(bad_lines, folder, "staged_lines", batch_id)
         changed = inbox.receive(files, batch_id)
         if changed:
-            lines = scan_staged_files(inbox.current(changed))
-            warehouse.load_days(accepted(lines, STATE_DAILY), changed)
+            current = highest_version(inbox.read(changed)).dropDuplicates(["file_id"])
+            warehouse.load_days(accepted(scan_staged_files(current), STATE_DAILY), changed)
 
     warehouse.create()
     return start(staged_files, load, folder, interval)
-
-
-def _current_files(files: DataFrame) -> DataFrame:
-    return highest_version(files).dropDuplicates(["file_id"])
