@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import totals
-from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar, distinct_dates, list_dates
+from epitally.operators.calendar import HISTORY_DATES, ReportingCalendar, list_dates
 from epitally.operators.rows import all_present
 from epitally.operators.validation import accepted
 from epitally.operators.versions import highest_version
@@ -23,74 +23,98 @@ def restated_totals(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     out of later windows, so the old and the new history each have their own calendar.
     """
     old_calendar = ReportingCalendar.of(history)
-    staged_days = list_dates(staged_files, "batch_date")
-    days = [day for day in staged_days if old_calendar.dates and day <= old_calendar.dates[-1]]
+    stored_days, staged_days = old_calendar.dates, list_dates(staged_files, "batch_date")
+    days = {day for day in staged_days if stored_days and day <= stored_days[-1]}
     uploads = highest_version(staged_files.where(F.col("batch_date").isin(days)))
     lines = checkpointed(accepted(scan_staged_files(uploads), STATE_DAILY))
     revised = history.where(~F.col("date").isin(days)).unionByName(lines)
-    new_calendar = ReportingCalendar({*old_calendar.dates} - {*days} | {*list_dates(lines)})
+    new_calendar = ReportingCalendar([*(set(stored_days) - days), *list_dates(lines)])
     affected = new_calendar.affected_by(days)
 
     def sums(rows: DataFrame, calendar: ReportingCalendar, side: str) -> DataFrame:
         needed = rows.where(F.col("date").isin(calendar.needed_for(affected)))
-        return (
-            window_figures(needed, "state", calendar)
-            .where(F.col("date").isin(affected))
-            .withColumnsRenamed({"confirmed_daily": f"{side}_cases", "deaths_daily": f"{side}_deaths"})
-        )
+        windows = window_figures(needed, "state", calendar).where(F.col("date").isin(affected))
+        return windows.select("date", "state", F.struct(*DAILY_COUNTS).alias(side))
 
-    unchanged = F.col("old_cases").eqNullSafe(F.col("new_cases")) & F.col("old_deaths").eqNullSafe(
-        F.col("new_deaths")
-    )
     return (
         sums(history, old_calendar, "old")
         .join(sums(revised, new_calendar, "new"), ["date", "state"], "full")
-        .where(~unchanged)
-        .select("date", "state", "old_cases", "new_cases", "old_deaths", "new_deaths")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "date",
+            "state",
+            F.col("old.confirmed_daily").alias("old_cases"),
+            F.col("new.confirmed_daily").alias("new_cases"),
+            F.col("old.deaths_daily").alias("old_deaths"),
+            F.col("new.deaths_daily").alias("new_deaths"),
+        )
     )
 
 
 def replay_runs(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     """The window totals that the run for each upload saw at the time that upload arrived.
 
-    Which edition of which day each run saw is worked out on the list of uploads alone. The figures
-    are summed once per edition and state, and only then joined to the runs.
+    An edition is one version of one day; stored history is the edition without a version. Which
+    editions each run saw is worked out on their list alone. The figures are summed once per
+    edition and state, and only then joined to the runs.
     """
     lines = checkpointed(accepted(scan_staged_files(staged_files), STATE_DAILY, "version"))
-    rows = lines.unionByName(history, allowMissingColumns=True).where(all_present("date"))
-    # Stored history is the edition without a version.
-    rows = rows.withColumn("edition", F.struct("date", "version"))
-    sums = rows.where(all_present("state")).groupBy("edition", "state").agg(*totals(DAILY_COUNTS))
-    windows = _editions_in_window(history, staged_files, rows.select("edition").distinct())
+    rows = (
+        lines.unionByName(history, allowMissingColumns=True)
+        .where(all_present("date"))
+        .withColumn("edition", F.struct("date", "version"))
+    )
+    uploads = staged_files.groupBy(*UPLOAD).agg(
+        F.struct(F.col("batch_date").alias("date"), "version").alias("edition"),
+        F.struct(F.max("created_at"), *UPLOAD).alias("arrival"),
+    )
+    with_rows = rows.select("edition", F.lit(True).alias("has_rows")).distinct()
+    editions = checkpointed(uploads.join(with_rows, "edition", "full").fillna({"has_rows": False}))
     return (
-        sums.join(windows, "edition")
+        rows.where(all_present("state"))
+        .groupBy("edition", "state")
+        .agg(*totals(DAILY_COUNTS))
+        .join(_editions_in_window(editions), "edition")
         .groupBy(*UPLOAD, "state")
         .agg(*totals(DAILY_COUNTS), F.count("*").alias("dates"))
     )
 
 
-def _editions_in_window(history: DataFrame, staged_files: DataFrame, filled: DataFrame) -> DataFrame:
-    """For each upload, itself and the editions of the 13 latest earlier dates that had rows then."""
-    arrival = F.struct(F.max("created_at"), *UPLOAD).alias("arrival")
-    uploads = staged_files.groupBy(*UPLOAD).agg(arrival)
-    editions = uploads.select(
-        F.col("batch_date").alias("date"),
-        F.col("version").alias("seen_version"),
-        F.col("arrival").alias("since"),
-    ).unionByName(distinct_dates(history), allowMissingColumns=True)
+def _editions_in_window(editions: DataFrame) -> DataFrame:
+    """For each upload, itself and what it saw on the 13 latest earlier dates that had rows."""
+    runs = editions.where(all_present("arrival")).select(*UPLOAD, "arrival", "edition")
+    offered = editions.select("edition.date", "edition", "has_rows", F.col("arrival").alias("since"))
+    every_day, dependable = ReportingCalendar.of(offered), _dependable_days(offered)
 
-    # Any earlier day may have been empty at the time, so all are candidates: one row per day.
-    calendar = ReportingCalendar.of(editions)
-    earlier_days = uploads.withColumn("date", F.explode(calendar.dates_before(F.col("batch_date"))))
+    # A window reaches back over 13 dependable days at most, and takes in the others in between.
+    earliest = F.try_element_at(dependable.dates_before(F.col("batch_date")), F.lit(-HISTORY_DATES))
+    candidates = F.filter(
+        every_day.dates_before(F.col("batch_date")), lambda day: day >= F.coalesce("earliest", day)
+    )
     latest_first = Window.partitionBy(*UPLOAD).orderBy(F.desc("date"))
     seen = (
-        earlier_days.join(editions, "date")
+        runs.withColumn("earliest", earliest)
+        .select(*UPLOAD, "arrival", F.explode(candidates).alias("date"))
+        .join(offered, "date")
         .where(F.col("since").isNull() | (F.col("since") < F.col("arrival")))
         .groupBy(*UPLOAD, "date")
-        .agg(F.struct("date", F.max("seen_version").alias("version")).alias("edition"))
-        .join(filled, "edition", "left_semi")
+        .agg(F.max(F.struct("edition", "has_rows")).alias("highest"))
+        .where(F.col("highest.has_rows"))
         .withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") < WINDOW_DATES)
+        .where(F.col("age") <= HISTORY_DATES)
+    )
+    return seen.select(*UPLOAD, "highest.edition").unionByName(runs.drop("arrival"))
+
+
+def _dependable_days(offered: DataFrame) -> ReportingCalendar:
+    """The days that had rows for every run of a later day: those never empty and never late."""
+    days = offered.groupBy("date").agg(
+        F.bool_and("has_rows").alias("never_empty"),
+        F.bool_or(F.col("since").isNull()).alias("stored"),
+        F.min("since").alias("since"),
     )
-    own_edition = F.struct(F.col("batch_date").alias("date"), "version").alias("edition")
-    return seen.select(*UPLOAD, "edition").unionByName(uploads.select(*UPLOAD, own_edition))
+    # This window sees one row per day.
+    from_here_on = Window.orderBy(F.desc("date"))
+    on_time = F.col("since") == F.min("since").over(from_here_on)
+    checked = days.withColumn("never_late", F.col("stored") | on_time)
+    return ReportingCalendar.of(checked.where(F.col("never_empty") & F.col("never_late")))

@@ -13,7 +13,7 @@ FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
 def non_empty_lines(content: Column) -> Column:
     """The lines of a file, ended by LF or CRLF, without the empty ones."""
-    return F.array_remove(F.split(content, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_fields(line: Column) -> Column:

@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from epitally.schemas import BOOLEAN, schema
+from epitally.schemas import BOOLEAN, STRING, schema
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Spark reads on after some syntax errors. This field is the only sign that it met one.
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def to_base64(text: Column) -> Column:
@@ -32,14 +37,15 @@ def parse_json_array(text: Column, element: DataType) -> Column:
     the first value. Inside an envelope, both mistakes become parse errors.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    layout = schema(values=ArrayType(ArrayType(element)), closed=BOOLEAN)
+    layout = schema(values=ArrayType(ArrayType(element)), closed=BOOLEAN, damaged=STRING)
     return F.from_json(envelope, layout, STRICT_JSON)
 
 
 def objects_of(parsed: Column) -> Column:
     """The parsed objects; null unless the text was exactly one JSON array of nothing else."""
     objects = F.get(parsed["values"], 0)
-    is_one_value = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
+    is_valid = parsed["closed"] & parsed["damaged"].isNull()
+    is_one_value = is_valid & (F.array_size(parsed["values"]) == 1)
     return F.when(is_one_value & F.forall(objects, lambda item: item.isNotNull()), objects)
 
 

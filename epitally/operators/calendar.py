@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A window holds its own date and the 13 reporting dates before it.
-WINDOW_DATES = 14
+# A window holds its own date and this many reporting dates before it.
+HISTORY_DATES = 13
+WINDOW_DATES = HISTORY_DATES + 1
 
 
 def distinct_dates(rows: DataFrame, column: str = "date") -> DataFrame:

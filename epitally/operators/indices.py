@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import PER, case_index, totals
-from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar, on_latest_dates
+from epitally.operators.calendar import HISTORY_DATES, ReportingCalendar, on_latest_dates
 from epitally.operators.rollup import trim_state_names
-from epitally.operators.rows import all_present, greatest_per
+from epitally.operators.rows import all_present, greatest_per, shared
 from epitally.operators.windows import TrailingWindow
 from epitally.schemas import DAILY_COUNTS, LEVELS, STATE_INDICES
 
@@ -35,7 +35,7 @@ class IndexSettings:
         trim_names: Ignore leading and trailing spaces in state names.
     """
 
-    history_dates: int = WINDOW_DATES - 1
+    history_dates: int = HISTORY_DATES
     per: float = PER
     latest_population: bool = False
     trim_names: bool = False
@@ -82,15 +82,16 @@ def reported_populations(window: DataFrame) -> DataFrame:
     return window.select("state", "population")
 
 
-def distinct_populations(window: DataFrame) -> DataFrame:
-    """Every population that each state reports in a window, null included."""
-    return reported_populations(window).distinct()
+def per_population(window: DataFrame) -> DataFrame:
+    """A window reduced to one row per state and population, null included, with its last date."""
+    named = window.where(all_present("state"))
+    last_date = F.max("date").alias("date")
+    return named.groupBy("state", "population").agg(last_date, *totals(DAILY_COUNTS))
 
 
 def latest_populations(window: DataFrame) -> DataFrame:
     """Each state's population on its latest date in a window; the largest if it has several."""
-    dated = window.select("state", "date", "population")
-    return reported_populations(greatest_per(dated, ["state"], ["date", "population"]))
+    return reported_populations(greatest_per(window, ["state"], ["date", "population"]))
 
 
 def stamp_date(rows: DataFrame, run_date: date) -> DataFrame:
@@ -99,8 +100,12 @@ def stamp_date(rows: DataFrame, run_date: date) -> DataFrame:
 
 
 def join_population(state_totals: DataFrame, populations: DataFrame) -> DataFrame:
-    """Repeat each state's totals for each of its populations."""
-    return state_totals.join(populations, "state", "left")
+    """Repeat each state's totals for each of its populations.
+
+    Both sides come from one window, so an inner join loses no state. Unlike a left join, it lets
+    Spark split the populations of a hot state over several tasks.
+    """
+    return state_totals.join(populations, "state")
 
 
 def join_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -132,8 +137,9 @@ def state_indices(
     window = window_rows(batch, history, run_date, settings.history_dates)
     if settings.trim_names:
         window, areas = trim_state_names(window), trim_state_names(areas)
-    populations = latest_populations if settings.latest_population else distinct_populations
-    rows = join_population(join_area(window_totals(window), areas), populations(window))
+    pairs = shared(per_population(window))
+    populations = latest_populations if settings.latest_population else reported_populations
+    rows = join_population(join_area(window_totals(pairs), areas), populations(pairs))
     return _index_rows(stamp_date(rows, run_date), settings)
 
 

@@ -37,7 +37,7 @@ def encode_messages(
     bucket that happens to overflow makes a second message.
     """
     if max_records < 1:
-        raise ValueError(f"A message must be able to hold a record, but the limit is {max_records}.")
+        raise ValueError(f"A message must hold a record, but the limit is {max_records}.")
     dated = records.where(all_present("date")).select(*COUNTY_DAILY.names)
     buckets_per_day = dated.groupBy("date").agg(
         F.ceil(F.count("*") / (max_records * PLANNED_FILL)).alias("buckets")
@@ -54,12 +54,13 @@ def encode_messages(
         .withColumn("chunk", F.col("bucket") + F.col("buckets") * F.floor(place / max_records))
     )
     record = F.struct(*COUNTY_DAILY.names).withField("date", feed_date_text(F.col("date")))
-    packed = dealt.groupBy("date", "bucket", "chunk").agg(F.collect_list(record).alias("objects"))
+    objects = F.collect_list(F.to_json(record, {"ignoreNullFields": "false"})).alias("objects")
+    packed = dealt.groupBy("date", "bucket", "chunk").agg(objects)
     return packed.withColumns(
         {
             "message_id": F.xxhash64("date", F.lit(version), "chunk", F.current_timestamp()),
             "publish_time": F.current_timestamp(),
-            "data": to_base64(F.to_json("objects", {"ignoreNullFields": "false"})),
+            "data": to_base64(F.concat(F.lit("["), F.concat_ws(",", "objects"), F.lit("]"))),
             "version": F.lit(version).cast("bigint"),
             "feed_date": F.col("date"),
             "state": F.lit(None).cast(STRING),

@@ -22,6 +22,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shared(aggregated: DataFrame) -> DataFrame:
+    """Let several branches of one plan read an aggregate that is computed once.
+
+    Spark reuses a shuffle only if the plans below it are equal, and pruning columns for each
+    branch makes them differ. A generator over the whole row stops that pruning.
+    """
+    return aggregated.select(F.inline(F.array(F.struct(*aggregated.columns))))
+
+
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the one row that is greatest by the ``order`` columns, nulls lowest.
 

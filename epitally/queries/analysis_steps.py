@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators import calendar, indices, rollup
+from epitally.operators.calendar import HISTORY_DATES
 from epitally.plans.history import in_key_order
 from epitally.queries import common_sql as sql
 from epitally.queries.indices import ANALYSIS_DATE, STATE_INDICES_SQL
 from epitally.schemas import STATE_INDICES
 from epitally.sources.tables import read_table
 
-HISTORY_DATES = indices.DEFAULT_SETTINGS.history_dates
-
 _WINDOW = sql.single_window(f"({sql.rollup('county_daily')})", ANALYSIS_DATE)
 
 
@@ -87,10 +86,12 @@ def distinct_population(
     spark: SparkSession, data_dir: str, run_date: date = ANALYSIS_DATE
 ) -> DataFrame:
     """The populations that each state reports in the window."""
-    return indices.distinct_populations(union_history_batch(spark, data_dir, run_date))
+    pairs = indices.per_population(union_history_batch(spark, data_dir, run_date))
+    return indices.reported_populations(pairs)
 
 
-DISTINCT_POPULATION_SQL = f"SELECT DISTINCT state, population FROM {_WINDOW}"
+DISTINCT_POPULATION_SQL = f"""
+SELECT DISTINCT state, population FROM {_WINDOW} WHERE state IS NOT NULL"""
 
 
 def drop_non_additive(

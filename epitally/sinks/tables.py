@@ -1,6 +1,6 @@
 """Folders of partitioned files, written with Spark's own writer and replaced a day at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +18,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark takes every file for data unless its name starts with an underscore or a dot.
 DATA_FILES = "[^_.]*"
 LOADED_MARK = ".loaded"
+EMPTIED_MARK = ".emptied"
 
 
 def empty_frame(spark: SparkSession, layout: StructType) -> DataFrame:
@@ -68,9 +69,10 @@ class PartitionedTable:
         self.spark.catalog.recoverPartitions(name)
 
     def dates(self) -> list[date]:
-        """The dates that have rows, in order. They are told from file names; no data is read."""
-        filled = [value for value in self._partitions() if self._data_file(value)]
-        return sorted(date.fromisoformat(value) for value in filled if value != NULL_PARTITION)
+        """The dates that have rows, in order. They are told from folder names; no data is read."""
+        once_emptied = _values(self.folder.names(f"{EMPTIED_MARK}=*"))
+        empty = {value for value in once_emptied if not self._data_file(value)}
+        return sorted(map(date.fromisoformat, self._partitions() - empty - {NULL_PARTITION}))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the others are not even listed."""
@@ -94,12 +96,10 @@ class PartitionedTable:
         old_files = {value: self._data_file(value) for value in map(_folder_value, partitions)}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         self._write(writer)
-        no_rows = empty_frame(self.spark, self.layout)
         for value, old_file in old_files.items():
-            # A dynamic overwrite passes over a partition without new rows, so its file is still there.
+            # A dynamic overwrite skips partitions without new rows, so their files remain.
             if old_file and self.folder.has(old_file):
-                emptied = self._writer(no_rows).option("partitionOverwriteMode", "static")
-                emptied.mode("overwrite").save(self._path_of(value))
+                self._replace_with_no_rows(value)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all content. The old rows stay readable until the new ones are computed."""
@@ -117,8 +117,14 @@ class PartitionedTable:
         writer.save(self.path)
         self.folder.mark(LOADED_MARK)
 
+    def _replace_with_no_rows(self, value: str) -> None:
+        # The folder stays, so the mark tells `dates` which few folders it has to look into.
+        self.folder.mark(f"{EMPTIED_MARK}={value}")
+        writer = self._writer(empty_frame(self.spark, self.layout)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").save(self._path_of(value))
+
     def _partitions(self) -> set[str]:
-        return {name.partition("=")[2] for name in self.folder.names(f"{self.partition_by}=*")}
+        return _values(self.folder.names(f"{self.partition_by}=*"))
 
     def _path_of(self, value: str) -> str:
         return f"{self.path}/{self.partition_by}={value}"
@@ -147,7 +153,7 @@ class BatchLog(PartitionedTable):
     def days_of(self, batch_id: int) -> list[date]:
         """The days for which a batch brought rows."""
         names = self.folder.parent_names(f"{self.partition_by}=*/batch_id={batch_id}")
-        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
+        return sorted(map(date.fromisoformat, _values(names)))
 
     def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
         """What earlier batches brought for these days."""
@@ -162,5 +168,9 @@ def set_aside(rows: DataFrame, path: str) -> None:
     PARQUET.writer(rows.hint("rebalance")).mode("overwrite").save(path)
 
 
+def _values(names: Iterable[str]) -> set[str]:
+    return {name.partition("=")[2] for name in names}
+
+
 def _folder_value(partition: Partition) -> str:
     return NULL_PARTITION if partition is None else str(partition)

@@ -7,8 +7,8 @@ from epitally.schemas import STATE_GEO
 
 
 def read_area_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with the header ``state,area``. Names keep their spaces.
+    """A CSV file or folder with the header ``state,area``. Names stay exactly as written.
 
     Another header, or an area that is no integer, fails the read and does not load wrong values.
     """
-    return CSV.reader(spark, STATE_GEO).load(path)
+    return CSV.reader(spark, STATE_GEO).load(path).fillna({"state": ""})

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epitally.sinks.tables import set_aside
+from epitally.sinks.tables import PartitionedTable
 
 
 def start(
@@ -32,4 +33,6 @@ def start(
 
 def set_aside_from_batch(rows: DataFrame, folder: str, kind: str, batch_id: int) -> None:
     """Keep a batch's unusable rows in ``<folder>/rejects/<kind>``, once even if it is replayed."""
-    set_aside(rows, f"{folder}/rejects/{kind}/batch_id={batch_id}")
+    stamped = rows.withColumn("batch_id", F.lit(batch_id))
+    path = f"{folder}/rejects/{kind}"
+    PartitionedTable(rows.sparkSession, path, stamped.schema, "batch_id").replace(stamped)

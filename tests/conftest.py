@@ -6,7 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from epitally.schemas import INPUT_TABLES
 from tests.awkward_tables import write_awkward_tables
+from tests.building import deliver
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,15 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hollow_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All input tables without rows, but for one row of nulls in the two that allow it."""
+    folder = tmp_path_factory.mktemp("hollow")
+    for name, layout in INPUT_TABLES.items():
+        deliver(folder / f"{name}.parquet", layout, [{}] if name.endswith("_daily") else [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)

@@ -13,7 +13,7 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected comparisons several at a time, since a small query leaves most cores idle."""
+    """Runs several of the selected comparisons at a time, as one alone leaves most cores idle."""
 
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
@@ -32,6 +32,11 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables"])
+@pytest.mark.parametrize("tables", ["awkward_tables", "hollow_tables", "small_tables"])
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - QUERIES.keys()))
+def test_a_query_without_sql_gives_no_rows_for_no_input(spark, hollow_tables, name):
+    assert all_queries()[name](spark, hollow_tables).collect() == []

@@ -110,7 +110,8 @@ def test_a_replayed_upsert_restores_a_partition_lost_while_it_was_swapped(spark,
 
 
 def test_text_survives_the_csv_archive(spark, tmp_path):
-    texts = [" padded ", "a,b", 'say "hi"', '"', "\\", '\\"', "#1", "a\nb", "a\r\nb", "a\rb", "𝔉é", "null"]
+    texts = [" padded ", "a,b", 'say "hi"', '"', '""', "\\", '\\"', "#1", "𝔉é", "null", " "]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\0a", "\t"]
     rows = [{"batch_date": day(1), "uid": text, "extras": text} for text in [*texts, None]]
     archive = RawArchive(spark, str(tmp_path))
     archive.replace(frame(spark, RAW_ARCHIVE, rows))

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 from datetime import UTC, date, datetime
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from epitally.functions.csv_text import non_empty_lines, split_fields
 from epitally.functions.payloads import from_base64, to_base64
 from epitally.functions.values import is_non_whole, utc_day, valid_date, whole_number
-from epitally.operators.json_records import with_objects
+from epitally.operators.json_records import ALL_FIELDS, DATE_ONLY, DECLARED_FIELDS, with_objects
 from epitally.schemas import STRING, TIMESTAMP, schema
 from tests.awkward_tables import BROKEN_JSON
 from tests.building import encode, frame
@@ -75,6 +77,30 @@ def test_only_one_whole_array_of_objects_counts_as_records(spark):
     assert dict(sizes.collect()) == expected
 
 
+def test_damaged_json_is_accepted_exactly_when_it_is_still_valid(spark):
+    # Each text is a valid payload with a few characters changed on purpose.
+    intact = '[{"date": "a\\n", "uid": {"x": [1.5, "y"]}, "n": [true]}, {"date": [{}], "uid": -2}]'
+    random, texts = Random(0), set()
+    for _ in range(6000):
+        characters = list(intact)
+        for _ in range(random.randint(1, 2)):
+            characters[random.randrange(len(intact))] = random.choice([*'[]{}",:\\ 0\n', ""])
+        texts.add("".join(characters))
+
+    def count_objects(text: str) -> int | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        is_records = isinstance(value, list) and all(isinstance(each, dict) for each in value)
+        return len(value) if is_records else None
+
+    rows = frame(spark, schema(text=STRING), [(text,) for text in texts])
+    for layout in (DATE_ONLY, DECLARED_FIELDS, ALL_FIELDS):
+        sizes = with_objects(rows, F.col("text"), layout).select("text", F.array_size("objects"))
+        assert [row for row in sizes.collect() if row[1] != count_objects(row[0])] == []
+
+
 def test_lines_end_in_lf_or_crlf_and_empty_ones_are_skipped(spark):
     assert apply(spark, non_empty_lines, ["a\r\n\r\nb\n \nc"]) == [["a", "b", " ", "c"]]
 
