@@ -61,6 +61,7 @@ def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     # The seeded start draws points by partition and order. Fixing both makes reruns agree.
-    arranged = points.repartition(math.ceil(states / STATES_PER_TASK), "state").sortWithinPartitions("state")
+    tasks = math.ceil(states / STATES_PER_TASK)
+    arranged = points.repartition(tasks, "state").sortWithinPartitions("state")
     k_means = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
     return k_means.fit(arranged).transform(points).drop("features")

@@ -18,7 +18,7 @@ TIE_DECIMALS = 12
 def growth_rates(records: DataFrame, days: int = 28, min_points: int = 7) -> DataFrame:
     """Per county, the line through the logarithms of its positive daily cases in the last ``days``.
 
-    ``growth_factor`` is the fitted change per day, and ``fitted_cases`` the count on the latest date.
+    ``growth_factor`` is the fitted change per day, and ``fitted_cases`` the latest day's count.
     """
     latest = F.lit(date_span(records)[1]).cast("date")
     recent = records.where(F.col("date") > F.date_sub(latest, days))

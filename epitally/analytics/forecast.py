@@ -34,9 +34,10 @@ MAX_LOG_CASES = 43.0
 
 
 def forecast_cases(records: DataFrame) -> DataFrame:
-    """Per county: the previous window's ``baseline``, the latest one's ``actual``, and its ``forecast``.
+    """Each county's ``forecast`` for the latest window, and its ``actual`` total.
 
-    Where the history is too short to learn from, the forecast is the baseline.
+    ``baseline`` is the total of the window before. It is also the forecast where the history is
+    too short to learn from.
     """
     calendar = ReportingCalendar.of(records)
     weekly = checkpointed(_weekly_figures(records, calendar))
@@ -60,7 +61,8 @@ def forecast_cases(records: DataFrame) -> DataFrame:
 def _weekly_figures(records: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """One row per county, with each week's number of rows, cases, and largest single report."""
     recent = ReportingCalendar(calendar.dates[-WEEKS_READ * WEEK :])
-    rows = recent.with_position(records.where(all_present("uid") & F.col("date").isin(recent.dates)))
+    wanted = all_present("uid") & F.col("date").isin(recent.dates)
+    rows = recent.with_position(records.where(wanted))
     figures = []
     for week in range(WEEKS_READ):
         cases = F.when(F.col("week") == week, F.coalesce("confirmed_daily", F.lit(0)))
@@ -89,7 +91,8 @@ def _examples(weekly: DataFrame, origins: range, feature_weeks: int) -> DataFram
 
 def _fit(examples: DataFrame, features: list[Column]) -> Column:
     """Train on the examples, and return the model as an expression of ``features``."""
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight").fit(examples)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+    model = regression.fit(examples)
     weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
     terms = [weight * feature for weight, feature in zip(weights, features, strict=True)]
     return reduce(add, terms, F.lit(round(model.intercept, COEFFICIENT_DECIMALS)))

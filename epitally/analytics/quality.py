@@ -11,7 +11,7 @@ from epitally.operators.rows import all_present
 
 
 def validate_feed(records: DataFrame) -> DataFrame:
-    """Per date, the null date included: how many records fail each check, and the change in volume."""
+    """Per date, null included: how many records fail each check, and the change in volume."""
     counts = ["confirmed", "deaths", "confirmed_daily", "deaths_daily"]
     checks = {
         "no_uid": F.col("uid").isNull(),
@@ -21,7 +21,8 @@ def validate_feed(records: DataFrame) -> DataFrame:
         "negative_counts": F.least(*counts) < 0,
     }
     per_county = records.groupBy("date", "uid").agg(
-        F.count("*").alias("records"), *[F.count_if(test).alias(name) for name, test in checks.items()]
+        F.count("*").alias("records"),
+        *[F.count_if(test).alias(name) for name, test in checks.items()],
     )
     surplus = total(F.when(all_present("uid"), F.col("records") - 1))
     per_date = per_county.groupBy("date").agg(

@@ -83,7 +83,8 @@ def replay_runs(history: DataFrame, staged_files: DataFrame) -> DataFrame:
 def _editions_in_window(editions: DataFrame) -> DataFrame:
     """For each upload, itself and what it saw on the 13 latest earlier dates that had rows."""
     runs = editions.where(all_present("arrival")).select(*UPLOAD, "arrival", "edition")
-    offered = editions.select("edition.date", "edition", "has_rows", F.col("arrival").alias("since"))
+    since = F.col("arrival").alias("since")
+    offered = editions.select("edition.date", "edition", "has_rows", since)
     every_day, dependable = ReportingCalendar.of(offered), _dependable_days(offered)
 
     # A window reaches back over 13 dependable days at most, and takes in the others in between.

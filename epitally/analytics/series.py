@@ -19,7 +19,7 @@ def daily_cases(records: DataFrame) -> DataFrame:
 
 
 def cumulative_mismatches(records: DataFrame) -> DataFrame:
-    """Reports whose daily count differs from the change in the cumulative one since the day before."""
+    """Reports whose daily count is not the change in the cumulative one since the day before."""
     follows_a_report = F.datediff("date", F.lag("date").over(_in_date_order())) == 1
     checks = [
         F.struct(
@@ -41,15 +41,16 @@ def cumulative_mismatches(records: DataFrame) -> DataFrame:
 def report_spikes(records: DataFrame, min_cases: int = 20, factor: float = 5) -> DataFrame:
     """Reports of at least ``min_cases`` that exceed ``factor`` times the county's typical day.
 
-    Typical is the median of up to 14 earlier reports. It takes 7 of them to judge at all.
+    Typical is the median of up to 14 earlier reports. With fewer than 7, nothing is flagged.
     """
     cases, earlier = F.col("confirmed_daily"), F.col("earlier")
+    preceding = _in_date_order().rowsBetween(-WINDOW_DATES, -1)
     count = F.array_size(earlier)
     middle_two = [F.get(earlier, F.floor(end / 2).cast("int")) for end in (count - 1, count)]
     return (
         one_report_per_day(records, ["confirmed_daily"])
         .where(cases.isNotNull())
-        .withColumn("earlier", F.collect_list(cases).over(_in_date_order().rowsBetween(-WINDOW_DATES, -1)))
+        .withColumn("earlier", F.collect_list(cases).over(preceding))
         .where((cases >= min_cases) & (count >= WINDOW_DATES // 2))
         .withColumn("earlier", F.sort_array(earlier))
         .select("uid", "date", cases, (middle_two[0] / 2 + middle_two[1] / 2).alias("typical"))

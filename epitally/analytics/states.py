@@ -79,7 +79,8 @@ def top_states(history: DataFrame, areas: DataFrame, places: int = 10) -> DataFr
     ranking = Window.partitionBy("date", "metric").orderBy(F.desc("index_value"), "state")
     return (
         join_area(window_figures(history, "state"), areas)
-        .select("date", "state", F.col("confirmed_daily").alias("cases"), F.inline(F.array(metrics)))
+        .select("date", "state", "confirmed_daily", F.inline(F.array(metrics)))
+        .withColumnRenamed("confirmed_daily", "cases")
         .where(all_present("index_value"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

@@ -35,7 +35,7 @@ OPTIONS = {
     "days": _number("calendar days before today"),
     "folder": _path("the job's own folder, for its checkpoint, logs and rejected rows"),
     "history": _path("Parquet table of state-level days"),
-    "interval": {"help": "how often to look for input, such as '1 hour' (default: catch up and end)"},
+    "interval": {"help": "time between batches, such as '1 hour' (default: catch up and end)"},
     "max_date": _day("last day, included"),
     "messages": _path("topic folder, or a table of messages if the path ends in .parquet"),
     "min_date": _day("first day"),

@@ -35,7 +35,7 @@ def with_objects(rows: DataFrame, text: Column, layout: DataType = DATE_ONLY) ->
 def explode_records(
     rows: DataFrame, *carried: str, fields: Sequence[str] = tuple(COUNTY_DAILY.names)
 ) -> DataFrame:
-    """One row per element of ``objects``: its ``position`` from 1, and its fields as a ``record``."""
+    """One row per element of ``objects``: its ``position`` from 1, and its ``record``."""
     exploded = rows.select(*carried, F.posexplode("objects").alias("index", "object"))
     texts = [field_text(F.col("object"), name) for name in fields]
     records = with_costly_column(exploded, "record", F.struct(*texts))

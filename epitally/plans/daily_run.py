@@ -26,7 +26,8 @@ def run_day(staged_files: DataFrame, run_date: date, warehouse: Warehouse, rejec
     upload = highest_version(staged_files.where(F.col("batch_date") == run_date))
     history = warehouse.history.read(warehouse.calendar().before(run_date, settings.history_dates))
     with cached(scan_staged_files(upload)) as lines:
-        set_aside(rejected(lines).select(*LINE_REPORT), f"{rejects}/staged_lines/run_date={run_date}")
+        bad_lines = rejected(lines).select(*LINE_REPORT)
+        set_aside(bad_lines, f"{rejects}/staged_lines/run_date={run_date}")
         batch = accepted(lines, STATE_DAILY)
         warehouse.history.replace(batch, [run_date])
         indices = state_indices(batch, history, warehouse.areas(), run_date, settings)

@@ -69,10 +69,10 @@ def repair_history(history: DataFrame, path: str, rejects: str) -> PartitionedTa
     set aside, once per distinct row with the number of copies that went.
     """
     distinct_rows = history.groupBy(*STATE_DAILY.names).agg(F.count("*").alias("copies"))
-    figures = F.struct(*REPORT_PRECEDENCE)
+    figures, has_key = F.struct(*REPORT_PRECEDENCE), all_present(*STATE_DAY)
     with cached(distinct_rows):
         winners = (
-            distinct_rows.where(all_present(*STATE_DAY))
+            distinct_rows.where(has_key)
             .groupBy(*STATE_DAY)
             .agg(
                 F.max(figures).alias("kept"),
@@ -90,7 +90,7 @@ def repair_history(history: DataFrame, path: str, rejects: str) -> PartitionedTa
             (F.col("copies") - is_kept.cast("int")).alias("copies"),
             F.when(is_kept, "repeated").otherwise("superseded").alias("status"),
         )
-        keyless = distinct_rows.where(~all_present(*STATE_DAY)).withColumn("status", F.lit("no_key"))
+        keyless = distinct_rows.where(~has_key).withColumn("status", F.lit("no_key"))
         removed = surplus.where(F.col("copies") > 0).unionByName(keyless)
         set_aside(removed, f"{rejects}/removed_history")
 

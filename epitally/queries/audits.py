@@ -79,7 +79,8 @@ HISTORY_GAP_PLAN_SQL = """
 WITH present AS (
     SELECT DISTINCT state, date FROM state_daily WHERE state IS NOT NULL AND date IS NOT NULL
 ), expected AS (
-    SELECT state, latest, CAST(unnest(generate_series(since, latest, INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT state, latest,
+           CAST(unnest(generate_series(since, latest, INTERVAL 1 DAY)) AS DATE) AS date
     FROM (SELECT state, min(date) AS since, max(max(date)) OVER () AS latest
           FROM present GROUP BY state)
 ), missing AS (

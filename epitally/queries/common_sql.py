@@ -75,7 +75,8 @@ reports AS (
 
 MESSAGE_CTES = f"""
 decoded AS MATERIALIZED (
-    SELECT *, TRY(decode(from_base64(regexp_replace(data, '\\s', '', 'g')))) AS payload FROM messages
+    SELECT *, TRY(decode(from_base64(regexp_replace(data, '\\s', '', 'g')))) AS payload
+    FROM messages
 ), parsed AS MATERIALIZED (
     SELECT *, {objects("payload")} AS objects FROM decoded
 ), opened AS (

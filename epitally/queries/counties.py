@@ -25,8 +25,8 @@ def county_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTY_INDICES_SQL = f"""
 WITH {sql.KEPT_REPORTS_CTES}
 SELECT *, {sql.index("confirmed_daily", "population")} AS active_idx FROM (
-    SELECT date, uid, arg_min_null(state, age) AS state, arg_min_null(population, age) AS population,
-           count(*) AS reports, {sql.DAILY_SUMS}
+    SELECT date, uid, arg_min_null(state, age) AS state,
+           arg_min_null(population, age) AS population, count(*) AS reports, {sql.DAILY_SUMS}
     FROM {sql.windows("reports")} GROUP BY date, uid
 )"""
 

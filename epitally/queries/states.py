@@ -38,7 +38,8 @@ def state_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATE_WINDOW_TRENDS_SQL = f"""
 SELECT * EXCLUDE (n),
-       CASE WHEN n >= 28 AND previous_14 > 0 THEN (cases_14 - previous_14) / previous_14 END AS growth,
+       CASE WHEN n >= 28 AND previous_14 > 0
+            THEN (cases_14 - previous_14) / previous_14 END AS growth,
        CASE WHEN n >= 28 AND previous_14 > 0 THEN deaths_14 / previous_14 END AS fatality
 FROM (
     SELECT date, n, state,
@@ -111,8 +112,8 @@ WITH daily AS (
            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
     FROM range(29) lags(lag_days) LEFT JOIN paired USING (lag_days) GROUP BY 1
 )
-SELECT *, correlation IS NOT NULL
-          AND row_number() OVER (ORDER BY round(correlation, 12) DESC NULLS LAST, lag_days) = 1 AS best
+SELECT *, correlation IS NOT NULL AND row_number() OVER (
+              ORDER BY round(correlation, 12) DESC NULLS LAST, lag_days) = 1 AS best
 FROM fits"""
 
 

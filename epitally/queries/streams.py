@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has caught up with its table. They return what they stored."""
+"""The streaming jobs, each run until it has caught up with its input table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ _EMPTY_NAMES_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in sql
 STREAM_LAND_RAW_SQL = f"""
 WITH {sql.MESSAGE_CTES}
 SELECT * REPLACE ({_EMPTY_NAMES_AS_NULL})
-FROM (SELECT batch_date, {sql.typed(sql.COUNTY_FIELDS)} FROM {sql.json_records("current_chunks")})"""
+FROM (SELECT batch_date, {sql.typed(sql.COUNTY_FIELDS)}
+      FROM {sql.json_records("current_chunks")})"""
 
 
 def stream_state_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def stream_state_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     warehouse.load_areas(read_table(spark, data_dir, "state_geo"))
     warehouse.adopt(read_table(spark, data_dir, "state_daily"))
-    load_uploads(stream_table(spark, data_dir, "staged_files"), warehouse, folder).awaitTermination()
+    staged_files = stream_table(spark, data_dir, "staged_files")
+    load_uploads(staged_files, warehouse, folder).awaitTermination()
     return warehouse.indices.read()
 
 
@@ -141,13 +143,13 @@ def stream_index_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_INDEX_ALERTS_SQL = f"""
-WITH judged AS (
+WITH rated AS (
     SELECT state, date, {sql.index("confirmed_daily", "population")} AS active_idx
     FROM {sql.window_figures("state_daily", "state")} WHERE reported AND population > 0
 )
 SELECT state, date, CASE WHEN active_idx >= 5 THEN 'raised' ELSE 'cleared' END AS kind, active_idx
-FROM judged
-QUALIFY (active_idx >= 5) <> lag(active_idx >= 5, 1, false) OVER (PARTITION BY state ORDER BY date)"""
+FROM rated WINDOW in_order AS (PARTITION BY state ORDER BY date)
+QUALIFY (active_idx >= 5) <> lag(active_idx >= 5, 1, false) OVER in_order"""
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,8 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_POLL_SESSIONS_SQL = f"""
 WITH {sql.RESPONSE_CTES}, spaced AS (
-    SELECT feed_date, state, requested_at, len(objects) AS records, epoch_us(requested_at) AS micros,
+    SELECT feed_date, state, requested_at, len(objects) AS records,
+           epoch_us(requested_at) AS micros,
            micros - lag(micros) OVER (PARTITION BY feed_date, state ORDER BY micros) AS silence
     FROM polls
 ), numbered AS (

@@ -14,7 +14,7 @@ def get_session(app_name: str = "epitally") -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
+    """The folder that all executors reach, which the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session without that setting falls back to a temporary folder.
     """

@@ -1,4 +1,4 @@
-"""The two CSV hand-offs: the archive of raw records, and state-level days that wait to be loaded."""
+"""The two CSV hand-offs: the archive of raw records, and the state-level days to be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ class RawArchive(PartitionedTable):
         self.replace(archive_rows(open_messages(messages.select("data"), ALL_FIELDS)))
 
     def records(self) -> DataFrame:
-        """Each archived line's ``batch_date``, its ``record`` of text fields, and its ``extras``."""
+        """Each archived line's ``batch_date``, ``record`` of text fields, and ``extras``."""
         record = F.struct(*COUNTY_DAILY.names).alias("record")
         return self.read().select("batch_date", record, "extras")
 

@@ -27,8 +27,8 @@ def keep_alerts(
 ) -> StreamingQuery:
     """Record when a state's active index reaches the threshold, and when it falls below again.
 
-    A state is judged on the dates it reports, against its largest population in the window. No
-    row says that a date is complete, so a date is judged at once, and again if more of it arrives.
+    A state is rated on the dates it reports, against its largest population in the window. No
+    row says that a date is complete, so a date is rated at once, and again if more of it arrives.
     """
     spark = state_days.sparkSession
     # Rows without a state stay in, because their dates are reporting dates too.
@@ -36,7 +36,7 @@ def keep_alerts(
     daily = KeyedTable(spark, f"{folder}/daily", figures.schema.toNullable(), ["date", "state"])
     alerts = alerts_table(spark, folder)
 
-    def judge(changes: DataFrame, batch_id: int) -> None:
+    def update(changes: DataFrame, batch_id: int) -> None:
         touched = daily.upsert(changes, batch_id)
         if not touched:
             return
@@ -44,20 +44,20 @@ def keep_alerts(
         settled = [day for day in calendar.dates if day < since]
         reopened = calendar.dates[len(settled) :]
         windows = window_figures(daily.read(calendar.needed_for(reopened)), "state", calendar)
-        judged = with_active_index(windows).where(
+        rated = with_active_index(windows).where(
             F.col("reported") & (F.col("population") > 0) & (F.col("date") >= since)
         )
-        alerts.replace(_changes_of_level(judged, alerts.read(settled), threshold), reopened)
+        alerts.replace(_changes_of_level(rated, alerts.read(settled), threshold), reopened)
 
-    return start(figures, judge, folder, interval)
+    return start(figures, update, folder, interval)
 
 
-def _changes_of_level(judged: DataFrame, earlier_alerts: DataFrame, threshold: float) -> DataFrame:
+def _changes_of_level(rated: DataFrame, earlier_alerts: DataFrame, threshold: float) -> DataFrame:
     standing = earlier_alerts.groupBy("state").agg(F.max_by("kind", "date").alias("standing"))
     kind = F.when(F.col("active_idx") >= threshold, RAISED).otherwise(CLEARED)
     previous = F.lag("kind").over(Window.partitionBy("state").orderBy("position"))
     return (
-        judged.withColumn("kind", kind)
+        rated.withColumn("kind", kind)
         .withColumn("previous", previous)
         .join(standing, "state", "left")
         .where(F.col("kind") != F.coalesce("previous", "standing", F.lit(CLEARED)))

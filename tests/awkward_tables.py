@@ -67,7 +67,7 @@ class AwkwardRows:
         for uid in range(1, 13):
             for number in self._reporting_days(-12, 22):
                 state = self._mostly(STATES[uid % len(STATES)], [*STATES, ""])
-                names = {"county": f'"{uid}",\\', "state": state, "combined_name": f" {uid}\n{state}"}
+                names = {"county": f'"{uid}",\\', "state": state, "combined_name": f" \n{state}"}
                 rows.append({"uid": 2**33 + uid, "fips": uid, "date": day(number), **names})
         return self._with_figures(rows)
 
@@ -96,10 +96,8 @@ class AwkwardRows:
         data += [f" {good[:8]}\r\n{good[8:]}\n", *map(encode, BROKEN_JSON)]
         data += [encode(self._payload(self.random.randint(45, 62))) for _ in range(130)]
         versions, chunks = [None, 0, 0, 1, 1, 2], [None, 0, 1, 2]
-        rows = self._with_ids(
-            (at(600 * self.random.randint(0, 5)), each, *map(self.random.choice, (versions, chunks)))
-            for each in data
-        )
+        times, pick = [at(600 * n) for n in range(6)], self.random.choice
+        rows = self._with_ids([(pick(times), each, pick(versions), pick(chunks)) for each in data])
         return rows + self.random.sample(rows, 30)
 
     def raw_files(self) -> list[tuple]:
@@ -115,8 +113,8 @@ class AwkwardRows:
             for version in self.random.sample([1, 2, 3], 2):
                 for _ in range(self.random.randint(1, 2)):
                     lines = [self._record(number) for _ in range(self.random.randint(1, 8))]
-                    arrival = at(self.random.randint(0, 9))
-                    rows.append((arrival, day(number), version, self._csv(STATE_DAILY.names, lines)))
+                    content = self._csv(STATE_DAILY.names, lines)
+                    rows.append((at(self.random.randint(0, 9)), day(number), version, content))
         # These uploads have no usable line, so they take their days out of history.
         rows += [(at(3), day(5), 1, "date,state\n"), (at(5), day(11), 4, "date,state\nunknown,A\n")]
         return self._with_ids(rows)
@@ -151,7 +149,8 @@ class AwkwardRows:
                 "confirmed_daily": self._mostly(self.random.randint(0, 9), [-60, -4, 80], 0.2),
                 "deaths_daily": self.random.randint(-1, 2),
             }
-            rows.append({name: self._mostly(v, [None], 0.04) for name, v in (key | figures).items()})
+            row = key | figures
+            rows.append({name: self._mostly(row[name], [None], 0.04) for name in row})
         return rows + self.random.sample(rows, len(rows) // 8)
 
     def _record(self, number: int) -> dict:
@@ -186,7 +185,6 @@ class AwkwardRows:
             writer.writerow(self._mostly(cells, [cells[:-1], [*cells, ""], []]))
         return text.getvalue()
 
-    def _with_ids(self, rows) -> list[tuple]:
-        rows = list(rows)
+    def _with_ids(self, rows: list[tuple]) -> list[tuple]:
         ids = self.random.sample(range(len(rows)), len(rows))
         return [(row_id, *row) for row_id, row in zip(ids, rows, strict=True)]

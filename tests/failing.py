@@ -18,6 +18,7 @@ def stopped_at_write(table_name: str) -> Iterator[None]:
             raise OSError("stopped by the test")
         replace(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PartitionedTable, "replace", replace_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

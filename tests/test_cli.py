@@ -60,7 +60,8 @@ def test_csv_files_are_compacted_and_a_higher_version_replaces_a_staged_day(spar
 
 
 def test_the_analysis_takes_the_window_length_and_the_multiplier(spark, tmp_path, run):
-    deliver(tmp_path / "records", COUNTY_DAILY, [{"date": day(3), "state": "A", "confirmed_daily": 4}])
+    new_day = {"date": day(3), "state": "A", "confirmed_daily": 4}
+    deliver(tmp_path / "records", COUNTY_DAILY, [new_day])
     deliver(tmp_path / "history", STATE_DAILY, [(day(n), "A", 0, 0, 0, n, 0) for n in (1, 2)])
     run(
         "indices --records ~/records --history ~/history --areas ~/areas.csv "

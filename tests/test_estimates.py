@@ -91,7 +91,8 @@ def test_exact_doubling_is_recovered(spark):
 
 def test_a_planted_death_lag_is_recovered(spark):
     cases = [50 * (n * n % 17) for n in range(60)]
-    rows = [(day(n), "A", 1, 0, 0, cases[n], cases[n - 9] // 50 if n >= 9 else None) for n in range(60)]
+    deaths = [None] * 9 + [each // 50 for each in cases]
+    rows = [(day(n), "A", 1, 0, 0, cases[n], deaths[n]) for n in range(60)]
     (best,) = death_lag(frame(spark, STATE_DAILY, rows)).where("best").collect()
     assert tuple(best) == pytest.approx((9, 51, 0.02, 1.0, True))
 
@@ -111,7 +112,7 @@ class TestForecast:
         assert len(large) >= 300
         assert error("forecast") <= 0.9 * error("baseline")
 
-    def test_held_out_figures_and_partitioning_change_no_forecast(self, spark, medium_tables, forecasts):
+    def test_it_ignores_held_out_figures_and_partitioning(self, spark, medium_tables, forecasts):
         records = read_table(spark, medium_tables, "county_daily")
         held_out = F.col("date") >= list_dates(records)[-14]
         altered = F.when(held_out, 12_345).otherwise(F.col("confirmed_daily"))
@@ -129,11 +130,11 @@ class TestForecast:
         expected = [(uid, cases, actual[uid]) for uid, cases in baseline.items()]
         assert rows_of(forecast_cases(records), "uid", "baseline", "actual") == bag(*expected)
 
-    @pytest.mark.parametrize(("dates", "cases", "expected"), [(20, 2, 12), (36, 2, 28), (70, -1, 0)])
-    def test_short_or_flat_history_gives_a_sane_forecast(self, spark, dates, cases, expected):
+    @pytest.mark.parametrize(("dates", "cases", "total"), [(20, 2, 12), (36, 2, 28), (70, -1, 0)])
+    def test_short_or_flat_history_gives_a_sane_forecast(self, spark, dates, cases, total):
         rows = [{"uid": 1, "date": day(n), "confirmed_daily": cases} for n in range(dates)]
         (row,) = forecast_cases(frame(spark, COUNTY_DAILY, rows)).collect()
-        assert row.forecast == pytest.approx(expected, rel=1e-3)
+        assert row.forecast == pytest.approx(total, rel=1e-3)
 
 
 @pytest.fixture(scope="module")
@@ -156,7 +157,8 @@ class TestClusters:
 
     def test_partitioning_does_not_change_the_grouping(self, spark, medium_tables, clusters):
         again = cluster_curves(read_table(spark, medium_tables, "state_daily").repartition(5))
-        assert rows_of(again, "state", "cluster_id") == bag(*[(r.state, r.cluster_id) for r in clusters])
+        expected = [(row.state, row.cluster_id) for row in clusters]
+        assert rows_of(again, "state", "cluster_id") == bag(*expected)
 
     def test_shapes_are_shares_of_block_sums(self, spark, awkward_tables):
         history = read_table(spark, awkward_tables, "state_daily")
@@ -170,4 +172,5 @@ class TestClusters:
 
     def test_a_single_state_is_its_own_cluster(self, spark):
         rows = [(day(1), "A", 1, 0, 0, 5, 0), (day(1), "Only corrections", 1, 0, 0, -5, 0)]
-        assert rows_of(cluster_curves(frame(spark, STATE_DAILY, rows))) == bag(("A", (1.0,), 0, 0.0))
+        result = cluster_curves(frame(spark, STATE_DAILY, rows))
+        assert rows_of(result) == bag(("A", (1.0,), 0, 0.0))

@@ -44,6 +44,7 @@ RAW_CSV = """,state,date,confirmed_daily,note
 3,,2021-10-01,1,
 4,C,unknown,1,
 5,C,2021-10"""
+RAW_FILE = (7, at(0), "a.csv", RAW_CSV)
 
 
 @pytest.mark.parametrize("stop_at", ["state_daily", "state_indices"])
@@ -84,7 +85,8 @@ def test_a_stopped_backfill_leaves_no_repeated_rows(spark, tmp_path):
     assert topic.read().count() == 2
     assert rows_of(decode_messages(topic.read()), "batch_date") == bag((day(2),), (day(4),))
     assert rows_of(warehouse.history.read(), "confirmed_daily") == bag((2,), (4,))
-    assert rows_of(warehouse.indices.read(), "date", "density_idx") == bag((day(2), 200), (day(4), 600))
+    indices = warehouse.indices.read()
+    assert rows_of(indices, "date", "density_idx") == bag((day(2), 200), (day(4), 600))
 
 
 def test_the_chain_resumes_at_any_stage_and_picks_up_new_answers(spark, tmp_path):
@@ -111,7 +113,8 @@ def test_the_chain_resumes_at_any_stage_and_picks_up_new_answers(spark, tmp_path
     assert RawArchive(spark, f"{root}/archive").read().count() == 4
     dropped = spark.read.parquet(f"{root}/rejects/unstaged_records")
     assert rows_of(dropped, "status") == bag(("bad_date",), ("bad_number",))
-    assert rows_of(spark.read.parquet(f"{root}/publisher/rejects/responses"), "body") == bag(("<html>",))
+    malformed = spark.read.parquet(f"{root}/publisher/rejects/responses")
+    assert rows_of(malformed, "body") == bag(("<html>",))
 
 
 def test_the_feed_is_read_for_the_requested_days_and_state(spark, tmp_path):
@@ -126,14 +129,15 @@ def test_the_feed_is_read_for_the_requested_days_and_state(spark, tmp_path):
     table = extract_days(log, day(2), day(3), f"{tmp_path}/records", f"{tmp_path}/rejects", "A")
     assert rows_of(table.read(), "feed_date", "date", "confirmed_daily") == bag((day(2), day(1), 2))
     rejects = spark.read.parquet(f"{tmp_path}/rejects/feed_records")
-    assert rows_of(rejects, "response_id", "position", "record.confirmed_daily") == bag((2, 2, "2.5"))
+    assert rows_of(rejects, "response_id", "position") == bag((2, 2))
+    assert rejects.first().record.confirmed_daily == "2.5"
 
 
 def test_staging_replaces_its_dates_and_gives_a_reason_for_every_lost_line(spark, tmp_path):
     staging = StagingArea(spark, f"{tmp_path}/staged")
     staging.stage(frame(spark, STATE_DAILY, [(day(1), "Replaced"), (day(2), "Kept")]))
 
-    stage_state_days(frame(spark, RAW_FILES, [(7, at(0), "a.csv", RAW_CSV)]), staging, str(tmp_path))
+    stage_state_days(frame(spark, RAW_FILES, [RAW_FILE]), staging, str(tmp_path))
 
     assert rows_of(staging.days(), "state", "confirmed_daily") == bag(("A, B", 5), ("Kept", None))
     rejects = spark.read.parquet(f"{tmp_path}/unstaged_lines").where("file_name = 'a.csv'")
@@ -143,7 +147,7 @@ def test_staging_replaces_its_dates_and_gives_a_reason_for_every_lost_line(spark
 
 
 def test_compacting_twice_keeps_undated_rows_and_extra_fields_once(spark, tmp_path):
-    files = frame(spark, RAW_FILES, [(7, at(0), "a.csv", RAW_CSV)])
+    files = frame(spark, RAW_FILES, [RAW_FILE])
     for _ in range(2):
         table = compact_archive(files, f"{tmp_path}/records", str(tmp_path))
     assert rows_of(table.read(), "line_no", "date", "confirmed_daily", "extras") == bag(
@@ -153,7 +157,8 @@ def test_compacting_twice_keeps_undated_rows_and_extra_fields_once(spark, tmp_pa
         (4, day(1), 1, ()),
         (5, None, 1, ()),
     )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/uncompacted_lines"), "line") == bag(("5,C,2021-10",))
+    rejects = spark.read.parquet(f"{tmp_path}/uncompacted_lines")
+    assert rows_of(rejects, "line") == bag(("5,C,2021-10",))
 
 
 def test_every_positional_row_is_loaded_or_set_aside(spark, tmp_path):
@@ -162,10 +167,12 @@ def test_every_positional_row_is_loaded_or_set_aside(spark, tmp_path):
     table = import_rows(frame(spark, FETCHED_ROWS, rows), f"{tmp_path}/table", str(tmp_path))
     assert rows_of(table.read()) == bag((1, day(1), None, 1, None, None, 4, -5))
     rejects = spark.read.parquet(f"{tmp_path}/positional_rows")
-    assert rows_of(rejects, "row_id", "status") == bag((2, "cell_count"), (3, "bad_date"), (4, "bad_number"))
+    assert rows_of(rejects, "row_id", "status") == bag(
+        (2, "cell_count"), (3, "bad_date"), (4, "bad_number")
+    )
 
 
-def test_a_repair_accounts_for_every_row_and_a_second_changes_nothing(spark, awkward_tables, tmp_path):
+def test_a_repair_accounts_for_every_row_and_is_final(spark, awkward_tables, tmp_path):
     history = read_table(spark, awkward_tables, "state_daily")
     repaired = repair_history(history, f"{tmp_path}/once", str(tmp_path)).read()
     kept = rows_of(repaired, *STATE_DAILY.names)
@@ -184,7 +191,8 @@ def test_the_rollup_is_exported_in_key_order_over_several_files(spark, awkward_t
     export_rollup(read_table(session, awkward_tables, "county_daily"), f"{tmp_path}/export")
 
     files = sorted(data_files(tmp_path))
-    keys = [(row["date"], row["state"]) for file in files for row in pq.read_table(file).to_pylist()]
+    exported = [row for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [(row["date"], row["state"]) for row in exported]
     assert len(files) > 1
     assert keys == sorted(keys)
-    assert [(row.date, row.state) for row in rollup_state_daily(spark, awkward_tables).collect()] == keys
+    assert [row.asDict() for row in rollup_state_daily(spark, awkward_tables).collect()] == exported

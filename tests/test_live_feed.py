@@ -19,7 +19,8 @@ def requests_for(spark, *states: str, template: str = "{state}"):
 
 
 def test_urls_carry_the_escaped_state_and_the_day(spark):
-    requests = requests_for(spark, "Côte + B&C", "Côte + B&C", template="/{date}?s={state}&t={timestamp}")
+    template = "/{date}?s={state}&t={timestamp}"
+    requests = requests_for(spark, "Côte + B&C", "Côte + B&C", template=template)
     url = "/2021-10-01?s=C%C3%B4te%20%2B%20B%26C&t=2021-10-01T00:00:00.000Z"
     assert rows_of(requests, "url") == bag((url,))
 
@@ -36,7 +37,8 @@ def test_polling_asks_again_only_for_days_that_were_not_ready(spark, tmp_path):
     (tmp_path / "A B-2021-10-02.json").write_text("[]")
     log = response_log(spark, f"{tmp_path}/log")
     requests = feed_requests(frame(spark, STATE_GEO, [("A B", 1)]), day(1), day(3))
-    arguments = (requests, tmp_path.as_uri() + "/{state}-{date}.json", log, FetchSettings(2, pause=0))
+    template = tmp_path.as_uri() + "/{state}-{date}.json"
+    arguments = (requests, template, log, FetchSettings(tasks=2, pause=0))
 
     poll_feed(*arguments)
     (tmp_path / "A B-2021-10-02.json").write_text("[{}]")

@@ -27,9 +27,8 @@ def test_messages_are_bounded_and_hold_every_record_once(spark, awkward_tables):
     assert all(len({each["date"] for each in payload}) == 1 for payload in payloads(messages))
     assert len({(row.feed_date, row.chunk) for row in messages}) == len(messages)
     assert len({row.message_id for row in messages}) == len(messages)
-    expected = [
-        row.asDict() | {"date": f"{row.date}T00:00:00.000Z"} for row in records.collect() if row.date
-    ]
+    dated = [row for row in records.collect() if row.date]
+    expected = [row.asDict() | {"date": f"{row.date}T00:00:00.000Z"} for row in dated]
     published = [each for payload in payloads(messages) for each in payload]
     assert Counter(map(str, published)) == Counter(map(str, expected))
 
@@ -64,7 +63,8 @@ def test_publishing_twice_adds_nothing_and_undated_records_are_set_aside(spark,
     for _ in range(2):
         publish_records(records, topic, "first", f"{tmp_path}/rejects")
     assert rows_of(topic.read(), "feed_date", "records") == bag((day(1), 1))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/rejects/undated_records/first"), "uid") == bag((2,))
+    undated = spark.read.parquet(f"{tmp_path}/rejects/undated_records/first")
+    assert rows_of(undated, "uid") == bag((2,))
 
 
 def test_large_numbers_written_as_floats_keep_every_digit(spark):

@@ -4,15 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.operators.indices import recent_history
 from epitally.queries import all_queries
-from epitally.schemas import BIGINT, DATE, STATE_DAILY, schema
+from epitally.schemas import STATE_DAILY
 from epitally.sinks.tables import PartitionedTable
 from epitally.sources.feed import scan_feed
 from epitally.sources.tables import read_table
-from tests.building import data_files, day, frame
+from tests.building import day, frame
 
 # The most shuffles that each report may take.
 SHUFFLES = {
@@ -67,6 +66,13 @@ def test_the_run_date_and_the_columns_reach_the_scan(plan_of, query):
     assert not re.search("ReadSchema: .*(county|combined_name|uid|confirmed:)", plan)
 
 
+def test_the_analysis_of_a_day_scans_the_county_records_once(plan_of, query):
+    result = query("state_indices")
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("partial_sum(population") == 1
+
+
 def test_the_feed_bounds_reach_the_scan(spark, awkward_tables, plan_of):
     records = scan_feed(read_table(spark, awkward_tables, "feed_responses"), day(1), day(2), "A")
     pushed = re.search("PushedFilters: .*", plan_of(records, "formatted"))[0]

@@ -8,7 +8,8 @@ from epitally.session import cached, checkpointed, scratch_folder
 
 
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"}, sparkContext=spark.sparkContext)
+    settings = {"spark.checkpoint.dir": f"{tmp_path}/"}
+    session = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
     first, second = scratch_folder(session, "job"), scratch_folder(session, "job")
     assert first.startswith(f"{tmp_path}/epitally/job-")
     assert first != second

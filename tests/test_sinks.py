@@ -119,9 +119,12 @@ def test_text_survives_the_csv_archive(spark, tmp_path):
 
 
 def test_a_staged_file_has_a_header_all_columns_and_no_row_index(spark, tmp_path):
-    StagingArea(spark, str(tmp_path)).stage(frame(spark, STATE_DAILY, [(day(1), "A, B", 1, 2, 3, 4, 5)]))
+    days = frame(spark, STATE_DAILY, [(day(1), "A, B", 1, 2, 3, 4, 5)])
+    StagingArea(spark, str(tmp_path)).stage(days)
     (file,) = data_files(tmp_path / "batch_date=2021-10-01")
-    assert file.read_text().splitlines() == [",".join(STATE_DAILY.names), '2021-10-01,"A, B",1,2,3,4,5']
+    header, line = file.read_text().splitlines()
+    assert header.split(",") == STATE_DAILY.names
+    assert line == '2021-10-01,"A, B",1,2,3,4,5'
 
 
 def test_loading_the_area_list_again_never_multiplies_rows(spark, tmp_path):
@@ -133,7 +136,7 @@ def test_loading_the_area_list_again_never_multiplies_rows(spark, tmp_path):
     assert rows_of(warehouse.areas()) == bag(("A", 5), ("A  ", 0), ("Côte, Isle of", None))
 
 
-@pytest.mark.parametrize("text", ["area,state\n5,6\n", "state,area\nA,large\n", "state,area\nA,1,2\n"])
+@pytest.mark.parametrize("text", ["area,state\n5,6", "state,area\nA,large", "state,area\nA,1,2"])
 def test_a_bad_area_list_is_refused_and_the_old_one_stays(spark, tmp_path, text):
     listing = tmp_path / "areas.csv"
     listing.write_text(text)

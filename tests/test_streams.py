@@ -114,7 +114,8 @@ def test_a_day_is_published_once_it_is_ready_and_reaches_the_archive(spark, tmp_
 
 def test_with_an_interval_the_publisher_keeps_running(spark, tmp_path):
     feed, topic = Source(spark, tmp_path, FEED_RESPONSES), Topic(spark, f"{tmp_path}/topic")
-    query = publish_ready_days(feed.send(answer(1, 1, [])), topic, str(tmp_path), "100 milliseconds")
+    responses = feed.send(answer(1, 1, []))
+    query = publish_ready_days(responses, topic, str(tmp_path), "100 milliseconds")
     try:
         query.processAllAvailable()
         assert topic.read().isEmpty()
@@ -155,7 +156,8 @@ def test_a_revision_takes_back_records_that_strayed_to_another_date(spark, tmp_p
     def load(*messages) -> None:
         index_messages(topic.send(*messages), warehouse, f"{tmp_path}/job").awaitTermination()
 
-    load((1, at(0), encode([record(2, cases=20), record(1, cases=1)])), (2, at(0), encode([record(3)])))
+    with_a_stray = [record(2, cases=20), record(1, cases=1)]
+    load((1, at(0), encode(with_a_stray)), (2, at(0), encode([record(3)])))
     with stopped_at_write("state_indices"):
         load((3, at(0), encode([record(2, cases="pending")]), 1))
     load()
@@ -167,7 +169,8 @@ def test_a_revision_takes_back_records_that_strayed_to_another_date(spark, tmp_p
 
 
 def test_an_upload_survives_a_stop_between_the_writes_and_an_older_one_is_ignored(spark, tmp_path):
-    staged, warehouse = Source(spark, tmp_path, STAGED_FILES), Warehouse(spark, f"{tmp_path}/tables")
+    staged = Source(spark, tmp_path, STAGED_FILES)
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
 
     def load(*files) -> None:
         load_uploads(staged.send(*files), warehouse, f"{tmp_path}/job").awaitTermination()
@@ -197,12 +200,14 @@ def test_a_record_counts_once_across_batches_and_a_stop(spark, tmp_path):
 
 def test_a_late_record_does_not_set_a_county_back_after_a_stop(spark, tmp_path):
     records = Source(spark, tmp_path, COUNTY_DAILY)
-    newest, late = {"uid": 1, "date": day(5), "confirmed": 7}, {"uid": 1, "date": day(1), "confirmed": 9}
+    newest = {"uid": 1, "date": day(5), "confirmed": 7}
+    late = {"uid": 1, "date": day(1), "confirmed": 9}
     with stopped_at_write("latest_reports"):
         counties.keep_latest_reports(records.send(newest), str(tmp_path)).awaitTermination()
     counties.keep_latest_reports(records.send(late), str(tmp_path)).awaitTermination()
     table = counties.latest_reports_table(spark, str(tmp_path)).read()
-    assert rows_of(table, "date", "confirmed", "first_date", "records") == bag((day(5), 7, day(1), 2))
+    columns = ("date", "confirmed", "first_date", "records")
+    assert rows_of(table, *columns) == bag((day(5), 7, day(1), 2))
 
 
 def test_an_alert_is_withdrawn_when_the_rest_of_its_date_arrives(spark, tmp_path):
