@@ -24,11 +24,9 @@ def affected_counties(records: DataFrame) -> DataFrame:
     the scan, and windows are unions of those.
     """
     with_cases = records.where(all_present("uid", "state", "date") & (F.col("confirmed_daily") > 0))
-    daily = (
-        with_cases.groupBy("date", "state")
-        .agg(F.hll_sketch_agg("uid", LOG2_REGISTERS).alias("sketch"))
-        .groupingSets([["date", "state"], ["date"]], "date", "state")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    # Spark sorts to build many sketches, which is much faster with the more varied key first.
+    daily = with_cases.groupingSets([["state", "date"], ["date"]], "state", "date").agg(
+        F.hll_sketch_agg("uid", LOG2_REGISTERS).alias("sketch")
     )
     window = TrailingWindow(ReportingCalendar.of(records), ["state"])
     counties = F.hll_sketch_estimate(window.aggregate(F.hll_union_agg, "sketch"))

@@ -78,12 +78,16 @@ def daily(
     warehouse: str,
     rejects: str,
     settings: IndexSettings,
+    restate: bool = False,
 ) -> None:
     """Load one staged day into history, and store its indices."""
     files = inputs.read_staged_files(spark, staged).where(F.col("batch_date") == run_date)
     if files.isEmpty():
         raise SystemExit(f"Nothing is staged for {run_date} in {staged}; no table was changed.")
-    run_day(files, run_date, Warehouse(spark, warehouse, settings), rejects)
+    tables = Warehouse(spark, warehouse, settings)
+    run_day(files, run_date, tables, rejects)
+    if restate:
+        tables.refresh_indices([run_date])
 
 
 def rebuild(

@@ -45,6 +45,7 @@ OPTIONS = {
     "records": _path("Parquet table of county records"),
     "rejects": _path("folder for rows that cannot be used"),
     "responses": _path("Parquet log of the feed's answers"),
+    "restate": _switch("for a late or corrected day, also rewrite the indices of later dates"),
     "root": _path("folder under which every stage keeps its output"),
     "rows": _path("Parquet table of positional rows"),
     "run_date": _day("the day to analyse"),

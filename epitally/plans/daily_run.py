@@ -19,16 +19,18 @@ def run_day(staged_files: DataFrame, run_date: date, warehouse: Warehouse, rejec
     """Replace the run date in both tables, from the highest version that is staged for it.
 
     Only that day's files are parsed and only its window of history is read. A second run changes
-    nothing, and completes a run that stopped between the two writes.
+    nothing, and completes a run that stopped between the two writes. If nothing is staged, the
+    batch is empty and history stays as it is.
     """
     warehouse.create()
     settings = warehouse.settings
-    upload = highest_version(staged_files.where(F.col("batch_date") == run_date))
+    files = staged_files.where(F.col("batch_date") == run_date)
     history = warehouse.history.read(warehouse.calendar().before(run_date, settings.history_dates))
-    with cached(scan_staged_files(upload)) as lines:
+    with cached(scan_staged_files(highest_version(files))) as lines:
         bad_lines = rejected(lines).select(*LINE_REPORT)
         set_aside(bad_lines, f"{rejects}/staged_lines/run_date={run_date}")
         batch = accepted(lines, STATE_DAILY)
-        warehouse.history.replace(batch, [run_date])
+        if not files.isEmpty():
+            warehouse.history.replace(batch, [run_date])
         indices = state_indices(batch, history, warehouse.areas(), run_date, settings)
         warehouse.indices.replace(indices, [run_date])

@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and save them in the shared folder, where no executor can lose them.
 
-    This is for a small result of costly work that a returned DataFrame reads more than once.
+    Unlike a cache, this needs no releasing, so a returned DataFrame may build on it.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

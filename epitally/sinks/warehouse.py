@@ -10,7 +10,7 @@ from epitally.formats import PARQUET
 from epitally.operators.calendar import ReportingCalendar
 from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings, rolling_indices
 from epitally.schemas import STATE_DAILY, STATE_GEO, STATE_INDICES
-from epitally.session import cached
+from epitally.session import checkpointed
 from epitally.sinks.tables import PartitionedTable, empty_frame
 from epitally.storage import Folder
 
@@ -44,10 +44,9 @@ class Warehouse:
 
     def load_areas(self, areas: DataFrame) -> None:
         """Replace the area dimension with the distinct rows of a list."""
-        with cached(areas.select(*STATE_GEO.names).distinct()) as listed:
-            # A list that cannot be read fails here, while the old one is still in place.
-            listed.count()
-            PARQUET.writer(listed.hint("rebalance")).mode("overwrite").save(self._areas.path)
+        # A list that cannot be read fails here, while the old one is still in place.
+        listed = checkpointed(areas.to(STATE_GEO).distinct())
+        PARQUET.writer(listed).mode("overwrite").save(self._areas.path)
 
     def calendar(self) -> ReportingCalendar:
         """The reporting dates of stored history."""

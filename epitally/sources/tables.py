@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epitally.schemas import INPUT_TABLES
+from epitally.schemas import DATE, INPUT_TABLES
 from epitally.storage import Folder
 
 
@@ -16,10 +16,13 @@ def stream_parquet(
     spark: SparkSession, path: str, layout: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream."""
-    reader = spark.readStream.schema(layout)
+    # Spark reads a partition column after all others, but can only tell it from files that exist.
+    # With the date declared last, the columns line up even if the folder is still empty.
+    date_last = StructType(sorted(layout, key=lambda column: column.dataType == DATE))
+    reader = spark.readStream.schema(date_last)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not Folder(spark, path).exists():
+    if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path).select(*layout.names)

@@ -20,6 +20,10 @@ class Folder:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._files.isDirectory(self._to_path(self.path))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.isFile(self._to_path(self.path))
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._to_path(self.path))

@@ -71,6 +71,7 @@ def index_messages(
 
     A message is parsed once, on arrival, and only its sums per date and state are kept. Records
     count for their own date, so a revised day can also change the days that its records strayed to.
+    Any date that a record bears is this job's: rows that another job loaded for it are replaced.
     """
     spark = messages.sparkSession
     layout = schema(**HEADER, dates=ArrayType(DATE))

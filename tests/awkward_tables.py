@@ -105,7 +105,7 @@ class AwkwardRows:
         for number in range(27, 40):
             records = [self._record(number) for _ in range(self.random.randint(0, 9))]
             contents.append(self._csv([*COUNTY_DAILY.names, "loc", "Note"], records))
-        return self._with_ids((at(0), "cases.csv", content) for content in contents)
+        return self._with_ids([(at(0), "cases.csv", content) for content in contents])
 
     def staged_files(self) -> list[tuple]:
         rows = []

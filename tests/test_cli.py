@@ -32,8 +32,8 @@ def test_every_route_from_the_feed_ends_in_the_same_indices(spark, tmp_path, run
     run("stage --archive ~/archive --staged ~/staged --rejects ~/rejects")
     for warehouse in ("daily", "on_arrival", "direct"):
         run(f"load-areas --areas ~/areas.csv --warehouse ~/{warehouse}")
-    for number in (1, 2):
-        run(f"daily --staged ~/staged --run-date {day(number)} --warehouse ~/daily --rejects ~/r")
+    run("daily --staged ~/staged --run-date 2021-10-02 --warehouse ~/daily --rejects ~/r")
+    run("daily --staged ~/staged --run-date 2021-10-01 --warehouse ~/daily --rejects ~/r --restate")
     run("follow-staged --staged ~/staged --warehouse ~/on_arrival --folder ~/follow-staged")
     run("follow-topic --messages ~/topic --warehouse ~/direct --folder ~/follow-topic")
     run("chain --responses ~/log --areas ~/areas.csv --root ~/chain")

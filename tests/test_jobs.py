@@ -65,6 +65,13 @@ def test_a_stopped_daily_run_is_completed_by_the_next(spark, tmp_path, stop_at):
     assert rows_of(rejects, "file_id", "line_no", "status") == REJECTED_LINES
 
 
+def test_a_daily_run_without_a_staged_file_leaves_history_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.history.create_from(frame(spark, STATE_DAILY, STORED))
+    run_day(frame(spark, STAGED_FILES, UPLOADS), day(2), warehouse, f"{tmp_path}/rejects")
+    assert rows_of(warehouse.history.read()) == bag(*STORED)
+
+
 def test_appending_keeps_every_version_and_sets_bad_lines_aside(spark, tmp_path):
     history = Warehouse(spark, str(tmp_path)).history
     append_uploads(frame(spark, STAGED_FILES, UPLOADS), history, f"{tmp_path}/rejects")

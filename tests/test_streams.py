@@ -8,7 +8,9 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from epitally.plans.feed import response_log
 from epitally.queries import sql_of, streams
 from epitally.schemas import (
     COUNTY_DAILY,
@@ -27,7 +29,7 @@ from epitally.streaming.publisher import publish_ready_days
 from epitally.streaming.subscriber import archive_messages, index_messages
 from epitally.streaming.uploads import load_uploads
 from tests.awkward_tables import AwkwardRows
-from tests.building import answer, at, bag, data_files, day, deliver, encode, record, rows_of
+from tests.building import answer, at, bag, data_files, day, deliver, encode, frame, record, rows_of
 from tests.comparing import assert_matches_sql
 from tests.failing import stopped_at_write
 
@@ -112,16 +114,20 @@ def test_a_day_is_published_once_it_is_ready_and_reaches_the_archive(spark, tmp_
     assert rows_of(archive.read(), "state", "confirmed_daily") == bag(("A", "5"), ("B", "1"))
 
 
-def test_with_an_interval_the_publisher_keeps_running(spark, tmp_path):
-    feed, topic = Source(spark, tmp_path, FEED_RESPONSES), Topic(spark, f"{tmp_path}/topic")
-    responses = feed.send(answer(1, 1, []))
+def test_a_running_publisher_follows_a_log_that_was_empty_at_its_start(spark, tmp_path):
+    log, topic = response_log(spark, f"{tmp_path}/log"), Topic(spark, f"{tmp_path}/topic")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_parquet(spark, log.path, FEED_RESPONSES)
+    log.create()
+    responses = stream_parquet(spark, log.path, FEED_RESPONSES)
     query = publish_ready_days(responses, topic, str(tmp_path), "100 milliseconds")
     try:
+        log.append(frame(spark, log.layout, [answer(1, 1, [])]))
         query.processAllAvailable()
         assert topic.read().isEmpty()
-        feed.send(answer(2, 1, [record(1)]))
+        log.append(frame(spark, log.layout, [answer(2, 1, [record(1)])]))
         query.processAllAvailable()
-        assert topic.read().count() == 1
+        assert rows_of(topic.read(), "feed_date", "state") == bag((day(1), "A"))
     finally:
         query.stop()
 
