@@ -1,6 +1,6 @@
 """A forecast of each county's next window of cases, tested on the latest window.
 
-One linear model, pooled over all counties, maps the logarithms of a county's last weekly totals to
+One linear model, pooled over all counties, maps the logarithms of a county's last weekly levels to
 the logarithm of its total over the next two weeks. A week here is 7 reporting dates, and weeks are
 numbered back from the latest: 0 and 1 are held out, and play no part in training or prediction.
 """
@@ -21,9 +21,9 @@ from epitally.session import checkpointed
 WEEK = 7
 WINDOW_WEEKS = WINDOW_DATES // WEEK
 FEATURE_WEEKS = 4
-# Each county gives this many training examples, a week apart.
-EXAMPLES_PER_COUNTY = 2
-WEEKS_READ = 2 * WINDOW_WEEKS + FEATURE_WEEKS + EXAMPLES_PER_COUNTY - 1
+# A training example looks back from one of these weeks. Its label ends before the held-out ones.
+TRAINING_ORIGINS = (2 * WINDOW_WEEKS, 2 * WINDOW_WEEKS + 1)
+WEEKS_READ = max(TRAINING_ORIGINS) + FEATURE_WEEKS
 # The logarithm of a small count is mostly noise. An example with this many cases has half weight.
 HALF_WEIGHT_CASES = 50
 RIDGE_PENALTY = 1e-4
@@ -41,78 +41,80 @@ def forecast_cases(records: DataFrame) -> DataFrame:
     """
     calendar = ReportingCalendar.of(records)
     weekly = checkpointed(_weekly_figures(records, calendar))
-    feature_weeks = min(FEATURE_WEEKS, len(calendar.dates) // WEEK - 2 * WINDOW_WEEKS)
-    origins = range(2 * WINDOW_WEEKS, len(calendar.dates) // WEEK - feature_weeks + 1)
-
-    log_forecast = _log_count(_window_cases(WINDOW_WEEKS))
-    if feature_weeks > 0:
-        examples = _examples(weekly, origins[:EXAMPLES_PER_COUNTY], feature_weeks)
-        if not examples.isEmpty():
-            log_forecast = _fit(examples, _features(WINDOW_WEEKS, feature_weeks))
+    log_forecast = _fitted_model(weekly, whole_weeks=len(calendar.dates) // WEEK)
     bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(MAX_LOG_CASES))
-    return weekly.where(_reported_in_window(WINDOW_WEEKS)).select(
+    return weekly.where(_window_sum("rows", WINDOW_WEEKS) > 0).select(
         "uid",
-        _window_cases(WINDOW_WEEKS).alias("baseline"),
-        _window_cases(0).alias("actual"),
+        _window_sum("cases", WINDOW_WEEKS).alias("baseline"),
+        _window_sum("cases", 0).alias("actual"),
         F.expm1(bounded).alias("forecast"),
     )
 
 
 def _weekly_figures(records: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """One row per county, with each week's number of rows, cases, and largest single report."""
-    recent = ReportingCalendar(calendar.dates[-WEEKS_READ * WEEK :])
-    wanted = all_present("uid") & F.col("date").isin(recent.dates)
-    rows = recent.with_position(records.where(wanted))
-    figures = []
-    for week in range(WEEKS_READ):
-        cases = F.when(F.col("week") == week, F.coalesce("confirmed_daily", F.lit(0)))
-        figures += [total(cases).alias(f"cases_{week}"), F.max(cases).alias(f"peak_{week}")]
-    week_number = F.floor((recent.last_position - F.col("position")) / WEEK)
-    return rows.withColumn("week", week_number).groupBy("uid").agg(*figures)
-
-
-def _examples(weekly: DataFrame, origins: range, feature_weeks: int) -> DataFrame:
-    """Per county and origin, the weeks from the origin back, and the window that followed them."""
-
-    def example(origin: int) -> Column:
-        size = F.greatest(_window_cases(origin), F.lit(1))
-        return F.struct(
-            F.array(_features(origin, feature_weeks)).alias("features"),
-            _log_count(_window_cases(origin - WINDOW_WEEKS)).alias("label"),
-            F.when(_reported_in_window(origin), size / (size + HALF_WEIGHT_CASES)).alias("weight"),
-        )
+    """One row per county, with each week's number of ``rows``, ``cases`` and ``level``.
 
+    The level is what the week would total at its mean report. It leaves out the largest report,
+    which may be a backlog dump, and is not misled by corrections, repeated rows or missed days.
+    """
+    recent = ReportingCalendar(calendar.dates[-WEEKS_READ * WEEK :])
+    wanted = records.where(all_present("uid") & F.col("date").isin(recent.dates))
+    week = F.floor((recent.last_position - F.col("position")) / WEEK).cast("int")
+    new_cases = F.greatest("confirmed_daily", F.lit(0))
+    other_reports = F.greatest(F.count("confirmed_daily") - 1, F.lit(1))
+    figures = F.struct(
+        F.count("*").alias("rows"),
+        total("confirmed_daily").alias("cases"),
+        ((F.sum(new_cases) - F.max(new_cases)) / other_reports * WEEK).alias("level"),
+    )
     return (
-        weekly.select(F.inline(F.array([example(origin) for origin in origins])))
-        .where(all_present("weight"))
-        .withColumn("features", array_to_vector(F.col("features")))
+        recent.with_position(wanted)
+        .groupBy("uid", week.alias("week"))
+        .agg(figures.alias("figures"))
+        .groupBy("uid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "figures"))).alias("weeks"))
     )
 
 
-def _fit(examples: DataFrame, features: list[Column]) -> Column:
-    """Train on the examples, and return the model as an expression of ``features``."""
+def _fitted_model(weekly: DataFrame, whole_weeks: int) -> Column:
+    """The logarithm of the forecast, as an expression of a county's weekly figures."""
+    untrained = _log_count(_window_sum("cases", WINDOW_WEEKS))
+    weeks = min(FEATURE_WEEKS, whole_weeks - min(TRAINING_ORIGINS))
+    if weeks < 1:
+        return untrained
+    candidates = [_example(each, weeks) for each in TRAINING_ORIGINS if each + weeks <= whole_weeks]
+    examples = weekly.select(F.inline(F.array(candidates))).where("reported")
+    if examples.isEmpty():
+        return untrained
+
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
-    model = regression.fit(examples)
-    weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
-    terms = [weight * feature for weight, feature in zip(weights, features, strict=True)]
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    slopes = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
+    terms = [slope * x for slope, x in zip(slopes, _features(WINDOW_WEEKS, weeks), strict=True)]
     return reduce(add, terms, F.lit(round(model.intercept, COEFFICIENT_DECIMALS)))
 
 
+def _example(origin: int, weeks: int) -> Column:
+    """A county's weeks from the origin back, labelled with the window that followed them."""
+    size = F.greatest(_window_sum("cases", origin), F.lit(1))
+    return F.struct(
+        (_window_sum("rows", origin) > 0).alias("reported"),
+        F.array(_features(origin, weeks)).alias("features"),
+        _log_count(_window_sum("cases", origin - WINDOW_WEEKS)).alias("label"),
+        (size / (size + HALF_WEIGHT_CASES)).alias("weight"),
+    )
+
+
 def _features(origin: int, weeks: int) -> list[Column]:
-    """Each week's cases, with and without its largest report, which may be a backlog dump."""
-    features = []
-    for week in range(origin, origin + weeks):
-        cases = F.col(f"cases_{week}")
-        features += [_log_count(cases), _log_count(cases - F.col(f"peak_{week}"))]
-    return features
+    return [_log_count(_figure("level", origin + back)) for back in range(weeks)]
 
 
-def _window_cases(week: int) -> Column:
-    return reduce(add, [F.col(f"cases_{week + back}") for back in range(WINDOW_WEEKS)])
+def _window_sum(name: str, latest_week: int) -> Column:
+    return reduce(add, [_figure(name, latest_week + back) for back in range(WINDOW_WEEKS)])
 
 
-def _reported_in_window(week: int) -> Column:
-    return F.coalesce(*[f"peak_{week + back}" for back in range(WINDOW_WEEKS)]).isNotNull()
+def _figure(name: str, week: int) -> Column:
+    return F.coalesce(F.try_element_at("weeks", F.lit(week))[name], F.lit(0))
 
 
 def _log_count(cases: Column) -> Column:

@@ -17,6 +17,7 @@ Partition = date | int | str | None
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark takes every file for data unless its name starts with an underscore or a dot.
 DATA_FILES = "[^_.]*"
+STARTED_MARK = ".started"
 LOADED_MARK = ".loaded"
 EMPTIED_MARK = ".emptied"
 
@@ -55,8 +56,10 @@ class PartitionedTable:
             self.overwrite(rows)
 
     def is_loaded(self) -> bool:
-        """Whether any write has run to its end. One that stopped halfway does not count."""
-        return self.folder.has(LOADED_MARK)
+        """Whether the table has had its first content. Half a first write does not count."""
+        if self.folder.has(STARTED_MARK):
+            return self.folder.has(LOADED_MARK)
+        return bool(self._partitions())
 
     def register(self, name: str) -> None:
         """Make the table readable by name. Call this again to make later writes visible there."""
@@ -114,6 +117,7 @@ class PartitionedTable:
         return self.file_format.writer(arranged).partitionBy(*self._partition_columns())
 
     def _write(self, writer: DataFrameWriter) -> None:
+        self.folder.mark(STARTED_MARK)
         writer.save(self.path)
         self.folder.mark(LOADED_MARK)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epitally.schemas import BIGINT, DATE, RAW_ARCHIVE, STATE_DAILY, STATE_GEO, STRING, schema
 from epitally.sinks.csv_folders import RawArchive, StagingArea
-from epitally.sinks.tables import BatchLog, PartitionedTable
+from epitally.sinks.tables import STARTED_MARK, BatchLog, PartitionedTable
 from epitally.sinks.upsert import KeyedTable
 from epitally.sinks.warehouse import Warehouse
 from epitally.sources.areas import read_area_csv
@@ -35,6 +35,21 @@ def test_creating_a_table_again_keeps_its_rows(spark, table):
     assert rows_of(table.read()) == bag(*ROWS)
 
 
+def test_a_table_that_another_tool_wrote_is_not_created_anew(spark, tmp_path):
+    frame(spark, LAYOUT, ROWS).write.partitionBy("date").parquet(f"{tmp_path}/foreign")
+    foreign = PartitionedTable(spark, f"{tmp_path}/foreign", LAYOUT)
+    foreign.create_from(frame(spark, LAYOUT, []))
+    assert rows_of(foreign.read()) == bag(*ROWS)
+
+
+def test_a_first_load_that_stopped_halfway_is_done_again(spark, tmp_path):
+    half_loaded = PartitionedTable(spark, f"{tmp_path}/half", LAYOUT)
+    frame(spark, LAYOUT, ROWS[:2]).write.partitionBy("date").parquet(half_loaded.path)
+    half_loaded.folder.mark(STARTED_MARK)
+    half_loaded.create_from(frame(spark, LAYOUT, ROWS))
+    assert rows_of(half_loaded.read()) == bag(*ROWS)
+
+
 def test_reading_some_dates_touches_only_their_files(table):
     rows = table.read([day(2), day(7)])
     assert all("date=2021-10-02" in path for path in rows.inputFiles())
