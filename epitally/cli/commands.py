@@ -1,18 +1,20 @@
 """The subcommands. Each opens its inputs and calls one job; its docstring is its help text."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.cli import inputs
+from epitally.cli.options import MONITORS
 from epitally.operators.indices import HIGH_INDEX, IndexSettings, state_indices
 from epitally.operators.rollup import rollup
+from epitally.operators.validation import OK
 from epitally.plans import history as history_jobs
 from epitally.plans.archive import compact_archive, stage_archive, stage_state_days
 from epitally.plans.backfill import seed_system
 from epitally.plans.chain import run_chain
-from epitally.plans.daily_run import run_day
+from epitally.plans.daily_run import run_day, staged_lines
 from epitally.plans.feed import extract_days, poll_feed, response_log
 from epitally.queries import all_queries
 from epitally.schemas import COUNTY_DAILY, FEED_RESPONSES, FETCHED_ROWS, STATE_DAILY
@@ -20,7 +22,12 @@ from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
 from epitally.sources.feed import BACKFILL_DAYS
-from epitally.sources.live_feed import DEFAULT_FETCH, FetchSettings, feed_requests
+from epitally.sources.live_feed import (
+    DEFAULT_FETCH,
+    FetchSettings,
+    feed_requests,
+    whole_day_requests,
+)
 from epitally.sources.tables import read_parquet, stream_parquet
 from epitally.streaming.alerts import keep_alerts
 from epitally.streaming.publisher import publish_ready_days
@@ -81,9 +88,9 @@ def daily(
     restate: bool = False,
 ) -> None:
     """Load one staged day into history, and store its indices."""
-    files = inputs.read_staged_files(spark, staged).where(F.col("batch_date") == run_date)
-    if files.isEmpty():
-        raise SystemExit(f"Nothing is staged for {run_date} in {staged}; no table was changed.")
+    files = inputs.read_staged_files(spark, staged, run_date)
+    if staged_lines(files, run_date).where(F.col("status") == OK).isEmpty():
+        raise SystemExit(f"Nothing usable is staged for {run_date}; no table was changed.")
     tables = Warehouse(spark, warehouse, settings)
     run_day(files, run_date, tables, rejects)
     if restate:
@@ -114,15 +121,22 @@ def import_rows(spark: SparkSession, rows: str, output: str, rejects: str) -> No
 def fetch(
     spark: SparkSession,
     url: str,
-    areas: str,
-    min_date: date,
-    max_date: date,
     responses: str,
+    areas: str | None = None,
+    min_date: date | None = None,
+    max_date: date | None = None,
     tasks: int = DEFAULT_FETCH.tasks,
     connections: int = DEFAULT_FETCH.connections,
 ) -> None:
-    """Ask the web feed for each listed state's days that are not ready yet, and log the answers."""
-    requests = feed_requests(inputs.read_areas(spark, areas), min_date, max_date)
+    """Ask the web feed for the days it still owes, by default yesterday, and log the answers."""
+    if ("{state}" in url) != bool(areas):
+        raise SystemExit("Give --areas and {state} in the URL to ask by state, or neither.")
+    max_date = max_date or date.today() - timedelta(1)
+    days = (min_date or max_date, max_date)
+    if areas:
+        requests = feed_requests(inputs.read_areas(spark, areas), *days)
+    else:
+        requests = whole_day_requests(spark, *days)
     poll_feed(requests, url, response_log(spark, responses), FetchSettings(tasks, connections))
 
 
@@ -161,7 +175,7 @@ def compact(spark: SparkSession, raw_files: str, output: str, rejects: str) -> N
 
 def chain(spark: SparkSession, responses: str, areas: str, root: str) -> None:
     """Take the feed's answers through every stage, up to the index table."""
-    answers = stream_parquet(spark, responses, FEED_RESPONSES)
+    answers = inputs.stream_responses(spark, responses)
     run_chain(answers, inputs.read_areas(spark, areas), root)
 
 
@@ -169,7 +183,7 @@ def publish(
     spark: SparkSession, responses: str, topic: str, folder: str, interval: str | None = None
 ) -> None:
     """Follow the feed's answers, and publish each requested day once it is ready."""
-    answers = stream_parquet(spark, responses, FEED_RESPONSES)
+    answers = inputs.stream_responses(spark, responses)
     publish_ready_days(answers, Topic(spark, topic), folder, interval).awaitTermination()
 
 
@@ -221,6 +235,21 @@ def alerts(
     keep_alerts(arriving, folder, interval, threshold).awaitTermination()
 
 
+def monitor(
+    spark: SparkSession, table: str, source: str, folder: str, interval: str | None = None
+) -> None:
+    """Follow records, messages or the feed's answers, and keep one summary table current."""
+    open_source, keep_current = MONITORS[table]
+    keep_current(open_source(spark, source), folder, interval).awaitTermination()
+
+
+def register(spark: SparkSession, warehouse: str, database: str = "default") -> None:
+    """Make history and indices readable by name, with the dates that they have now."""
+    tables = Warehouse(spark, warehouse)
+    tables.history.register(f"{database}.state_daily")
+    tables.indices.register(f"{database}.state_indices")
+
+
 def query(
     spark: SparkSession, name: str | None = None, data: str = ".", output: str | None = None
 ) -> None:
@@ -262,5 +291,7 @@ COMMANDS = (
     follow_staged,
     follow_topic,
     alerts,
+    monitor,
+    register,
     query,
 )

@@ -1,8 +1,17 @@
-"""Opening the inputs that come in two forms. A path that ends in ``.parquet`` is a table."""
+"""Opening inputs. Where one comes in two forms, a path that ends in ``.parquet`` is a table."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.schemas import MESSAGES, RAW_FILES, STAGED_FILES, STATE_GEO
+from epitally.schemas import (
+    COUNTY_DAILY,
+    FEED_RESPONSES,
+    MESSAGES,
+    RAW_FILES,
+    STAGED_FILES,
+    STATE_GEO,
+)
 from epitally.sinks.topic import Topic
 from epitally.sources.areas import read_area_csv
 from epitally.sources.csv_folders import raw_files_in, staged_files_in
@@ -21,11 +30,11 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     return raw_files_in(spark.read, path)
 
 
-def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
-    """Staged files, one per row."""
+def read_staged_files(spark: SparkSession, path: str, run_date: date) -> DataFrame:
+    """Staged files, one per row. A file whose path names no day is for the run date."""
     if _is_table(path):
         return read_parquet(spark, path, STAGED_FILES)
-    return staged_files_in(spark.read, path)
+    return staged_files_in(spark.read, path, run_date)
 
 
 def stream_staged_files(spark: SparkSession, path: str) -> DataFrame:
@@ -40,5 +49,15 @@ def stream_messages(spark: SparkSession, path: str) -> DataFrame:
     return stream_parquet(spark, path, MESSAGES) if _is_table(path) else Topic(spark, path).stream()
 
 
+def stream_records(spark: SparkSession, path: str) -> DataFrame:
+    """County records as they arrive."""
+    return stream_parquet(spark, path, COUNTY_DAILY)
+
+
+def stream_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's answers as they are logged."""
+    return stream_parquet(spark, path, FEED_RESPONSES)
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")

@@ -2,6 +2,18 @@
 
 from datetime import date
 
+from epitally.cli import inputs
+from epitally.streaming import counties, monitors
+
+# For each summary table, how its source is opened and the job that keeps it current.
+MONITORS = {
+    "state_sums": (inputs.stream_records, counties.keep_state_sums),
+    "calendar_totals": (inputs.stream_records, counties.keep_calendar_totals),
+    "latest_reports": (inputs.stream_records, counties.keep_latest_reports),
+    "delivery_audit": (inputs.stream_messages, monitors.audit_deliveries),
+    "poll_sessions": (inputs.stream_responses, monitors.keep_poll_sessions),
+}
+
 
 def _day(text: str) -> dict:
     return {"help": text, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -32,6 +44,7 @@ OPTIONS = {
     "areas": _path("area list: CSV, or a table if the path ends in .parquet"),
     "connections": _number("requests that each task has open at a time"),
     "data": _path("folder that holds the input tables as <name>.parquet"),
+    "database": {"help": "catalog database for the tables (default: %(default)s)"},
     "days": _number("calendar days before today"),
     "folder": _path("the job's own folder, for its checkpoint, logs and rejected rows"),
     "history": _path("Parquet table of state-level days"),
@@ -49,8 +62,10 @@ OPTIONS = {
     "root": _path("folder under which every stage keeps its output"),
     "rows": _path("Parquet table of positional rows"),
     "run_date": _day("the day to analyse"),
-    "staged": _path("folder of staged CSV files, or a table of them if it ends in .parquet"),
+    "source": _path("the records, messages or feed answers that the table summarises"),
+    "staged": _path("staged CSV file or folder, or a table of files if it ends in .parquet"),
     "state": {"help": "read only the answers for this state"},
+    "table": {"help": "the table to keep in the job's folder", "choices": list(MONITORS)},
     "tasks": _number("tasks that ask the feed"),
     "threshold": _number("active index from which an alert is raised", float),
     "today": _day("the current day, which is left out"),

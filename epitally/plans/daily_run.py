@@ -15,6 +15,11 @@ from epitally.sinks.warehouse import Warehouse
 from epitally.sources.csv_files import LINE_REPORT, scan_staged_files
 
 
+def staged_lines(staged_files: DataFrame, run_date: date) -> DataFrame:
+    """The checked lines of the highest version that is staged for a day."""
+    return scan_staged_files(highest_version(staged_files.where(F.col("batch_date") == run_date)))
+
+
 def run_day(staged_files: DataFrame, run_date: date, warehouse: Warehouse, rejects: str) -> None:
     """Replace the run date in both tables, from the highest version that is staged for it.
 
@@ -24,13 +29,12 @@ def run_day(staged_files: DataFrame, run_date: date, warehouse: Warehouse, rejec
     """
     warehouse.create()
     settings = warehouse.settings
-    files = staged_files.where(F.col("batch_date") == run_date)
     history = warehouse.history.read(warehouse.calendar().before(run_date, settings.history_dates))
-    with cached(scan_staged_files(highest_version(files))) as lines:
+    with cached(staged_lines(staged_files, run_date)) as lines:
         bad_lines = rejected(lines).select(*LINE_REPORT)
         set_aside(bad_lines, f"{rejects}/staged_lines/run_date={run_date}")
         batch = accepted(lines, STATE_DAILY)
-        if not files.isEmpty():
+        if not staged_files.where(F.col("batch_date") == run_date).isEmpty():
             warehouse.history.replace(batch, [run_date])
         indices = state_indices(batch, history, warehouse.areas(), run_date, settings)
         warehouse.indices.replace(indices, [run_date])

@@ -1,5 +1,7 @@
 """Folders of CSV files, as one row per file in the shape of the raw and staged file tables."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,13 +17,14 @@ def raw_files_in(reader: Reader, path: str) -> DataFrame:
     return _files(reader, path).select(*RAW_FILES.names)
 
 
-def staged_files_in(reader: Reader, path: str) -> DataFrame:
+def staged_files_in(reader: Reader, path: str, default_date: date | None = None) -> DataFrame:
     """The ``*.csv`` files in folders named ``batch_date=<day>``.
 
-    A folder ``version=<n>`` above or below that gives the version, which is otherwise 0.
+    A folder ``version=<n>`` above or below that gives the version, which is otherwise 0. Files
+    outside any day's folder are taken for ``default_date``, or left out if there is none.
     """
     upload = {
-        "batch_date": valid_date(_folder_value("batch_date")),
+        "batch_date": F.coalesce(valid_date(_folder_value("batch_date")), F.lit(default_date)),
         "version": F.coalesce(whole_number(_folder_value("version")), F.lit(0)),
     }
     files = _files(reader, path).withColumns(upload)

@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.values import feed_date_text
@@ -20,6 +20,8 @@ from epitally.schemas import DATE, FEED_RESPONSES, STRING, TIMESTAMP, schema
 from epitally.sources.feed import READY, REQUEST, with_outcome
 
 ANSWERS = schema(feed_date=DATE, state=STRING, requested_at=TIMESTAMP, body=STRING, error=STRING)
+# The state under which a request for a whole day is logged.
+ALL_STATES = "*"
 # HTTP statuses after which the same request may well succeed.
 TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 # A task hands its answers on after this many per connection, which bounds its memory.
@@ -77,6 +79,12 @@ def feed_requests(states: DataFrame, min_date: date, max_date: date) -> DataFram
     return named.select(F.explode(days).alias("feed_date"), "state")
 
 
+def whole_day_requests(spark: SparkSession, min_date: date, max_date: date) -> DataFrame:
+    """One request per day, for a feed small enough to answer for all states at once."""
+    everywhere = spark.range(1).select(F.lit(ALL_STATES).alias("state"))
+    return feed_requests(everywhere, min_date, max_date)
+
+
 def unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests for which the log holds no ready response yet."""
     ready = with_outcome(responses).where(F.col("outcome") == READY).select(*REQUEST).distinct()

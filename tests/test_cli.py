@@ -1,6 +1,7 @@
 """The command line, with the jobs chained through real folders as in a deployment."""
 
 import json
+from datetime import date, timedelta
 
 import pytest
 
@@ -55,10 +56,30 @@ def test_csv_files_are_compacted_and_a_higher_version_replaces_a_staged_day(spar
 
     assert totals(spark, tmp_path / "tables") == bag((day(1), 7, None))
     assert rows_of(spark.read.parquet(f"{tmp_path}/compacted"), "state") == bag(("A",))
-    with pytest.raises(SystemExit, match="Nothing is staged for 2021-10-02"):
+    with pytest.raises(SystemExit, match="Nothing usable is staged for 2021-10-02"):
         run("daily --staged ~/staged --run-date 2021-10-02 --warehouse ~/tables --rejects ~/r")
 
 
+def test_a_single_staged_file_is_loaded_only_under_its_own_date(spark, tmp_path, run):
+    (tmp_path / "day.csv").write_text("date,state,confirmed_daily\n2021-10-01T00:00:00.000Z,A,4\n")
+    run("daily --staged ~/day.csv --run-date 2021-10-01 --warehouse ~/tables --rejects ~/r")
+    with pytest.raises(SystemExit, match="Nothing usable"):
+        run("daily --staged ~/day.csv --run-date 2021-10-02 --warehouse ~/tables --rejects ~/r")
+    run("register --warehouse ~/tables")
+    assert rows_of(spark.table("state_indices"), "date", "confirmed_daily") == bag((day(1), 4))
+
+
+def test_yesterday_is_fetched_as_a_whole_and_the_poll_is_monitored(spark, tmp_path, run):
+    yesterday = date.today() - timedelta(1)
+    (tmp_path / str(yesterday)).write_text("[{}]")
+    with pytest.raises(SystemExit, match="or neither"):
+        run("fetch --url file://~/{date} --areas ~/areas.csv --responses ~/log")
+    run("fetch --url file://~/{date} --responses ~/log --tasks 1")
+    run("monitor --table poll_sessions --source ~/log --folder ~/watch")
+    sessions = spark.read.parquet(f"{tmp_path}/watch/poll_sessions")
+    assert rows_of(sessions, "feed_date", "state", "wait_seconds") == bag((yesterday, "*", 0))
+
+
 def test_the_analysis_takes_the_window_length_and_the_multiplier(spark, tmp_path, run):
     new_day = {"date": day(3), "state": "A", "confirmed_daily": 4}
     deliver(tmp_path / "records", COUNTY_DAILY, [new_day])
