@@ -4,10 +4,9 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.measures import total
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar
 from epitally.operators.rows import all_present
 from epitally.session import checkpointed
@@ -23,18 +22,22 @@ def curve_shapes(history: DataFrame) -> DataFrame:
     A block with a negative sum counts as 0, and a state without a positive block has no shape.
     """
     calendar = ReportingCalendar.of(history)
-    block = F.floor(F.col("position") / WINDOW_DATES)
-    block_sums = [
-        F.greatest(total(F.when(block == number, F.col("confirmed_daily"))), F.lit(0))
-        for number in range(math.ceil(len(calendar.dates) / WINDOW_DATES))
-    ]
+    all_blocks = F.sequence(F.lit(0), F.lit(calendar.last_position // WINDOW_DATES))
+
+    def share_of(block: Column) -> Column:
+        return F.coalesce(F.try_element_at("blocks", block), F.lit(0)) / F.col("all_cases")
+
     return (
         calendar.with_position(history.where(all_present("state")))
-        .groupBy("state")
-        .agg(F.array(block_sums).cast("array<double>").alias("blocks"))
-        .withColumn("cases", F.aggregate("blocks", F.lit(0.0), lambda so_far, each: so_far + each))
+        .groupBy("state", (F.col("position") / WINDOW_DATES).cast("int").alias("block"))
+        .agg(F.sum("confirmed_daily").alias("cases"))
         .where(F.col("cases") > 0)
-        .select("state", F.transform("blocks", lambda each: each / F.col("cases")).alias("shape"))
+        .groupBy("state")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("block", "cases"))).alias("blocks"),
+            F.sum("cases").alias("all_cases"),
+        )
+        .select("state", F.transform(all_blocks, share_of).alias("shape"))
     )
 
 

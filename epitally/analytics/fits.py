@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.analytics.series import daily_cases
+from epitally.functions.values import date_literal
 from epitally.operators.calendar import date_span
 from epitally.operators.rows import all_present
 
@@ -20,7 +21,7 @@ def growth_rates(records: DataFrame, days: int = 28, min_points: int = 7) -> Dat
 
     ``growth_factor`` is the fitted change per day, and ``fitted_cases`` the latest day's count.
     """
-    latest = F.lit(date_span(records)[1]).cast("date")
+    latest = date_literal(date_span(records)[1])
     recent = records.where(F.col("date") > F.date_sub(latest, days))
     x, y, slope = F.datediff("date", latest), F.log("cases"), F.col("slope")
     return (

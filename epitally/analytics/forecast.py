@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import total
+from epitally.functions.values import on_dates
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar
 from epitally.operators.rows import all_present
 from epitally.session import checkpointed
@@ -58,7 +59,7 @@ def _weekly_figures(records: DataFrame, calendar: ReportingCalendar) -> DataFram
     which may be a backlog dump, and is not misled by corrections, repeated rows or missed days.
     """
     recent = ReportingCalendar(calendar.dates[-WEEKS_READ * WEEK :])
-    wanted = records.where(all_present("uid") & F.col("date").isin(recent.dates))
+    wanted = records.where(all_present("uid") & on_dates(recent.dates))
     week = F.floor((recent.last_position - F.col("position")) / WEEK).cast("int")
     new_cases = F.greatest("confirmed_daily", F.lit(0))
     other_reports = F.greatest(F.count("confirmed_daily") - 1, F.lit(1))

@@ -1,11 +1,10 @@
 """Audits of the typed tables: what is missing, repeated, misspelt or out of step."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import total, totals
+from epitally.functions.values import date_literal
 from epitally.operators.calendar import ReportingCalendar, date_span
 from epitally.operators.rows import all_present
 
@@ -68,10 +67,7 @@ def audit_area_matches(records: DataFrame, areas: DataFrame) -> DataFrame:
 
 def reconcile(history: DataFrame, records: DataFrame) -> DataFrame:
     """Stored history against a fresh rollup of the feed, over the span of dates that both cover."""
-    (stored_from, stored_to), (feed_from, feed_to) = date_span(history), date_span(records)
-    in_span = F.lit(False)
-    if stored_from and feed_from:
-        in_span = F.col("date").between(max(stored_from, feed_from), min(stored_to, feed_to))
+    in_span = _within_span_of(history) & _within_span_of(records)
 
     def sums(rows: DataFrame, side: str) -> DataFrame:
         return (
@@ -100,7 +96,7 @@ def history_gaps(history: DataFrame) -> DataFrame:
     present = history.where(all_present("date", "state"))
     calendar = ReportingCalendar.of(present)
     # After its last row, each state is taken to report again on the day after the table ends.
-    beyond = F.lit(calendar.dates[-1] + timedelta(1) if calendar.dates else None)
+    beyond = F.date_add(calendar.date_at(F.lit(calendar.last_position)), 1)
     in_order = Window.partitionBy("state").orderBy("position")
     resumes, days = F.col("resumes"), F.datediff("resumes", "date") - 1
     next_position = F.lead("position", default=len(calendar.dates)).over(in_order)
@@ -120,5 +116,9 @@ def history_gaps(history: DataFrame) -> DataFrame:
     )
 
 
+def _within_span_of(rows: DataFrame) -> Column:
+    return F.col("date").between(*map(date_literal, date_span(rows)))
+
+
 def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import totals
+from epitally.functions.values import on_dates
 from epitally.operators.calendar import HISTORY_DATES, ReportingCalendar, list_dates
 from epitally.operators.rows import all_present
 from epitally.operators.validation import accepted
@@ -25,15 +26,15 @@ def restated_totals(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     old_calendar = ReportingCalendar.of(history)
     stored_days, staged_days = old_calendar.dates, list_dates(staged_files, "batch_date")
     days = {day for day in staged_days if stored_days and day <= stored_days[-1]}
-    uploads = highest_version(staged_files.where(F.col("batch_date").isin(days)))
+    uploads = highest_version(staged_files.where(on_dates(days, "batch_date")))
     lines = checkpointed(accepted(scan_staged_files(uploads), STATE_DAILY))
-    revised = history.where(~F.col("date").isin(days)).unionByName(lines)
+    revised = history.where(~on_dates(days)).unionByName(lines)
     new_calendar = ReportingCalendar([*(set(stored_days) - days), *list_dates(lines)])
     affected = new_calendar.affected_by(days)
 
     def sums(rows: DataFrame, calendar: ReportingCalendar, side: str) -> DataFrame:
-        needed = rows.where(F.col("date").isin(calendar.needed_for(affected)))
-        windows = window_figures(needed, "state", calendar).where(F.col("date").isin(affected))
+        needed = rows.where(on_dates(calendar.needed_for(affected)))
+        windows = window_figures(needed, "state", calendar).where(on_dates(affected))
         return windows.select("date", "state", F.struct(*DAILY_COUNTS).alias(side))
 
     return (

@@ -10,6 +10,7 @@ from epitally.operators.rows import all_present
 from epitally.schemas import DAILY_COUNTS
 
 CUMULATIVE_COUNTS = ("confirmed", "deaths")
+FOLD_BLOCK = 32
 
 
 def daily_cases(records: DataFrame) -> DataFrame:
@@ -96,24 +97,37 @@ def smooth_cases(records: DataFrame, span: int = WINDOW_DATES) -> DataFrame:
 
     The mean depends on the whole past, so it is folded over an array of one entry per date.
     """
-    weight = 2 / (span + 1)
-
-    def extend(means: Column, cases: Column) -> Column:
-        value = F.greatest(cases, F.lit(0)).cast("double")
-        previous = F.coalesce(F.try_element_at(means, F.lit(-1)), value)
-        return F.concat(means, F.array(previous + weight * (value - previous)))
-
     days = F.sort_array(F.collect_list(F.struct("date", "cases")))
-    smoothed = F.aggregate("days.cases", F.array().cast("array<double>"), extend)
+    values = F.transform("days.cases", lambda cases: F.greatest(cases, F.lit(0.0)))
     return (
         daily_cases(records)
         .groupBy("uid")
         .agg(days.alias("days"))
-        .withColumn("smoothed", smoothed)
+        .withColumn("values", values)
+        .withColumn("smoothed", _weighted_means(F.col("values"), weight=2 / (span + 1)))
         .select("uid", F.inline(F.arrays_zip("days", "smoothed")))
         .select("uid", "days.date", "days.cases", "smoothed")
     )
 
 
+def _weighted_means(values: Column, weight: float) -> Column:
+    """For each value of an array, the exponentially weighted mean up to it.
+
+    Appending to an array copies it, so means are gathered in short blocks, and appended by block.
+    """
+
+    def add_value(means: Column, value: Column) -> Column:
+        previous = F.element_at(means, -1)
+        return F.concat(means, F.array(previous + weight * (value - previous)))
+
+    def add_block(means: Column, start: Column) -> Column:
+        block = F.aggregate(F.slice(values, start, FOLD_BLOCK), F.slice(means, -1, 1), add_value)
+        return F.concat(means, F.slice(block, 2, FOLD_BLOCK))
+
+    # The first value also stands in for the mean before it, and is dropped from there at the end.
+    starts = F.sequence(F.lit(1), F.array_size(values), F.lit(FOLD_BLOCK))
+    return F.slice(F.aggregate(starts, F.slice(values, 1, 1), add_block), 2, F.array_size(values))
+
+
 def _in_date_order() -> WindowSpec:
     return Window.partitionBy("uid").orderBy("date")

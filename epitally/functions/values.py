@@ -3,6 +3,9 @@
 None of them raises on bad input or depends on the session's time zone or ANSI mode.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +35,20 @@ def valid_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date that was found in the data, as a column.
+
+    ``lit`` fails on placeholders such as 0001-01-01, so one stray record could block a stream.
+    """
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def on_dates(days: Iterable[date], column: str = "date") -> Column:
+    """Whether a date column holds one of these days. This is pushed into the scan."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def feed_date_text(day: Column) -> Column:
     """A date as the feed writes it, such as ``2021-12-01T00:00:00.000Z``."""
     return F.concat(day.cast("string"), F.lit(MIDNIGHT_UTC))

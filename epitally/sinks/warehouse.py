@@ -4,9 +4,9 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.formats import PARQUET
+from epitally.functions.values import on_dates
 from epitally.operators.calendar import ReportingCalendar
 from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings, rolling_indices
 from epitally.schemas import STATE_DAILY, STATE_GEO, STATE_INDICES
@@ -66,7 +66,7 @@ class Warehouse:
         affected = calendar.affected_by(changed, length)
         history = self.history.read(calendar.needed_for(affected, length))
         indices = rolling_indices(history, self.areas(), self.settings, calendar)
-        self.indices.replace(indices.where(F.col("date").isin(affected)), affected)
+        self.indices.replace(indices.where(on_dates(affected)), affected)
 
     def rebuild_indices(self) -> None:
         """Replace the whole index table with that of stored history."""

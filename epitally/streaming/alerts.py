@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epitally.functions.values import on_dates
 from epitally.operators.calendar import ReportingCalendar
 from epitally.operators.indices import HIGH_INDEX, with_active_index
 from epitally.operators.rows import all_present
@@ -45,7 +46,7 @@ def keep_alerts(
         reopened = calendar.dates[len(settled) :]
         windows = window_figures(daily.read(calendar.needed_for(reopened)), "state", calendar)
         rated = with_active_index(windows).where(
-            F.col("reported") & (F.col("population") > 0) & (F.col("date") >= since)
+            F.col("reported") & (F.col("population") > 0) & on_dates(reopened)
         )
         alerts.replace(_changes_of_level(rated, alerts.read(settled), threshold), reopened)
 

@@ -1,6 +1,6 @@
 """Tables that follow a stream of single county records."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,15 +73,16 @@ def keep_calendar_totals(
     keys = ["date", "state"]
     daily = KeyedTable(spark, f"{folder}/daily", schema(date=DATE, state=STRING, **COUNTS), keys)
     table = calendar_totals_table(spark, folder)
-    offsets = [timedelta(offset) for offset in range(days)]
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        starts = {day - offset for day in daily.upsert(changes, batch_id) for offset in offsets}
-        sums = daily.read({first + offset for first in starts for offset in offsets})
+        touched = [_day_number(day) for day in daily.upsert(changes, batch_id)]
+        starts = {number - offset for number in touched for offset in range(days)}
+        needed = {number + offset for number in starts for offset in range(days)}
+        sums = daily.read([day for day in daily.dates() if _day_number(day) in needed])
         first_days = F.sequence(F.date_sub("date", days - 1), F.col("date"))
         windows = (
             sums.withColumn("first_day", F.explode(first_days))
-            .where(F.col("first_day").isin(starts))
+            .where(F.unix_date("first_day").isin(starts))
             .groupBy("first_day", "state")
             .agg(*totals(COUNTS))
         )
@@ -130,3 +131,8 @@ def keep_latest_reports(
         .select("uid", "report.*", "first_date", "records")
     )
     return start(latest, update, folder, interval)
+
+
+def _day_number(day: date) -> int:
+    """What ``unix_date`` gives. Unlike a date, it can count past either end of the calendar."""
+    return (day - date(1970, 1, 1)).days

@@ -41,6 +41,17 @@ def test_a_mass_of_identical_records_is_spread_over_tasks(spark):
     assert max(sizes) < 1000
 
 
+def test_a_retried_task_deals_its_records_out_as_before_whatever_their_order(spark):
+    rows = [{"uid": n % 40, "date": day(1)} for n in range(100)]
+
+    def dealt(ordered: list[dict]) -> dict[int, list[int]]:
+        messages = encode_messages(frame(spark, COUNTY_DAILY, ordered).coalesce(1), 10).collect()
+        uids = [sorted(each["uid"] for each in payload) for payload in payloads(messages)]
+        return dict(zip([row.chunk for row in messages], uids, strict=True))
+
+    assert dealt(rows) == dealt(rows[::-1])
+
+
 def test_a_message_must_hold_a_record(spark):
     with pytest.raises(ValueError, match="limit is 0"):
         encode_messages(frame(spark, COUNTY_DAILY, []), max_records=0)

@@ -4,6 +4,7 @@ import csv
 import json
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -174,6 +175,20 @@ def test_a_revision_takes_back_records_that_strayed_to_another_date(spark, tmp_p
     assert rows_of(dropped, "message_id", "status") == bag((3, "bad_number"))
 
 
+def test_placeholder_dates_do_not_block_a_stream(spark, tmp_path):
+    ends = [date.min, date.max]
+    payload = encode([record(1, date=each.isoformat()) for each in ends])
+    messages = Source(spark, tmp_path / "topic", MESSAGES).send((1, at(0), payload))
+    records = Source(spark, tmp_path, COUNTY_DAILY).send(*[{"date": d, "state": "A"} for d in ends])
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    index_messages(messages, warehouse, f"{tmp_path}/job").awaitTermination()
+    counties.keep_calendar_totals(records, str(tmp_path), days=2).awaitTermination()
+
+    assert warehouse.indices.dates() == ends
+    assert counties.calendar_totals_table(spark, str(tmp_path)).read().count() == 4
+
+
 def test_an_upload_survives_a_stop_between_the_writes_and_an_older_one_is_ignored(spark, tmp_path):
     staged = Source(spark, tmp_path, STAGED_FILES)
     warehouse = Warehouse(spark, f"{tmp_path}/tables")
