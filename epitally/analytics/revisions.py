@@ -15,6 +15,8 @@ from epitally.session import checkpointed
 from epitally.sources.csv_files import scan_staged_files
 
 UPLOAD = ["batch_date", "version"]
+# An edition adds at most 14 short rows to the list of what each run saw.
+MAX_BROADCAST_EDITIONS = 20_000
 
 
 def restated_totals(history: DataFrame, staged_files: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ def replay_runs(history: DataFrame, staged_files: DataFrame) -> DataFrame:
     )
     with_rows = rows.select("edition", F.lit(True).alias("has_rows")).distinct()
     editions = checkpointed(uploads.join(with_rows, "edition", "full").fillna({"has_rows": False}))
+    strategy = "broadcast" if editions.count() <= MAX_BROADCAST_EDITIONS else "merge"
     return (
         rows.where(all_present("state"))
         .groupBy("edition", "state")
         .agg(*totals(DAILY_COUNTS))
-        .join(_editions_in_window(editions), "edition")
+        .join(_editions_in_window(editions).hint(strategy), "edition")
         .groupBy(*UPLOAD, "state")
         .agg(*totals(DAILY_COUNTS), F.count("*").alias("dates"))
     )

@@ -9,14 +9,14 @@ State names match exactly. A state without a listed area keeps its row, with a n
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import PER, case_index, totals
 from epitally.operators.calendar import HISTORY_DATES, ReportingCalendar, on_latest_dates
 from epitally.operators.rollup import trim_state_names
-from epitally.operators.rows import all_present, greatest_per, shared
-from epitally.operators.windows import TrailingWindow
+from epitally.operators.rows import all_present, greatest_per, look_up, shared
+from epitally.operators.windows import TrailingWindow, daily_figures
 from epitally.schemas import DAILY_COUNTS, LEVELS, STATE_INDICES
 
 # From this active index on, a place counts as having an outbreak.
@@ -100,12 +100,8 @@ def stamp_date(rows: DataFrame, run_date: date) -> DataFrame:
 
 
 def join_population(state_totals: DataFrame, populations: DataFrame) -> DataFrame:
-    """Repeat each state's totals for each of its populations.
-
-    Both sides come from one window, so an inner join loses no state. Unlike a left join, it lets
-    Spark split the populations of a hot state over several tasks.
-    """
-    return state_totals.join(populations, "state")
+    """Repeat each state's totals for each of the populations that it has in the same window."""
+    return look_up(populations, state_totals, ["state"]).select(*state_totals.columns, "population")
 
 
 def join_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -113,7 +109,7 @@ def join_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
     The list grows with the number of states, so Spark decides by its size whether to broadcast it.
     """
-    return rows.join(areas.groupBy("state").agg(F.max("area").alias("area")), "state", "left")
+    return look_up(rows, areas.groupBy("state").agg(F.max("area").alias("area")), ["state"])
 
 
 def with_active_index(rows: DataFrame, per: float = PER) -> DataFrame:
@@ -158,22 +154,20 @@ def rolling_indices(
         history, areas = trim_state_names(history), trim_state_names(areas)
     keyed = history.where(all_present("state", "date"))
 
-    keys = ["state"] if settings.latest_population else ["state", "population"]
-    window = TrailingWindow(calendar, keys, settings.window_dates)
-    daily = keyed.groupBy(*keys, "date").agg(
-        *totals(DAILY_COUNTS), F.max("population").alias("largest")
-    )
-    rows = window.panel(daily, DAILY_COUNTS).select(
-        "state",
-        "date",
-        F.col("largest").alias("population"),
-        *[window.total(name).alias(name) for name in DAILY_COUNTS],
+    by_state = TrailingWindow(calendar, ["state"], settings.window_dates)
+    sums = by_state.panel(daily_figures(keyed, "state"), DAILY_COUNTS).select(
+        "state", "date", "population", *[by_state.total(name).alias(name) for name in DAILY_COUNTS]
     )
-    if not settings.latest_population:
-        # So far, each population has only the cases that were reported along with it.
-        state_day = Window.partitionBy("state", "date")
-        rows = rows.withColumns({name: F.sum(name).over(state_day) for name in DAILY_COUNTS})
-    return _index_rows(join_area(rows, areas), settings)
+    with_latest_population = join_area(sums, areas)
+    if settings.latest_population:
+        return _index_rows(with_latest_population, settings)
+
+    # A state may report any number of populations, so they are joined in and never gathered.
+    by_population = TrailingWindow(calendar, ["state", "population"], settings.window_dates)
+    # Spark does not foresee how far these rows multiply, and would take them for small.
+    populations = by_population.presence(keyed).hint("merge")
+    rows = populations.join(with_latest_population.drop("population"), ["state", "date"])
+    return _index_rows(rows, settings)
 
 
 def _index_rows(rows: DataFrame, settings: IndexSettings) -> DataFrame:

@@ -26,9 +26,18 @@ def shared(aggregated: DataFrame) -> DataFrame:
     """Let several branches of one plan read an aggregate that is computed once.
 
     Spark reuses a shuffle only if the plans below it are equal, and pruning columns for each
-    branch makes them differ. A generator over the whole row stops that pruning.
+    branch makes them differ.
     """
-    return aggregated.select(F.inline(F.array(F.struct(*aggregated.columns))))
+    return _opaque(aggregated)
+
+
+def look_up(rows: DataFrame, aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate with one row per key, to rows among which a key may be hot.
+
+    Spark splits a hot key over many tasks only if both sides are shuffled for the join. It would
+    not shuffle the aggregate again, knowing it to be partitioned by those keys already.
+    """
+    return rows.join(_opaque(aggregated), list(keys), "left")
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,6 +53,13 @@ def least_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _one_per(rows, keys, order, F.min_by)
 
 
+def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``, null being equal to null."""
+    other_keys = others.select(*[F.col(name).alias(f"other_{name}") for name in keys])
+    same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys]
+    return rows.join(other_keys, same_key, "left_anti")
+
+
 def _one_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
@@ -52,8 +68,6 @@ def _one_per(
     return picked.select(*keys, "picked.*").select(*rows.columns)
 
 
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null being equal to null."""
-    other_keys = others.select(*[F.col(name).alias(f"other_{name}") for name in keys])
-    same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys]
-    return rows.join(other_keys, same_key, "left_anti")
+def _opaque(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, which hides from the optimizer how they were made."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

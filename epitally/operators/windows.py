@@ -36,24 +36,27 @@ class TrailingWindow:
         latest row, that of ``report_date``. Only gaps are filled: sparse keys stay sparse. The
         ``summed`` columns are those that :meth:`total` can be asked for.
         """
-        position = F.col("position")
-        next_report = F.lead(position).over(self._in_order())
-        reach = F.least(
-            next_report - 1, position + (self.length - 1), F.lit(self.calendar.last_position)
-        )
         so_far = self._in_order().rowsBetween(Window.unboundedPreceding, 0)
         running = {
             f"running_{name}": F.sum(F.coalesce(name, F.lit(0))).over(so_far) for name in summed
         }
-        return (
-            self.calendar.with_position(daily)
-            .withColumns({"reach": reach, **running})
-            .withColumnRenamed("date", "report_date")
-            .withColumn("position", F.explode(F.sequence(position, "reach")))
-            .withColumn("date", self.calendar.date_at(position))
-            .withColumn("reported", F.col("date") == F.col("report_date"))
-            .drop("reach")
+        reports = self.calendar.with_position(daily).withColumnRenamed("date", "report_date")
+        filled = self._repeat_while_in_window(reports.withColumns(running), F.col("position"))
+        return filled.withColumn("reported", F.col("date") == F.col("report_date"))
+
+    def presence(self, rows: DataFrame) -> DataFrame:
+        """Only the keys and dates of the :meth:`panel`, from any number of rows per key and date.
+
+        Rows less than a window apart leave no gap between them. So each stretch of ``length``
+        dates is first reduced to its first and last row, which leaves far less to put in order.
+        """
+        stretches = (
+            self.calendar.with_position(rows)
+            .groupBy(*self.keys, F.floor(F.col("position") / self.length).alias("stretch"))
+            .agg(F.min("position").alias("position"), F.max("position").alias("last_report"))
         )
+        filled = self._repeat_while_in_window(stretches, F.col("last_report"))
+        return filled.select(*self.keys, "date")
 
     def total(self, column: str) -> Column:
         """The window's sum, in which nulls add 0.
@@ -68,6 +71,17 @@ class TrailingWindow:
         frame = self._in_order().rowsBetween(1 - self.length, 0)
         return function(F.when(F.col("reported"), F.col(column))).over(frame)
 
+    def _repeat_while_in_window(self, rows: DataFrame, last_report: Column) -> DataFrame:
+        """Repeat each row on the dates up to its key's next row, or until no window holds it."""
+        next_row = F.lead("position").over(self._in_order())
+        ends = [next_row - 1, last_report + (self.length - 1), F.lit(self.calendar.last_position)]
+        return (
+            rows.withColumn("reach", F.least(*ends))
+            .withColumn("position", F.explode(F.sequence("position", "reach")))
+            .withColumn("date", self.calendar.date_at(F.col("position")))
+            .drop("reach")
+        )
+
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("position")
 

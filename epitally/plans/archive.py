@@ -61,6 +61,6 @@ def compact_archive(raw_files: DataFrame, path: str, rejects: str) -> Partitione
     with cached(typed) as lines:
         set_aside(rejected(lines).select("file_name", *LINE_REPORT), f"{rejects}/uncompacted_lines")
         kept = lines.where(F.col("status") == OK).drop("file_name", "line", "status")
-        table = PartitionedTable(raw_files.sparkSession, path, kept.schema.toNullable())
+        table = PartitionedTable.for_rows(kept, path)
         table.overwrite(kept)
     return table

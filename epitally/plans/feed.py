@@ -53,8 +53,6 @@ def extract_days(
     with cached(scan_feed(responses, min_date, max_date, state)) as records:
         set_aside(rejected(records), f"{rejects}/feed_records")
         typed = accepted(records, COUNTY_DAILY, "feed_date")
-        table = PartitionedTable(
-            responses.sparkSession, path, typed.schema.toNullable(), "feed_date"
-        )
+        table = PartitionedTable.for_rows(typed, path, "feed_date")
         table.replace(typed)
     return table

@@ -10,7 +10,7 @@ from epitally.operators.rollup import (
     rollup,
     trim_state_names,
 )
-from epitally.operators.rows import all_present
+from epitally.operators.rows import all_present, look_up
 from epitally.operators.validation import accepted, rejected
 from epitally.schemas import MEASURES, STATE_DAILY
 from epitally.session import cached
@@ -57,7 +57,7 @@ def import_rows(fetched_rows: DataFrame, path: str, rejects: str) -> Partitioned
     with cached(scan_positional_rows(fetched_rows)) as rows:
         set_aside(rejected(rows).drop("record"), f"{rejects}/positional_rows")
         typed = accepted(rows, STATE_DAILY, "row_id")
-        table = PartitionedTable(fetched_rows.sparkSession, path, typed.schema.toNullable())
+        table = PartitionedTable.for_rows(typed, path)
         table.replace(typed)
     return table
 
@@ -68,33 +68,17 @@ def repair_history(history: DataFrame, path: str, rejects: str) -> PartitionedTa
     ``copies`` counts the key's stored rows and ``variants`` its distinct ones. What is removed is
     set aside, once per distinct row with the number of copies that went.
     """
-    distinct_rows = history.groupBy(*STATE_DAILY.names).agg(F.count("*").alias("copies"))
-    figures, has_key = F.struct(*REPORT_PRECEDENCE), all_present(*STATE_DAY)
-    with cached(distinct_rows):
-        winners = (
-            distinct_rows.where(has_key)
-            .groupBy(*STATE_DAY)
-            .agg(
-                F.max(figures).alias("kept"),
-                F.sum("copies").alias("copies"),
-                F.count("*").alias("variants"),
-            )
-        )
-        kept = [F.col("kept")[name].alias(name) for name in MEASURES]
-        repaired = winners.select(*STATE_DAY, *kept, "copies", "variants")
-
-        repeated = winners.where(F.col("copies") > 1).select(*STATE_DAY, "kept")
-        is_kept = figures == F.col("kept")
-        surplus = distinct_rows.join(repeated, STATE_DAY).select(
-            *STATE_DAILY.names,
-            (F.col("copies") - is_kept.cast("int")).alias("copies"),
-            F.when(is_kept, "repeated").otherwise("superseded").alias("status"),
-        )
-        keyless = distinct_rows.where(~has_key).withColumn("status", F.lit("no_key"))
-        removed = surplus.where(F.col("copies") > 0).unionByName(keyless)
-        set_aside(removed, f"{rejects}/removed_history")
-
-        table = PartitionedTable(history.sparkSession, path, repaired.schema.toNullable())
+    by_key = _count_copies(history.where(all_present(*STATE_DAY))).groupBy(*STATE_DAY)
+    summary = by_key.agg(
+        F.max(F.struct(*REPORT_PRECEDENCE)).alias("kept"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("variants"),
+    )
+    with cached(summary) as keys:
+        set_aside(_removed_rows(history, keys), f"{rejects}/removed_history")
+        figures = [f"kept.{name}" for name in MEASURES]
+        repaired = keys.select(*STATE_DAY, *figures, "copies", "variants")
+        table = PartitionedTable.for_rows(repaired, path)
         table.overwrite(repaired)
     return table
 
@@ -109,3 +93,25 @@ def rebuild_from_feed(records: DataFrame, warehouse: Warehouse) -> None:
         reports = trim_state_names(reports)
     warehouse.history.overwrite(rollup(reports))
     warehouse.rebuild_indices()
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*STATE_DAILY.names).agg(F.count("*").alias("copies"))
+
+
+def _removed_rows(history: DataFrame, keys: DataFrame) -> DataFrame:
+    repeated = keys.where(F.col("copies") > 1).select(*STATE_DAY, "kept")
+    status = (
+        F.when(~all_present(*STATE_DAY), "no_key")
+        .when(F.struct(*REPORT_PRECEDENCE) == F.col("kept"), "repeated")
+        .when(all_present("kept"), "superseded")
+    )
+    one_stays = (F.col("status") == "repeated").cast("int")
+    return (
+        look_up(history, repeated, STATE_DAY)
+        .withColumn("status", status)
+        .where(all_present("status"))
+        .groupBy(*STATE_DAILY.names, "status")
+        .agg((F.count("*") - one_stays).alias("copies"))
+        .where(F.col("copies") > 0)
+    )

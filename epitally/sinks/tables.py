@@ -46,6 +46,11 @@ class PartitionedTable:
         self.partition_by = partition_by
         self.file_format = file_format
 
+    @staticmethod
+    def for_rows(rows: DataFrame, path: str, partition_by: str = "date") -> "PartitionedTable":
+        """A Parquet table with the columns of ``rows``. Nothing is written yet."""
+        return PartitionedTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
+
     def create(self) -> None:
         """Make the table if it is absent. An existing table keeps its rows."""
         self.folder.create()

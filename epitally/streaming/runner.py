@@ -34,5 +34,4 @@ def start(
 def set_aside_from_batch(rows: DataFrame, folder: str, kind: str, batch_id: int) -> None:
     """Keep a batch's unusable rows in ``<folder>/rejects/<kind>``, once even if it is replayed."""
     stamped = rows.withColumn("batch_id", F.lit(batch_id))
-    path = f"{folder}/rejects/{kind}"
-    PartitionedTable(rows.sparkSession, path, stamped.schema, "batch_id").replace(stamped)
+    PartitionedTable.for_rows(stamped, f"{folder}/rejects/{kind}", "batch_id").replace(stamped)

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from epitally.operators.indices import recent_history
+from epitally.operators.indices import recent_history, rolling_indices, state_indices
 from epitally.queries import all_queries
-from epitally.schemas import STATE_DAILY
+from epitally.schemas import STATE_DAILY, STATE_GEO
 from epitally.sinks.tables import PartitionedTable
 from epitally.sources.feed import scan_feed
 from epitally.sources.tables import read_table
@@ -93,6 +93,23 @@ def test_the_area_list_is_broadcast_only_while_it_is_small(spark, awkward_tables
     assert "BroadcastHashJoin [state" not in plan
 
 
+@pytest.mark.parametrize("all_dates", [False, True])
+def test_a_hot_state_is_split_when_nothing_can_be_broadcast(spark, plan_of, all_dates):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    history = frame(session, STATE_DAILY, [(day(1), "Hot", n) for n in range(5000)])
+    areas = frame(session, STATE_GEO, [("Hot", 1)])
+    if all_dates:
+        result = rolling_indices(history, areas)
+    else:
+        result = state_indices(history, history, areas, day(1))
+    assert len(result.collect()) == 5000
+    assert "skew=true" in plan_of(result)
+
+
 @pytest.mark.parametrize("name", ["top_states_by_index", "top_counties_per_state"])
 def test_rank_limits_apply_before_the_shuffle(plan_of, query, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(name)))
