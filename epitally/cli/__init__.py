@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from epitally.cli.commands import COMMANDS
@@ -13,6 +14,8 @@ from epitally.session import get_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("epitally").setLevel(logging.INFO)
     command = arguments.pop("command")
     if "settings" in inspect.signature(command).parameters:
         chosen = {name: arguments.pop(name) for name in SETTINGS_OPTIONS}

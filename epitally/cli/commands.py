@@ -12,7 +12,7 @@ from epitally.operators.rollup import rollup
 from epitally.operators.validation import OK
 from epitally.plans import history as history_jobs
 from epitally.plans.archive import compact_archive, stage_archive, stage_state_days
-from epitally.plans.backfill import seed_system
+from epitally.plans.backfill import BACKFILL_VERSION, seed_system
 from epitally.plans.chain import run_chain
 from epitally.plans.daily_run import run_day, staged_lines
 from epitally.plans.feed import extract_days, poll_feed, response_log
@@ -70,7 +70,7 @@ def backfill(
     warehouse: str,
     settings: IndexSettings,
     days: int = BACKFILL_DAYS,
-    version: int = 0,
+    version: int = BACKFILL_VERSION,
 ) -> None:
     """Publish the last days, load the areas, and fill the history and index tables."""
     feed, listed = read_parquet(spark, records, COUNTY_DAILY), inputs.read_areas(spark, areas)

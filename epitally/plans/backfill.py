@@ -12,6 +12,9 @@ from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
 from epitally.sources.feed import BACKFILL_DAYS, days_before
 
+# Polled answers are version 0. A day that was also backfilled must replace them, not add to them.
+BACKFILL_VERSION = 1
+
 
 def seed_system(
     feed: DataFrame,
@@ -20,7 +23,7 @@ def seed_system(
     topic: Topic,
     warehouse: Warehouse,
     days: int = BACKFILL_DAYS,
-    version: int = 0,
+    version: int = BACKFILL_VERSION,
 ) -> None:
     """Publish the county records of the days before today, load the areas, and fill both tables.
 

@@ -1,5 +1,6 @@
 """The whole chain in one job: feed answers, topic, archive, staged days, history and indices."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from epitally.sinks.warehouse import Warehouse
 from epitally.storage import Folder
 from epitally.streaming.publisher import publish_ready_days
 
+logger = logging.getLogger(__name__)
+
 
 def run_chain(responses: DataFrame, areas: DataFrame, root: str) -> Warehouse:
     """Take what a stream of feed answers holds so far through every stage, all under ``root``.
@@ -31,7 +34,9 @@ def run_chain(responses: DataFrame, areas: DataFrame, root: str) -> Warehouse:
     def unless_finished(stage: str, run: Callable[[], None]) -> None:
         # The topic only ever grows, so its number of publications stands for its content.
         mark = f"{stage}-{len(topic.publications())}"
-        if not progress.has(mark):
+        if progress.has(mark):
+            logger.info("All messages in the topic are %s already.", stage)
+        else:
             run()
             progress.mark(mark)
 

@@ -1,5 +1,6 @@
 """Folders of partitioned files, written with Spark's own writer and replaced a day at a time."""
 
+import logging
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from epitally.formats import PARQUET, FileFormat
 from epitally.schemas import BIGINT
 from epitally.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 Partition = date | int | str | None
 
 # Spark's folder name for rows whose partition value is null.
@@ -125,8 +128,10 @@ class PartitionedTable:
         self.folder.mark(STARTED_MARK)
         writer.save(self.path)
         self.folder.mark(LOADED_MARK)
+        logger.info("Wrote to %s.", self.path)
 
     def _replace_with_no_rows(self, value: str) -> None:
+        logger.warning("%s is replaced by no rows.", self._path_of(value))
         # The folder stays, so the mark tells `dates` which few folders it has to look into.
         self.folder.mark(f"{EMPTIED_MARK}={value}")
         writer = self._writer(empty_frame(self.spark, self.layout)).mode("overwrite")

@@ -12,6 +12,7 @@ from epitally.plans.chain import run_chain
 from epitally.plans.daily_run import run_day
 from epitally.plans.feed import extract_days
 from epitally.plans.history import append_uploads, export_rollup, import_rows, repair_history
+from epitally.plans.publishing import rebuild_archive
 from epitally.queries.loading import rollup_state_daily
 from epitally.schemas import (
     COUNTY_DAILY,
@@ -25,6 +26,7 @@ from epitally.schemas import (
 from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
+from epitally.sources.feed import as_messages, with_outcome
 from epitally.sources.tables import read_table, stream_parquet
 from tests.building import answer, at, bag, data_files, day, deliver, frame, record, rows_of
 from tests.failing import stopped_at_write
@@ -96,6 +98,18 @@ def test_a_stopped_backfill_leaves_no_repeated_rows(spark, tmp_path):
     assert rows_of(indices, "date", "density_idx") == bag((day(2), 200), (day(4), 600))
 
 
+def test_a_day_that_was_both_polled_and_backfilled_is_archived_once(spark, tmp_path):
+    topic, archive = Topic(spark, f"{tmp_path}/topic"), RawArchive(spark, f"{tmp_path}/archive")
+    polled = frame(spark, FEED_RESPONSES, [answer(7, 1, [record(1, cases=2)])])
+    topic.publish(as_messages(with_outcome(polled)), "poll")
+    feed = frame(spark, COUNTY_DAILY, [{"date": day(1), "state": "A", "confirmed_daily": 3}])
+    seed_system(feed, frame(spark, STATE_GEO, []), day(2), topic, Warehouse(spark, str(tmp_path)))
+
+    rebuild_archive(topic.read(), archive)
+
+    assert rows_of(archive.read(), "confirmed_daily") == bag(("3",))
+
+
 def test_the_chain_resumes_at_any_stage_and_picks_up_new_answers(spark, tmp_path):
     feed, root = tmp_path / "feed", tmp_path / "root"
     undated_first = [record(1, date="unknown"), record(1, cases=5), record(1, cases="pending")]
