@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epitally.formats import CSV
-from epitally.operators.json_records import ALL_FIELDS
-from epitally.operators.messages import archive_rows, open_messages
+from epitally.functions.payloads import from_base64
+from epitally.operators.json_records import ALL_FIELDS, with_objects
+from epitally.operators.messages import archive_rows
 from epitally.schemas import COUNTY_DAILY, DATE, RAW_ARCHIVE, STATE_DAILY
 from epitally.sinks.tables import PartitionedTable
 
@@ -18,8 +19,8 @@ class RawArchive(PartitionedTable):
         super().__init__(spark, path, RAW_ARCHIVE, "batch_date", CSV)
 
     def land(self, messages: DataFrame) -> None:
-        """Replace the days of these usable messages with their records."""
-        self.replace(archive_rows(open_messages(messages.select("data"), ALL_FIELDS)))
+        """Replace the ``batch_date``s of these usable messages with their records."""
+        self.replace(archive_rows(with_objects(messages, from_base64(F.col("data")), ALL_FIELDS)))
 
     def records(self) -> DataFrame:
         """Each archived line's ``batch_date``, ``record`` of text fields, and ``extras``."""

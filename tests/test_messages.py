@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 from epitally.operators.messages import decode_messages, encode_messages
-from epitally.plans.publishing import publish_records, triage
+from epitally.plans.publishing import publish_records, rebuild_archive, triage
 from epitally.queries.messages import encode_daily_batches
 from epitally.schemas import COUNTY_DAILY, MESSAGES
+from epitally.sinks.csv_folders import RawArchive
 from epitally.sinks.topic import Topic
 from epitally.sources.tables import read_table
 from tests.building import at, bag, day, encode, frame, record, rows_of
@@ -93,6 +94,14 @@ def test_the_first_record_dates_the_batch_and_the_others_keep_their_own_date(spa
     )
 
 
+def test_a_record_with_two_dates_cannot_replace_another_day_in_the_archive(spark, tmp_path):
+    archive = RawArchive(spark, str(tmp_path))
+    ambiguous = '[{"date": "2021-10-01", "date": "2021-10-02", "state": "B"}]'
+    for payload in ([record(1)], ambiguous):
+        rebuild_archive(frame(spark, MESSAGES, [(1, at(0), encode(payload))]), archive)
+    assert rows_of(archive.read(), "batch_date", "state") == bag((day(1), "A"), (day(2), "B"))
+
+
 def test_malformed_messages_are_quarantined_unchanged(spark, tmp_path):
     # All but the first two payloads are broken on purpose.
     data = [encode([record(1)]), encode([]), None, "%", encode('{"error": 1}'), encode([{}])]

@@ -93,6 +93,12 @@ def test_the_area_list_is_broadcast_only_while_it_is_small(spark, awkward_tables
     assert "BroadcastHashJoin [state" not in plan
 
 
+def test_rows_that_multiply_over_dates_are_never_broadcast(spark, awkward_tables, plan_of):
+    history = read_table(spark, awkward_tables, "state_daily")
+    plan = plan_of(rolling_indices(history, read_table(spark, awkward_tables, "state_geo")))
+    assert re.search(r"SortMergeJoin \[state#\d+, date", plan)
+
+
 @pytest.mark.parametrize("all_dates", [False, True])
 def test_a_hot_state_is_split_when_nothing_can_be_broadcast(spark, plan_of, all_dates):
     session = spark.newSession()
