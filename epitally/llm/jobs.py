@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from epitally.llm.arrays import slices
 from epitally.session import scratch_folder
 
+Kernel = Callable[[pa.Array], dict]
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,15 +43,19 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(function, schema)
 
 
-def with_text_results(
-    rows: DataFrame, text: str, kernel: Callable[[pa.Array], dict], schema: str
-) -> DataFrame:
-    """Add the columns of ``schema``, which ``kernel`` computes for an array of whole texts.
+def by_bucket(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply a function to the rows of each ``bucket``. Tasks get the buckets in turn, not by hash."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    dealt = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(function, schema)
 
-    The kernel sees about a megabyte at a time. Only the text travels to Python, nothing is
-    shuffled, and columns that already have one of the new names are replaced.
+
+def text_results(spark: SparkSession, text: str, kernel: Kernel, schema: str) -> Column:
+    """A struct with the fields of ``schema``, which ``kernel`` computes for an array of whole texts.
+
+    The kernel sees about a megabyte at a time, and only the text travels to Python.
     """
-    share_code(rows.sparkSession)
+    share_code(spark)
     layout = StructType.fromDDL(schema)
     fields = list(to_arrow_type(layout))
 
@@ -62,8 +67,13 @@ def with_text_results(
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
         return pa.concat_arrays(parts)
 
-    result = F.arrow_udf(compute, layout)(text_of(text))
-    return rows.withColumns({name: result[name] for name in layout.names})
+    return F.arrow_udf(compute, layout)(text_of(text))
+
+
+def with_text_results(rows: DataFrame, text: str, kernel: Kernel, schema: str) -> DataFrame:
+    """Add the fields of ``text_results`` as columns, in place of any that have their names."""
+    result = text_results(rows.sparkSession, text, kernel, schema)
+    return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.llm.decontamination import find_contamination
+from epitally.llm.language import fit_language_model, identify_languages
+from epitally.llm.mixing import mix_sources, tempered_weights
+from epitally.llm.near_duplicates import near_duplicate_groups
 from epitally.llm.repeats import remove_repeats
-from epitally.llm.tables import read_corpus_table
+from epitally.llm.tables import held_out, read_corpus_table
 from epitally.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from epitally.session import scratch_folder
 
@@ -23,7 +27,7 @@ def stored_token_index(documents: DataFrame, folder: str | None = None) -> DataF
     folder = folder or scratch_folder(spark, "tokens")
     write_token_files(documents, folder, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(folder)}).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five words."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from benchmark items, and from which."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, by a model that has not seen the held-out third."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(documents.where(~held_out()))
+    return identify_languages(documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("lang_shares").alias("n_languages"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a mix that tempers the large sources, if it has one."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(documents, tempered_weights(documents))

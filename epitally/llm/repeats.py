@@ -33,7 +33,7 @@ from epitally.llm.arrays import (
     scrambled,
     text_chunks,
 )
-from epitally.llm.jobs import map_batches, saved, shuffle_partitions, text_of
+from epitally.llm.jobs import by_bucket, map_batches, saved, shuffle_partitions, text_of
 from epitally.llm.suffixes import SPAN, SUFFIX, Suffixes, Text, reaches
 
 BLOCK = "bucket long, suffixes binary, contexts binary, spans binary"
@@ -184,9 +184,7 @@ def _sorted_buckets(texts: DataFrame, splitters: Splitters) -> DataFrame:
 
     # A task that runs again must deal the same blocks, so it has to see its rows in the same order.
     blocks = map_batches(texts.sortWithinPartitions(*DOCUMENT_KEY), deal, BLOCK)
-    blocks = blocks.withColumn("bucket", F.col("bucket").cast("int"))
-    dealt = blocks.repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(sort, FINDING)
+    return by_bucket(blocks, sort, FINDING)
 
 
 def _across_boundaries(findings: DataFrame) -> DataFrame:

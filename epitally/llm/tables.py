@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, from ``<name>.parquet``."""

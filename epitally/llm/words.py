@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from epitally.llm.arrays import GOLDEN, bytes_of, eight_byte_view, scrambled
+from epitally.llm.arrays import GOLDEN, bytes_of, eight_byte_view, find, scrambled
 
 SPACE = ord(" ")
 LONG_WORD_BYTES = 64
+SLOTS_PER_HASH = 16
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -94,3 +95,29 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         grams *= GOLDEN
         grams += hashes[place : place + count]
     return scrambled(grams)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A set of hashes, numbered in ascending order. A table of flags rejects most others fast."""
+
+    hashes: np.ndarray
+    occupied: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "Vocabulary":
+        """The vocabulary of the distinct hashes."""
+        distinct = np.unique(hashes)
+        occupied = np.zeros(1 << (SLOTS_PER_HASH * len(distinct)).bit_length(), bool)
+        occupied[distinct.view(np.int64) & len(occupied) - 1] = True
+        return cls(distinct, occupied)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1 if it is not in the vocabulary."""
+        numbers = np.full(len(hashes), -1, np.int32)
+        likely = np.flatnonzero(self.occupied[hashes.view(np.int64) & len(self.occupied) - 1])
+        numbers[likely] = find(self.hashes, hashes[likely])
+        return numbers

@@ -97,4 +97,4 @@ def test_the_query_indexes_the_sample_corpus(spark, small_tables, tokenizer):
         ids = np.array(ids_of(tokenizer, row["text"]) + [1], "<u4")
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(token_file_index(spark, small_tables).collect()) == expected
+    assert sorted(token_file_index(spark, small_tables).drop("folder").collect()) == expected
