@@ -7,13 +7,16 @@ from epitally.llm.decontamination import find_contamination
 from epitally.llm.language import fit_language_model, identify_languages
 from epitally.llm.mixing import mix_sources, tempered_weights
 from epitally.llm.near_duplicates import near_duplicate_groups
+from epitally.llm.quality import judge_quality
 from epitally.llm.repeats import remove_repeats
 from epitally.llm.tables import held_out, read_corpus_table
 from epitally.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from epitally.llm.toxicity import fit_toxicity_model, score_toxicity
 from epitally.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +79,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix that tempers the large sources, if it has one."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(documents, tempered_weights(documents))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    return score_toxicity(documents, fit_toxicity_model(documents, labels)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, and whether the voting rules keep it."""
+    judged, _ = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "quality")

@@ -1,5 +1,6 @@
-"""Session settings that only the corpus tests need."""
+"""Fixtures that only the corpus tests need."""
 
+import os
 from collections.abc import Iterator
 
 import pytest
@@ -13,3 +14,8 @@ def many_partitions(spark) -> Iterator[None]:
     spark.conf.set(COALESCING, "false")
     yield
     spark.conf.unset(COALESCING)
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
