@@ -1,30 +1,31 @@
 """A forecast of each county's next window of cases, tested on the latest window.
 
 One linear model, pooled over all counties, maps the logarithms of a county's last weekly levels to
-the logarithm of its total over the next two weeks. A week here is 7 reporting dates, and weeks are
-numbered back from the latest: 0 and 1 are held out, and play no part in training or prediction.
+the logarithm of its total over the next two weeks. It learns from every week before the held-out
+window. A week here is 7 reporting dates, and weeks are numbered back from the last known one, 0.
 """
 
-from functools import reduce
-from operator import add
+import logging
+import math
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import total
-from epitally.functions.values import on_dates
 from epitally.operators.calendar import WINDOW_DATES, ReportingCalendar
 from epitally.operators.rows import all_present
 from epitally.session import checkpointed
 
+logger = logging.getLogger(__name__)
+
 WEEK = 7
-WINDOW_WEEKS = WINDOW_DATES // WEEK
+LABEL_WEEKS = WINDOW_DATES // WEEK
 FEATURE_WEEKS = 4
-# A training example looks back from one of these weeks. Its label ends before the held-out ones.
-TRAINING_ORIGINS = (2 * WINDOW_WEEKS, 2 * WINDOW_WEEKS + 1)
-WEEKS_READ = max(TRAINING_ORIGINS) + FEATURE_WEEKS
+# It takes two weeks to see a trend.
+LEAST_FEATURE_WEEKS = 2
 # The logarithm of a small count is mostly noise. An example with this many cases has half weight.
 HALF_WEIGHT_CASES = 50
 RIDGE_PENALTY = 1e-4
@@ -34,88 +35,112 @@ COEFFICIENT_DECIMALS = 5
 MAX_LOG_CASES = 43.0
 
 
+@dataclass(frozen=True)
+class Weeks:
+    """How the known dates are cut into weeks. If there are too few for one example, weeks shrink."""
+
+    known_dates: int
+
+    @property
+    def length(self) -> int:
+        """The reporting dates in a week."""
+        return max(1, min(WEEK, self.known_dates // (LEAST_FEATURE_WEEKS + LABEL_WEEKS)))
+
+    @property
+    def count(self) -> int:
+        """How many weeks are known. The oldest may be incomplete."""
+        return math.ceil(self.known_dates / self.length)
+
+    @property
+    def ahead(self) -> int:
+        """How many weeks an example's label covers."""
+        return max(1, min(LABEL_WEEKS, self.count - 1))
+
+    @property
+    def back(self) -> int:
+        """How many weeks an example's features cover."""
+        return max(1, min(FEATURE_WEEKS, self.count - self.ahead))
+
+
 def forecast_cases(records: DataFrame) -> DataFrame:
     """Each county's ``forecast`` for the latest window, and its ``actual`` total.
 
-    ``baseline`` is the total of the window before. It is also the forecast where the history is
-    too short to learn from.
+    ``baseline`` is the total of the window before. If no county has reported long enough to give
+    a single example, a warning is logged and the last week's level is carried forward.
     """
     calendar = ReportingCalendar.of(records)
-    weekly = checkpointed(_weekly_figures(records, calendar))
-    log_forecast = _fitted_model(weekly, whole_weeks=len(calendar.dates) // WEEK)
-    bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(MAX_LOG_CASES))
-    return weekly.where(_window_sum("rows", WINDOW_WEEKS) > 0).select(
-        "uid",
-        _window_sum("cases", WINDOW_WEEKS).alias("baseline"),
-        _window_sum("cases", 0).alias("actual"),
-        F.expm1(bounded).alias("forecast"),
-    )
-
+    weeks = Weeks(max(0, len(calendar.dates) - WINDOW_DATES))
+    weekly = checkpointed(_weekly_figures(records, calendar, weeks))
+    intercept, slopes = _fit(_examples(weekly, weeks), weeks)
 
-def _weekly_figures(records: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """One row per county, with each week's number of ``rows``, ``cases`` and ``level``.
+    def level(back: int) -> Column:
+        return _log_count(total(F.when(F.col("week") == back, F.col("level"))))
 
-    The level is what the week would total at its mean report. It leaves out the largest report,
-    which may be a backlog dump, and is not misled by corrections, repeated rows or missed days.
-    """
-    recent = ReportingCalendar(calendar.dates[-WEEKS_READ * WEEK :])
-    wanted = records.where(all_present("uid") & on_dates(recent.dates))
-    week = F.floor((recent.last_position - F.col("position")) / WEEK).cast("int")
-    new_cases = F.greatest("confirmed_daily", F.lit(0))
-    other_reports = F.greatest(F.count("confirmed_daily") - 1, F.lit(1))
-    figures = F.struct(
-        F.count("*").alias("rows"),
-        total("confirmed_daily").alias("cases"),
-        ((F.sum(new_cases) - F.max(new_cases)) / other_reports * WEEK).alias("level"),
-    )
+    log_forecast = sum((slope * level(back) for back, slope in enumerate(slopes)), F.lit(intercept))
+    bounded = F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(MAX_LOG_CASES))
     return (
-        recent.with_position(wanted)
-        .groupBy("uid", week.alias("week"))
-        .agg(figures.alias("figures"))
-        .groupBy("uid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "figures"))).alias("weeks"))
+        weekly.groupBy("uid")
+        .agg(
+            F.sum("baseline").alias("baseline"),
+            total(F.when(F.col("week") < 0, F.col("cases"))).alias("actual"),
+            F.expm1(bounded).alias("forecast"),
+        )
+        .where(all_present("baseline"))
     )
 
 
-def _fitted_model(weekly: DataFrame, whole_weeks: int) -> Column:
-    """The logarithm of the forecast, as an expression of a county's weekly figures."""
-    untrained = _log_count(_window_sum("cases", WINDOW_WEEKS))
-    weeks = min(FEATURE_WEEKS, whole_weeks - min(TRAINING_ORIGINS))
-    if weeks < 1:
-        return untrained
-    candidates = [_example(each, weeks) for each in TRAINING_ORIGINS if each + weeks <= whole_weeks]
-    examples = weekly.select(F.inline(F.array(candidates))).where("reported")
-    if examples.isEmpty():
-        return untrained
+def _weekly_figures(records: DataFrame, calendar: ReportingCalendar, weeks: Weeks) -> DataFrame:
+    """Per county and week, its ``cases``, its ``level``, and its part of the ``baseline`` if any.
 
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
-    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    slopes = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
-    terms = [slope * x for slope, x in zip(slopes, _features(WINDOW_WEEKS, weeks), strict=True)]
-    return reduce(add, terms, F.lit(round(model.intercept, COEFFICIENT_DECIMALS)))
-
-
-def _example(origin: int, weeks: int) -> Column:
-    """A county's weeks from the origin back, labelled with the window that followed them."""
-    size = F.greatest(_window_sum("cases", origin), F.lit(1))
-    return F.struct(
-        (_window_sum("rows", origin) > 0).alias("reported"),
-        F.array(_features(origin, weeks)).alias("features"),
-        _log_count(_window_sum("cases", origin - WINDOW_WEEKS)).alias("label"),
-        (size / (size + HALF_WEIGHT_CASES)).alias("weight"),
+    The level is what a window would total at the week's mean report. It leaves out the largest of
+    several reports, which may be a backlog dump, and is not misled by corrections or missed days.
+    """
+    age = weeks.known_dates - 1 - F.col("position")
+    new_cases, reports = F.greatest("confirmed_daily", F.lit(0)), F.count("confirmed_daily")
+    trimmed_mean = F.when(reports > 1, (F.sum(new_cases) - F.max(new_cases)) / (reports - 1))
+    in_baseline = F.when(age.between(0, WINDOW_DATES - 1), F.coalesce("confirmed_daily", F.lit(0)))
+    return (
+        calendar.with_position(records.where(all_present("uid")))
+        .groupBy("uid", F.floor(age / weeks.length).alias("week"))
+        .agg(
+            total("confirmed_daily").alias("cases"),
+            (F.coalesce(trimmed_mean, F.max(new_cases)) * WINDOW_DATES).alias("level"),
+            F.sum(in_baseline).alias("baseline"),
+        )
     )
 
 
-def _features(origin: int, weeks: int) -> list[Column]:
-    return [_log_count(_figure("level", origin + back)) for back in range(weeks)]
+def _examples(weekly: DataFrame, weeks: Weeks) -> DataFrame:
+    """Each county's weeks from every origin back, labelled with the known weeks that followed."""
+    by_age = Window.partitionBy("uid").orderBy("week")
 
+    def summed(name: str, first: int, last: int) -> Column:
+        return F.sum(name).over(by_age.rangeBetween(first, last))
 
-def _window_sum(name: str, latest_week: int) -> Column:
-    return reduce(add, [_figure(name, latest_week + back) for back in range(WINDOW_WEEKS)])
+    features = [_log_count(summed("level", back, back)) for back in range(weeks.back)]
+    per_window = WINDOW_DATES / (weeks.ahead * weeks.length)
+    size = F.greatest(summed("cases", 0, LABEL_WEEKS - 1), F.lit(1))
+    return (
+        weekly.where(F.col("week") >= 0)
+        .select(
+            "week",
+            array_to_vector(F.array(features)).alias("features"),
+            _log_count(summed("cases", -weeks.ahead, -1) * per_window).alias("label"),
+            (size / (size + HALF_WEIGHT_CASES)).alias("weight"),
+        )
+        .where(F.col("week").between(weeks.ahead, weeks.count - weeks.back))
+    )
 
 
-def _figure(name: str, week: int) -> Column:
-    return F.coalesce(F.try_element_at("weeks", F.lit(week))[name], F.lit(0))
+def _fit(examples: DataFrame, weeks: Weeks) -> tuple[float, list[float]]:
+    """The intercept, and the slope for each week back."""
+    if examples.isEmpty():
+        logger.warning("%d known dates give no example to learn from.", weeks.known_dates)
+        return 0.0, [1.0]
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+    model = regression.fit(examples)
+    slopes = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
+    return round(model.intercept, COEFFICIENT_DECIMALS), slopes
 
 
 def _log_count(cases: Column) -> Column:

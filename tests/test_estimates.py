@@ -102,7 +102,26 @@ def forecasts(spark, medium_tables) -> list:
     return counties.forecast_county_cases(spark, medium_tables).collect()
 
 
+STEADY_HISTORIES = [(15, 2, 28), (16, 2, 28), (20, 2, 28), (36, 2, 28), (70, -1, 0)]
+
+
 class TestForecast:
+    def test_the_oldest_dates_take_part_in_the_fit(self, spark, medium_tables, forecasts):
+        records = read_table(spark, medium_tables, "county_daily")
+        oldest = F.col("date") <= list_dates(records)[2]
+        altered = F.when(oldest, 12_345).otherwise(F.col("confirmed_daily"))
+        again = forecast_cases(records.withColumn("confirmed_daily", altered))
+        assert rows_of(again, "uid", "forecast") != bag(*[(r.uid, r.forecast) for r in forecasts])
+
+    def test_a_short_history_still_gives_a_trained_model(self, spark):
+        rows = [
+            {"uid": uid, "date": day(n), "confirmed_daily": round(100 * uid * 1.05**n)}
+            for uid in range(1, 30)
+            for n in range(34)
+        ]
+        for row in forecast_cases(frame(spark, COUNTY_DAILY, rows)).collect():
+            assert abs(row.forecast - row.actual) < abs(row.baseline - row.actual) / 4
+
     def test_it_beats_the_baseline_on_held_out_dates(self, forecasts):
         large = [row for row in forecasts if row.baseline >= 50]
 
@@ -130,8 +149,8 @@ class TestForecast:
         expected = [(uid, cases, actual[uid]) for uid, cases in baseline.items()]
         assert rows_of(forecast_cases(records), "uid", "baseline", "actual") == bag(*expected)
 
-    @pytest.mark.parametrize(("dates", "cases", "total"), [(20, 2, 12), (36, 2, 28), (70, -1, 0)])
-    def test_short_or_flat_history_gives_a_sane_forecast(self, spark, dates, cases, total):
+    @pytest.mark.parametrize(("dates", "cases", "total"), STEADY_HISTORIES)
+    def test_a_steady_rate_is_forecast_from_history_of_any_length(self, spark, dates, cases, total):
         rows = [{"uid": 1, "date": day(n), "confirmed_daily": cases} for n in range(dates)]
         (row,) = forecast_cases(frame(spark, COUNTY_DAILY, rows)).collect()
         assert row.forecast == pytest.approx(total, rel=1e-3)
