@@ -37,7 +37,7 @@ MAX_LOG_CASES = 43.0
 
 @dataclass(frozen=True)
 class Weeks:
-    """How the known dates are cut into weeks. If there are too few for one example, weeks shrink."""
+    """How the known dates are cut into weeks. With too few for one example, weeks shrink."""
 
     known_dates: int
 

@@ -1,6 +1,8 @@
 """The wire format of feed answers and messages: JSON arrays of objects, optionally in base64."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -12,6 +14,17 @@ STRICT_JSON = {
     # Spark reads on after some syntax errors. This field is the only sign that it met one.
     "columnNameOfCorruptRecord": "damaged",
 }
+# No payload can know this value, so none can imitate the envelope that it is parsed in.
+SEAL = secrets.token_hex(8)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let variants hold JSON objects that name a key twice. The last value counts.
+
+    Otherwise a payload would be valid or not depending on which of its fields are read. Spark has
+    no option for this on a single expression, so the setting stays on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def to_base64(text: Column) -> Column:
@@ -31,21 +44,23 @@ def from_base64(data: Column) -> Column:
 
 
 def parse_json_array(text: Column, element: DataType) -> Column:
-    """Parse text for :func:`objects_of`, reading each object as ``element``.
+    """Parse text for :func:`objects_of`, reading each object as ``element``, which has a ``date``.
 
     On its own, ``from_json`` takes a lone object for an array of one and ignores whatever follows
-    the first value. Inside an envelope, both mistakes become parse errors.
+    the first value. Between two seals in an envelope, the text has to be exactly one array.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    seal = f'[{{"date":"{SEAL}"}}]'
+    envelope = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f',{seal}],"closed":true}}'))
     layout = schema(values=ArrayType(ArrayType(element)), closed=BOOLEAN, damaged=STRING)
     return F.from_json(envelope, layout, STRICT_JSON)
 
 
 def objects_of(parsed: Column) -> Column:
     """The parsed objects; null unless the text was exactly one JSON array of nothing else."""
-    objects = F.get(parsed["values"], 0)
+    before, objects, after = (F.get(parsed["values"], place) for place in range(3))
+    opens, closes = (F.get(each, 0)["date"].try_cast("string") == SEAL for each in (before, after))
     is_valid = parsed["closed"] & parsed["damaged"].isNull()
-    is_one_value = is_valid & (F.array_size(parsed["values"]) == 1)
+    is_one_value = is_valid & opens & closes
     return F.when(is_one_value & F.forall(objects, lambda item: item.isNotNull()), objects)
 
 

@@ -6,6 +6,7 @@
 State names match exactly. A state without a listed area keeps its row, with a null density.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -71,27 +72,30 @@ def additive_columns(window: DataFrame) -> DataFrame:
     return window.drop("date", *LEVELS)
 
 
-def window_totals(window: DataFrame) -> DataFrame:
-    """New cases and deaths per non-null state over all rows of a window."""
+def window_totals(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """New cases and deaths per non-null state over all rows of a window.
+
+    Here and below, ``by`` names the columns that tell several windows in one frame apart.
+    """
     named = additive_columns(window).where(all_present("state"))
-    return named.groupBy("state").agg(*totals(DAILY_COUNTS))
+    return named.groupBy(*by, "state").agg(*totals(DAILY_COUNTS))
 
 
-def reported_populations(window: DataFrame) -> DataFrame:
+def reported_populations(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The state and population of each row of a window."""
-    return window.select("state", "population")
+    return window.select(*by, "state", "population")
 
 
-def per_population(window: DataFrame) -> DataFrame:
+def per_population(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A window reduced to one row per state and population, null included, with its last date."""
     named = window.where(all_present("state"))
     last_date = F.max("date").alias("date")
-    return named.groupBy("state", "population").agg(last_date, *totals(DAILY_COUNTS))
+    return named.groupBy(*by, "state", "population").agg(last_date, *totals(DAILY_COUNTS))
 
 
-def latest_populations(window: DataFrame) -> DataFrame:
+def latest_populations(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each state's population on its latest date in a window; the largest if it has several."""
-    return reported_populations(greatest_per(window, ["state"], ["date", "population"]))
+    return reported_populations(greatest_per(window, [*by, "state"], ["date", "population"]), by)
 
 
 def stamp_date(rows: DataFrame, run_date: date) -> DataFrame:
@@ -99,9 +103,12 @@ def stamp_date(rows: DataFrame, run_date: date) -> DataFrame:
     return rows.withColumn("date", F.lit(run_date))
 
 
-def join_population(state_totals: DataFrame, populations: DataFrame) -> DataFrame:
+def join_population(
+    state_totals: DataFrame, populations: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each state's totals for each of the populations that it has in the same window."""
-    return look_up(populations, state_totals, ["state"]).select(*state_totals.columns, "population")
+    joined = look_up(populations, state_totals, [*by, "state"])
+    return joined.select(*state_totals.columns, "population")
 
 
 def join_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -131,12 +138,20 @@ def state_indices(
 ) -> DataFrame:
     """The index rows of one run date, from that day's state-level batch and stored history."""
     window = window_rows(batch, history, run_date, settings.history_dates)
+    rows = indices_per_window(window, areas, (), settings)
+    return stamp_date(rows, run_date).select(*STATE_INDICES.names)
+
+
+def indices_per_window(
+    windows: DataFrame, areas: DataFrame, by: Sequence[str], settings: IndexSettings
+) -> DataFrame:
+    """The undated index rows of each of the windows that the columns ``by`` tell apart."""
     if settings.trim_names:
-        window, areas = trim_state_names(window), trim_state_names(areas)
-    pairs = shared(per_population(window))
+        windows, areas = trim_state_names(windows), trim_state_names(areas)
+    pairs = shared(per_population(windows, by))
     populations = latest_populations if settings.latest_population else reported_populations
-    rows = join_population(join_area(window_totals(pairs), areas), populations(pairs))
-    return _index_rows(stamp_date(rows, run_date), settings)
+    rows = join_population(join_area(window_totals(pairs, by), areas), populations(pairs, by), by)
+    return _with_indices(rows, settings)
 
 
 def rolling_indices(
@@ -156,20 +171,20 @@ def rolling_indices(
 
     by_state = TrailingWindow(calendar, ["state"], settings.window_dates)
     sums = by_state.panel(daily_figures(keyed, "state"), DAILY_COUNTS).select(
-        "state", "date", "population", *[by_state.total(name).alias(name) for name in DAILY_COUNTS]
+        "state",
+        "date",
+        "position",
+        "population",
+        *[by_state.total(name).alias(name) for name in DAILY_COUNTS],
     )
     with_latest_population = join_area(sums, areas)
     if settings.latest_population:
-        return _index_rows(with_latest_population, settings)
+        return _with_indices(with_latest_population, settings).select(*STATE_INDICES.names)
 
     # A state may report any number of populations, so they are joined in and never gathered.
-    by_population = TrailingWindow(calendar, ["state", "population"], settings.window_dates)
-    # Spark does not foresee how far these rows multiply, and would take them for small.
-    populations = by_population.presence(keyed).hint("merge")
-    rows = populations.join(with_latest_population.drop("population"), ["state", "date"])
-    return _index_rows(rows, settings)
+    rows = by_state.with_values(with_latest_population.drop("population"), keyed, "population")
+    return _with_indices(rows, settings).select(*STATE_INDICES.names)
 
 
-def _index_rows(rows: DataFrame, settings: IndexSettings) -> DataFrame:
-    indexed = with_density_index(with_active_index(rows, settings.per), settings.per)
-    return indexed.select(*STATE_INDICES.names)
+def _with_indices(rows: DataFrame, settings: IndexSettings) -> DataFrame:
+    return with_density_index(with_active_index(rows, settings.per), settings.per)

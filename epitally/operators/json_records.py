@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
-from epitally.functions.payloads import objects_of, parse_json_array
+from epitally.functions.payloads import accept_repeated_keys, objects_of, parse_json_array
 from epitally.operators.rows import with_costly_column
 from epitally.schemas import BIGINT, COUNTY_DAILY, STRING, schema
 
+NUMBER_FIELDS = frozenset(each.name for each in COUNTY_DAILY if each.dataType == BIGINT)
+
 
 def declared_fields(*names: str) -> StructType:
     """A layout that reads these fields of each object and skips the rest."""
-    numbers = {each.name for each in COUNTY_DAILY if each.dataType == BIGINT}
-    return schema(**{name: VariantType() if name in numbers else STRING for name in names})
+    return schema(**{name: VariantType() if name in NUMBER_FIELDS else STRING for name in names})
 
 
 DATE_ONLY = declared_fields("date")
@@ -28,6 +29,7 @@ ALL_FIELDS = MapType(STRING, VariantType())
 
 def with_objects(rows: DataFrame, text: Column, layout: DataType = DATE_ONLY) -> DataFrame:
     """Add ``objects``, which is null unless the text is a JSON array of nothing but objects."""
+    accept_repeated_keys(rows.sparkSession)
     parsed = with_costly_column(rows, "objects", parse_json_array(text, layout))
     return parsed.withColumn("objects", objects_of(F.col("objects")))
 
@@ -44,7 +46,30 @@ def explode_records(
 
 def field_text(item: Column, name: str) -> Column:
     """A field of a parsed object as text; null if it is absent or a JSON null."""
-    return item[name].try_cast("string").alias(name)
+    text = item[name].try_cast("string")
+    if name in NUMBER_FIELDS:
+        # A number with an exponent is read as a double. 1e3 would be written 1000.0 and look whole.
+        lost_exponent = text.endswith(".0") & (F.schema_of_variant(item[name]) == "DOUBLE")
+        text = F.when(lost_exponent, F.concat(text, F.lit("E0"))).otherwise(text)
+    return text.alias(name)
+
+
+def explode_objects(rows: DataFrame, *carried: str) -> DataFrame:
+    """One ``object`` per element of ``ALL_FIELDS`` objects, :func:`without_repeats`."""
+    exploded = rows.select(*carried, F.explode("objects").alias("object"))
+    return exploded.withColumn("object", without_repeats(F.col("object")))
+
+
+def without_repeats(item: Column) -> Column:
+    """An ``ALL_FIELDS`` object whose repeated fields have their last value, as in structs."""
+    names = F.map_keys(item)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    last_values = F.map_from_entries(F.filter(F.map_entries(item), is_last))
+    return F.when(has_repeats, last_values).otherwise(item)
 
 
 def undeclared_fields(item: Column) -> Column:

@@ -1,22 +1,26 @@
 """Packing county records into messages, and unpacking them again.
 
-A message's ``data`` is base64 of a UTF-8 JSON array of records. The first record's date is the
-message's batch date. A day is published as a numbered ``version``, in any number of ``chunk``s.
+A message's ``data`` is base64 of a UTF-8 JSON array of records. Its batch date is the ``feed_date``
+that its publisher noted, or else its first record's date. A day is published as a numbered
+``version``, in any number of ``chunk``s.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from epitally.functions.payloads import from_base64, to_base64
 from epitally.functions.values import feed_date_text, valid_date
 from epitally.operators.json_records import (
+    ALL_FIELDS,
     DATE_ONLY,
     DECLARED_FIELDS,
+    explode_objects,
     explode_records,
     field_text,
     undeclared_fields,
     with_objects,
+    without_repeats,
 )
 from epitally.operators.rows import all_present, with_costly_column
 from epitally.operators.validation import OK, bad_measures, first_failure, typed_fields
@@ -42,20 +46,27 @@ def encode_messages(
     buckets_per_day = dated.groupBy("date").agg(
         F.ceil(F.count("*") / (max_records * PLANNED_FILL)).alias("buckets")
     )
-    # Hashing a row number, and not the row, spreads even a mass of identical rows. The local sort
-    # makes a retried task number its rows exactly as the lost attempt did.
-    numbered = dated.sortWithinPartitions(F.xxhash64(*dated.columns), *dated.columns).withColumn(
-        "row", F.monotonically_increasing_id()
+    # Hashing a row number, and not the row, spreads even a mass of identical rows. A local radix
+    # sort by content hash makes a retried task number its rows exactly as the lost attempt did.
+    record = F.struct(*COUNTY_DAILY.names).withField("date", feed_date_text(F.col("date")))
+    nulls = [F.col(name).isNull() for name in dated.columns]
+    numbered = (
+        dated.withColumn("hash", F.xxhash64(*dated.columns, *nulls))
+        .sortWithinPartitions("hash")
+        .withColumn("hash", F.xxhash64(F.monotonically_increasing_id()))
     )
-    place = F.row_number().over(Window.partitionBy("date", "bucket").orderBy("row")) - 1
-    dealt = (
+    objects = F.collect_list(F.to_json(record, {"ignoreNullFields": "false"})).alias("objects")
+    parts = F.sequence(F.lit(0), ((F.array_size("objects") - 1) / max_records).cast("int"))
+    packed = (
         numbered.join(F.broadcast(buckets_per_day), "date")
-        .withColumn("bucket", F.pmod(F.xxhash64("row"), F.col("buckets")))
-        .withColumn("chunk", F.col("bucket") + F.col("buckets") * F.floor(place / max_records))
+        .select(*dated.columns, "buckets", F.pmod("hash", "buckets").alias("bucket"))
+        .repartition("date", "bucket")
+        .groupBy("date", "bucket", "buckets")
+        .agg(objects)
+        .withColumn("part", F.explode(parts))
+        .withColumn("objects", F.slice("objects", F.col("part") * max_records + 1, max_records))
+        .withColumn("chunk", F.col("bucket") + F.col("buckets") * F.col("part"))
     )
-    record = F.struct(*COUNTY_DAILY.names).withField("date", feed_date_text(F.col("date")))
-    objects = F.collect_list(F.to_json(record, {"ignoreNullFields": "false"})).alias("objects")
-    packed = dealt.groupBy("date", "bucket", "chunk").agg(objects)
     return packed.withColumns(
         {
             "message_id": F.xxhash64("date", F.lit(version), "chunk", F.current_timestamp()),
@@ -81,10 +92,12 @@ def open_messages(messages: DataFrame, layout: DataType = DATE_ONLY) -> DataFram
     can make this fail.
     """
     decoded = with_costly_column(messages, "text", from_base64(F.col("data")))
+    first = without_repeats(F.get("objects", 0)) if layout == ALL_FIELDS else F.get("objects", 0)
+    noted = ["feed_date"] if "feed_date" in messages.columns else []
     return (
         with_objects(decoded, F.col("text"), layout)
         .withColumn("records", F.array_size("objects").cast("bigint"))
-        .withColumn("batch_date", valid_date(field_text(F.get("objects", 0), "date")))
+        .withColumn("batch_date", F.coalesce(*noted, valid_date(field_text(first, "date"))))
         .withColumn(
             "status",
             first_failure(
@@ -123,10 +136,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def archive_rows(opened: DataFrame) -> DataFrame:
-    """The records of messages opened with ``ALL_FIELDS``, as text, with nothing left out."""
+def archive_rows(messages: DataFrame) -> DataFrame:
+    """The records of usable messages, as text, with nothing left out.
+
+    A message whose values cannot all be read fails the job, so that it cannot vanish unnoticed.
+    """
+    opened = with_objects(messages, from_base64(F.col("data")), ALL_FIELDS)
+    unreadable = F.format_string("The fields of message %d cannot all be read.", "message_id")
+    checked = opened.withColumn("objects", F.coalesce("objects", F.raise_error(unreadable)))
     item = F.col("object")
-    return opened.select("batch_date", F.explode("objects").alias("object")).select(
+    return explode_objects(checked, "batch_date").select(
         "batch_date",
         *[field_text(item, name) for name in COUNTY_DAILY.names],
         undeclared_fields(item).alias("extras"),

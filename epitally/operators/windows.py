@@ -41,27 +41,48 @@ class TrailingWindow:
             f"running_{name}": F.sum(F.coalesce(name, F.lit(0))).over(so_far) for name in summed
         }
         reports = self.calendar.with_position(daily).withColumnRenamed("date", "report_date")
-        filled = self._repeat_while_in_window(reports.withColumns(running), F.col("position"))
-        return filled.withColumn("reported", F.col("date") == F.col("report_date"))
+        next_row = F.lead("position").over(self._in_order())
+        last_window = F.col("position") + (self.length - 1)
+        reach = F.least(next_row - 1, last_window, F.lit(self.calendar.last_position))
+        return (
+            reports.withColumns({**running, "reach": reach})
+            .withColumn("position", F.explode(F.sequence("position", "reach")))
+            .withColumn("date", self.calendar.date_at(F.col("position")))
+            .withColumn("reported", F.col("date") == F.col("report_date"))
+            .drop("reach")
+        )
 
-    def presence(self, rows: DataFrame) -> DataFrame:
-        """Only the keys and dates of the :meth:`panel`, from any number of rows per key and date.
+    def with_values(self, panel: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        """Repeat each row of a panel for every value that ``column`` has in its window's ``rows``.
 
-        Rows less than a window apart leave no gap between them. So each stretch of ``length``
-        dates is first reduced to its first and last row, which leaves far less to put in order.
+        The calendar is cut into stretches of ``length`` dates. A row is in the windows from its own
+        date to the end of its stretch, and in the first few of the next. So two numbers for each
+        value and stretch say which windows hold it, and nothing has to be put in order.
         """
-        stretches = (
+        position, stretch = F.col("position"), F.floor(F.col("position") / self.length)
+        is_own = F.col("stretch") == stretch
+        values = (
             self.calendar.with_position(rows)
-            .groupBy(*self.keys, F.floor(F.col("position") / self.length).alias("stretch"))
-            .agg(F.min("position").alias("position"), F.max("position").alias("last_report"))
+            .withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+            .groupBy(*self.keys, "stretch", column)
+            .agg(
+                F.min(F.when(is_own, position)).alias("held_from"),
+                F.max(F.when(~is_own, position + self.length)).alias("held_before"),
+            )
+        )
+        # Spark does not foresee how far a panel's rows multiply, and would take them for small.
+        return (
+            values.hint("merge")
+            .join(panel.withColumn("stretch", stretch), [*self.keys, "stretch"])
+            .where((position >= F.col("held_from")) | (position < F.col("held_before")))
+            .select(*panel.columns, column)
         )
-        filled = self._repeat_while_in_window(stretches, F.col("last_report"))
-        return filled.select(*self.keys, "date")
 
     def total(self, column: str) -> Column:
         """The window's sum, in which nulls add 0.
 
         It is the difference of two running sums. A sliding frame would add up every window anew.
+        A key's sum over all dates must therefore fit 64 bits, or the job fails in ANSI mode.
         """
         running = F.col(f"running_{column}")
         return running - F.lag(running, self.length, 0).over(self._in_order())
@@ -71,17 +92,6 @@ class TrailingWindow:
         frame = self._in_order().rowsBetween(1 - self.length, 0)
         return function(F.when(F.col("reported"), F.col(column))).over(frame)
 
-    def _repeat_while_in_window(self, rows: DataFrame, last_report: Column) -> DataFrame:
-        """Repeat each row on the dates up to its key's next row, or until no window holds it."""
-        next_row = F.lead("position").over(self._in_order())
-        ends = [next_row - 1, last_report + (self.length - 1), F.lit(self.calendar.last_position)]
-        return (
-            rows.withColumn("reach", F.least(*ends))
-            .withColumn("position", F.explode(F.sequence("position", "reach")))
-            .withColumn("date", self.calendar.date_at(F.col("position")))
-            .drop("reach")
-        )
-
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("position")
 

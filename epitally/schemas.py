@@ -70,6 +70,11 @@ FEED_RESPONSES = schema(
     response_id=BIGINT, requested_at=TIMESTAMP, feed_date=DATE, state=STRING, body=STRING
 )
 
+# A capture of the feed: each file answers its request from `served_from` until a later one does.
+FEED_FILES = schema(
+    file_id=BIGINT, served_from=TIMESTAMP, feed_date=DATE, state=STRING, body=STRING
+)
+
 MESSAGES = schema(message_id=BIGINT, publish_time=TIMESTAMP, data=STRING, version=BIGINT, chunk=INT)
 
 # A message in a topic folder. The last three columns are the publisher's notes on the payload.
@@ -104,4 +109,5 @@ INPUT_TABLES = {
     "raw_files": RAW_FILES,
     "staged_files": STAGED_FILES,
     "fetched_rows": FETCHED_ROWS,
+    "feed_files": FEED_FILES,
 }

@@ -1,12 +1,13 @@
 """The two CSV hand-offs: the archive of raw records, and the state-level days to be loaded."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epitally.formats import CSV
-from epitally.functions.payloads import from_base64
-from epitally.operators.json_records import ALL_FIELDS, with_objects
 from epitally.operators.messages import archive_rows
 from epitally.schemas import COUNTY_DAILY, DATE, RAW_ARCHIVE, STATE_DAILY
 from epitally.sinks.tables import PartitionedTable
@@ -20,12 +21,16 @@ class RawArchive(PartitionedTable):
 
     def land(self, messages: DataFrame) -> None:
         """Replace the ``batch_date``s of these usable messages with their records."""
-        self.replace(archive_rows(with_objects(messages, from_base64(F.col("data")), ALL_FIELDS)))
+        self.replace(archive_rows(messages))
+
+    def records(self, days: Collection[date] | None = None) -> DataFrame:
+        """The archived lines, or those of some batch dates, :func:`as_records`."""
+        return as_records(self.read(days))
+
 
-    def records(self) -> DataFrame:
-        """Each archived line's ``batch_date``, ``record`` of text fields, and ``extras``."""
-        record = F.struct(*COUNTY_DAILY.names).alias("record")
-        return self.read().select("batch_date", record, "extras")
+def as_records(lines: DataFrame) -> DataFrame:
+    """Each archive line's ``batch_date``, ``record`` of text fields, and ``extras``."""
+    return lines.select("batch_date", F.struct(*COUNTY_DAILY.names).alias("record"), "extras")
 
 
 class StagingArea(PartitionedTable):
@@ -39,6 +44,6 @@ class StagingArea(PartitionedTable):
         """Write these days, in place of what was staged for their dates before."""
         self.replace(days.withColumn("batch_date", F.col("date")))
 
-    def days(self) -> DataFrame:
-        """The staged rows."""
-        return self.read().drop("batch_date")
+    def days(self, days: Collection[date] | None = None) -> DataFrame:
+        """The staged rows, or those of some dates."""
+        return self.read(days).drop("batch_date")

@@ -44,6 +44,12 @@ BROKEN_JSON = [
     '[[{"date": "2021-11-01"}]]',
     "[{'date': '2021-11-01'}]",
 ]
+# Texts that try to pass for the end of whatever JSON a parser may wrap them in.
+ESCAPING_JSON = [
+    '[{"date": "2021-11-03", "state": "A"}]],"x":[',
+    '[{"date": "2021-11-03"}]],"closed":true} and more',
+    '[]],"values":[[{"date": "x"}],[{"date": "2021-11-03"}]',
+]
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
@@ -128,6 +134,18 @@ class AwkwardRows:
             rows.append((texts[: self._mostly(7, [0, 6, 8])],))
         return self._with_ids(rows + rows[:5])
 
+    def feed_files(self) -> list[tuple]:
+        rows = []
+        for number in (-9, -8, -7, 0, 3, 7, 9, 10):
+            for state in STATES:
+                for _ in range(self.random.randint(0, 3)):
+                    hours = self.random.choice([-600, -600, -516, -507, -504, -502.5, -492, -400])
+                    bodies = ["[]", None, self.random.choice(BROKEN_JSON)]
+                    own = json.dumps([self._record(number) | {"state": state} for _ in range(2)])
+                    body = self._mostly(own, [self._payload(number), *bodies], chance=0.6)
+                    rows.append((at(60 * hours), day(number), state, body))
+        return self._with_ids(rows)
+
     def _mostly(self, usual: object, others: list, chance: float = 0.08) -> object:
         return self.random.choice(others) if self.random.random() < chance else usual
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from epitally.operators.indices import recent_history, rolling_indices, state_indices
+from epitally.operators.messages import encode_messages
 from epitally.queries import all_queries
 from epitally.schemas import STATE_DAILY, STATE_GEO
 from epitally.sinks.tables import PartitionedTable
@@ -96,7 +97,20 @@ def test_the_area_list_is_broadcast_only_while_it_is_small(spark, awkward_tables
 def test_rows_that_multiply_over_dates_are_never_broadcast(spark, awkward_tables, plan_of):
     history = read_table(spark, awkward_tables, "state_daily")
     plan = plan_of(rolling_indices(history, read_table(spark, awkward_tables, "state_geo")))
-    assert re.search(r"SortMergeJoin \[state#\d+, date", plan)
+    assert re.search(r"SortMergeJoin \[state#\d+, stretch", plan)
+
+
+def test_the_rolling_indices_keep_to_their_shuffles_and_sorts(spark, awkward_tables, plan_of):
+    history = read_table(spark, awkward_tables, "state_daily")
+    plan = plan_of(rolling_indices(history, read_table(spark, awkward_tables, "state_geo")))
+    assert plan.count("Exchange hashpartitioning") <= 6
+    assert plan.count("Sort [") <= 4
+
+
+def test_packing_sorts_records_on_one_key_and_shuffles_them_once(spark, awkward_tables, plan_of):
+    plan = plan_of(encode_messages(read_table(spark, awkward_tables, "county_daily")))
+    assert re.findall(r"Sort \[(\w+)#\w+ ASC NULLS FIRST\]", plan) == ["hash"]
+    assert plan.count("Sort [") == len(re.findall(r"hashpartitioning\(date#\d+, bucket", plan)) == 1
 
 
 @pytest.mark.parametrize("all_dates", [False, True])

@@ -15,7 +15,7 @@ from epitally.functions.payloads import from_base64, to_base64
 from epitally.functions.values import is_non_whole, utc_day, valid_date, whole_number
 from epitally.operators.json_records import ALL_FIELDS, DATE_ONLY, DECLARED_FIELDS, with_objects
 from epitally.schemas import STRING, TIMESTAMP, schema
-from tests.awkward_tables import BROKEN_JSON
+from tests.awkward_tables import BROKEN_JSON, ESCAPING_JSON
 from tests.building import encode, frame
 
 
@@ -71,7 +71,7 @@ def test_broken_base64_decodes_to_null(spark):
 
 def test_only_one_whole_array_of_objects_counts_as_records(spark):
     expected = {"[]": 0, " [ ]\n": 0, "[{}]": 1, '[{"a": [1], "a": 2}, {"date": 3}]': 2}
-    expected |= dict.fromkeys([None, '[{"a": NaN}]', '[{}]}', '[""]', *BROKEN_JSON])
+    expected |= dict.fromkeys([None, '[{"a": NaN}]', '[{}]}', '[""]', *BROKEN_JSON, *ESCAPING_JSON])
     rows = frame(spark, schema(text=STRING), [(text,) for text in expected])
     sizes = with_objects(rows, F.col("text")).select("text", F.array_size("objects"))
     assert dict(sizes.collect()) == expected
