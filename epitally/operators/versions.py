@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from epitally.operators.rows import greatest_per
 
+CHUNK = ["batch_date", "version", "chunk"]
+PUBLISH_ORDER = ["publish_time", "message_id"]
+
 
 def highest_version(rows: DataFrame) -> DataFrame:
     """The rows of each batch date's highest version.
@@ -20,8 +23,7 @@ def latest_per_chunk(messages: DataFrame, *tie_breakers: str) -> DataFrame:
 
     Name any columns in which redeliveries differ, so that a retried task picks the same one.
     """
-    chunk = ["batch_date", "version", "chunk"]
-    return greatest_per(messages, chunk, ["publish_time", "message_id", *tie_breakers])
+    return greatest_per(messages, CHUNK, [*PUBLISH_ORDER, *tie_breakers])
 
 
 def current_messages(messages: DataFrame, *tie_breakers: str) -> DataFrame:

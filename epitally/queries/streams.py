@@ -125,7 +125,7 @@ def stream_latest_county_report(spark: SparkSession, data_dir: str) -> DataFrame
     folder = scratch_folder(spark, "latest-reports")
     records = stream_table(spark, data_dir, "county_daily")
     counties.keep_latest_reports(records, folder).awaitTermination()
-    return counties.latest_reports_table(spark, folder).read().drop("bucket")
+    return counties.latest_reports_table(spark, folder).read()
 
 
 STREAM_LATEST_COUNTY_REPORT_SQL = f"""

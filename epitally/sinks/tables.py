@@ -54,6 +54,10 @@ class PartitionedTable:
         """A Parquet table with the columns of ``rows``. Nothing is written yet."""
         return PartitionedTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
 
+    def empty_copy(self, path: str) -> "PartitionedTable":
+        """A table of the same columns and format at another path. Nothing is written yet."""
+        return PartitionedTable(self.spark, path, self.layout, self.partition_by, self.file_format)
+
     def create(self) -> None:
         """Make the table if it is absent. An existing table keeps its rows."""
         self.folder.create()
@@ -99,6 +103,12 @@ class PartitionedTable:
         """Add rows and leave the stored files as they are."""
         self._write(self._writer(rows).mode("append"))
 
+    def take_files_of(self, other: "PartitionedTable") -> None:
+        """Add the rows of an :meth:`empty_copy` by moving its files. This can be resumed."""
+        for name in other.folder.relative_paths(f"{self.partition_by}=*/{DATA_FILES}"):
+            other.folder.move_to(self.folder, name)
+        self.folder.mark(LOADED_MARK)
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace each partition that ``rows`` has rows for, and leave the others untouched.
 
@@ -169,6 +179,16 @@ class BatchLog(PartitionedTable):
         names = self.folder.parent_names(f"{self.partition_by}=*/batch_id={batch_id}")
         return sorted(map(date.fromisoformat, _values(names)))
 
+    def known_before(self, batch_id: int, days: Collection[date]) -> list[date]:
+        """Those of the days for which an earlier batch brought rows."""
+        batches = {day: self.folder.names(f"{self.partition_by}={day}/batch_id=*") for day in days}
+        return [day for day in days if any(int(each) < batch_id for each in _values(batches[day]))]
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """What a batch brought."""
+        days = self.read(self.days_of(batch_id))
+        return days.where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
         """What earlier batches brought for these days."""
         return self.read(days).where(F.col("batch_id") < batch_id).drop("batch_id")

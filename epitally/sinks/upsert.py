@@ -1,51 +1,57 @@
-"""A table that a streaming aggregate keeps current, key by key."""
+"""A table that a stream keeps current, key by key, at the cost of what each batch brings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from epitally.formats import PARQUET
-from epitally.operators.rows import without_matches
-from epitally.session import cached
-from epitally.sinks.tables import Partition, PartitionedTable
-from epitally.storage import Folder
+from epitally.schemas import BIGINT
+from epitally.sinks.tables import DATA_FILES, PartitionedTable
 
+COMPACTED_MARK = ".compacted"
+LEAST_DELTAS = 8
 
-class KeyedTable(PartitionedTable):
-    """A partitioned table with one row per key. The key must determine the partition."""
+
+class KeyedTable:
+    """One row per key, stored as a base and each later batch's delta, and merged when it is read.
+
+    ``merge`` reduces any rows to one per key. Once the deltas outweigh the base, a batch writes a
+    new base, so that rewriting never costs more than writing did. No file is changed or removed;
+    the ``batch_id`` folders before the latest base may be deleted by a retention rule.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         layout: StructType,
-        keys: Sequence[str],
-        partition_by: str = "date",
+        merge: Callable[[DataFrame], DataFrame],
     ) -> None:
-        super().__init__(spark, path, layout, partition_by)
-        self.keys = keys
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> list[Partition]:
-        """Insert or replace the changed keys, and return the partitions that were rewritten."""
-        with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-            if touched:
-                self.replace(self._unchanged_rows(changes, touched, batch_id).unionByName(changes))
-        return touched
-
-    def _unchanged_rows(
-        self, changes: DataFrame, touched: Sequence[Partition], batch_id: int
-    ) -> DataFrame:
-        """The rows of the touched partitions that stay, saved before those are rewritten.
-
-        Swapping a partition's files is not atomic. If the job stops in the middle, the replayed
-        batch finds these rows here and not in the table.
-        """
-        journal = Folder(self.spark, f"{self.path}.unchanged")
-        mark = f"_BATCH_{batch_id}"
-        if not journal.has(mark):
-            unchanged = without_matches(self.read(touched), changes, self.keys)
-            PARQUET.writer(unchanged).mode("overwrite").save(journal.path)
-            journal.mark(mark)
-        return PARQUET.reader(self.spark, self.layout).load(journal.path)
+        stamped = StructType([*layout, StructField("batch_id", BIGINT)])
+        self._parts = PartitionedTable(spark, path, stamped, "batch_id")
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self._parts.read(self._current_parts()).drop("batch_id"))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch's rows into the table. A replayed batch counts once."""
+        folder, mark = self._parts.folder, f"{COMPACTED_MARK}={batch_id}"
+        earlier = self._current_parts(before=batch_id)
+        sizes = [folder.size(f"batch_id={part}/{DATA_FILES}") for part in earlier]
+        if len(sizes) > LEAST_DELTAS and sum(sizes[1:]) >= sizes[0]:
+            rows = rows.unionByName(self._parts.read(earlier).drop("batch_id"))
+            # The mark takes effect when its folder appears, so no reader sees a row twice.
+            folder.mark(mark)
+        self._parts.replace(self._merge(rows).withColumn("batch_id", F.lit(batch_id)))
+
+    def _current_parts(self, before: float = float("inf")) -> list[int]:
+        """The latest base and the deltas after it."""
+        stored = sorted(part for part in self._numbers("batch_id") if part < before)
+        base = max(self._numbers(COMPACTED_MARK).intersection(stored), default=0)
+        return [part for part in stored if part >= base]
+
+    def _numbers(self, prefix: str) -> set[int]:
+        return {int(name.partition("=")[2]) for name in self._parts.folder.names(f"{prefix}=*")}

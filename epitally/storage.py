@@ -49,5 +49,25 @@ class Folder:
         matches = self._glob(pattern)
         return matches[0].getPath().getName() if matches else None
 
+    def relative_paths(self, pattern: str) -> list[str]:
+        """The paths, from this folder on, of the entries that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (match.getPath().toString() for match in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def size(self, pattern: str) -> int:
+        """The bytes in the files that match a glob pattern."""
+        return sum(match.getLen() for match in self._glob(pattern))
+
+    def move_to(self, target: "Folder", name: str) -> None:
+        """Give a file or folder the same relative path under another folder, where it is absent.
+
+        Both must be on one file system. Except on object stores, others see it happen all at once.
+        """
+        source, destination = (self._to_path(f"{each.path}/{name}") for each in (self, target))
+        target._files.mkdirs(destination.getParent())
+        if not self._files.rename(source, destination):
+            raise OSError(f"{self.path}/{name} could not be moved to {target.path}.")
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or []

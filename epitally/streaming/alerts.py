@@ -1,21 +1,23 @@
 """Alerts on a stream of state-level days."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epitally.functions.values import on_dates
+from epitally.functions.values import date_literal, on_dates
 from epitally.operators.calendar import ReportingCalendar
 from epitally.operators.indices import HIGH_INDEX, with_active_index
-from epitally.operators.rows import all_present
+from epitally.operators.rows import all_present, greatest_per
 from epitally.operators.windows import daily_figures, window_figures
 from epitally.schemas import DATE, DOUBLE, STRING, schema
-from epitally.sinks.tables import PartitionedTable
-from epitally.sinks.upsert import KeyedTable
+from epitally.sinks.tables import BatchLog, PartitionedTable
 from epitally.streaming.runner import start
 
 RAISED, CLEARED = "raised", "cleared"
 ALERTS = schema(state=STRING, date=DATE, kind=STRING, active_idx=DOUBLE)
+LEVELS = schema(state=STRING, date=DATE, kind=STRING, before=DATE)
 
 
 def alerts_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -33,28 +35,45 @@ def keep_alerts(
     """
     spark = state_days.sparkSession
     # Rows without a state stay in, because their dates are reporting dates too.
-    figures = daily_figures(state_days.where(all_present("date")), "state")
-    daily = KeyedTable(spark, f"{folder}/daily", figures.schema.toNullable(), ["date", "state"])
+    dated = state_days.where(all_present("date"))
+    layout = daily_figures(dated, "state").schema.toNullable()
+    daily = BatchLog(spark, f"{folder}/daily", layout, "date")
+    levels = BatchLog(spark, f"{folder}/levels", LEVELS, "before")
     alerts = alerts_table(spark, folder)
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        touched = daily.upsert(changes, batch_id)
-        if not touched:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        daily.record(daily_figures(batch, "state"), batch_id)
+        if not (touched := daily.days_of(batch_id)):
             return
         since, calendar = min(touched), ReportingCalendar(daily.dates())
-        settled = [day for day in calendar.dates if day < since]
-        reopened = calendar.dates[len(settled) :]
+        reopened = [day for day in calendar.dates if day >= since]
         windows = window_figures(daily.read(calendar.needed_for(reopened)), "state", calendar)
         rated = with_active_index(windows).where(
             F.col("reported") & (F.col("population") > 0) & on_dates(reopened)
         )
-        alerts.replace(_changes_of_level(rated, alerts.read(settled), threshold), reopened)
+        levels.record(_levels_before(since, alerts, levels, batch_id - 1), batch_id)
+        alerts.replace(_changes_of_level(rated, levels.of_batch(batch_id), threshold), reopened)
+
+    return start(dated, update, folder, interval)
+
 
-    return start(figures, update, folder, interval)
+def _levels_before(
+    day: date, alerts: PartitionedTable, levels: BatchLog, last_batch: int
+) -> DataFrame:
+    """Each state's latest alert before a day, from the last batch's levels and the alerts since.
+
+    Only a batch that goes back further than the last one has to read all earlier alerts.
+    """
+    known = [each for each in levels.days_of(last_batch) if each <= day]
+    start_from = levels.read(known).where(F.col("batch_id") == last_batch)
+    later = [each for each in alerts.dates() if max(known, default=date.min) <= each < day]
+    both = [rows.select("state", "date", "kind") for rows in (start_from, alerts.read(later))]
+    latest = greatest_per(both[0].union(both[1]), ["state"], ["date"])
+    return latest.withColumn("before", date_literal(day))
 
 
-def _changes_of_level(rated: DataFrame, earlier_alerts: DataFrame, threshold: float) -> DataFrame:
-    standing = earlier_alerts.groupBy("state").agg(F.max_by("kind", "date").alias("standing"))
+def _changes_of_level(rated: DataFrame, levels: DataFrame, threshold: float) -> DataFrame:
+    standing = levels.select("state", F.col("kind").alias("standing"))
     kind = F.when(F.col("active_idx") >= threshold, RAISED).otherwise(CLEARED)
     previous = F.lag("kind").over(Window.partitionBy("state").orderBy("position"))
     return (

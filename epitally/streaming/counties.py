@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from epitally.functions.measures import totals
 from epitally.operators.calendar import list_dates
@@ -25,7 +26,7 @@ from epitally.sinks.upsert import KeyedTable
 from epitally.streaming.runner import start
 
 CALENDAR_WINDOW_DAYS = 14
-STATUS_BUCKETS = 16
+STATE_DAY = ["date", "state"]
 COUNTS = dict.fromkeys(("records", *DAILY_COUNTS), BIGINT)
 
 
@@ -38,23 +39,35 @@ def state_sums_table(spark: SparkSession, folder: str) -> PartitionedTable:
 def keep_state_sums(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the sums per date and state current. A record that is delivered again counts once.
 
-    Records that differ in any column all count. A batch is compared only with the records already
-    seen for its own dates.
+    Records that differ in any column all count. A batch's hashes are compared with those already
+    seen for its dates, and earlier records are read only where one matches. The table is added up
+    from each batch's sums, and not from the records.
     """
     spark = records.sparkSession
-    seen = BatchLog(spark, f"{folder}/records", COUNTY_DAILY, "date")
+    layout = StructType([*COUNTY_DAILY, *schema(row_hash=BIGINT)])
+    seen = BatchLog(spark, f"{folder}/records", layout, "date")
     table = state_sums_table(spark, folder)
+    sums = BatchLog(spark, f"{folder}/batch_sums", table.layout, "date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.before(batch_id, list_dates(batch))
-        seen.record(without_matches(batch.distinct(), earlier, COUNTY_DAILY.names), batch_id)
-        by_state = seen.read(seen.days_of(batch_id)).groupBy("date", "state")
-        table.replace(by_state.agg(F.count("*").alias("records"), *totals(MEASURES)))
-
-    keyed = records.where(all_present("date", "state")).select(*COUNTY_DAILY.names)
+        hashed = batch.distinct().withColumn("row_hash", F.xxhash64(*COUNTY_DAILY.names))
+        seen.record(_unseen(hashed, seen, batch_id), batch_id)
+        by_state = seen.of_batch(batch_id).groupBy(*STATE_DAY)
+        sums.record(by_state.agg(F.count("*").alias("records"), *totals(MEASURES)), batch_id)
+        so_far = sums.read(sums.days_of(batch_id)).groupBy(*STATE_DAY)
+        table.replace(so_far.agg(*totals(["records", *MEASURES])))
+
+    keyed = records.where(all_present(*STATE_DAY)).select(*COUNTY_DAILY.names)
     return start(keyed, add, folder, interval)
 
 
+def _unseen(hashed: DataFrame, seen: BatchLog, batch_id: int) -> DataFrame:
+    earlier = seen.read(list_dates(hashed)).where(F.col("batch_id") < batch_id)
+    suspects = earlier.join(hashed.select("row_hash"), "row_hash", "left_semi")
+    batches = [row.batch_id for row in suspects.select("batch_id").distinct().collect()]
+    return without_matches(hashed, suspects.where(F.col("batch_id").isin(batches)), hashed.columns)
+
+
 def calendar_totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The table that :func:`keep_calendar_totals` maintains."""
     layout = schema(first_day=DATE, last_day=DATE, state=STRING, **COUNTS)
@@ -66,16 +79,17 @@ def keep_calendar_totals(
 ) -> StreamingQuery:
     """Keep each state's totals for every stretch of ``days`` consecutive calendar days.
 
-    The stream sums by day, and only those sums are spread over the windows. A sliding ``window``
-    on the records themselves would first copy every one of them ``days`` times.
+    Each batch logs its sums by day, and only those are spread over the windows. A sliding
+    ``window`` on the records themselves would first copy every one of them ``days`` times.
     """
     spark = records.sparkSession
-    keys = ["date", "state"]
-    daily = KeyedTable(spark, f"{folder}/daily", schema(date=DATE, state=STRING, **COUNTS), keys)
+    daily = BatchLog(spark, f"{folder}/daily", schema(date=DATE, state=STRING, **COUNTS), "date")
     table = calendar_totals_table(spark, folder)
 
-    def update(changes: DataFrame, batch_id: int) -> None:
-        touched = [_day_number(day) for day in daily.upsert(changes, batch_id)]
+    def update(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.groupBy(*STATE_DAY)
+        daily.record(by_day.agg(F.count("*").alias("records"), *totals(DAILY_COUNTS)), batch_id)
+        touched = [_day_number(day) for day in daily.days_of(batch_id)]
         starts = {number - offset for number in touched for offset in range(days)}
         needed = {number + offset for number in starts for offset in range(days)}
         sums = daily.read([day for day in daily.dates() if _day_number(day) in needed])
@@ -88,23 +102,24 @@ def keep_calendar_totals(
         )
         table.replace(windows.withColumn("last_day", F.date_add("first_day", days - 1)))
 
-    by_day = records.where(all_present(*keys)).groupBy(*keys)
-    sums_by_day = by_day.agg(F.count("*").alias("records"), *totals(DAILY_COUNTS))
-    return start(sums_by_day, update, folder, interval)
+    return start(records.where(all_present(*STATE_DAY)), update, folder, interval)
 
 
 def latest_reports_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that :func:`keep_latest_reports` maintains, partitioned by a hash of the uid."""
+    """The table that :func:`keep_latest_reports` maintains."""
     layout = schema(
-        uid=BIGINT,
-        date=DATE,
-        state=STRING,
-        **MEASURE_TYPES,
-        first_date=DATE,
-        records=BIGINT,
-        bucket=BIGINT,
+        uid=BIGINT, date=DATE, state=STRING, **MEASURE_TYPES, first_date=DATE, records=BIGINT
     )
-    return KeyedTable(spark, f"{folder}/latest_reports", layout, ["uid"], "bucket")
+
+    def merge(reports: DataFrame) -> DataFrame:
+        merged = reports.groupBy("uid").agg(
+            F.max(F.struct("date", *COUNTY_PRECEDENCE)).alias("report"),
+            F.min("first_date").alias("first_date"),
+            F.sum("records").alias("records"),
+        )
+        return merged.select("*", "report.*").select(*layout.names)
+
+    return KeyedTable(spark, f"{folder}/latest_reports", layout, merge)
 
 
 def keep_latest_reports(
@@ -112,25 +127,12 @@ def keep_latest_reports(
 ) -> StreamingQuery:
     """Keep each county's newest report, its first date and its number of records.
 
-    The state store holds one row per county. A late or repeated record never sets it back.
+    A batch writes one row for each of its counties. A late or repeated record never sets one back.
     """
     table = latest_reports_table(records.sparkSession, folder)
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("uid"), F.lit(STATUS_BUCKETS))
-        table.upsert(changes.withColumn("bucket", bucket), batch_id)
-
-    latest = (
-        records.where(all_present("uid", "date"))
-        .groupBy("uid")
-        .agg(
-            F.max(F.struct("date", *COUNTY_PRECEDENCE)).alias("report"),
-            F.min("date").alias("first_date"),
-            F.count("*").alias("records"),
-        )
-        .select("uid", "report.*", "first_date", "records")
-    )
-    return start(latest, update, folder, interval)
+    reports = records.where(all_present("uid", "date")).select("uid", "date", *COUNTY_PRECEDENCE)
+    counted = reports.withColumns({"first_date": F.col("date"), "records": F.lit(1)})
+    return start(counted, table.upsert, folder, interval)
 
 
 def _day_number(day: date) -> int:

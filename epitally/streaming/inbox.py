@@ -13,8 +13,8 @@ from epitally.sinks.tables import BatchLog
 class Inbox(BatchLog):
     """All pieces, be they messages or files, of all versions of each batch date.
 
-    A day's pieces are spread over micro-batches, so a day is always rebuilt from here and never
-    from one batch alone.
+    A day's pieces are spread over micro-batches, so a day that has to be rebuilt is rebuilt from
+    here and never from one batch alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: StructType) -> None:

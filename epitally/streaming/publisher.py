@@ -35,9 +35,10 @@ def publish_ready_days(
         with cached(with_outcome(batch)) as polls:
             set_aside_from_batch(failed_responses(polls), folder, "responses", batch_id)
             ready = polls.where(F.col("outcome") == READY).select(*REQUEST).distinct()
-            earlier = answered.before(batch_id, list_dates(ready, "feed_date"))
-            fresh = first_answers(polls).join(earlier, REQUEST, "left_anti")
-            topic.publish(as_messages(fresh), f"poll-{batch_id:09d}")
-            answered.record(ready, batch_id)
+            if days := list_dates(ready, "feed_date"):
+                earlier = answered.before(batch_id, days)
+                fresh = first_answers(polls).join(earlier, REQUEST, "left_anti")
+                topic.publish(as_messages(fresh), f"poll-{batch_id:09d}")
+                answered.record(ready, batch_id)
 
     return start(responses, publish, folder, interval)

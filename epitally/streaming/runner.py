@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epitally.functions.payloads import accept_repeated_keys
 from epitally.sinks.tables import PartitionedTable
 
 
@@ -15,16 +16,17 @@ def start(
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``handle_batch`` with the new or changed rows of each batch, checkpointed in ``folder``.
+    """Call ``handle_batch`` with the rows of each batch, checkpointed in ``folder``.
 
     With an ``interval`` such as ``"1 hour"`` the query runs until it is stopped. Without one it
     handles what has arrived and ends. A batch that failed is replayed under the same id, so the
     handler must give the same tables when it is called twice.
     """
+    # Batches run in a copy of the session, and their plans mix frames of both.
+    accept_repeated_keys(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()

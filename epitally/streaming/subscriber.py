@@ -3,6 +3,9 @@
 Of a day's messages only those of the highest version count, and of those each chunk's latest.
 """
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +14,10 @@ from pyspark.sql.types import ArrayType
 from epitally.functions.values import valid_date
 from epitally.operators.calendar import list_dates
 from epitally.operators.json_records import DECLARED_FIELDS, explode_records
-from epitally.operators.messages import is_malformed, once_each, open_messages, usable
+from epitally.operators.messages import archive_rows, is_malformed, once_each, open_messages, usable
 from epitally.operators.rollup import rollup
 from epitally.operators.validation import accepted, check_for_rollup, rejected
-from epitally.operators.versions import current_messages
+from epitally.operators.versions import CHUNK, PUBLISH_ORDER, current_messages
 from epitally.schemas import (
     BIGINT,
     DATE,
@@ -29,9 +32,12 @@ from epitally.session import cached
 from epitally.sinks.csv_folders import RawArchive
 from epitally.sinks.tables import BatchLog
 from epitally.sinks.warehouse import Warehouse
+from epitally.storage import Folder
 from epitally.streaming.inbox import Inbox
 from epitally.streaming.runner import set_aside_from_batch, start
 
+logger = logging.getLogger(__name__)
+
 # What decides whether a message is current.
 HEADER = {
     "batch_date": DATE,
@@ -48,20 +54,29 @@ def archive_messages(
 ) -> StreamingQuery:
     """Keep each day's current records in the archive, with every field and value as it came.
 
-    Empty payloads are skipped and malformed messages set aside. A batch rewrites only the days
-    that it changes.
+    Empty payloads are skipped and malformed messages set aside. New chunks of a day's current
+    version are appended. A day is rewritten only if a batch supersedes a message that it holds.
     """
     layout = schema(**HEADER, data=STRING)
     inbox = Inbox(messages.sparkSession, f"{folder}/inbox", layout)
+    attempts = Folder(messages.sparkSession, f"{folder}/appending")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(open_messages(batch).drop("objects")) as opened:
             _quarantine(opened, folder, batch_id)
             changed = inbox.receive(usable(opened), batch_id)
-        if changed:
-            archive.land(current_messages(inbox.read(changed)))
+        # A batch that is replayed may have appended some of its rows, so it rewrites all its days.
+        known = [] if attempts.has(str(batch_id)) else inbox.known_before(batch_id, changed)
+        growing = _only_growing(inbox.read(known), batch_id) if known else []
+        if growing:
+            attempts.mark(str(batch_id))
+            arrived = current_messages(inbox.read(growing).where(F.col("batch_id") == batch_id))
+            new_chunks = arrived.join(inbox.before(batch_id, growing), CHUNK, "left_anti")
+            archive.append(archive_rows(new_chunks))
+        if rewritten := set(changed) - set(growing):
+            archive.land(current_messages(inbox.read(rewritten)))
 
-    return start(messages.select(*MESSAGES.names), land, folder, interval)
+    return start(_deliveries(messages), land, folder, interval)
 
 
 def index_messages(
@@ -71,12 +86,14 @@ def index_messages(
 
     A message is parsed once, on arrival, and only its sums per date and state are kept. Records
     count for their own date, so a revised day can also change the days that its records strayed to.
-    Any date that a record bears is this job's: rows that another job loaded for it are replaced.
+    A date that another job loaded is replaced once its own messages bring a usable record. Until
+    then, records that stray to it are only remembered.
     """
     spark = messages.sparkSession
     layout = schema(**HEADER, dates=ArrayType(DATE))
     inbox = Inbox(spark, f"{folder}/inbox", layout)
     sums = BatchLog(spark, f"{folder}/sums", MESSAGE_SUMS, "date")
+    owned = Folder(spark, f"{folder}/own_dates")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(open_messages(once_each(batch), DECLARED_FIELDS)) as opened:
@@ -90,15 +107,44 @@ def index_messages(
             changed = inbox.receive(usable(opened).withColumn("dates", own_dates), batch_id)
 
         # Superseded messages count here too, since the dates that they fed must be taken back.
-        days = list_dates(inbox.read(changed).select(F.explode("dates").alias("date")))
-        if days:
-            candidates = sums.read(days)
-            current = current_messages(inbox.read(list_dates(candidates, "batch_date")), "batch_id")
-            counted = candidates.join(current, ["message_id", "batch_id"], "left_semi")
+        borne = list_dates(inbox.read(changed).select(F.explode("dates").alias("date")))
+        feeders = dict(sums.read(borne).groupBy("date").agg(F.collect_set("batch_date")).collect())
+        if days := _claim(feeders, warehouse, owned):
+            batch_dates = {batch_date for day in days for batch_date in feeders[day]}
+            current = current_messages(inbox.read(batch_dates), "batch_id")
+            counted = sums.read(days).join(current, ["message_id", "batch_id"], "left_semi")
             warehouse.load_days(rollup(counted), days)
 
     warehouse.create()
-    return start(messages.select(*MESSAGES.names), load, folder, interval)
+    return start(_deliveries(messages), load, folder, interval)
+
+
+def _deliveries(messages: DataFrame) -> DataFrame:
+    """The columns of a message, and the day that its publisher noted if the source has that."""
+    return messages.select(*MESSAGES.names, *{"feed_date"}.intersection(messages.columns))
+
+
+def _only_growing(received: DataFrame, batch_id: int) -> list[date]:
+    """The days to which a batch brings neither a higher version nor a newer copy of a chunk."""
+    is_earlier, sent = F.col("batch_id") < batch_id, F.struct(*PUBLISH_ORDER)
+    chunks = received.groupBy(*CHUNK).agg(
+        (F.max(sent) == F.max(F.when(is_earlier, sent))).alias("stands")
+    )
+    versions = chunks.groupBy("batch_date", "version").agg(F.bool_and("stands").alias("stands"))
+    days = versions.groupBy("batch_date").agg(F.max_by("stands", "version").alias("stands"))
+    return list_dates(days.where("stands"), "batch_date")
+
+
+def _claim(feeders: dict[date, list[date]], warehouse: Warehouse, owned: Folder) -> list[date]:
+    """The dates that this job may replace, given the batch dates that have ever fed each."""
+    stored, claimed = set(warehouse.history.dates()), []
+    for day, batch_dates in sorted(feeders.items()):
+        if day in batch_dates or day not in stored or owned.has(str(day)):
+            owned.mark(str(day))
+            claimed.append(day)
+        else:
+            logger.warning("%s was loaded by another job; stray records do not replace it.", day)
+    return claimed
 
 
 def _quarantine(opened: DataFrame, folder: str, batch_id: int) -> None:

@@ -1,24 +1,39 @@
 """Stopping a job at a chosen write, as a crash would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 
 from epitally.sinks.tables import PartitionedTable
+from epitally.storage import Folder
 
 
 @contextmanager
 def stopped_at_write(table_name: str) -> Iterator[None]:
     """Make the next write to the table with this folder name fail, and expect the job to raise."""
-    replace = PartitionedTable.replace
+    ending = f"/{table_name}"
+    with _stopped(PartitionedTable, "_write", lambda table, _: table.path.endswith(ending)):
+        yield
 
-    def replace_or_stop(table: PartitionedTable, *arguments: object) -> None:
-        if table.path.endswith(f"/{table_name}"):
+
+@contextmanager
+def stopped_at_move(path_part: str) -> Iterator[None]:
+    """Make the next move to a path with this part fail, and expect the job to raise."""
+    with _stopped(Folder, "move_to", lambda _, target, name: path_part in f"{target.path}/{name}"):
+        yield
+
+
+@contextmanager
+def _stopped(owner: type, name: str, stops: Callable[..., bool]) -> Iterator[None]:
+    method = getattr(owner, name)
+
+    def call_or_stop(*arguments: object) -> None:
+        if stops(*arguments):
             raise OSError("stopped by the test")
-        replace(table, *arguments)
+        method(*arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(PartitionedTable, "replace", replace_or_stop)
+        patch.setattr(owner, name, call_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield

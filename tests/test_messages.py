@@ -6,14 +6,18 @@ from collections import Counter
 
 import pytest
 
+from epitally.analytics.payloads import field_census
 from epitally.operators.messages import decode_messages, encode_messages
+from epitally.operators.validation import typed_fields
 from epitally.plans.publishing import publish_records, rebuild_archive, triage
 from epitally.queries.messages import encode_daily_batches
 from epitally.schemas import COUNTY_DAILY, MESSAGES
 from epitally.sinks.csv_folders import RawArchive
 from epitally.sinks.topic import Topic
 from epitally.sources.tables import read_table
+from epitally.streaming.runner import start
 from tests.building import at, bag, day, encode, frame, record, rows_of
+from tests.failing import stopped_at_move
 
 
 def payloads(messages) -> list[list[dict]]:
@@ -86,6 +90,55 @@ def test_large_numbers_written_as_floats_keep_every_digit(spark):
     assert rows_of(decoded, "uid", "population", "bad_measures") == expected
 
 
+def test_numbers_with_an_exponent_are_not_whole(spark, tmp_path):
+    payload = '[{"date": "2021-10-01", "confirmed": 1e3, "deaths": 1.5e1, "population": "12.0"}]'
+    messages = frame(spark, MESSAGES, [(1, at(0), encode(payload))])
+    archive = RawArchive(spark, str(tmp_path))
+    rebuild_archive(messages, archive)
+    archived = archive.records().select(typed_fields(COUNTY_DAILY))
+    for records in (decode_messages(messages), archived):
+        assert rows_of(records, "confirmed", "deaths", "population") == bag((None, None, 12))
+
+
+def test_a_repeated_key_loses_no_record_and_counts_once_with_its_last_value(spark, tmp_path):
+    payload = '[{"date": "2021-10-01", "uid": "x", "uid": 2}, {"loc": {"a": 1, "a": 2}}]'
+    session = spark.newSession()
+    messages = frame(session, MESSAGES, [(1, at(0), encode(payload))])
+    archive = RawArchive(session, str(tmp_path))
+    rebuild_archive(messages, archive)
+    assert rows_of(archive.read(), "uid", "extras") == bag(("2", None), (None, '{"loc":{"a":2}}'))
+    assert rows_of(field_census(messages), "field_name", "json_type", "records") == bag(
+        ("date", "string", 1), ("uid", "number", 1), ("loc", "object", 1)
+    )
+
+
+def test_a_message_that_cannot_be_archived_fails_the_job(spark, tmp_path):
+    # The payload is cut off on purpose.
+    broken = frame(spark, MESSAGES, [(7, at(0), encode("[{"))])
+    with pytest.raises(Exception, match="message 7 cannot all be read"):
+        RawArchive(spark, str(tmp_path)).land(broken.selectExpr("*", "current_date() batch_date"))
+
+
+def test_a_subscriber_that_reads_between_a_stop_and_the_retry_gets_a_message_once(spark, tmp_path):
+    topic, received = Topic(spark, f"{tmp_path}/topic"), []
+    messages = encode_messages(frame(spark, COUNTY_DAILY, [{"uid": 1, "date": day(1)}]))
+
+    def receive(rows, _) -> None:
+        received.extend(rows.collect())
+
+    def subscribe() -> None:
+        start(topic.stream(), receive, f"{tmp_path}/job", None).awaitTermination()
+
+    with stopped_at_move("topic/first"):
+        topic.publish(messages, "first")
+    subscribe()
+    assert not received and topic.read().isEmpty()
+    for _ in range(2):
+        topic.publish(messages, "first")
+        subscribe()
+    assert len(received) == 1
+
+
 def test_the_first_record_dates_the_batch_and_the_others_keep_their_own_date(spark):
     payload = [record(2), record(1, cases=12.7, deaths="pending")]
     decoded = decode_messages(frame(spark, MESSAGES, [(1, at(0), encode(payload))] * 2))

@@ -112,16 +112,19 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     assert log.days_of(1) == [day(1)]
 
 
-def test_a_replayed_upsert_restores_a_partition_lost_while_it_was_swapped(spark, tmp_path):
-    keyed = KeyedTable(spark, f"{tmp_path}/keyed", LAYOUT, ["date", "name"])
-    keyed.upsert(frame(spark, LAYOUT, ROWS[:3]), 0)
-    changes = frame(spark, LAYOUT, [(day(1), None, 20), (day(1), "b", 30)])
-    assert keyed.upsert(changes, 1) == [day(1)]
-
-    keyed.replace(frame(spark, LAYOUT, []), [day(1)])
-    keyed.upsert(changes, 1)
-
-    assert rows_of(keyed.read(), "value") == bag((1,), (20,), (30,), (3,))
+def test_upserts_rewrite_no_file_and_count_once_across_replays_and_compactions(spark, tmp_path):
+    def merge(rows):
+        return rows.groupBy("date", "name").agg(F.sum("value").alias("value"))
+
+    keyed = KeyedTable(spark, str(tmp_path), LAYOUT, merge)
+    for batch_id in range(12):
+        earlier = data_files(tmp_path)
+        for _ in range(2 if batch_id in (1, 9) else 1):
+            keyed.upsert(frame(spark, LAYOUT, ROWS[:2]), batch_id)
+        assert earlier < data_files(tmp_path)
+
+    assert rows_of(keyed.read(), "name", "value") == bag(("a", 12), (None, 24))
+    assert len(keyed.read().inputFiles()) == 3
 
 
 def test_text_survives_the_csv_archive(spark, tmp_path):

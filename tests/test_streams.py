@@ -175,6 +175,73 @@ def test_a_revision_takes_back_records_that_strayed_to_another_date(spark, tmp_p
     assert rows_of(dropped, "message_id", "status") == bag((3, "bad_number"))
 
 
+def test_stray_records_never_replace_a_day_that_another_job_loaded(spark, tmp_path):
+    topic, warehouse = Source(spark, tmp_path, MESSAGES), Warehouse(spark, str(tmp_path))
+    warehouse.adopt(frame(spark, STATE_DAILY, [(day(1), name, 0, 0, 0, 7, 0) for name in "ABC"]))
+
+    def load(message_id: int, *records: dict):
+        messages = topic.send((message_id, at(0), encode(list(records)), 0, message_id))
+        index_messages(messages, warehouse, f"{tmp_path}/job").awaitTermination()
+        return rows_of(warehouse.history.read([day(1)]), "state", "confirmed_daily")
+
+    adopted = bag(("A", 7), ("B", 7), ("C", 7))
+    assert load(1, record(2), record(1, cases="pending")) == adopted
+    assert load(2, record(2), record(1, cases=1)) == adopted
+    assert load(3, record(1, cases="pending")) == adopted
+    assert load(4, record(1, cases=2)) == bag(("A", 3))
+
+
+def test_new_chunks_are_appended_once_and_a_newer_copy_rewrites_the_day(spark, tmp_path):
+    topic, archive = Source(spark, tmp_path, MESSAGES), RawArchive(spark, f"{tmp_path}/archive")
+    first, second = [(n, at(n), encode([record(1, cases=n)]), 0, n) for n in (1, 2)]
+    append = RawArchive.append
+
+    def land(*messages):
+        archive_messages(topic.send(*messages), archive, f"{tmp_path}/job").awaitTermination()
+        return rows_of(archive.read(), "confirmed_daily")
+
+    def append_and_stop(*arguments) -> None:
+        append(*arguments)
+        raise OSError("stopped by the test")
+
+    land(first)
+    earlier = data_files(archive.path)
+    stale = (0, at(0), encode([record(1, cases=0)]), 0, 1)
+    assert land(first, second, stale) == bag(("1",), ("2",))
+    assert earlier < data_files(archive.path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(RawArchive, "append", append_and_stop)
+        land((3, at(3), encode([record(1, cases=3)]), 0, 3))
+    assert land() == bag(("1",), ("2",), ("3",))
+    assert land((4, at(4), encode([record(1, cases=4)]), 0, 2)) == bag(("1",), ("4",), ("3",))
+
+
+def test_twenty_batches_leave_the_files_of_earlier_batches_untouched(spark, tmp_path):
+    place = {"date": day(1), "state": "A"}
+    rows = [place | {"uid": n % 9, "confirmed_daily": n % 18} for n in range(20)]
+    records = Source(spark, tmp_path, COUNTY_DAILY)
+    jobs = [counties.keep_state_sums, counties.keep_latest_reports]
+    sums, latest = folders = [f"{tmp_path}/sums", f"{tmp_path}/latest"]
+
+    def catch_up() -> set:
+        for query in [job(records.send(), folder) for job, folder in zip(jobs, folders)]:
+            query.awaitTermination()
+        return data_files(f"{sums}/records") | data_files(latest)
+
+    for row in rows[:-1]:
+        records.send(row)
+    earlier = catch_up()
+    records.send(rows[-1])
+
+    assert earlier < catch_up()
+    assert not list(tmp_path.glob("*/checkpoint/state"))
+    assert rows_of(counties.state_sums_table(spark, sums).read(), "confirmed_daily") == bag((153,))
+    expected = [(uid, uid + 9, 3 if uid < 2 else 2) for uid in range(9)]
+    reports = counties.latest_reports_table(spark, latest).read()
+    assert rows_of(reports, "uid", "confirmed_daily", "records") == bag(*expected)
+
+
 def test_placeholder_dates_do_not_block_a_stream(spark, tmp_path):
     ends = [date.min, date.max]
     payload = encode([record(1, date=each.isoformat()) for each in ends])
