@@ -6,9 +6,16 @@ import logging
 from collections.abc import Callable, Sequence
 
 from epitally.cli.commands import COMMANDS
-from epitally.cli.options import OPTIONS, SETTINGS_OPTIONS
-from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings
+from epitally.cli.options import FETCH_OPTIONS, OPTIONS, SETTINGS_OPTIONS
+from epitally.operators.indices import IndexSettings
 from epitally.session import get_session
+from epitally.sources.live_feed import FetchSettings
+
+# Parameters that stand for several options: the class that they make, and the options' names.
+BUNDLES = {
+    "settings": (IndexSettings, SETTINGS_OPTIONS),
+    "fetching": (FetchSettings, FETCH_OPTIONS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -17,9 +24,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("epitally").setLevel(logging.INFO)
     command = arguments.pop("command")
-    if "settings" in inspect.signature(command).parameters:
-        chosen = {name: arguments.pop(name) for name in SETTINGS_OPTIONS}
-        arguments["settings"] = IndexSettings(**chosen)
+    for bundle, (kind, names) in BUNDLES.items():
+        if bundle in inspect.signature(command).parameters:
+            arguments[bundle] = kind(**{name: arguments.pop(name) for name in names})
     command(get_session(f"epitally {command.__name__}"), **arguments)
 
 
@@ -45,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _options_of(command: Callable) -> dict[str, object]:
     _, *parameters = inspect.signature(command).parameters.values()
     defaults = {parameter.name: parameter.default for parameter in parameters}
-    if defaults.pop("settings", None) is not None:
-        defaults |= vars(DEFAULT_SETTINGS)
+    for bundle, (kind, names) in BUNDLES.items():
+        if defaults.pop(bundle, None) is not None:
+            defaults |= {name: getattr(kind(), name) for name in names}
     return defaults

@@ -1,33 +1,36 @@
 """The subcommands. Each opens its inputs and calls one job; its docstring is its help text."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.cli import inputs
-from epitally.cli.options import MONITORS
+from epitally.cli.options import MONITORS, PREVIEW_ROWS
 from epitally.operators.indices import HIGH_INDEX, IndexSettings, state_indices
 from epitally.operators.rollup import rollup
 from epitally.operators.validation import OK
+from epitally.plans import backfill as backfill_jobs
 from epitally.plans import history as history_jobs
+from epitally.plans.append_runs import append_daily_runs
 from epitally.plans.archive import compact_archive, stage_archive, stage_state_days
-from epitally.plans.backfill import BACKFILL_VERSION, seed_system
 from epitally.plans.chain import run_chain
 from epitally.plans.daily_run import run_day, staged_lines
-from epitally.plans.feed import extract_days, poll_feed, response_log
+from epitally.plans.feed import (
+    analyse_feed_day,
+    extract_days,
+    poll_and_publish,
+    poll_feed,
+    response_log,
+)
+from epitally.plans.gaps import refill_gaps
 from epitally.queries import all_queries
 from epitally.schemas import COUNTY_DAILY, FEED_RESPONSES, FETCHED_ROWS, STATE_DAILY
 from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
 from epitally.sources.feed import BACKFILL_DAYS
-from epitally.sources.live_feed import (
-    DEFAULT_FETCH,
-    FetchSettings,
-    feed_requests,
-    whole_day_requests,
-)
+from epitally.sources.live_feed import FetchSettings
 from epitally.sources.tables import read_parquet, stream_parquet
 from epitally.streaming.alerts import keep_alerts
 from epitally.streaming.publisher import publish_ready_days
@@ -70,12 +73,11 @@ def backfill(
     warehouse: str,
     settings: IndexSettings,
     days: int = BACKFILL_DAYS,
-    version: int = BACKFILL_VERSION,
 ) -> None:
     """Publish the last days, load the areas, and fill the history and index tables."""
     feed, listed = read_parquet(spark, records, COUNTY_DAILY), inputs.read_areas(spark, areas)
     tables = Warehouse(spark, warehouse, settings)
-    seed_system(feed, listed, today, Topic(spark, topic), tables, days, version)
+    backfill_jobs.seed_system(feed, listed, today, Topic(spark, topic), tables, days)
 
 
 def daily(
@@ -97,6 +99,14 @@ def daily(
         tables.refresh_indices([run_date])
 
 
+def append(
+    spark: SparkSession, staged: str, warehouse: str, rejects: str, settings: IndexSettings
+) -> None:
+    """Add each new upload's lines and indices to the tables, and rewrite nothing stored."""
+    files = inputs.read_staged_files(spark, staged)
+    append_daily_runs(files, Warehouse(spark, warehouse, settings), rejects)
+
+
 def rebuild(
     spark: SparkSession, warehouse: str, settings: IndexSettings, records: str | None = None
 ) -> None:
@@ -122,22 +132,80 @@ def fetch(
     spark: SparkSession,
     url: str,
     responses: str,
+    fetching: FetchSettings,
     areas: str | None = None,
     min_date: date | None = None,
     max_date: date | None = None,
-    tasks: int = DEFAULT_FETCH.tasks,
-    connections: int = DEFAULT_FETCH.connections,
 ) -> None:
-    """Ask the web feed for the days it still owes, by default yesterday, and log the answers."""
-    if ("{state}" in url) != bool(areas):
-        raise SystemExit("Give --areas and {state} in the URL to ask by state, or neither.")
+    """Ask the web feed for some days, by default yesterday, and for all that it still owes."""
     max_date = max_date or date.today() - timedelta(1)
-    days = (min_date or max_date, max_date)
-    if areas:
-        requests = feed_requests(inputs.read_areas(spark, areas), *days)
-    else:
-        requests = whole_day_requests(spark, *days)
-    poll_feed(requests, url, response_log(spark, responses), FetchSettings(tasks, connections))
+    feed = inputs.open_feed(spark, url, areas, fetching)
+    poll_feed(feed, min_date or max_date, max_date, response_log(spark, responses))
+
+
+def poll(
+    spark: SparkSession,
+    url: str,
+    responses: str,
+    topic: str,
+    fetching: FetchSettings,
+    areas: str | None = None,
+    run_time: datetime | None = None,
+) -> None:
+    """Ask the web feed for yesterday and all that it still owes, and publish what is ready."""
+    feed, log = inputs.open_feed(spark, url, areas, fetching), response_log(spark, responses)
+    poll_and_publish(feed, run_time or datetime.now(UTC), log, Topic(spark, topic))
+
+
+def indices_from_feed(
+    spark: SparkSession,
+    url: str,
+    history: str,
+    areas: str,
+    run_date: date,
+    rejects: str,
+    settings: IndexSettings,
+    fetching: FetchSettings,
+    output: str | None = None,
+) -> None:
+    """Fetch one day from the web feed, compute its indices, and change no table."""
+    feed = inputs.open_feed(spark, url, areas if "{state}" in url else None, fetching)
+    stored, listed = read_parquet(spark, history, STATE_DAILY), inputs.read_areas(spark, areas)
+    _deliver(analyse_feed_day(feed, run_date, stored, listed, rejects, settings), output)
+
+
+def backfill_from_feed(
+    spark: SparkSession,
+    url: str,
+    areas: str,
+    today: date,
+    topic: str,
+    warehouse: str,
+    folder: str,
+    settings: IndexSettings,
+    fetching: FetchSettings,
+    days: int = BACKFILL_DAYS,
+) -> None:
+    """Fetch and publish the last days, and load them. Run daily, this takes in revisions."""
+    feed = inputs.open_feed(spark, url, areas if "{state}" in url else None, fetching)
+    listed, tables = inputs.read_areas(spark, areas), Warehouse(spark, warehouse, settings)
+    backfill_jobs.backfill_from_feed(feed, listed, today, Topic(spark, topic), tables, folder, days)
+
+
+def refill(
+    spark: SparkSession,
+    url: str,
+    areas: str,
+    min_date: date,
+    max_date: date,
+    warehouse: str,
+    rejects: str,
+    settings: IndexSettings,
+    fetching: FetchSettings,
+) -> None:
+    """Fetch the state days that history lacks, add them, and correct the indices they affect."""
+    feed = inputs.open_feed(spark, url, areas, fetching)
+    refill_gaps(feed, min_date, max_date, Warehouse(spark, warehouse, settings), rejects)
 
 
 def extract(
@@ -173,25 +241,37 @@ def compact(spark: SparkSession, raw_files: str, output: str, rejects: str) -> N
     compact_archive(inputs.read_raw_files(spark, raw_files), output, rejects)
 
 
-def chain(spark: SparkSession, responses: str, areas: str, root: str) -> None:
+def chain(
+    spark: SparkSession, responses: str, areas: str, root: str, files_per_batch: int | None = None
+) -> None:
     """Take the feed's answers through every stage, up to the index table."""
-    answers = inputs.stream_responses(spark, responses)
+    answers = inputs.stream_responses(spark, responses, files_per_batch)
     run_chain(answers, inputs.read_areas(spark, areas), root)
 
 
 def publish(
-    spark: SparkSession, responses: str, topic: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    responses: str,
+    topic: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Follow the feed's answers, and publish each requested day once it is ready."""
-    answers = inputs.stream_responses(spark, responses)
+    answers = inputs.stream_responses(spark, responses, files_per_batch)
     publish_ready_days(answers, Topic(spark, topic), folder, interval).awaitTermination()
 
 
 def land(
-    spark: SparkSession, messages: str, archive: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    messages: str,
+    archive: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Follow the topic, and archive each day's current records as CSV."""
-    arriving = inputs.stream_messages(spark, messages)
+    arriving = inputs.stream_messages(spark, messages, files_per_batch)
     archive_messages(arriving, RawArchive(spark, archive), folder, interval).awaitTermination()
 
 
@@ -202,9 +282,10 @@ def follow_staged(
     folder: str,
     settings: IndexSettings,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep history and indices current as staged days arrive."""
-    arriving = inputs.stream_staged_files(spark, staged)
+    arriving = inputs.stream_staged_files(spark, staged, files_per_batch)
     tables = Warehouse(spark, warehouse, settings)
     load_uploads(arriving, tables, folder, interval).awaitTermination()
 
@@ -216,9 +297,10 @@ def follow_topic(
     folder: str,
     settings: IndexSettings,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep history and indices current straight from the topic."""
-    arriving = inputs.stream_messages(spark, messages)
+    arriving = inputs.stream_messages(spark, messages, files_per_batch)
     tables = Warehouse(spark, warehouse, settings)
     index_messages(arriving, tables, folder, interval).awaitTermination()
 
@@ -229,18 +311,24 @@ def alerts(
     folder: str,
     threshold: float = HIGH_INDEX,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Follow a folder that state-level days are appended to, and raise and clear alerts."""
-    arriving = stream_parquet(spark, history, STATE_DAILY)
+    arriving = stream_parquet(spark, history, STATE_DAILY, files_per_batch)
     keep_alerts(arriving, folder, interval, threshold).awaitTermination()
 
 
 def monitor(
-    spark: SparkSession, table: str, source: str, folder: str, interval: str | None = None
+    spark: SparkSession,
+    table: str,
+    source: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Follow records, messages or the feed's answers, and keep one summary table current."""
     open_source, keep_current = MONITORS[table]
-    keep_current(open_source(spark, source), folder, interval).awaitTermination()
+    keep_current(open_source(spark, source, files_per_batch), folder, interval).awaitTermination()
 
 
 def register(spark: SparkSession, warehouse: str, database: str = "default") -> None:
@@ -268,7 +356,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(100, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
 
 
 COMMANDS = (
@@ -277,10 +365,15 @@ COMMANDS = (
     adopt,
     backfill,
     daily,
+    append,
     rebuild,
     repair,
     import_rows,
     fetch,
+    poll,
+    indices_from_feed,
+    backfill_from_feed,
+    refill,
     extract,
     stage,
     stage_files,

@@ -15,6 +15,7 @@ from epitally.schemas import (
 from epitally.sinks.topic import Topic
 from epitally.sources.areas import read_area_csv
 from epitally.sources.csv_folders import raw_files_in, staged_files_in
+from epitally.sources.live_feed import Feed, FetchSettings
 from epitally.sources.tables import read_parquet, stream_parquet
 
 
@@ -27,36 +28,48 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw county files, one per row."""
     if _is_table(path):
         return read_parquet(spark, path, RAW_FILES)
-    return raw_files_in(spark.read, path)
+    return raw_files_in(spark, path)
 
 
-def read_staged_files(spark: SparkSession, path: str, run_date: date) -> DataFrame:
+def read_staged_files(spark: SparkSession, path: str, run_date: date | None = None) -> DataFrame:
     """Staged files, one per row. A file whose path names no day is for the run date."""
     if _is_table(path):
         return read_parquet(spark, path, STAGED_FILES)
     return staged_files_in(spark.read, path, run_date)
 
 
-def stream_staged_files(spark: SparkSession, path: str) -> DataFrame:
+def open_feed(spark: SparkSession, url: str, areas: str | None, fetching: FetchSettings) -> Feed:
+    """The web feed, to be asked for each state of the area list, or without one for whole days."""
+    if ("{state}" in url) != bool(areas):
+        raise SystemExit("Give --areas and {state} in the URL to ask by state, or neither.")
+    if areas:
+        return Feed(url, read_areas(spark, areas), fetching)
+    return Feed.by_whole_days(spark, url, fetching)
+
+
+def stream_staged_files(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """Staged files as they arrive."""
     if _is_table(path):
-        return stream_parquet(spark, path, STAGED_FILES)
-    return staged_files_in(spark.readStream, path)
+        return stream_parquet(spark, path, STAGED_FILES, files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return staged_files_in(spark.readStream.options(**limit), path)
 
 
-def stream_messages(spark: SparkSession, path: str) -> DataFrame:
+def stream_messages(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """Messages as they arrive."""
-    return stream_parquet(spark, path, MESSAGES) if _is_table(path) else Topic(spark, path).stream()
+    if _is_table(path):
+        return stream_parquet(spark, path, MESSAGES, files_per_batch)
+    return Topic(spark, path).stream(files_per_batch)
 
 
-def stream_records(spark: SparkSession, path: str) -> DataFrame:
+def stream_records(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """County records as they arrive."""
-    return stream_parquet(spark, path, COUNTY_DAILY)
+    return stream_parquet(spark, path, COUNTY_DAILY, files_per_batch)
 
 
-def stream_responses(spark: SparkSession, path: str) -> DataFrame:
+def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """The feed's answers as they are logged."""
-    return stream_parquet(spark, path, FEED_RESPONSES)
+    return stream_parquet(spark, path, FEED_RESPONSES, files_per_batch)
 
 
 def _is_table(path: str) -> bool:

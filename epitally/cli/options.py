@@ -1,10 +1,11 @@
 """The options of the command line. One name means the same thing in every command."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from epitally.cli import inputs
 from epitally.streaming import counties, monitors
 
+PREVIEW_ROWS = 100
 # For each summary table, how its source is opened and the job that keeps it current.
 MONITORS = {
     "state_sums": (inputs.stream_records, counties.keep_state_sums),
@@ -19,6 +20,11 @@ def _day(text: str) -> dict:
     return {"help": text, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _number(text: str, kind: type = int) -> dict:
     return {"help": f"{text} (default: %(default)s)", "type": kind, "metavar": "N"}
 
@@ -38,14 +44,25 @@ SETTINGS_OPTIONS = {
     "trim_names": _switch("ignore spaces around state names"),
 }
 
+FETCH_OPTIONS = {
+    "tasks": _number("tasks that ask the feed"),
+    "connections": _number("requests that each task has open at a time"),
+    "attempts": _number("tries for a request that fails for a passing reason"),
+}
+
 OPTIONS = {
     **SETTINGS_OPTIONS,
+    **FETCH_OPTIONS,
     "archive": _path("folder of the raw CSV archive"),
     "areas": _path("area list: CSV, or a table if the path ends in .parquet"),
-    "connections": _number("requests that each task has open at a time"),
     "data": _path("folder that holds the input tables as <name>.parquet"),
     "database": {"help": "catalog database for the tables (default: %(default)s)"},
     "days": _number("calendar days before today"),
+    "files_per_batch": {
+        "help": "most input files in one batch; the others wait for the next (default: no limit)",
+        "type": int,
+        "metavar": "N",
+    },
     "folder": _path("the job's own folder, for its checkpoint, logs and rejected rows"),
     "history": _path("Parquet table of state-level days"),
     "interval": {"help": "time between batches, such as '1 hour' (default: catch up and end)"},
@@ -53,7 +70,7 @@ OPTIONS = {
     "messages": _path("topic folder, or a table of messages if the path ends in .parquet"),
     "min_date": _day("first day"),
     "name": {"help": "which one to run; without it, all are listed"},
-    "output": _path("new folder for the result, as Parquet"),
+    "output": _path(f"new Parquet folder for the result (default: preview {PREVIEW_ROWS} rows)"),
     "raw_files": _path("folder of county CSV files, or a table of them if it ends in .parquet"),
     "records": _path("Parquet table of county records"),
     "rejects": _path("folder for rows that cannot be used"),
@@ -62,11 +79,11 @@ OPTIONS = {
     "root": _path("folder under which every stage keeps its output"),
     "rows": _path("Parquet table of positional rows"),
     "run_date": _day("the day to analyse"),
+    "run_time": {"help": "time of the run (default: now)", "type": _utc_time, "metavar": "UTC"},
     "source": _path("the records, messages or feed answers that the table summarises"),
     "staged": _path("staged CSV file or folder, or a table of files if it ends in .parquet"),
     "state": {"help": "read only the answers for this state"},
     "table": {"help": "the table to keep in the job's folder", "choices": list(MONITORS)},
-    "tasks": _number("tasks that ask the feed"),
     "threshold": _number("active index from which an alert is raised", float),
     "today": _day("the current day, which is left out"),
     "topic": _path("topic folder"),

@@ -33,6 +33,11 @@ def has_bad_measure() -> Column:
     return reduce(or_, (is_non_whole(field(name)) for name in MEASURES))
 
 
+def is_not_dated(day: str) -> Column:
+    """Whether the record's date is missing, or is not the one in a column."""
+    return ~valid_date(field("date")).eqNullSafe(F.col(day))
+
+
 def bad_measures() -> Column:
     """The names of the record's non-whole measures, in alphabetical order."""
     flagged = [F.when(is_non_whole(field(name)), name).otherwise("") for name in sorted(MEASURES)]

@@ -1,19 +1,22 @@
-"""Seeding a new system with the feed's recent past."""
+"""Filling a system with the feed's recent past, once to seed it or daily to take in revisions."""
 
-from datetime import date
+import re
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from epitally.functions.values import on_dates
 from epitally.operators.calendar import list_dates
 from epitally.operators.messages import encode_messages
 from epitally.operators.rollup import rollup
+from epitally.plans.feed import fetch_into_log, response_log
 from epitally.session import cached
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
-from epitally.sources.feed import BACKFILL_DAYS, days_before
-
-# Polled answers are version 0. A day that was also backfilled must replace them, not add to them.
-BACKFILL_VERSION = 1
+from epitally.sources.feed import BACKFILL_DAYS, as_messages, days_before, latest_answers
+from epitally.sources.live_feed import Feed
+from epitally.streaming.subscriber import index_messages
 
 
 def seed_system(
@@ -23,16 +26,58 @@ def seed_system(
     topic: Topic,
     warehouse: Warehouse,
     days: int = BACKFILL_DAYS,
-    version: int = BACKFILL_VERSION,
 ) -> None:
     """Publish the county records of the days before today, load the areas, and fill both tables.
 
     All days are handled at once, and a day without records gives neither messages nor rows. A
-    second run changes nothing. To send revised days to the subscribers, pass a higher ``version``.
+    second run on the same day sends nothing again, and a later day's run replaces what it overlaps.
     """
     records = days_before(feed, today, days)
-    topic.publish(encode_messages(records, version=version), f"backfill-{today}-{days}d-v{version}")
+
+    def messages(unsent: list[date], version: int) -> DataFrame:
+        return encode_messages(records.where(on_dates(unsent)), version=version)
+
+    _publish_once(messages, today, days, topic)
     warehouse.load_areas(areas)
     warehouse.create()
     with cached(rollup(records)) as state_days:
         warehouse.load_days(state_days, list_dates(state_days))
+
+
+def backfill_from_feed(
+    feed: Feed,
+    areas: DataFrame,
+    today: date,
+    topic: Topic,
+    warehouse: Warehouse,
+    folder: str,
+    days: int = BACKFILL_DAYS,
+) -> None:
+    """Fetch the days before today, publish them, and bring both tables up to date from the topic.
+
+    A ready answer replaces its request's earlier records. Where the feed now fails or is empty,
+    the last ready answer in ``<folder>/responses`` is sent again, so a revision erases nothing.
+    """
+    log = response_log(topic.spark, f"{folder}/responses")
+
+    def messages(unsent: list[date], version: int) -> DataFrame:
+        fetch_into_log(feed, feed.requests(min(unsent), max(unsent)), log)
+        return as_messages(latest_answers(log.read(unsent)), version)
+
+    _publish_once(messages, today, days, topic)
+    warehouse.load_areas(areas)
+    index_messages(topic.stream(), warehouse, folder).awaitTermination()
+
+
+def _publish_once(
+    messages: Callable[[list[date], int], DataFrame], today: date, days: int, topic: Topic
+) -> None:
+    """Publish those of the days before today that no backfill of today has sent.
+
+    The version is today's date as a number. It thus replaces polled answers, which are version 0,
+    and all earlier backfills, and no day is ever sent twice under one version.
+    """
+    earlier = (re.fullmatch(rf"backfill-{today}-(\d+)d", name) for name in topic.publications())
+    sent = max((int(match[1]) for match in earlier if match), default=0)
+    if unsent := [today - timedelta(back) for back in range(sent + 1, days + 1)]:
+        topic.publish(messages(unsent, int(f"{today:%Y%m%d}")), f"backfill-{today}-{days}d")

@@ -1,15 +1,19 @@
 """The whole chain in one job: feed answers, topic, archive, staged days, history and indices."""
 
 import logging
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.json_records import ALL_FIELDS
-from epitally.operators.messages import archive_rows, open_messages
-from epitally.plans.archive import stage_archive
-from epitally.sinks.csv_folders import RawArchive, StagingArea
+from epitally.operators.messages import archive_rows
+from epitally.operators.rollup import rollup
+from epitally.operators.validation import accepted, check_for_rollup, rejected
+from epitally.schemas import STATE_DAILY, STATE_GEO
+from epitally.session import cached
+from epitally.sinks.csv_folders import RawArchive, StagingArea, as_records
+from epitally.sinks.journal import AppendJournal
+from epitally.sinks.tables import PartitionedTable
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
 from epitally.storage import Folder
@@ -19,38 +23,50 @@ logger = logging.getLogger(__name__)
 
 
 def run_chain(responses: DataFrame, areas: DataFrame, root: str) -> Warehouse:
-    """Take what a stream of feed answers holds so far through every stage, all under ``root``.
+    """Take what is new in a stream of feed answers through every stage, all under ``root``.
 
-    Each stage reads what the one before it wrote, and replaces its own output. After a stop, the
-    next run passes over the county-level stages that had finished and completes the rest.
+    Each publication is parsed once. Its records are added to the archive, and their state sums to
+    a table from which the dates that they bear are staged and loaded. Other dates are not touched.
+    After a stop, the next run first completes what was left.
     """
     spark = responses.sparkSession
     topic = Topic(spark, f"{root}/topic")
     archive = RawArchive(spark, f"{root}/archive")
+    sums = PartitionedTable(spark, f"{root}/sums", STATE_DAILY)
+    dropped = PartitionedTable.for_rows(
+        check_for_rollup(archive.records([])), f"{root}/rejects/unstaged_records", "batch_date"
+    )
     staging = StagingArea(spark, f"{root}/staged")
     warehouse = Warehouse(spark, f"{root}/warehouse")
-    progress = Folder(spark, f"{root}/progress")
 
-    def unless_finished(stage: str, run: Callable[[], None]) -> None:
-        # The topic only ever grows, so its number of publications stands for its content.
-        mark = f"{stage}-{len(topic.publications())}"
-        if progress.has(mark):
-            logger.info("All messages in the topic are %s already.", stage)
-        else:
-            run()
-            progress.mark(mark)
+    def stage_and_load(gained: dict[str, list[date]]) -> None:
+        if days := gained["sums"]:
+            staging.stage(rollup(sums.read(days)))
+            warehouse.load_days(staging.days(days), days)
 
     publish_ready_days(responses, topic, f"{root}/publisher").awaitTermination()
-    unless_finished("archived", lambda: _archive_topic(topic, archive))
-    unless_finished("staged", lambda: stage_archive(archive, staging, f"{root}/rejects"))
-    warehouse.load_areas(areas)
     warehouse.create()
-    warehouse.load_days(staging.days(), staging.dates())
+    _follow_areas(areas, warehouse, Folder(spark, f"{root}/area_lists"))
+    tables = {"archive": archive, "sums": sums, "dropped": dropped}
+    journal = AppendJournal(Folder(spark, f"{root}/journal"), tables, stage_and_load)
+    new = sorted(set(topic.publications()) - journal.sources())
+    if not new:
+        logger.info("All messages in %s are loaded already.", topic.folder.path)
+        return warehouse
+    messages = topic.read(new).withColumnRenamed("feed_date", "batch_date")
+    with cached(archive_rows(messages)) as lines:
+        records = check_for_rollup(as_records(lines))
+        state_sums = rollup(accepted(records, STATE_DAILY))
+        journal.append({"archive": lines, "sums": state_sums, "dropped": rejected(records)}, new)
     return warehouse
 
 
-def _archive_topic(topic: Topic, archive: RawArchive) -> None:
-    # The publisher noted which day it asked for, so an undated first record loses no answer.
-    batch_date = F.coalesce("batch_date", "feed_date")
-    opened = open_messages(topic.read(), ALL_FIELDS).withColumn("batch_date", batch_date)
-    archive.replace(archive_rows(opened))
+def _follow_areas(areas: DataFrame, warehouse: Warehouse, loaded: Folder) -> None:
+    """Load the area list and rebuild the indices, unless it is the list that was loaded last."""
+    checksum = areas.to(STATE_GEO).distinct().agg(F.bit_xor(F.xxhash64("state", "area"))).first()[0]
+    loads = len(loaded.names("load-*"))
+    if not loaded.has(f"load-{loads}-of-{checksum}"):
+        warehouse.load_areas(areas)
+        if warehouse.history.dates():
+            warehouse.rebuild_indices()
+        loaded.mark(f"load-{loads + 1}-of-{checksum}")

@@ -1,41 +1,87 @@
-"""Jobs that start at the feed: ask it for days, and extract the records that it answered with."""
+"""Jobs that start at the feed: ask it for days, and publish, analyse or extract its answers."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epitally.operators.calendar import list_dates
-from epitally.operators.validation import accepted, rejected
-from epitally.schemas import COUNTY_DAILY, FEED_RESPONSES, STRING
-from epitally.session import cached
+from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings, state_indices
+from epitally.operators.rollup import rollup
+from epitally.operators.validation import accepted, check_for_rollup, is_not_dated, rejected
+from epitally.schemas import BIGINT, COUNTY_DAILY, FEED_RESPONSES, STATE_DAILY, STRING, schema
+from epitally.session import cached, checkpointed
 from epitally.sinks.tables import PartitionedTable, set_aside
-from epitally.sources.feed import scan_feed
-from epitally.sources.live_feed import DEFAULT_FETCH, FetchSettings, fetch, request_url, unanswered
+from epitally.sinks.topic import Topic
+from epitally.sources.feed import READY, as_messages, records_of, scan_feed
+from epitally.sources.live_feed import Feed, unanswered
 
 
 def response_log(spark: SparkSession, path: str) -> PartitionedTable:
     """The table in which every answer of the feed is kept, by the day that was asked for."""
-    layout = StructType([*FEED_RESPONSES, StructField("error", STRING)])
-    return PartitionedTable(spark, path, layout, "feed_date")
+    notes = schema(error=STRING, records=BIGINT, outcome=STRING)
+    return PartitionedTable(spark, path, StructType([*FEED_RESPONSES, *notes]), "feed_date")
 
 
 def fetch_into_log(
-    requests: DataFrame, log: PartitionedTable, settings: FetchSettings = DEFAULT_FETCH
+    feed: Feed, requests: DataFrame, log: PartitionedTable, run_time: datetime | None = None
 ) -> None:
     """Send the requests, many at once, and append every answer or failure to the log."""
-    log.append(fetch(requests, settings))
+    log.append(feed.ask(requests, run_time))
 
 
 def poll_feed(
-    requests: DataFrame,
-    url_template: str,
+    feed: Feed,
+    min_date: date,
+    max_date: date,
     log: PartitionedTable,
-    settings: FetchSettings = DEFAULT_FETCH,
+    run_time: datetime | None = None,
 ) -> None:
-    """Send only the requests that have no ready answer yet. Run hourly, this waits for a day."""
-    pending = unanswered(requests, log.read(list_dates(requests, "feed_date")))
-    fetch_into_log(pending.withColumn("url", request_url(url_template)), log, settings)
+    """Ask for a range of days and for all that the log was ever asked, unless it is ready there.
+
+    Run hourly, this waits for a day however late it comes. No request is made twice for one
+    ``run_time``. The log keeps each answer's outcome, so its bodies are not read.
+    """
+    run_time = run_time or datetime.now(UTC)
+    still_open = unanswered(feed.requests(min_date, max_date), log.read(), run_time)
+    fetch_into_log(feed, still_open, log, run_time)
+
+
+def poll_and_publish(feed: Feed, run_time: datetime, log: PartitionedTable, topic: Topic) -> None:
+    """One run of the hourly poller: ask for the previous UTC day, and publish what became ready.
+
+    Each run's ready answers form one publication, and a run without any makes none. Answers that an
+    earlier run logged but did not get to publish are sent now.
+    """
+    yesterday = run_time.astimezone(UTC).date() - timedelta(1)
+    poll_feed(feed, yesterday, yesterday, log, run_time)
+    run = F.unix_micros("requested_at")
+    ready = log.read().where(F.col("outcome") == READY)
+    published = set(topic.publications())
+    for micros, days in sorted(ready.groupBy(run).agg(F.collect_set("feed_date")).collect()):
+        if f"poll-at-{micros}" not in published:
+            answers = log.read(days).where((F.col("outcome") == READY) & (run == micros))
+            topic.publish(as_messages(answers), f"poll-at-{micros}")
+
+
+def analyse_feed_day(
+    feed: Feed,
+    run_date: date,
+    history: DataFrame,
+    areas: DataFrame,
+    rejects: str,
+    settings: IndexSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Fetch one day, roll it up, and return its indices against history. No table is changed.
+
+    The requests that were not ready, and the records that could not be used, go to ``rejects``.
+    """
+    polls = checkpointed(feed.ask(feed.requests(run_date, run_date)))
+    set_aside(polls.where(F.col("outcome") != READY), f"{rejects}/unready_requests")
+    records = check_for_rollup(records_of(polls), wrong_date=is_not_dated("feed_date"))
+    set_aside(rejected(records), f"{rejects}/feed_records")
+    return state_indices(rollup(accepted(records, STATE_DAILY)), history, areas, run_date, settings)
 
 
 def extract_days(
@@ -48,11 +94,15 @@ def extract_days(
 ) -> PartitionedTable:
     """Write the feed's typed county records for a range of days, optionally of one state only.
 
+    They replace what the table had for these days, or for that ``requested_state`` on these days.
     Records with a non-whole measure are set aside.
     """
     with cached(scan_feed(responses, min_date, max_date, state)) as records:
         set_aside(rejected(records), f"{rejects}/feed_records")
-        typed = accepted(records, COUNTY_DAILY, "feed_date")
+        typed = accepted(records, COUNTY_DAILY, "feed_date", "requested_state")
         table = PartitionedTable.for_rows(typed, path, "feed_date")
+        if state is not None:
+            stored = table.read(list_dates(typed, "feed_date"))
+            typed = typed.unionByName(checkpointed(stored.where(F.col("requested_state") != state)))
         table.replace(typed)
     return table

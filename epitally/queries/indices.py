@@ -9,6 +9,7 @@ from epitally.operators import indices
 from epitally.operators.calendar import date_span
 from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings
 from epitally.operators.rollup import rollup
+from epitally.plans import append_runs
 from epitally.plans.backfill import seed_system
 from epitally.plans.chain import run_chain
 from epitally.plans.daily_run import run_day
@@ -66,6 +67,38 @@ WITH {sql.STAGED_CTES}
 {sql.indices(sql.single_window("newest_staged", LOAD_DATE))}"""
 
 
+def append_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index rows that each staged upload adds when nothing stored may be rewritten."""
+    root = scratch_folder(spark, "append-runs")
+    warehouse = Warehouse(spark, root)
+    warehouse.history.create_from(read_table(spark, data_dir, "state_daily"))
+    warehouse.load_areas(read_table(spark, data_dir, "state_geo"))
+    staged_files = read_table(spark, data_dir, "staged_files")
+    append_runs.append_daily_runs(staged_files, warehouse, f"{root}/rejects")
+    return append_runs.versioned_indices(warehouse).read()
+
+
+APPEND_DAILY_RUNS_SQL = f"""
+WITH {sql.STAGED_CTES}, uploads AS (
+    SELECT batch_date, version,
+           row_number() OVER (ORDER BY max(created_at), batch_date, version) AS run
+    FROM staged_files GROUP BY batch_date, version
+), history AS (
+    SELECT 0 AS added, {sql.STATE_COLUMNS} FROM state_daily
+    UNION ALL SELECT run, {sql.STATE_COLUMNS} FROM staged JOIN uploads USING (batch_date, version)
+), seen AS (
+    (SELECT * FROM uploads JOIN history ON added < run AND date < batch_date
+     QUALIFY dense_rank() OVER (PARTITION BY run ORDER BY date DESC) <= 13)
+    UNION ALL SELECT * FROM uploads JOIN history ON added = run
+)
+SELECT state, confirmed_daily, deaths_daily, batch_date AS date, population, area,
+       {sql.index("confirmed_daily", "population")} AS active_idx,
+       {sql.index("confirmed_daily", "area")} AS density_idx, version
+FROM (SELECT run, state, {sql.DAILY_SUMS} FROM seen GROUP BY run, state)
+JOIN (SELECT DISTINCT run, batch_date, version, state, population FROM seen) USING (run, state)
+LEFT JOIN {sql.AREAS} USING (state)"""
+
+
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed an empty system with the 18 days before the feed's latest, and return its indices."""
     root = scratch_folder(spark, "backfill")

@@ -26,6 +26,7 @@ class Warehouse:
         self, spark: SparkSession, root: str, settings: IndexSettings = DEFAULT_SETTINGS
     ) -> None:
         self.spark = spark
+        self.root = root
         self.settings = settings
         self.history = PartitionedTable(spark, f"{root}/state_daily", STATE_DAILY)
         self.indices = PartitionedTable(spark, f"{root}/state_indices", STATE_INDICES)

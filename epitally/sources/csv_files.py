@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.functions.csv_text import non_empty_lines, split_fields
-from epitally.functions.values import valid_date
 from epitally.operators.rows import with_costly_column
-from epitally.operators.validation import field, first_failure, has_bad_measure
+from epitally.operators.validation import first_failure, has_bad_measure, is_not_dated
 from epitally.schemas import COUNTY_DAILY, STATE_DAILY
 
 # What it takes to find a line again and to see why it was rejected.
@@ -56,8 +55,11 @@ def extra_fields(layout: StructType) -> Column:
 
 
 def scan_raw_files(files: DataFrame) -> DataFrame:
-    """The lines of raw county files."""
-    return csv_lines(files.select("file_id", "file_name", "content"), COUNTY_DAILY)
+    """The lines of raw county files, which may come in pieces that say their ``lines_before``."""
+    before = F.col("lines_before") if "lines_before" in files.columns else F.lit(0)
+    pieces = files.select("file_id", "file_name", "content", before.alias("lines_before"))
+    lines = csv_lines(pieces, COUNTY_DAILY)
+    return lines.withColumn("line_no", lines.line_no + lines.lines_before).drop("lines_before")
 
 
 def scan_staged_files(files: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def scan_staged_files(files: DataFrame) -> DataFrame:
     lines = csv_lines(files.select("file_id", "batch_date", "version", "content"), STATE_DAILY)
     status = first_failure(
         field_count=has_wrong_field_count(),
-        wrong_date=~valid_date(field("date")).eqNullSafe(F.col("batch_date")),
+        wrong_date=is_not_dated("batch_date"),
         bad_number=has_bad_measure(),
     )
     return lines.withColumn("status", status).drop("header", "fields")

@@ -1,20 +1,45 @@
-"""Folders of CSV files, as one row per file in the shape of the raw and staged file tables."""
+"""Folders of CSV files, in the shape of the raw and staged file tables."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from epitally.functions.values import valid_date, whole_number
 from epitally.schemas import RAW_FILES, STAGED_FILES
+from epitally.session import checkpointed
 
 Reader = DataFrameReader | DataStreamReader
+PIECE_LINES = 10_000
 
 
-def raw_files_in(reader: Reader, path: str) -> DataFrame:
-    """The ``*.csv`` files anywhere under a folder. Pass ``spark.read`` or ``spark.readStream``."""
-    return _files(reader, path).select(*RAW_FILES.names)
+def raw_files_in(spark: SparkSession, path: str, piece_lines: int = PIECE_LINES) -> DataFrame:
+    """The ``*.csv`` files anywhere under a folder, in pieces that each have their file's header.
+
+    A file may hold a whole day of county records, so it is read by line and by many tasks. A piece
+    has at most ``piece_lines`` lines, and ``lines_before`` tells where in its file they stand.
+    """
+    lines = (
+        _read(spark.read, path, lineSep="\n")
+        .withColumn("row", F.monotonically_increasing_id())
+        .where(~F.col("content").isin("", "\r"))
+    )
+    place = F.struct("block", F.call_function("div", "row", F.lit(piece_lines))).alias("place")
+    in_order = F.sort_array(F.collect_list(F.struct("row", "content")))["content"].alias("lines")
+    pieces = checkpointed(lines.groupBy("file_id", "created_at", "file_name", place).agg(in_order))
+
+    so_far = Window.partitionBy("file_id").orderBy("place")
+    size, top = F.size("lines"), F.get("lines", 0)
+    outlines = pieces.select(
+        "file_id",
+        "place",
+        F.when(F.rank().over(so_far) > 1, F.first(top).over(so_far)).alias("header"),
+        F.greatest(F.sum(size).over(so_far) - size - 1, F.lit(0)).alias("lines_before"),
+    )
+    content = F.concat(F.concat_ws("\n", "header", "lines"), F.lit("\n"))
+    headed = pieces.join(outlines, ["file_id", "place"]).withColumn("content", content)
+    return headed.select(*RAW_FILES.names, "lines_before")
 
 
 def staged_files_in(reader: Reader, path: str, default_date: date | None = None) -> DataFrame:
@@ -27,15 +52,16 @@ def staged_files_in(reader: Reader, path: str, default_date: date | None = None)
         "batch_date": F.coalesce(valid_date(_folder_value("batch_date")), F.lit(default_date)),
         "version": F.coalesce(whole_number(_folder_value("version")), F.lit(0)),
     }
-    files = _files(reader, path).withColumns(upload)
+    files = _read(reader, path, wholetext=True).withColumns(upload)
     return files.where(F.col("batch_date").isNotNull()).select(*STAGED_FILES.names)
 
 
-def _files(reader: Reader, path: str) -> DataFrame:
-    texts = reader.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+def _read(reader: Reader, path: str, **options: str | bool) -> DataFrame:
+    texts = reader.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True, **options)
     return texts.select(
         "_metadata.file_path",
         "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").alias("created_at"),
         F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("content"),

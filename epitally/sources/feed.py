@@ -45,22 +45,33 @@ def first_answers(polls: DataFrame) -> DataFrame:
 
 def latest_answers(polls: DataFrame) -> DataFrame:
     """Each request's latest ready response: what the feed says now."""
-    return greatest_per(polls.where(F.col("outcome") == READY), REQUEST, POLL_ORDER)
+    return polls.join(_latest_ids(polls), "response_id", "left_semi")
 
 
-def as_messages(answers: DataFrame) -> DataFrame:
-    """Ready responses as topic messages. Each is a chunk of its own, so none replaces another."""
+def as_messages(answers: DataFrame, version: int = 0) -> DataFrame:
+    """Ready responses as topic messages. Each is a chunk of its own, so none replaces another.
+
+    A response keeps its id in version 0. Sent in another version, it is another message.
+    """
+    message_id = F.xxhash64("response_id", F.lit(version)) if version else F.col("response_id")
     return answers.select(
-        F.col("response_id").alias("message_id"),
+        message_id.alias("message_id"),
         F.col("requested_at").alias("publish_time"),
         to_base64(F.col("body")).alias("data"),
-        F.lit(0).cast("bigint").alias("version"),
+        F.lit(version).cast("bigint").alias("version"),
         F.col("response_id").alias("chunk"),
         *REQUEST,
         "records",
     )
 
 
+def records_of(answers: DataFrame) -> DataFrame:
+    """The records in the bodies, each with its ``feed_date``, ``requested_state`` and response."""
+    parsed = with_objects(answers, F.col("body"), DECLARED_FIELDS)
+    named = parsed.withColumnRenamed("state", "requested_state")
+    return explode_records(named, "feed_date", "requested_state", "response_id")
+
+
 def scan_feed(
     responses: DataFrame, min_date: date, max_date: date, state: str | None = None
 ) -> DataFrame:
@@ -71,11 +82,16 @@ def scan_feed(
     wanted = responses.where(F.col("feed_date").between(min_date, max_date))
     if state is not None:
         wanted = wanted.where(F.col("state") == state)
-    answers = with_objects(latest_answers(with_outcome(wanted)), F.col("body"), DECLARED_FIELDS)
-    records = explode_records(answers, "feed_date", "response_id")
+    records = records_of(wanted.join(_latest_ids(with_outcome(wanted)), "response_id", "left_semi"))
     return records.withColumn("status", first_failure(bad_number=has_bad_measure()))
 
 
 def days_before(records: DataFrame, today: date, days: int = BACKFILL_DAYS) -> DataFrame:
     """The records of the ``days`` calendar days before today. Today itself is still incomplete."""
     return records.where((F.col("date") >= today - timedelta(days)) & (F.col("date") < today))
+
+
+def _latest_ids(polls: DataFrame) -> DataFrame:
+    """The ids of the latest ready responses. They are chosen without sorting any body."""
+    ready = polls.where(F.col("outcome") == READY).select(*REQUEST, *POLL_ORDER)
+    return greatest_per(ready, REQUEST, POLL_ORDER).select("response_id")

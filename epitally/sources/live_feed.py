@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from epitally.functions.values import feed_date_text
 from epitally.operators.rows import all_present
-from epitally.schemas import DATE, FEED_RESPONSES, STRING, TIMESTAMP, schema
+from epitally.schemas import DATE, STRING, schema
 from epitally.sources.feed import READY, REQUEST, with_outcome
 
-ANSWERS = schema(feed_date=DATE, state=STRING, requested_at=TIMESTAMP, body=STRING, error=STRING)
+ANSWERS = schema(feed_date=DATE, state=STRING, body=STRING, error=STRING)
 # The state under which a request for a whole day is logged.
 ALL_STATES = "*"
 # HTTP statuses after which the same request may well succeed.
@@ -50,6 +50,32 @@ class FetchSettings:
 DEFAULT_FETCH = FetchSettings()
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The web feed: a template for :func:`request_url`, and the states to ask for."""
+
+    url_template: str
+    states: DataFrame
+    settings: FetchSettings = DEFAULT_FETCH
+
+    @classmethod
+    def by_whole_days(
+        cls, spark: SparkSession, url_template: str, settings: FetchSettings = DEFAULT_FETCH
+    ) -> "Feed":
+        """A feed that is small enough to answer for all states at once."""
+        return cls(url_template, spark.range(1).select(F.lit(ALL_STATES).alias("state")), settings)
+
+    def requests(self, min_date: date, max_date: date) -> DataFrame:
+        """One request for each state and each day between two dates, both included."""
+        return feed_requests(self.states, min_date, max_date)
+
+    def ask(self, requests: DataFrame, run_time: datetime | None = None) -> DataFrame:
+        """What :func:`fetch` gets, as rows of the response log at ``run_time``, by default now."""
+        answers = fetch(requests.withColumn("url", request_url(self.url_template)), self.settings)
+        timed = answers.withColumn("requested_at", F.lit(run_time or datetime.now(UTC)))
+        return with_outcome(timed.withColumn("response_id", F.xxhash64(*REQUEST, "requested_at")))
+
+
 def request_url(template: str) -> Column:
     """Each request's URL, from a template with ``{state}``, ``{date}`` or ``{timestamp}`` in it.
 
@@ -79,31 +105,27 @@ def feed_requests(states: DataFrame, min_date: date, max_date: date) -> DataFram
     return named.select(F.explode(days).alias("feed_date"), "state")
 
 
-def whole_day_requests(spark: SparkSession, min_date: date, max_date: date) -> DataFrame:
-    """One request per day, for a feed small enough to answer for all states at once."""
-    everywhere = spark.range(1).select(F.lit(ALL_STATES).alias("state"))
-    return feed_requests(everywhere, min_date, max_date)
-
-
-def unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests for which the log holds no ready response yet."""
-    ready = with_outcome(responses).where(F.col("outcome") == READY).select(*REQUEST).distinct()
-    return requests.join(ready, REQUEST, "left_anti")
+def unanswered(requests: DataFrame, polls: DataFrame, run_time: datetime) -> DataFrame:
+    """These requests and all that were ever polled, but for those ready or polled at this time."""
+    is_settled = (F.col("outcome") == READY) | (F.col("requested_at") == run_time)
+    known = polls.select(*REQUEST, is_settled.alias("settled"))
+    return (
+        known.unionByName(requests.select(*REQUEST, F.lit(False).alias("settled")))
+        .groupBy(*REQUEST)
+        .agg(F.bool_or("settled").alias("settled"))
+        .where(~F.col("settled"))
+        .select(*REQUEST)
+    )
 
 
 def fetch(requests: DataFrame, settings: FetchSettings = DEFAULT_FETCH) -> DataFrame:
-    """Get each request's ``url``. The result has the columns of the response log, and ``error``.
+    """Get each request's ``url``, and return its ``body`` or ``error``.
 
     A request that fails gives a row like any other, so it holds up no other request. Every action
-    on the result asks the feed again: write it to the log once, and read from there.
+    on the result asks the feed again: write it once, and read from there.
     """
-    answers = (
-        requests.select(*REQUEST, "url")
-        .repartition(settings.tasks, *REQUEST)
-        .mapInArrow(_fetch_task(**vars(settings)), ANSWERS)
-    )
-    identified = answers.withColumn("response_id", F.xxhash64(*REQUEST, "requested_at"))
-    return identified.select(*FEED_RESPONSES.names, "error")
+    dealt = requests.select(*REQUEST, "url").repartition(settings.tasks, "url")
+    return dealt.mapInArrow(_fetch_task(**vars(settings)), ANSWERS)
 
 
 def _fetch_task(
@@ -120,8 +142,7 @@ def _fetch_task(
         except (OSError, HTTPException) as failure:
             return None, str(failure), True
 
-    def ask(url: str) -> tuple[datetime, str | None, str | None]:
-        requested_at = datetime.now(UTC)
+    def ask(url: str) -> tuple[str | None, str | None]:
         body, error, transient = attempt(url)
         for retry in range(attempts - 1):
             if not transient:
@@ -129,9 +150,9 @@ def _fetch_task(
             sleep(pause * 2**retry)
             body, error, transient = attempt(url)
         try:
-            return requested_at, None if body is None else body.decode("utf-8"), error
+            return None if body is None else body.decode("utf-8"), error
         except UnicodeDecodeError as failure:
-            return requested_at, None, str(failure)
+            return None, str(failure)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = connections * ANSWERS_PER_CONNECTION
@@ -140,10 +161,9 @@ def _fetch_task(
                 for start in range(0, batch.num_rows, step):
                     asked = batch.slice(start, step)
                     answers = pool.map(ask, asked["url"].to_pylist())
-                    times, bodies, errors = zip(*answers, strict=True)
+                    bodies, errors = zip(*answers, strict=True)
                     yield (
                         asked.drop_columns("url")
-                        .append_column("requested_at", pa.array(times, pa.timestamp("us", "UTC")))
                         .append_column("body", pa.array(bodies, pa.string()))
                         .append_column("error", pa.array(errors, pa.string()))
                     )

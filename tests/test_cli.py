@@ -28,7 +28,7 @@ def test_every_route_from_the_feed_ends_in_the_same_indices(spark, tmp_path, run
     days = "--min-date 2021-10-01 --max-date 2021-10-02"
 
     run(f"fetch --url file://~/{{state}}-{{date}} --areas ~/areas.csv {days} --responses ~/log")
-    run("publish --responses ~/log --topic ~/topic --folder ~/publish")
+    run("publish --responses ~/log --topic ~/topic --folder ~/publish --files-per-batch 1")
     run("land --messages ~/topic --archive ~/archive --folder ~/land")
     run("stage --archive ~/archive --staged ~/staged --rejects ~/rejects")
     for warehouse in ("daily", "on_arrival", "direct"):
@@ -43,6 +43,29 @@ def test_every_route_from_the_feed_ends_in_the_same_indices(spark, tmp_path, run
     for warehouse in ("daily", "on_arrival", "direct", "chain/warehouse"):
         assert totals(spark, tmp_path / warehouse) == bag((day(1), 2, 10), (day(2), 6, 10))
     assert spark.read.parquet(f"{tmp_path}/records").count() == 4
+    assert len(list(tmp_path.glob("topic/poll-*"))) == 2
+
+
+def test_the_commands_that_ask_the_feed_themselves(spark, tmp_path, run):
+    for number in (1, 2):
+        (tmp_path / f"A-{day(number)}").write_text(json.dumps([record(number, cases=number)]))
+    staged = tmp_path / "staged" / "batch_date=2021-10-03"
+    staged.mkdir(parents=True)
+    (staged / "day.csv").write_text("date,state,confirmed_daily,population\n2021-10-03,A,4,0\n")
+    feed = "--url file://~/{state}-{date} --areas ~/areas.csv --attempts 1"
+    tables = "--warehouse ~/tables"
+
+    run(f"poll {feed} --run-time 2021-10-03T01:00 --responses ~/log --topic ~/topic")
+    yesterday = "--today 2021-10-03 --days 1"
+    run(f"backfill-from-feed {feed} {tables} {yesterday} --topic ~/topic --folder ~/job")
+    run(f"refill {feed} {tables} --min-date 2021-09-30 --max-date 2021-10-09 --rejects ~/r")
+    run(f"append --staged ~/staged {tables} --rejects ~/r")
+    history = "--history ~/tables/state_daily"
+    run(f"indices-from-feed {feed} {history} --run-date 2021-10-02 --rejects ~/r --output ~/result")
+
+    expected = bag((day(1), 1, 10), (day(2), 3, 10), (day(3), 7, 10))
+    assert totals(spark, tmp_path / "tables") == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "confirmed_daily") == bag((3,))
 
 
 def test_csv_files_are_compacted_and_a_higher_version_replaces_a_staged_day(spark, tmp_path, run):

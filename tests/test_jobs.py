@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epitally.operators.messages import decode_messages
+from epitally.plans.append_runs import append_daily_runs, versioned_indices
 from epitally.plans.archive import compact_archive, stage_state_days
 from epitally.plans.backfill import seed_system
 from epitally.plans.chain import run_chain
@@ -26,10 +27,12 @@ from epitally.schemas import (
 from epitally.sinks.csv_folders import RawArchive, StagingArea
 from epitally.sinks.topic import Topic
 from epitally.sinks.warehouse import Warehouse
+from epitally.sources.csv_files import scan_raw_files
+from epitally.sources.csv_folders import raw_files_in
 from epitally.sources.feed import as_messages, with_outcome
 from epitally.sources.tables import read_table, stream_parquet
 from tests.building import answer, at, bag, data_files, day, deliver, frame, record, rows_of
-from tests.failing import stopped_at_write
+from tests.failing import stopped_at_move, stopped_at_write
 
 # The faulty lines and bodies in this file are made up for the tests.
 UPLOADS = [
@@ -82,6 +85,50 @@ def test_appending_keeps_every_version_and_sets_bad_lines_aside(spark, tmp_path)
     assert rows_of(rejects, "file_id", "line_no", "status") == REJECTED_LINES
 
 
+@pytest.mark.parametrize("stop_at", ["tables/state_daily/", "tables/state_indices/"])
+def test_appended_runs_rewrite_nothing_and_count_once_after_a_stop(spark, tmp_path, stop_at):
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    warehouse.history.create_from(frame(spark, STATE_DAILY, STORED[:1]))
+    stored = data_files(warehouse.history.path)
+    late = (4, at(9), day(2), 1, "date,state,confirmed_daily\n2021-10-02,A,100\n")
+    last = (5, at(10), day(4), 1, "date,state,confirmed_daily\n")
+
+    def run(*files) -> None:
+        append_daily_runs(frame(spark, STAGED_FILES, files), warehouse, f"{tmp_path}/rejects")
+
+    with stopped_at_move(stop_at):
+        run(*UPLOADS[1:])
+    for _ in range(2):
+        run(*UPLOADS[1:], late, last)
+
+    assert stored < data_files(warehouse.history.path)
+    assert rows_of(warehouse.history.read(), "confirmed_daily") == bag((10,), (4,), (100,))
+    indices = versioned_indices(warehouse).read()
+    assert rows_of(indices, "date", "version", "confirmed_daily") == bag(
+        (day(3), 2, 14), (day(2), 1, 100), (day(4), 1, 114)
+    )
+    rejects = spark.read.parquet(f"{tmp_path}/rejects/upload_lines")
+    assert rows_of(rejects, "file_id", "line_no", "status") == REJECTED_LINES
+
+
+def test_overlapping_backfills_never_double_a_record(spark, tmp_path):
+    topic, archive = Topic(spark, f"{tmp_path}/topic"), RawArchive(spark, f"{tmp_path}/archive")
+    warehouse, areas = Warehouse(spark, str(tmp_path)), frame(spark, STATE_GEO, [])
+
+    def backfill(counties: int, today: int, days: int) -> None:
+        feed = frame(spark, COUNTY_DAILY, [{"uid": n, "date": day(1)} for n in range(counties)])
+        seed_system(feed, areas, day(today), topic, warehouse, days)
+
+    backfill(1701, today=2, days=3)
+    backfill(1700, today=3, days=3)
+    published = topic.publications()
+    backfill(1701, today=3, days=5)
+
+    assert topic.publications() == published
+    rebuild_archive(topic.read(), archive)
+    assert rows_of(archive.read(), "uid") == bag(*[(str(n),) for n in range(1700)])
+
+
 def test_a_stopped_backfill_leaves_no_repeated_rows(spark, tmp_path):
     rows = [{"date": day(n), "state": "A", "confirmed_daily": n} for n in (1, 2, 4, 5)]
     feed, areas = frame(spark, COUNTY_DAILY, rows), frame(spark, STATE_GEO, [("A", 10)])
@@ -138,6 +185,50 @@ def test_the_chain_resumes_at_any_stage_and_picks_up_new_answers(spark, tmp_path
     assert rows_of(malformed, "body") == bag(("<html>",))
 
 
+def test_the_chain_rewrites_only_what_new_answers_or_new_areas_affect(spark, tmp_path):
+    feed, root = tmp_path / "feed", tmp_path / "root"
+
+    def run(*answers, area: int = 10) -> set:
+        deliver(feed, FEED_RESPONSES, answers)
+        responses = stream_parquet(spark, str(feed), FEED_RESPONSES)
+        run_chain(responses, frame(spark, STATE_GEO, [("A", area)]), str(root))
+        return data_files(root)
+
+    first = run(answer(1, 1, [record(1)]), answer(2, 2, [record(2)]))
+    assert run(answer(3, 3, [])) == first
+    second = run(answer(4, 3, [record(3), record(2)]))
+    assert {file.parent.name.partition("=")[2] for file in first - second} == {str(day(2))}
+    assert data_files(root / "archive") - first == data_files(root / f"archive/batch_date={day(3)}")
+
+    run(area=20)
+    indices = Warehouse(spark, f"{root}/warehouse").indices.read()
+    assert rows_of(indices, "confirmed_daily", "area") == bag((1, 20), (3, 20), (4, 20))
+
+
+def test_extracting_one_state_keeps_the_others(spark, tmp_path):
+    def extract(cases: int, state: str | None):
+        answers = [answer(n, 1, [record(1, name, cases)], name) for n, name in enumerate("AB")]
+        log = frame(spark, FEED_RESPONSES, answers)
+        return extract_days(log, day(1), day(1), f"{tmp_path}/records", str(tmp_path), state)
+
+    extract(1, None)
+    assert rows_of(extract(2, "A").read(), "state", "confirmed_daily") == bag(("A", 2), ("B", 1))
+
+
+def test_a_large_csv_file_is_read_in_pieces_that_keep_header_and_line_numbers(spark, tmp_path):
+    lines = "".join(f"A,{n}\r\n" + "\r\n" * (n % 7 == 0) for n in range(1, 501))
+    (tmp_path / "day.csv").write_bytes(f"\n\nstate,uid\r\n{lines}".encode("utf-8-sig"))
+    (tmp_path / "other.csv").write_text("uid,state\n1,B")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    pieces = raw_files_in(session, str(tmp_path), piece_lines=50)
+
+    assert max(row.content.count("\n") for row in pieces.collect()) <= 51
+    expected = [(n, "A", str(n)) for n in range(1, 501)] + [(1, "B", "1")]
+    columns = ("line_no", "record.state", "record.uid")
+    assert rows_of(scan_raw_files(pieces), *columns) == bag(*expected)
+
+
 def test_the_feed_is_read_for_the_requested_days_and_state(spark, tmp_path):
     responses = [
         answer(1, 2, [record(2, cases=1)]),

@@ -9,7 +9,7 @@ import pytest
 
 from epitally.plans.feed import poll_feed, response_log
 from epitally.schemas import STATE_GEO
-from epitally.sources.live_feed import FetchSettings, feed_requests, fetch, request_url
+from epitally.sources.live_feed import Feed, FetchSettings, feed_requests, fetch, request_url
 from tests.building import bag, day, frame, rows_of
 
 
@@ -36,20 +36,20 @@ def test_polling_asks_again_only_for_days_that_were_not_ready(spark, tmp_path):
     (tmp_path / "A B-2021-10-01.json").write_text('[{"state": "Côte"}]', encoding="utf-8")
     (tmp_path / "A B-2021-10-02.json").write_text("[]")
     log = response_log(spark, f"{tmp_path}/log")
-    requests = feed_requests(frame(spark, STATE_GEO, [("A B", 1)]), day(1), day(3))
     template = tmp_path.as_uri() + "/{state}-{date}.json"
-    arguments = (requests, template, log, FetchSettings(tasks=2, pause=0))
+    feed = Feed(template, frame(spark, STATE_GEO, [("A B", 1)]), FetchSettings(tasks=2, pause=0))
 
-    poll_feed(*arguments)
+    poll_feed(feed, day(1), day(3), log)
     (tmp_path / "A B-2021-10-02.json").write_text("[{}]")
-    poll_feed(*arguments)
-
-    assert rows_of(log.read().selectExpr("feed_date", "body", "error IS NOT NULL")) == bag(
-        (day(1), '[{"state": "Côte"}]', False),
-        (day(2), "[]", False),
-        (day(2), "[{}]", False),
-        (day(3), None, True),
-        (day(3), None, True),
+    poll_feed(feed, day(1), day(1), log)
+
+    logged = log.read().selectExpr("feed_date", "body", "outcome", "error IS NOT NULL")
+    assert rows_of(logged) == bag(
+        (day(1), '[{"state": "Côte"}]', "ready", False),
+        (day(2), "[]", "empty", False),
+        (day(2), "[{}]", "ready", False),
+        (day(3), None, "failed", True),
+        (day(3), None, "failed", True),
     )
     assert len(rows_of(log.read(), "response_id")) == 5
 
