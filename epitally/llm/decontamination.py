@@ -36,8 +36,8 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and other characters than ASCII, with A-Z in lower case.
     An item has a window for every ``window_words`` consecutive words; a shorter one is one window.
-    A passage matches if it has the share ``min_containment`` of a window's shingles in their places,
-    so by default if it is equal to the window.
+    A passage matches if it has the share ``min_containment`` of a window's shingles in their
+    places, so by default if it is equal to the window.
 
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (half-open ranges of words), ``item_ids`` (distinct,
     as text, in order) and ``contaminated``, replacing columns of these names. Every row is kept. A

@@ -57,7 +57,7 @@ class FactorizationMachine:
     def fit(
         cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, n_steps: int
     ) -> "FactorizationMachine":
-        """Minimise the penalised log loss on random batches. The result is the same in every run."""
+        """Minimise the penalised log loss on random batches. Every run gives the same result."""
         chance = np.random.default_rng(0)
         prior_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         vectors = chance.normal(0, INITIAL_SPREAD, (n_features, rank)).astype(np.float32)

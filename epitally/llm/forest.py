@@ -22,10 +22,10 @@ class Forest:
         cls, examples: DataFrame, features: Sequence[str], n_trees: int, max_depth: int
     ) -> "Forest":
         """Grow trees on bootstrap samples and random features, to predict a ``label`` of 0 or 1."""
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         classifier = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=0)
         folder = scratch_folder(examples.sparkSession, "forest")
-        classifier.fit(vectors).save(folder)
+        classifier.fit(assembler.transform(examples)).save(folder)
         stored = examples.sparkSession.read.parquet(f"{folder}/data").collect()
         trees = [{} for _ in range(n_trees)]
         for row in stored:

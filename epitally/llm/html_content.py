@@ -41,6 +41,7 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset(["head", "header", "top"])
+MAIN_KINDS = ("article", "main", "named main")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -119,7 +120,7 @@ def _features(page: list[Node]) -> list[int]:
     prose = max(1, page[0].chars - page[0].link_chars)
     shares = [(node.chars - node.link_chars) / prose for node in page]
     kinds = [_kind(node, share) for node, share in zip(page, shares)]
-    strongest = next((kind for kind in ("article", "main", "named main") if kind in kinds), "")
+    strongest = next((kind for kind in MAIN_KINDS if kind in kinds), "")
     zones, numbers = [], []
     for node, kind, share in zip(page, kinds, shares):
         outer = zones[node.parent] if zones else ""
@@ -170,4 +171,4 @@ def _zone(outer: str, kind: str) -> str:
     """The part of the page that a node lies in, given that of its parent and its own kind."""
     if not kind or outer == "furniture" or (outer == "article" and kind.endswith("main")):
         return outer
-    return f"header of {outer}" if kind == "header" and outer in (*MAIN_TAGS, "named main") else kind
+    return f"header of {outer}" if kind == "header" and outer in MAIN_KINDS else kind

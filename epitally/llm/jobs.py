@@ -44,14 +44,14 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
 
 
 def by_bucket(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """Apply a function to the rows of each ``bucket``. Tasks get the buckets in turn, not by hash."""
+    """Apply a function to the rows of each ``bucket``. Tasks get buckets in turn, not by hash."""
     numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
     dealt = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
     return dealt.groupBy("bucket").applyInArrow(function, schema)
 
 
 def text_results(spark: SparkSession, text: str, kernel: Kernel, schema: str) -> Column:
-    """A struct with the fields of ``schema``, which ``kernel`` computes for an array of whole texts.
+    """A struct with the fields of ``schema``, which ``kernel`` computes from whole texts.
 
     The kernel sees about a megabyte at a time, and only the text travels to Python.
     """

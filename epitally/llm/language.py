@@ -30,7 +30,7 @@ SLOT_MULTIPLIER = np.uint32(2654435761)
 BORROWED_SHARE = 0.02
 # A word's n-grams overlap, so together they say less than their product claims.
 EVIDENCE_PER_GRAM = 0.4
-# Any word may be a name or a loan. It is never less likely than this, relative to its best language.
+# Any word may be a name or a loan, so its odds against its best language never fall below this.
 LEAST_WORD_ODDS = 1e-3
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-4
@@ -99,7 +99,9 @@ def identify_languages(
     return with_text_results(documents, "text", predict, PREDICTION)
 
 
-def select_languages(likelihoods: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray, float]:
+def select_languages(
+    likelihoods: np.ndarray, penalty: float
+) -> tuple[list[int], np.ndarray, float]:
     """A text's languages, their proportions, and the certainty that its best one is among them."""
     alone = np.log(likelihoods).sum(axis=0)
     chosen, shares, fit = [int(alone.argmax())], np.ones(1), alone.max()

@@ -68,7 +68,9 @@ RULES = (
     Rule("capitals", bad="n_capitals > 0.4 * n_letters", good="n_capitals < 0.15 * n_letters"),
     Rule("shouting", bad="n_exclamations > 0.2 * n_words", good="n_exclamations < 0.05 * n_words"),
     Rule(
-        "real_words", bad="n_lettered_words < 0.8 * n_words", good="n_lettered_words > 0.9 * n_words"
+        "real_words",
+        bad="n_lettered_words < 0.8 * n_words",
+        good="n_lettered_words > 0.9 * n_words",
     ),
     Rule(
         "function_words",
@@ -130,7 +132,7 @@ def _measures(texts: pa.Array) -> dict:
     def per_word(members: bytes) -> np.ndarray:
         return np.add.reduceat(flags(members), words.starts, dtype=np.int32)
 
-    letters = per_word(LETTERS)
+    letters, last_bytes = per_word(LETTERS), words.starts + words.lengths - 1
     extra_bytes = pc.subtract(pc.binary_length(texts), pc.utf8_length(texts)).to_numpy()
     split = (text.split(b"\n") for text in texts.cast(pa.binary()).to_pylist())
     lines = [[line for line in each if line.strip()] for each in split]
@@ -146,7 +148,7 @@ def _measures(texts: pa.Array) -> dict:
         "n_exclamations": words.per_text(per_word(b"!")),
         "n_lettered_words": words.per_text(letters > 0),
         "n_short_words": words.per_text((letters > 0) & (words.lengths <= SHORT_WORD_BYTES)),
-        "n_sentence_ends": words.per_text(flags(SENTENCE_ENDS)[words.starts + words.lengths - 1] > 0),
+        "n_sentence_ends": words.per_text(flags(SENTENCE_ENDS)[last_bytes] > 0),
         "n_echoes": words.per_text(~run_starts(hashes)),
     }
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from epitally.llm.arrays import run_starts
 from epitally.llm.words import LOWER_BETWEEN_SPACES, Words, gram_hashes
 
+Counts = np.ndarray | int
 SMALLEST_BAND = 4
 SPARE_BLOCKS = 64
 BITS_PER_SHINGLE = 4
@@ -75,11 +76,11 @@ class Similarity:
             filled = np.bitwise_xor.reduceat(shingles, np.flatnonzero(run_starts(places)))
             needed = len(filled) - self._tolerance(min(size, largest))
             if needed < 1:
-                # Such sets may agree in empty blocks only, so they all get one that stands for these.
+                # Such sets may agree in empty blocks only, so all get one that stands for these.
                 filled, needed = np.append(filled, np.uint64(0)), 1
             yield filled + np.uint64(band), needed
 
-    def may_link(self, sizes: np.ndarray | int, other_sizes: np.ndarray | int, distance):
+    def may_link(self, sizes: Counts, other_sizes: Counts, distance: Counts) -> np.ndarray | bool:
         """Whether sets of these sizes can be linked if they differ in ``distance`` shingles."""
         shared, whole = self.threshold.as_integer_ratio()
         return distance * (whole + shared) <= (sizes + other_sizes) * (whole - shared)
@@ -87,7 +88,7 @@ class Similarity:
     def links(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test."""
         difference = np.setxor1d(one, other, assume_unique=True)
-        return self.may_link(len(one), len(other), len(difference))
+        return len(one) > 0 and self.may_link(len(one), len(other), len(difference))
 
     def _tolerance(self, smaller_size: int) -> int:
         """The largest symmetric difference of two linked sets."""

@@ -148,7 +148,8 @@ def _term_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         # Whole numbers add up to the same sum in any order.
         units = np.round(UNITS * _strength(run_sizes(opens)[opens], words.counts[rows]))
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[rows]
-        toxic, clean = (np.bincount(numbers, units * of).astype(int) for of in (is_toxic, ~is_toxic))
+        toxic = np.bincount(numbers, units * is_toxic).astype(np.int64)
+        clean = np.bincount(numbers, units * ~is_toxic).astype(np.int64)
         yield pa.record_batch({"term": terms.view(np.int64), "toxic": toxic, "clean": clean})
 
 

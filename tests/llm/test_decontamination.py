@@ -63,8 +63,9 @@ def test_short_repeated_and_overlapping_items_in_one_block_or_several(spark, blo
 
 def test_a_window_never_spans_two_documents(spark):
     words = prose(1, 10).split()
-    rows = documents_of(spark, [" ".join(words[:5]), " ".join(words[5:])]).coalesce(1).sort("doc_id")
-    found = find_contamination(rows, benchmark_of(spark, [(1, " ".join(words))]))
+    rows = documents_of(spark, [" ".join(words[:5]), " ".join(words[5:])])
+    in_one_batch = rows.coalesce(1).sortWithinPartitions("doc_id")
+    found = find_contamination(in_one_batch, benchmark_of(spark, [(1, " ".join(words))]))
     assert found.where("contaminated").count() == 0
 
 
@@ -72,8 +73,8 @@ def test_a_window_never_spans_two_documents(spark):
 def test_a_lower_containment_lets_a_changed_word_through(spark, containment):
     words = prose(2, 10).split()
     texts = [" ".join(["before", *words[:n], "changed", *words[n + 1 :]]) for n in range(10)]
-    items = benchmark_of(spark, [(1, " ".join(words))])
-    found = by_id(find_contamination(documents_of(spark, texts), items, min_containment=containment))
+    rows, items = documents_of(spark, texts), benchmark_of(spark, [(1, " ".join(words))])
+    found = by_id(find_contamination(rows, items, min_containment=containment))
     for n in range(10):
         intact = 8 - min(n + 1, 3, 10 - n)
         expected = [(1, 11)] if intact >= math.ceil(8 * containment) else []

@@ -22,6 +22,7 @@ from epitally.llm.queries import near_duplicate_components
 from epitally.llm.sketches import Similarity, bit_sketches
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashes
 
+THRESHOLDS = st.sampled_from([0.5, 0.75, 0.9])
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -55,10 +56,11 @@ def borderline_corpus() -> list[str]:
 
 
 @settings(deadline=None)
-@given(st.integers(1, 300), st.integers(0, 60), st.integers(0, 60), st.sampled_from([0.5, 0.75, 0.9]))
+@given(st.integers(1, 300), st.integers(0, 60), st.integers(0, 60), THRESHOLDS)
 def test_sketches_never_hide_a_link(shared, only_one, only_other, threshold):
     similarity = Similarity(1, threshold)
-    texts = [" ".join(map(str, span)) for span in (range(-only_one, shared), range(shared + only_other))]
+    numbers = range(-only_one, shared), range(shared + only_other)
+    texts = [" ".join(map(str, each)) for each in numbers]
     one, other = similarity.shingle_sets(pa.array(texts))
     bits = bit_sketches([one, other])
     assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= only_one + only_other

@@ -36,7 +36,8 @@ def brute_force(text: str | None) -> list:
 def test_odd_long_and_repeated_rows_are_measured_exactly(spark):
     texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "a\n \n \na\r\na\n\n<b> #1", prose(1, 200_000)]
     texts += [prose(2, 30)] * 2 + [f"{prose(3, 5)} {prose(4, 40)} {prose(3, 5)}"]
-    judged, _ = judge_quality(with_clashes(documents_of(spark, texts), "n_words", "kept", "quality"))
+    rows = with_clashes(documents_of(spark, texts), "n_words", "kept", "quality")
+    judged, _ = judge_quality(rows)
     for doc_id, row in by_id(judged).items():
         assert [row[name] for name in BASE] == brute_force(texts[doc_id])
         assert 0 <= row.quality <= 1 and not (row.base_failed and row.kept)
@@ -63,7 +64,8 @@ def test_the_label_model_recovers_accuracies_without_labels(spark):
 
 
 def test_the_query_agrees_with_the_labels_that_it_never_saw(spark, medium_tables):
-    documents, labels = (read_corpus_table(spark, medium_tables, t) for t in ("documents", "labels"))
+    documents = read_corpus_table(spark, medium_tables, "documents")
+    labels = read_corpus_table(spark, medium_tables, "labels")
     judged = document_quality(spark, medium_tables).drop("quality").join(documents, "doc_id")
     rows = judged.join(labels, "doc_id", "left").collect()
     assert all([row[name] for name in BASE] == brute_force(row.text) for row in rows)

@@ -43,14 +43,14 @@ def patchwork(seed: int) -> list[str]:
     chance, passages = random.Random(seed), [prose(seed + n, 90) for n in range(3)]
 
     def quote() -> str:
-        start = chance.randrange(200)
-        return chance.choice(passages)[start : start + chance.choice([150, 199, 200, 201, 260, 500])]
+        start, length = chance.randrange(200), chance.choice([150, 199, 200, 201, 260, 500])
+        return chance.choice(passages)[start : start + length]
 
     return [f"{prose(1000 + n, n % 7)}#{quote()}#{prose(2000 + n, n % 40)}" for n in range(300)]
 
 
 @settings(deadline=None)
-@given(st.binary(min_size=30, max_size=200).map(lambda b: bytes(x % 2 for x in b)), st.integers(1, 30))
+@given(st.lists(st.integers(0, 1), min_size=30, max_size=200).map(bytes), st.integers(1, 30))
 def test_multikey_quicksort_orders_and_groups_suffixes(data, length):
     heads = np.arange(len(data) - length + 1)
     order, opens = multikey_quicksort(Text(data).forward, heads, length)

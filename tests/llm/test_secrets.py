@@ -29,8 +29,10 @@ def made_up(number: int, length: int = 32) -> str:
 
 def findings(spark, numbers: range):
     kinds = [KINDS[n % len(KINDS)] for n in numbers]
-    lines = [kind[0].format(random=made_up(n, 20 + n % 9), number=n) for n, kind in zip(numbers, kinds)]
-    texts = [f"{prose(n, 5)} {line} {prose(-n, 3)}" for n, line in zip(numbers, lines)]
+    texts = [
+        f"{prose(n, 5)} {kind[0]} {prose(-n, 3)}".format(random=made_up(n, 20 + n % 9), number=n)
+        for n, kind in zip(numbers, kinds)
+    ]
     rows = documents_of(spark, texts, ids=list(numbers), source=[kind[1] for kind in kinds])
     is_secret = F.lit([kind[2] for kind in KINDS])[(F.col("doc_id") % len(KINDS)).cast("int")]
     return find_candidates(rows).withColumns({"is_secret": is_secret, "truth": is_secret})
@@ -75,8 +77,8 @@ def test_odd_and_repeated_rows(spark, classifier):
 
 def test_without_labels_no_candidate_is_removed(spark):
     untrained = fit_secret_classifier(findings(spark, range(0)))
-    scores = [row.score for row in classify_candidates(findings(spark, range(5)), untrained).collect()]
-    assert scores == [1.0] * 5
+    found = classify_candidates(findings(spark, range(5)), untrained).collect()
+    assert [row.score for row in found] == [1.0] * 5
 
 
 def test_the_dictionary_holds_the_commonest_words(spark):

@@ -1,6 +1,7 @@
 """Token files, against the tokenizer itself and by reading them as a trainer would."""
 
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,15 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
 
 def stored(spark, folder) -> list[tuple[int, list[int]]]:
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert [row.start for row in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
+    assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows)][:-1]
     return [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
-PIECES = st.sampled_from([" ", "\n", "\x1c", "\u0301", "'s", "Σ", "<|endoftext|>"]) | st.text(max_size=4)
+PIECES = st.sampled_from([" ", "\n", "\x1c", "\u0301", "'s", "Σ", "<|endoftext|>"])
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(PIECES).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(PIECES | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     parts = [part.tolist() for part in np.split(ids, offsets[1:-1])]
@@ -60,7 +61,7 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, tmp_path, name, end_id
     rows = with_clashes(documents_of(spark, texts), "start", "ids", "name")
     write_token_files(rows, str(tmp_path), path, end_id)
     plain = Tokenizer.from_file(path)
-    assert stored(spark, tmp_path) == [(i, ids_of(plain, t) + [end_id]) for i, t in enumerate(texts)]
+    assert stored(spark, tmp_path) == list(enumerate(ids_of(plain, t) + [end_id] for t in texts))
 
 
 def test_a_trainer_can_map_the_shards(spark, tmp_path, tokenizer, many_partitions):
@@ -71,7 +72,8 @@ def test_a_trainer_can_map_the_shards(spark, tmp_path, tokenizer, many_partition
     assert shards.count() > 1
     for shard in shards.collect():
         tokens += np.memmap(tmp_path / f"{shard.name}.tokens", "<u2", "r").tolist()
-        starts += (shard.base + np.memmap(tmp_path / f"{shard.name}.offsets", "<u8", "r"))[:-1].tolist()
+        offsets = np.memmap(tmp_path / f"{shard.name}.offsets", "<u8", "r")
+        starts += (shard.base + offsets[:-1]).tolist()
     expected = [ids_of(tokenizer, text) + [1] for text in texts]
     assert [tokens[a:b] for a, b in zip(starts, [*starts[1:], None])] == expected
 

@@ -35,7 +35,8 @@ def model(spark):
 
 def test_the_machine_weighs_every_pair_of_features():
     chance = np.random.default_rng(0)
-    machine = FactorizationMachine(np.array([0.3]), chance.normal(size=5), chance.normal(size=(5, 2)))
+    weights, vectors = chance.normal(size=5), chance.normal(size=(5, 2))
+    machine = FactorizationMachine(np.array([0.3]), weights, vectors)
     rows = SparseRows(np.array([0, 0, 3]), np.array([0, 2, 4]), np.array([1.0, 0.5, 0.2]))
     x = rows.dense(np.arange(2), 5)
     pairs = np.triu(machine.vectors @ machine.vectors.T, 1)
@@ -65,7 +66,8 @@ def test_odd_rows_all_get_a_score(spark, model):
 def test_without_both_classes_all_texts_score_alike(spark, marks, expected):
     rows = documents_of(spark, ["a b", "c d"])
     model = fit_toxicity_model(rows, labels_of(spark, marks))
-    assert [row.score for row in score_toxicity(rows, model).collect()] == [pytest.approx(expected)] * 2
+    scores = [row.score for row in score_toxicity(rows, model).collect()]
+    assert scores == pytest.approx([expected] * 2)
     assert score_toxicity(rows.limit(0), model).collect() == []
 
 
@@ -73,10 +75,11 @@ def test_the_query_is_accurate_on_held_out_documents_without_their_labels(
     spark, large_tables, tmp_path
 ):
     labels = read_corpus_table(spark, large_tables, "labels")
-    flipped = labels.withColumn("toxic", F.when(held_out(), 1 - labels.toxic).otherwise(labels.toxic))
-    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = F.when(held_out(), 1 - labels.toxic).otherwise(labels.toxic)
+    labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{large_tables}/documents.parquet")
-    rows = document_toxicity(spark, str(tmp_path)).where("held_out").join(labels, "doc_id").collect()
+    scored = document_toxicity(spark, str(tmp_path))
+    rows = scored.where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.toxic * row.predicted for row in rows)
     assert caught >= 0.85 * sum(row.toxic for row in rows)
     assert caught >= 0.95 * sum(row.predicted for row in rows)
