@@ -44,7 +44,7 @@ def find_contamination(
     null text has no words. Items without words match nothing, and those without id are not listed.
 
     The benchmark is measured first, and broadcast in blocks of about ``block_bytes``. Each block
-    takes two passes over the corpus and shuffles none of it.
+    takes two passes over the corpus and shuffles none of it. Between blocks, the corpus is stored.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A window needs a word, and the containment must lie in (0, 1].")

@@ -5,17 +5,15 @@ about that, and so do its parent and its children (see ``tree_model``). A one-wo
 stays because of the article around it, and a long comment goes because of its section.
 """
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from epitally.llm.arrays import offsets_of
-from epitally.llm.dom import TEXT, Node, parse_page
+from epitally.llm.dom import TEXT, parse_page
 from epitally.llm.jobs import (
     bounded_sample,
     map_batches,
@@ -23,27 +21,10 @@ from epitally.llm.jobs import (
     text_of,
     with_text_results,
 )
+from epitally.llm.page_features import FEATURES_PER_NODE, N_FEATURES, node_features
 from epitally.llm.tree_model import TreeModel, Trees
 
-N_FEATURES = 1 << 16
-FEATURES_PER_NODE = 6
 EXAMPLE = "key long, parents array<int>, depths array<int>, features array<int>, states array<int>"
-# What pages call their main text, and what they call the furniture around it, in tags, roles,
-# classes and ids. How much each kind of name counts is learned.
-MAIN_TAGS = frozenset(["article", "main"])
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-MAIN_WORDS = frozenset("article body content entry main post story text".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement alert banner bottom breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
-    "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo rail related replies reply respond search share side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-HEADER_WORDS = frozenset(["head", "header", "top"])
-MAIN_KINDS = ("article", "main", "named main")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def fit_content_model(
@@ -84,7 +65,7 @@ def main_texts(htmls: list[str], model: TreeModel, threshold: float = 0.5) -> li
     trees = _trees(
         np.array([node.parent for page in pages for node in page]),
         np.array([node.depth for page in pages for node in page]),
-        np.array([number for page in pages for number in _features(page)]),
+        np.array([number for page in pages for number in node_features(page)]),
     )
     is_content = iter(model.marginals(trees)[0] >= threshold)
     return ["\n".join(n.text for n in page if next(is_content) and n.text) for page in pages]
@@ -108,67 +89,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = {
                 "parents": [node.parent for node in page],
                 "depths": [node.depth for node in page],
-                "features": _features(page),
+                "features": node_features(page),
                 "states": states,
             }
             lists = {name: pa.array([each], pa.list_(pa.int32())) for name, each in columns.items()}
             yield pa.record_batch({"key": [zlib.crc32(row["html"].encode())], **lists})
-
-
-def _features(page: list[Node]) -> list[int]:
-    """``FEATURES_PER_NODE`` numbers for each node, in a row."""
-    prose = max(1, page[0].chars - page[0].link_chars)
-    shares = [(node.chars - node.link_chars) / prose for node in page]
-    kinds = [_kind(node, share) for node, share in zip(page, shares)]
-    strongest = next((kind for kind in MAIN_KINDS if kind in kinds), "")
-    zones, numbers = [], []
-    for node, kind, share in zip(page, kinds, shares):
-        outer = zones[node.parent] if zones else ""
-        zone = _zone(outer, kind)
-        zones.append(zone)
-        links = 3 * node.link_chars // node.chars if node.chars else "empty"
-        if node.tag == TEXT:
-            tag, size = f"text in {page[node.parent].tag}", min(4, node.chars.bit_length() // 2)
-            form = "sentence" if node.text[-1] in ".!?" else "phrase"
-        else:
-            tag, size, form = node.tag, f"share {int(4 * share)}", kind
-        numbers += _numbers(tag, size, form, links, zone, strongest)
-    return numbers
-
-
-@lru_cache(maxsize=N_FEATURES)
-def _numbers(tag: str, size: object, form: str, links: object, zone: str, strongest: str) -> tuple:
-    names = (
-        f"tag {tag}",
-        f"size {size}",
-        f"form {form}",
-        f"links {links}",
-        f"zone {zone}",
-        f"zone {zone} on a page with {strongest}",
-    )
-    return tuple(zlib.crc32(name.encode()) % N_FEATURES for name in names)
-
-
-def _kind(node: Node, share: float) -> str:
-    """What an element says that it is. One that holds nearly the whole page is no furniture."""
-    attributes, words = node.attributes, set()
-    if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {part.lower() for part in NAME_PART.findall(names)}
-        if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
-            return "furniture"
-    if share < 0.95 or node.tag in FURNITURE_TAGS - {"form"}:
-        if words & FURNITURE_WORDS or node.tag in FURNITURE_TAGS - {"header"}:
-            return "furniture"
-        if words & HEADER_WORDS or node.tag == "header":
-            return "header"
-    if node.tag in MAIN_TAGS:
-        return node.tag
-    return "named main" if words & MAIN_WORDS else ""
-
-
-def _zone(outer: str, kind: str) -> str:
-    """The part of the page that a node lies in, given that of its parent and its own kind."""
-    if not kind or outer == "furniture" or (outer == "article" and kind.endswith("main")):
-        return outer
-    return f"header of {outer}" if kind == "header" and outer in MAIN_KINDS else kind

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.llm.jobs import saved
+
 Weights = Mapping[str | None, float]
 MAX_PERIOD = 100_000
 
@@ -97,6 +99,24 @@ def in_mix_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return documents.drop("position").join(places, "doc_id").orderBy("position")
 
 
+def stored_positions(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its first ``position`` in a table that was written in mix order.
+
+    That order is by file name and then by row, however Spark happens to read the files.
+    """
+    piece = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    row = F.monotonically_increasing_id()
+    rows = saved(documents.select("doc_id", piece.alias("piece"), row.alias("row")), "mix-order")
+    before = F.sum("count").over(Window.orderBy("piece")) - F.col("count")
+    shifts = (
+        rows.groupBy("piece")
+        .agg(F.count("*").alias("count"), F.min("row").alias("first"))
+        .select("piece", (before - F.col("first")).alias("shift"))
+    )
+    position = F.min(F.col("row") + F.col("shift")).alias("position")
+    return rows.join(shifts, "piece").groupBy("doc_id").agg(position)
+
+
 def tempered_weights(
     documents: DataFrame, exponent: float = 0.5, max_sources: int = MAX_PERIOD
 ) -> Weights:

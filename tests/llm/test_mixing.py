@@ -12,6 +12,7 @@ from epitally.llm.mixing import (
     mix_sources,
     period_shares,
     pfair_slots,
+    stored_positions,
     tempered_weights,
 )
 from epitally.llm.queries import source_mix
@@ -66,6 +67,16 @@ def test_a_small_source_is_repeated_up_to_the_allowed_epochs(spark):
     assert [row.position for row in mix] == list(range(61))
 
 
+def test_a_stored_mix_still_tells_its_order(spark, tmp_path, many_partitions):
+    rows = corpus(spark, {"a": 300, "b": 100})
+    mix = in_mix_order(rows, mix_sources(rows, {"a": 2, "b": 1}))
+    mix.drop("position").write.parquet(f"{tmp_path}/mix")
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    assert len(stored.inputFiles()) > 1
+    expected = dict(mix.select("doc_id", "position").collect())
+    assert dict(stored_positions(stored).collect()) == expected
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     rows, weights = corpus(spark, {"a": 50, "b": 50}), {"a": 1, "b": 1}
     plan = sorted(mix_sources(rows, weights).collect())
