@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. ``DATA_DIR`` holds the tables
-``documents`` and ``benchmark``. ``OUTPUT`` gets the index of the token files, with their folder.
+``documents`` and ``benchmark``. ``OUTPUT`` gets the token files, and their ``index``.
 """
 
 import argparse
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitally.llm.decontamination import find_contamination
 from epitally.llm.jobs import saved
 from epitally.llm.language import UNDETERMINED, fit_language_model, identify_languages
-from epitally.llm.mixing import in_mix_order, mix_sources, tempered_weights
+from epitally.llm.mixing import in_mix_order, mix_sources, stored_positions, tempered_weights
 from epitally.llm.near_duplicates import drop_near_duplicates
 from epitally.llm.queries import stored_token_index
 from epitally.llm.tables import DOCUMENT_COLUMNS, held_out, read_corpus_table
@@ -45,9 +45,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return in_mix_order(docs, plan).select(DOCUMENT_COLUMNS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents into token files, and return where each one lies in them."""
-    return stored_token_index(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Encode the documents into token files, and return where each one lies in them.
+
+    The files are in the order of the ids. Reading them by ``position`` gives the order of the mix.
+    """
+    return stored_token_index(docs, folder).join(stored_positions(docs), "doc_id")
 
 
 STAGES = [
@@ -59,11 +64,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        docs = saved(stage(spark, docs, sf_dir, **options), name)
     return docs
 
 
@@ -72,4 +78,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    run(get_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    index = run(get_session("corpus pipeline"), arguments.data_dir, arguments.output)
+    index.write.parquet(f"{arguments.output}/index")
