@@ -114,6 +114,8 @@ def _links(
         .withColumn("tile", F.explode(visited))
         .withColumn("is_row", F.col("probe") & (F.floor(tile / n_columns) == own(n_rows)))
         .withColumn("is_column", tile % n_columns == own(n_columns))
+        # The join leaves each cluster in one partition, which Spark would find good enough.
+        .repartition("cluster", "tile")
     )
 
     def compare(rows: pa.Table) -> pa.Table:
