@@ -6,29 +6,29 @@
 4. With these groups as labels, step 2 runs again, and what is left is compared in full.
 
 No link between two groups is lost, yet a group of n near copies costs about n comparisons. Only
-texts that are mostly the same and still not linked have to be compared pair by pair. This happens
-in tiles of bounded size, on bit sketches, and only links that join two groups leave a task.
+texts that are mostly the same and still not linked have to be compared pair by pair.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import text_chunks
 from epitally.llm.components import connected_components
 from epitally.llm.jobs import map_batches, saved, text_of
 from epitally.llm.pigeonhole import complete_clusters, leader_clusters, possible_partners
-from epitally.llm.sketches import Similarity, bit_sketches
+from epitally.llm.sketches import Similarity
+from epitally.llm.tiles import counted_links, spanning_links, tiles_of
+from epitally.operators.rows import look_up
 
 SET_SUMMARY = "doc_id long, n_shingles long, fingerprint binary"
-# Each side of a tile holds about so many texts. A long text counts once for each started unit.
+LINK = "one long, other long"
 LEADER_TILE_TEXTS = 64
 COMPLETE_TILE_TEXTS = 512
-TEXT_UNIT_BYTES = 8192
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -39,29 +39,22 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with the links of all their texts. A row without id has no links and a null component. Other
     columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), text_of("text"))
-    sets = saved(_set_summaries(texts, similarity), "shingle-sets")
-    linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
 
-    def still_open(nodes: DataFrame) -> DataFrame:
-        return possible_partners(nodes, similarity, n_shingles)
+    def links(clusters: DataFrame, nodes: DataFrame, side_texts: int) -> DataFrame:
+        tiles = tiles_of(saved(clusters, "clusters"), nodes, side_texts)
+        return tiles.applyInArrow(lambda tile: spanning_links(tile, similarity), LINK)
 
-    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    nodes = texts.where(F.col("doc_id").isNotNull()).withColumn("label", F.col("doc_id"))
-    open_firsts = still_open(nodes).join(firsts, F.col("doc_id") == F.col("first"), "left_semi")
-    nodes = saved(nodes.join(open_firsts, "doc_id", "left_semi"), "open-texts")
-    clusters = saved(leader_clusters(nodes, similarity), "clusters")
-    groups = connected_components(_links(clusters, nodes, similarity, LEADER_TILE_TEXTS))
+    corpus = _Candidates.of(documents, similarity)
+    likely = leader_clusters(corpus.nodes, similarity)
+    groups = connected_components(links(likely, corpus.nodes, LEADER_TILE_TEXTS))
 
-    nodes = _labelled(nodes, groups, "label")
-    nodes = saved(nodes.join(still_open(nodes), "doc_id", "left_semi"), "open-texts")
-    clusters = saved(complete_clusters(nodes, similarity), "clusters")
-    links = _links(clusters, nodes, similarity, COMPLETE_TILE_TEXTS)
+    nodes = _labelled(corpus.nodes, groups, "label")
+    still_open = possible_partners(nodes, similarity, corpus.n_shingles)
+    nodes = saved(nodes.join(still_open, "doc_id", "left_semi"), "open-texts")
+    further = links(complete_clusters(nodes, similarity), nodes, COMPLETE_TILE_TEXTS)
 
-    components = connected_components(links.union(groups).union(copies))
-    return _labelled(sets.select("doc_id", "n_shingles"), components, "component_id")
+    components = connected_components(further.union(groups).union(corpus.copies))
+    return _labelled(corpus.sets.select("doc_id", "n_shingles"), components, "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,6 +64,61 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(later, "doc_id", "left_anti")
 
 
+def link_counts(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each ``doc_id``, ``n_links``: how many other documents it is directly linked with.
+
+    Exact copies are counted without being compared. Different texts that are linked are all
+    verified, so unlike grouping this costs the square of a group's size, spread over many tasks.
+
+    A text without words has no links. Rows without id are left out, and repeated rows count once.
+    An id with several texts gets one count, which may take in the links of each.
+    """
+    corpus = _Candidates.of(documents, similarity)
+    copies = corpus.copies.distinct()
+    classes = copies.groupBy(F.col("first").alias("doc_id")).agg(F.count("*").alias("copies"))
+    clusters = saved(complete_clusters(corpus.nodes, similarity), "clusters")
+    # A text is in fewer clusters than it has sketch blocks.
+    visits = clusters.groupBy("doc_id").agg(F.collect_list("cluster").alias("clusters"))
+    nodes = corpus.nodes.distinct().join(visits, "doc_id").join(classes, "doc_id")
+    counted = tiles_of(clusters, nodes, COMPLETE_TILE_TEXTS).applyInArrow(
+        lambda tile: counted_links(tile, similarity), "doc_id long, n_links long"
+    )
+    with_copies = counted.union(classes.select("doc_id", F.col("copies") - 1))
+    totals = with_copies.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n_links").alias("n"))
+    members = look_up(copies, totals, ["first"]).select("doc_id", "n")
+    everyone = corpus.sets.select("doc_id", F.lit(0).alias("n")).where(F.col("doc_id").isNotNull())
+    return members.union(everyone).groupBy("doc_id").agg(F.max("n").alias("n_links"))
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """A corpus after steps 1 and 2.
+
+    ``copies`` pairs each ``doc_id`` with the ``first`` one that has the same shingles, and
+    ``nodes`` holds the texts of those firsts that may have a partner.
+    """
+
+    sets: DataFrame
+    n_shingles: int
+    copies: DataFrame
+    nodes: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, similarity: Similarity) -> "_Candidates":
+        texts = documents.select(F.col("doc_id").cast("long"), text_of("text"))
+        sets = saved(_set_summaries(texts, similarity), "shingle-sets")
+        n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+        copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
+
+        nodes = texts.where(F.col("doc_id").isNotNull()).withColumn("label", F.col("doc_id"))
+        partnered = possible_partners(nodes, similarity, n_shingles)
+        wanted = partnered.join(firsts, F.col("doc_id") == F.col("first"), "left_semi")
+        nodes = saved(nodes.join(wanted, "doc_id", "left_semi"), "open-texts")
+        return cls(sets, n_shingles, copies, nodes)
+
+
 def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -89,57 +137,3 @@ def _set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _labelled(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
     joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn(name, F.coalesce("component", "doc_id")).drop("component")
-
-
-def _links(
-    clusters: DataFrame, nodes: DataFrame, similarity: Similarity, tile_texts: int
-) -> DataFrame:
-    """Verified links between labels. A cluster is cut into tiles of some probes by some members."""
-    units = F.ceil(F.octet_length("text") / TEXT_UNIT_BYTES)
-    members = clusters.join(nodes, "doc_id")
-    grids = members.groupBy("cluster").agg(
-        F.ceil(F.sum(F.when(F.col("probe"), units)) / tile_texts).alias("n_rows"),
-        F.ceil(F.sum(units) / tile_texts).alias("n_columns"),
-    )
-    n_rows, n_columns, tile = F.col("n_rows"), F.col("n_columns"), F.col("tile")
-
-    def own(count: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), count)
-
-    in_column = F.sequence(own(n_columns), n_rows * n_columns - 1, n_columns)
-    in_row = F.sequence(own(n_rows) * n_columns, (own(n_rows) + 1) * n_columns - 1)
-    visited = F.when(F.col("probe"), F.array_union(in_column, in_row)).otherwise(in_column)
-    tiles = (
-        members.join(grids.where(n_rows > 0), "cluster")
-        .withColumn("tile", F.explode(visited))
-        .withColumn("is_row", F.col("probe") & (F.floor(tile / n_columns) == own(n_rows)))
-        .withColumn("is_column", tile % n_columns == own(n_columns))
-        # The join leaves each cluster in one partition, which Spark would find good enough.
-        .repartition("cluster", "tile")
-    )
-
-    def compare(rows: pa.Table) -> pa.Table:
-        return _links_in_tile(rows, similarity)
-
-    return tiles.groupBy("cluster", "tile").applyInArrow(compare, "one long, other long")
-
-
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """A spanning forest of the links between the tile's rows and its columns."""
-    doc_ids, labels, probes, is_row, is_column = (
-        tile[name].to_numpy() for name in ("doc_id", "label", "probe", "is_row", "is_column")
-    )
-    sets = similarity.shingle_sets(tile["text"].combine_chunks())
-    sizes, sketches = np.array([len(shingles) for shingles in sets]), bit_sketches(sets)
-    groups, links = labels.copy(), []
-    for row in np.flatnonzero(is_row):
-        # Two probes meet twice, so only the one with the smaller id does the comparing.
-        wanted = is_column & (groups != groups[row]) & (~probes | (doc_ids > doc_ids[row]))
-        others = np.flatnonzero(wanted)
-        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        for other in others[similarity.may_link(sizes[row], sizes[others], distances)]:
-            if groups[other] != groups[row] and similarity.links(sets[row], sets[other]):
-                links.append((labels[row], labels[other]))
-                groups[groups == groups[other]] = groups[row]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"one": ends[:, 0], "other": ends[:, 1]})

@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 
 from epitally.llm import near_duplicates
 from epitally.llm.components import connected_components
-from epitally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from epitally.llm.near_duplicates import drop_near_duplicates, link_counts, near_duplicate_groups
 from epitally.llm.pigeonhole import leader_clusters
 from epitally.llm.queries import near_duplicate_components
 from epitally.llm.sketches import Similarity, bit_sketches
@@ -31,13 +32,18 @@ def shingles_of(text: str | None, width: int) -> set:
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1)) if words}
 
 
+def all_links(sets: list[set], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    for a, b in combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if shared and shared >= threshold * (len(sets[a]) + len(sets[b]) - shared):
+            yield a, b
+
+
 def brute_force(texts: list, similarity: Similarity = Similarity()) -> list[tuple[int, int, int]]:
     sets = [shingles_of(text, similarity.width) for text in texts]
     group = np.arange(len(texts))
-    for a, b in combinations(range(len(texts)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and shared >= similarity.threshold * (len(sets[a]) + len(sets[b]) - shared):
-            group[np.isin(group, group[[a, b]])] = min(group[a], group[b])
+    for a, b in all_links(sets, similarity.threshold):
+        group[np.isin(group, group[[a, b]])] = min(group[a], group[b])
     return [(i, len(sets[i]), int(group[i])) for i in range(len(texts))]
 
 
@@ -88,6 +94,15 @@ def test_the_full_comparison_alone_finds_every_link_in_small_tiles(spark, monkey
     assert sorted(found.collect()) == brute_force(texts, similarity)
 
 
+def test_every_link_is_counted_once_however_often_two_texts_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMPLETE_TILE_TEXTS", 16)
+    texts = [*borderline_corpus(), *borderline_corpus()[:40] * 2, *ODD_TEXTS * 2]
+    links = all_links([shingles_of(text, 5) for text in texts], Fraction(3, 4))
+    degrees = Counter(end for link in links for end in link)
+    rows = documents_of(spark, [*texts, *texts[:2]], ids=[*range(len(texts)), 0, None])
+    assert dict(link_counts(rows).collect()) == {n: degrees[n] for n in range(len(texts))}
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     a, b = prose(1, 40), prose(2, 40)
     rows = documents_of(spark, [a, a, b, f"{b} x", a, None], ids=[5, 5, 5, -3, None, 9])
