@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.jobs import saved
+from epitally.operators.rows import look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,13 +33,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = look_up(edges, _least_neighbours(edges, "low"), ["low"])
     return _downward(joined.select("high", F.coalesce("least", "low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of these."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = look_up(edges, _least_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _downward(joined.select(moved, "least"))
 

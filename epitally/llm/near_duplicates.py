@@ -110,7 +110,7 @@ class _Candidates:
         n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
         linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-        copies = linkable.join(firsts, "fingerprint").select("doc_id", "first")
+        copies = look_up(linkable, firsts, ["fingerprint"]).select("doc_id", "first")
 
         nodes = texts.where(F.col("doc_id").isNotNull()).withColumn("label", F.col("doc_id"))
         partnered = possible_partners(nodes, similarity, n_shingles)

@@ -26,6 +26,7 @@ from epitally.llm.arrays import (
 )
 from epitally.llm.jobs import by_bucket, map_batches, shuffle_partitions
 from epitally.llm.sketches import Similarity
+from epitally.operators.rows import look_up
 
 BLOCK = "doc_id long, label long, sketch long, needed int, block long"
 POSTINGS = "bucket long, keys binary, doc_ids binary, label_gaps binary, needed binary"
@@ -68,7 +69,7 @@ def leader_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = map_batches(nodes, smallest, BLOCK)
     leaders = blocks.groupBy("block").agg(F.min("doc_id").alias("cluster"))
-    followers = blocks.join(leaders, "block").where(F.col("doc_id") != F.col("cluster"))
+    followers = look_up(blocks, leaders, ["block"]).where(F.col("doc_id") != F.col("cluster"))
     members = followers.select("cluster", F.explode(F.array("cluster", "doc_id")).alias("doc_id"))
     return members.distinct().withColumn("probe", F.col("doc_id") == F.col("cluster"))
 
@@ -95,7 +96,8 @@ def complete_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("holders"), "block")
     members = (
-        blocks.join(shared, "block")
+        look_up(blocks, shared, ["block"])
+        .where("between_labels")
         .withColumn("rank", F.dense_rank().over(commonest_first))
         .where(F.col("rank") >= F.col("needed"))
         .select("cluster", "doc_id", "label")

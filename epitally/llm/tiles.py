@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from epitally.llm.sketches import Similarity, bit_sketches
+from epitally.operators.rows import look_up
 
 # A long text counts towards the size of a tile once for each started unit.
 TEXT_UNIT_BYTES = 8192
@@ -34,7 +35,7 @@ def tiles_of(clusters: DataFrame, nodes: DataFrame, side_texts: int) -> GroupedD
     in_row = F.sequence(own(n_rows) * n_columns, (own(n_rows) + 1) * n_columns - 1)
     visited = F.when(F.col("probe"), F.array_union(in_column, in_row)).otherwise(in_column)
     return (
-        members.join(grids, "cluster")
+        look_up(members, grids, ["cluster"])
         .where(n_rows > 0)
         .withColumn("tile", F.explode(visited))
         .withColumn("is_row", F.col("probe") & (F.floor(tile / n_columns) == own(n_rows)))
