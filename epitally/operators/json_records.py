@@ -39,19 +39,32 @@ def explode_records(
 ) -> DataFrame:
     """One row per element of ``objects``: its ``position`` from 1, and its ``record``."""
     exploded = rows.select(*carried, F.posexplode("objects").alias("index", "object"))
-    texts = [field_text(F.col("object"), name) for name in fields]
-    records = with_costly_column(exploded, "record", F.struct(*texts))
+    records = with_record(exploded, fields)
     return records.select(*carried, (F.col("index") + 1).alias("position"), "record")
 
 
 def field_text(item: Column, name: str) -> Column:
     """A field of a parsed object as text; null if it is absent or a JSON null."""
-    text = item[name].try_cast("string")
-    if name in NUMBER_FIELDS:
-        # A number with an exponent is read as a double. 1e3 would be written 1000.0 and look whole.
-        lost_exponent = text.endswith(".0") & (F.schema_of_variant(item[name]) == "DOUBLE")
-        text = F.when(lost_exponent, F.concat(text, F.lit("E0"))).otherwise(text)
-    return text.alias(name)
+    return item[name].try_cast("string").alias(name)
+
+
+def with_record(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``record``, a struct of these fields of each row's ``object`` as text.
+
+    A number with an exponent is read as a double, so 1e3 would be written 1000.0 and look whole.
+    It gets an exponent back. That is a second step, so that no value is converted twice.
+    """
+    item, record = F.col("object"), F.col("record")
+
+    def faithful(name: str) -> Column:
+        text = record[name]
+        if name in NUMBER_FIELDS:
+            lost_exponent = text.endswith(".0") & (F.schema_of_variant(item[name]) == "DOUBLE")
+            text = F.when(lost_exponent, F.concat(text, F.lit("E0"))).otherwise(text)
+        return text.alias(name)
+
+    texts = with_costly_column(rows, "record", F.struct([field_text(item, n) for n in fields]))
+    return with_costly_column(texts, "record", F.struct([faithful(name) for name in fields]))
 
 
 def explode_objects(rows: DataFrame, *carried: str) -> DataFrame:

@@ -20,6 +20,7 @@ from epitally.operators.json_records import (
     field_text,
     undeclared_fields,
     with_objects,
+    with_record,
     without_repeats,
 )
 from epitally.operators.rows import all_present, with_costly_column
@@ -144,9 +145,6 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     opened = with_objects(messages, from_base64(F.col("data")), ALL_FIELDS)
     unreadable = F.format_string("The fields of message %d cannot all be read.", "message_id")
     checked = opened.withColumn("objects", F.coalesce("objects", F.raise_error(unreadable)))
-    item = F.col("object")
-    return explode_objects(checked, "batch_date").select(
-        "batch_date",
-        *[field_text(item, name) for name in COUNTY_DAILY.names],
-        undeclared_fields(item).alias("extras"),
-    )
+    records = with_record(explode_objects(checked, "batch_date"), COUNTY_DAILY.names)
+    extras = undeclared_fields(F.col("object")).alias("extras")
+    return records.select("batch_date", "record.*", extras)
