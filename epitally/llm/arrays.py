@@ -103,7 +103,7 @@ def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each stretch of ``values`` between two offsets."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values.tobytes())]
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 

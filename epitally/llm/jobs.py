@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +15,11 @@ from epitally.llm.arrays import slices
 from epitally.session import scratch_folder
 
 Kernel = Callable[[pa.Array], dict]
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and the Python worker each hold two batches, which by default are 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_of(column: str) -> Column:
@@ -84,7 +88,7 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    with _setting(spark, SHUFFLE_CLEANUP, "true"):
+    with _settings(spark, STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -95,10 +99,9 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in values.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)

@@ -6,7 +6,8 @@ which are already known to be connected. They never pair texts. They return *clu
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import (
     find,
+    offsets_of,
     packed,
     run_sizes,
     run_starts,
@@ -31,8 +33,8 @@ from epitally.operators.rows import look_up
 BLOCK = "doc_id long, label long, sketch long, needed int, block long"
 POSTINGS = "bucket long, keys binary, doc_ids binary, label_gaps binary, needed binary"
 VOTES = "bucket long, doc_ids binary, needed binary"
-CHUNK_BYTES = 8 << 20
-SHINGLES_PER_BUCKET = 2_000_000
+CHUNK_BYTES = 4 << 20
+SHINGLES_PER_BUCKET = 1_000_000
 MOST_POSTINGS_PER_CHUNK = 4
 LEADER_BLOCKS = 4
 
@@ -48,7 +50,7 @@ def possible_partners(nodes: DataFrame, similarity: Similarity, n_shingles: int)
     )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_postings(blocks, n_buckets) for blocks in _blocks(batches, similarity))
+        return (_postings(sketches, n_buckets) for sketches in _sketches(batches, similarity))
 
     def vote(postings: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_votes(postings, n_buckets)])
@@ -63,11 +65,7 @@ def leader_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     This finds most links of a group of near copies with one comparison for each member.
     """
-
-    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.record_batch, _blocks(batches, similarity, LEADER_BLOCKS))
-
-    blocks = map_batches(nodes, smallest, BLOCK)
+    blocks = _block_rows(nodes, similarity, LEADER_BLOCKS)
     leaders = blocks.groupBy("block").agg(F.min("doc_id").alias("cluster"))
     followers = look_up(blocks, leaders, ["block"]).where(F.col("doc_id") != F.col("cluster"))
     members = followers.select("cluster", F.explode(F.array("cluster", "doc_id")).alias("doc_id"))
@@ -80,11 +78,7 @@ def complete_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     A sketch that must share n blocks with a partner can leave out its n - 1 most common ones.
     Blocks with the same first holder form one cluster, and its largest label needs no probes.
     """
-
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.record_batch, _blocks(batches, similarity))
-
-    blocks = map_batches(nodes, every, BLOCK)
+    blocks = _block_rows(nodes, similarity)
     shared = (
         blocks.groupBy("block")
         .agg(
@@ -113,56 +107,78 @@ def complete_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(largest, "cluster").select("cluster", "doc_id", probe.alias("probe"))
 
 
-def _blocks(
+@dataclass(frozen=True)
+class _Sketches:
+    """The sketches of a chunk of nodes: one entry for each, and all their ``blocks`` in a row."""
+
+    doc_ids: np.ndarray
+    labels: np.ndarray
+    needed: np.ndarray
+    sizes: np.ndarray
+    blocks: np.ndarray
+
+    def as_rows(self) -> pa.RecordBatch:
+        columns = {
+            "doc_id": self.doc_ids,
+            "label": self.labels,
+            "sketch": np.add.reduceat(self.blocks, offsets_of(self.sizes)[:-1]).view(np.int64),
+            "needed": self.needed,
+        }
+        repeated = {name: np.repeat(column, self.sizes) for name, column in columns.items()}
+        return pa.record_batch({**repeated, "block": self.blocks.view(np.int64)})
+
+
+def _sketches(
     batches: Iterable[pa.RecordBatch], similarity: Similarity, smallest: int | None = None
-) -> Iterator[dict[str, np.ndarray]]:
-    """The columns of ``BLOCK`` for each chunk of nodes: all blocks, or each sketch's smallest."""
+) -> Iterator[_Sketches]:
+    """The sketches of a task's nodes, with all their blocks or only with the ``smallest`` few."""
     for chunk in text_chunks(batches, CHUNK_BYTES):
-        texts = chunk["text"]
+        texts, rows, needed, blocks = chunk["text"], [], [], []
         sets = chain.from_iterable(similarity.shingle_sets(texts[part]) for part in slices(texts))
-        sketches = [
-            (row, *sketch) for row, each in enumerate(sets) for sketch in similarity.blocks(each)
-        ]
-        if not sketches:
-            continue
-        rows, blocks, needed = (list(column) for column in zip(*sketches))
-        if smallest:
-            blocks = [np.sort(scrambled(each))[:smallest] for each in blocks]
-        counts = [len(each) for each in blocks]
-        yield {
-            "doc_id": np.repeat(chunk["doc_id"].to_numpy()[rows], counts),
-            "label": np.repeat(chunk["label"].to_numpy()[rows], counts),
-            "sketch": np.repeat([each.sum() for each in blocks], counts).view(np.int64),
-            "needed": np.repeat(np.array(needed, np.int32), counts),
-            "block": scrambled(np.concatenate(blocks)).view(np.int64),
-        }
+        for row, shingles in enumerate(sets):
+            for filled, least_shared in similarity.blocks(shingles):
+                rows.append(row)
+                needed.append(least_shared)
+                blocks.append(np.sort(scrambled(filled))[:smallest] if smallest else filled)
+        if rows:
+            sizes, blocks = np.array([len(each) for each in blocks]), np.concatenate(blocks)
+            doc_ids, labels = (chunk[name].to_numpy()[rows] for name in ("doc_id", "label"))
+            yield _Sketches(doc_ids, labels, np.array(needed, np.int32), sizes, scrambled(blocks))
 
 
-def _postings(blocks: dict[str, np.ndarray], n_buckets: int) -> pa.RecordBatch:
+def _block_rows(nodes: DataFrame, similarity: Similarity, smallest: int | None = None) -> DataFrame:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (sketches.as_rows() for sketches in _sketches(batches, similarity, smallest))
+
+    return map_batches(nodes, rows, BLOCK)
+
+
+def _postings(sketches: _Sketches, n_buckets: int) -> pa.RecordBatch:
     """Deal blocks to buckets by their hash, of which 32 more bits go along as their key.
 
     A block that is common in this chunk is salted, so that no bucket gets a large part of the
     corpus. Two markers, with ``needed`` 0, then declare it shared under both of its keys. This,
     like a collision of keys, can only keep a node that might have been cleared.
     """
-    keys = blocks["block"].view(np.uint64)
-    ordered = np.sort(keys)
-    earlier, later = ordered[:-MOST_POSTINGS_PER_CHUNK], ordered[MOST_POSTINGS_PER_CHUNK:]
-    common = np.unique(later[earlier == later])
-    salt = scrambled(blocks["doc_id"][:1].view(np.uint64))
+    keys, common = sketches.blocks, _common(sketches.blocks)
+    salt = scrambled(sketches.doc_ids[:1].view(np.uint64))
     keys[find(common, keys) >= 0] ^= salt
     keys = np.concatenate([keys, common, common ^ salt])
+    sizes = np.append(sketches.sizes, 2 * len(common))
+    order, deal = _dealer((keys >> 32) % n_buckets)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    return deal(
+        keys=keys.astype(np.uint32)[order],
+        doc_ids=np.append(sketches.doc_ids, 0)[owners],
+        label_gaps=np.append(sketches.doc_ids - sketches.labels, 0)[owners],
+        needed=np.append(sketches.needed, np.int32(0))[owners],
+    )
 
-    def with_markers(column: np.ndarray) -> np.ndarray:
-        return np.pad(column, (0, 2 * len(common)))
 
-    return _dealt(
-        (keys >> 32) % n_buckets,
-        keys=keys.astype(np.uint32),
-        doc_ids=with_markers(blocks["doc_id"]),
-        label_gaps=with_markers(blocks["doc_id"] - blocks["label"]),
-        needed=with_markers(blocks["needed"]),
-    )
+def _common(blocks: np.ndarray) -> np.ndarray:
+    ordered = np.sort(blocks)
+    earlier, later = ordered[:-MOST_POSTINGS_PER_CHUNK], ordered[MOST_POSTINGS_PER_CHUNK:]
+    return np.unique(later[earlier == later])
 
 
 def _votes(postings: pa.Table, n_buckets: int) -> pa.RecordBatch:
@@ -176,8 +192,8 @@ def _votes(postings: pa.Table, n_buckets: int) -> pa.RecordBatch:
     evidence = (run_starts(labels) & ~opens) | (needed[order] == 0)
     groups = np.cumsum(opens)
     voters = order[np.isin(groups, groups[evidence]) & (needed[order] > 0)]
-    buckets = scrambled(doc_ids[voters].view(np.uint64)) % n_buckets
-    return _dealt(buckets, doc_ids=doc_ids[voters], needed=needed[voters])
+    order, deal = _dealer(scrambled(doc_ids[voters].view(np.uint64)) % n_buckets)
+    return deal(doc_ids=doc_ids[voters[order]], needed=needed[voters[order]])
 
 
 def _with_enough_votes(votes: pa.Table) -> pa.Table:
@@ -188,10 +204,14 @@ def _with_enough_votes(votes: pa.Table) -> pa.Table:
     return pa.table({"doc_id": np.unique(doc_ids[enough])})
 
 
-def _dealt(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket, with its part of every column packed into one value."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    opens = run_starts(buckets[order])
-    offsets = np.append(np.flatnonzero(opens), len(order))
-    parts = {name: packed(column[order], offsets) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets[order][opens].astype(np.int64), **parts})
+def _dealer(buckets: np.ndarray) -> tuple[np.ndarray, Callable[..., pa.RecordBatch]]:
+    """The order by bucket, and a function that packs columns of that order in a row per bucket."""
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    offsets = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+
+    def deal(**columns: np.ndarray) -> pa.RecordBatch:
+        parts = {name: packed(column, offsets) for name, column in columns.items()}
+        return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int64), **parts})
+
+    return order, deal

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from epitally.llm.arrays import slices
 from epitally.llm.sketches import Similarity, bit_sketches
 from epitally.operators.rows import look_up
 
@@ -78,7 +79,8 @@ def _links(
     doc_ids, labels, probes, is_row, is_column = (
         tile[name].to_numpy() for name in ("doc_id", "label", "probe", "is_row", "is_column")
     )
-    sets = similarity.shingle_sets(tile["text"].combine_chunks())
+    texts = tile["text"].combine_chunks()
+    sets = [each for part in slices(texts) for each in similarity.shingle_sets(texts[part])]
     sizes, sketches = np.array([len(shingles) for shingles in sets]), bit_sketches(sets)
     for row in np.flatnonzero(is_row):
         # Two probes meet twice, so only the one with the smaller id does the comparing.
