@@ -5,23 +5,29 @@ hold one block of documents. Block k of a source with weight w is released at sl
 due before slot ceil((k + 1) / w), and each slot takes the released block that is due first. After
 any t slots, each source has then had t * w blocks, give or take less than one.
 
-With rational weights the order repeats, so one period is worked out and Spark places all documents
-by arithmetic. No source is ever sorted in one task.
+The row is cut into segments, each of which one task schedules without hearing from the others.
+Documents are then joined to their slots. No source is ever sorted in one task.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.llm.jobs import saved
+from epitally.llm.jobs import map_batches, saved
 
 Weights = Mapping[str | None, float]
-MAX_PERIOD = 100_000
+MAX_SOURCES = 100_000
+SLOT = "slot long, number long, block long, is_missing boolean"
+SLOTS_PER_BATCH = 65_536
+# Segments grow until no run-up is longer than this many of them, which keeps the work linear.
+LONGEST_RUN_UP = 8
 
 
 def mix_sources(
@@ -30,7 +36,7 @@ def mix_sources(
     block_documents: int = 1,
     max_epochs: int = 1,
     seed: int = 0,
-    max_period: int = MAX_PERIOD,
+    segment_slots: int = 100_000,
 ) -> DataFrame:
     """The plan of the mix, with one row for each document and epoch in which it is used.
 
@@ -40,50 +46,36 @@ def mix_sources(
     columns are ``doc_id``, ``source``, ``selected``, ``epoch``, ``block`` (in its source), ``slot``
     and ``position`` (in the mix, from 0 and without gaps).
 
-    Weights are relative. They are exact if a period of ``max_period`` slots can express them, and
-    otherwise rounded down to whole slots of such a period. Weights of sources that lack a whole
-    block are ignored. A null source is one like any other, with the key ``None``. Repeated rows
-    count once, rows without ``doc_id`` are left out, and other columns are ignored.
+    Weights are relative, and are never rounded. A task schedules ``segment_slots`` slots or more,
+    which has no bearing on the result. Its run-up may be as long as the gap between two blocks of
+    the lightest source, so for a share below about 1e-8 choose larger blocks or group the sources.
+
+    Weights of sources that lack a whole block are ignored. A null source is one like any other,
+    with the key ``None``. Repeated rows count once, rows without ``doc_id`` are left out, and other
+    columns are ignored.
     """
-    if min(block_documents, max_epochs) < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("Blocks and epochs must be at least 1, and no weight may be negative.")
-    if len(weights) > max_period:
-        raise ValueError(f"A period of {max_period} slots is too short for so many sources.")
+    if min(block_documents, max_epochs, segment_slots) < 1 or min(weights.values(), default=0) < 0:
+        raise ValueError("Sizes and epochs must be at least 1, and no weight may be negative.")
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"There are more than {MAX_SOURCES} sources. Group them first.")
     spark = documents.sparkSession
     names = sorted((name for name in weights if weights[name]), key=lambda s: (s is None, s))
-    listed = spark.createDataFrame(list(enumerate(names)), "number long, name string")
+    listed = pa.table({"number": np.arange(len(names)), "name": pa.array(names, pa.string())})
     numbered = _members(documents).join(
-        F.broadcast(listed), F.col("source").eqNullSafe(F.col("name")), "left"
-    )
-    sizes = dict(numbered.where(F.col("number").isNotNull()).groupBy("number").count().collect())
-    blocks = {number: sizes[number] * max_epochs // block_documents for number in sorted(sizes)}
-    usable = [number for number in blocks if blocks[number]]
-    shares = period_shares([weights[names[number]] for number in usable], max_period)
-    slots = {number: own for number, own in zip(usable, pfair_slots(shares)) if own}
-    period = sum(shares)
-
-    def slot_of(number: int, block: int) -> int:
-        cycle, turn = divmod(block, len(slots[number]))
-        return cycle * period + slots[number][turn]
-
-    end = min((slot_of(number, blocks[number]) for number in slots), default=0)
-    sources = spark.createDataFrame(
-        [(number, sizes[number], len(own)) for number, own in slots.items()],
-        "number long, size long, share long",
+        F.broadcast(spark.createDataFrame(listed)), F.expr("source <=> name"), "left"
     )
-    turns = [(number, *turn) for number, own in slots.items() for turn in enumerate(own)]
-    columns = [pa.array([turn[field] for turn in turns], pa.int64()) for field in range(3)]
-    schedule = spark.createDataFrame(pa.table(columns, ["number", "turn", "offset"]))
+    numbered = saved(numbered.drop("name"), "mix-members")
+    sizes = numbered.where(F.col("number").isNotNull()).groupBy("number").count()
+    blocks = {number: size * max_epochs // block_documents for number, size in sizes.collect()}
+    stock = [blocks.get(number, 0) for number in range(len(names))]
+    shares = whole_shares([weights[name] if own else 0 for name, own in zip(names, stock)])
 
     draw = F.col("epoch") * F.col("size") + F.col("rank")
     placed = (
-        _with_rank(numbered.join(F.broadcast(sources), "number"), seed)
+        _with_rank(numbered.join(F.broadcast(sizes.toDF("number", "size")), "number"), seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.call_function("div", draw, F.lit(block_documents)))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(schedule), ["number", "turn"])
-        .withColumn("slot", F.expr("block div share") * period + F.col("offset"))
-        .where(F.col("slot") < end)
+        .join(_schedule(spark, shares, stock, segment_slots), ["number", "block"])
         .withColumn("position", F.col("slot") * block_documents + draw % block_documents)
         .select("doc_id", "number", "epoch", "block", "slot", "position")
     )
@@ -118,7 +110,7 @@ def stored_positions(documents: DataFrame) -> DataFrame:
 
 
 def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, max_sources: int = MAX_PERIOD
+    documents: DataFrame, exponent: float = 0.5, max_sources: int = MAX_SOURCES
 ) -> Weights:
     """Weights that keep large sources from dominating, and ask no source for more than it has.
 
@@ -132,29 +124,69 @@ def tempered_weights(
     return {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in sizes.items()}
 
 
-def period_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """How many slots of one period each weight gets."""
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights, as these are written."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    period = min(max_period, math.lcm(*((weight / total).denominator for weight in exact)))
-    return [math.floor(period * weight / total) for weight in exact]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
+
 
+def pfair_order(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+    """Each slot from ``start`` to ``stop`` with its source and block. Ties go to the first source.
 
-def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
-    """Each source's slots in one period, by earliest deadline. Ties go to the earlier source."""
+    The run-up begins where the oldest block that is not yet due at ``start`` was released. Blocks
+    from before then are all due sooner, so it matters how many of them still wait, but not which.
+    """
     period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased = [(0, source) for source, share in enumerate(shares) if share]
-    released = []
-    for slot in range(period):
+    sources = [source for source, share in enumerate(shares) if share]
+
+    def release(source: int, block: int) -> int:
+        return block * period // shares[source]
+
+    first = min(release(source, start * shares[source] // period) for source in sources)
+    done = [first * share // period for share in shares]
+    waiting = (source for source in sources if first * shares[source] % period)
+    for source in islice(waiting, first - sum(done)):
+        done[source] += 1
+    unreleased, released = sorted((release(each, done[each]), each) for each in sources), []
+    for slot in range(first, stop):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
-            deadline = math.ceil(Fraction((len(slots[source]) + 1) * period, shares[source]))
-            heapq.heappush(released, (deadline, source))
+            heapq.heappush(released, (_deadline(done[source], shares[source], period), source))
         _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
+        if slot >= start:
+            yield slot, source, done[source]
+        done[source] += 1
+        heapq.heappush(unreleased, (release(source, done[source]), source))
+
+
+def _deadline(block: int, share: int, period: int) -> int:
+    return ((block + 1) * period + share - 1) // share
+
+
+def _schedule(
+    spark: SparkSession, shares: list[int], stock: list[int], segment_slots: int
+) -> DataFrame:
+    """Each ``slot``'s source ``number`` and ``block``, until one asks for more than the stock."""
+    period, available = sum(shares), np.array(stock)
+    used = [(blocks, share) for blocks, share in zip(stock, shares) if share]
+    horizon = min((_deadline(blocks, share, period) for blocks, share in used), default=0)
+    longest_gap = min(horizon, max((period // share for _, share in used), default=0))
+    length = max(segment_slots, longest_gap // LONGEST_RUN_UP)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (each for batch in batches for each in batch["id"].to_pylist()):
+            order = pfair_order(shares, start, min(start + length, horizon))
+            while rows := list(islice(order, SLOTS_PER_BATCH)):
+                slot, number, block = np.array(rows).T
+                places = {"slot": slot, "number": number, "block": block}
+                yield pa.record_batch({**places, "is_missing": block >= available[number]})
+
+    starts = spark.range(0, horizon, length, max(1, math.ceil(horizon / length)))
+    slots = saved(map_batches(starts, fill, SLOT), "mix-slots")
+    end = slots.where("is_missing").agg(F.min("slot")).first()[0] or 0
+    # The table packs so well that Spark would take it for small enough to broadcast.
+    return slots.where(F.col("slot") < end).drop("is_missing").hint("merge")
 
 
 def _members(documents: DataFrame) -> DataFrame:

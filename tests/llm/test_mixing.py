@@ -1,8 +1,10 @@
 """Source mixing, by checking the deviation from the target at every prefix."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,14 +12,16 @@ from hypothesis import strategies as st
 from epitally.llm.mixing import (
     in_mix_order,
     mix_sources,
-    period_shares,
-    pfair_slots,
+    pfair_order,
     stored_positions,
     tempered_weights,
+    whole_shares,
 )
 from epitally.llm.queries import source_mix
 from tests.llm.corpora import documents_of, with_clashes
 
+SHARES = st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any)
+
 
 def worst_deviation(order: list, weights: dict) -> Fraction:
     exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
@@ -33,16 +37,45 @@ def corpus(spark, sizes: dict):
     return documents_of(spark, [None] * len(sources), source=sources)
 
 
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
+def earliest_deadline_first(shares: list[int], n_slots: int) -> list[tuple]:
+    weights = {n: Fraction(share, sum(shares)) for n, share in enumerate(shares) if share}
+    done, order = Counter(), []
+    for slot in range(n_slots):
+        released = [n for n, weight in weights.items() if math.floor(done[n] / weight) <= slot]
+        source = min(released, key=lambda n: math.ceil((done[n] + 1) / weights[n]))
+        order.append((slot, source, done[source]))
+        done[source] += 1
+    return order
+
+
+@given(SHARES)
 def test_every_prefix_is_less_than_a_block_off(shares):
-    taken = sorted((slot, n) for n, slots in enumerate(pfair_slots(shares)) for slot in slots)
-    assert [slot for slot, _ in taken] == list(range(sum(shares)))
-    assert worst_deviation([n for _, n in taken] * 2, dict(enumerate(shares))) < 1
+    slots, sources, _ = zip(*pfair_order(shares, 0, 2 * sum(shares)))
+    assert list(slots) == list(range(2 * sum(shares)))
+    assert worst_deviation(sources, dict(enumerate(shares))) < 1
+
+
+@given(SHARES)
+def test_a_segment_is_the_same_wherever_scheduling_starts(shares):
+    whole = earliest_deadline_first(shares, 130)
+    for start in range(120):
+        assert list(pfair_order(shares, start, start + 10)) == whole[start : start + 10]
+
+
+def test_weights_are_never_rounded():
+    assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
+    assert whole_shares([1000, 333, 1e-9]) == [10**12, 333 * 10**9, 1]
 
 
-def test_weights_are_exact_where_the_period_allows():
-    assert period_shares([0.5, 0.3, 0.2], 100) == [5, 3, 2]
-    assert period_shares([1000, 333, 1], 100) == [74, 24, 0]
+def test_a_long_mix_does_not_drift_or_lose_its_rarest_source(spark):
+    sizes = {"a": 150_001, "b": 69_997, "c": 1}
+    source = "CASE WHEN id < 150001 THEN 'a' WHEN id < 219998 THEN 'b' ELSE 'c' END AS source"
+    rows = spark.range(219_999).selectExpr("id AS doc_id", source)
+    mix = mix_sources(rows, sizes).toArrow().sort_by("position")
+    assert mix["position"].to_pylist() == list(range(219_999))
+    for name, size in sizes.items():
+        seen = np.cumsum(mix["source"].to_numpy() == name)
+        assert np.abs(seen * len(mix) - np.arange(1, len(mix) + 1) * size).max() < len(mix)
 
 
 @pytest.mark.parametrize("block", [1, 4])
@@ -81,6 +114,7 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     rows, weights = corpus(spark, {"a": 50, "b": 50}), {"a": 1, "b": 1}
     plan = sorted(mix_sources(rows, weights).collect())
     assert sorted(mix_sources(rows.repartition(7), weights).collect()) == plan
+    assert sorted(mix_sources(rows, weights, segment_slots=13).collect()) == plan
     assert sorted(mix_sources(rows, weights, seed=1).collect()) != plan
 
 
