@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from epitally.llm.arrays import merged_spans, ranges, run_starts, text_chunks
 from epitally.llm.jobs import map_batches, saved, text_of, text_results
 from epitally.llm.words import LOWER_ALPHANUMERIC, Vocabulary, Words, gram_hashes
+from epitally.operators.rows import look_up, with_costly_column
 
 SHINGLE_WORDS = 3
 SPANS = "array<struct<start: long, end: long>>"
+HIT_TYPES = {"hit_spans": SPANS, "item_ids": "array<string>"}
 MATCHES = f"n_words long, hit_spans {SPANS}, item_ids array<string>"
 
 
@@ -44,21 +47,32 @@ def find_contamination(
     null text has no words. Items without words match nothing, and those without id are not listed.
 
     The benchmark is measured first, and broadcast in blocks of about ``block_bytes``. Each block
-    takes two passes over the corpus and shuffles none of it. Between blocks, the corpus is stored.
+    takes two passes over the corpus and shuffles none of it. If there are several, only their hits
+    are stored, and these are joined to the corpus once.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("A window needs a word, and the containment must lie in (0, 1].")
+    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     n_blocks = max(1, math.ceil((size or 0) / block_bytes))
-    marked = documents.withColumns(
-        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for block in range(n_blocks):
+
+    def matches(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block)
         index = WindowIndex.of(own.toArrow(), window_words)
         index = index.with_prefixes(_corpus_counts(documents, index), min_containment)
-        marked = _with_matches(saved(marked, "contamination") if block else marked, index)
+        shared = spark.sparkContext.broadcast(index)
+        return text_results(spark, "text", lambda texts: shared.value.match(texts), MATCHES)
+
+    earlier = [_stored_hits(documents, matches(block)) for block in range(n_blocks - 1)]
+    found = matches(n_blocks - 1)
+    marked = _with_hits(documents, earlier).withColumns(
+        {
+            "n_words": found["n_words"],
+            "hit_spans": F.sort_array(F.concat("hit_spans", found["hit_spans"])),
+            "item_ids": F.sort_array(F.array_union("item_ids", found["item_ids"])),
+        }
+    )
     marked = marked.withColumn("n_hit", _covered(F.col("hit_spans")))
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
@@ -192,17 +206,29 @@ def _corpus_counts(documents: DataFrame, index: WindowIndex) -> np.ndarray:
     return np.bincount(found["shingle"].to_numpy(), found["count"].to_numpy(), minlength=size)
 
 
-def _with_matches(documents: DataFrame, index: WindowIndex) -> DataFrame:
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(index)
-    found = text_results(spark, "text", lambda texts: shared.value.match(texts), MATCHES)
-    return documents.withColumns(
-        {
-            "n_words": found["n_words"],
-            "hit_spans": F.sort_array(F.concat("hit_spans", found["hit_spans"])),
-            "item_ids": F.sort_array(F.array_union("item_ids", found["item_ids"])),
-        }
-    )
+def _text_digest() -> Column:
+    return F.sha2(text_of("text"), 256).alias("digest")
+
+
+def _stored_hits(documents: DataFrame, found: Column) -> DataFrame:
+    """What one block matches, once for each distinct text that it matches at all."""
+    matched = with_costly_column(documents.select("text"), "found", found)
+    hits = matched.where(F.size("found.hit_spans") > 0).select(_text_digest(), "found.*")
+    return saved(hits.dropDuplicates(["digest"]), "contamination")
+
+
+def _with_hits(documents: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """The documents with the ``HIT_TYPES`` columns that the stored blocks give them."""
+    no_hits = {name: F.array().cast(kind) for name, kind in HIT_TYPES.items()}
+    if not stored:
+        return documents.withColumns(no_hits)
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in HIT_TYPES]
+    hits = reduce(DataFrame.union, stored).groupBy("digest").agg(*lists)
+    # Inside a struct, no column of the documents can clash with those of the join.
+    packed, row = documents.select(F.struct("*").alias("row"), _text_digest()), F.col("row")
+    for name, nothing in no_hits.items():
+        row = row.withField(name, F.coalesce(name, nothing))
+    return look_up(packed, hits, ["digest"]).select(row.alias("row")).select("row.*")
 
 
 def _covered(spans: Column) -> Column:

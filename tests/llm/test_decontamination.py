@@ -61,6 +61,17 @@ def test_short_repeated_and_overlapping_items_in_one_block_or_several(spark, blo
         assert row.contaminated == (row.n_hit > 0)
 
 
+def test_several_blocks_store_only_the_hits_and_keep_every_row(spark):
+    items = [(n, prose(n, 12)) for n in range(8)]
+    texts = [" ".join(text for _, text in items)] * 3 + [None, *(prose(n, 30) for n in (20, 21))]
+    rows = with_clashes(documents_of(spark, texts, ids=[None] * 6), "row", "digest", "found")
+    found = find_contamination(rows, benchmark_of(spark, items), block_bytes=400)
+    assert sorted(row.n_hit for row in found.collect()) == [0, 0, 0, 96, 96, 96]
+    assert found.select("row", "digest", "found").distinct().collect() == [("clash",) * 3]
+    stored = spark.read.parquet(*found.inputFiles())
+    assert stored.count() == 1 and "text" not in stored.columns
+
+
 def test_a_window_never_spans_two_documents(spark):
     words = prose(1, 10).split()
     rows = documents_of(spark, [" ".join(words[:5]), " ".join(words[5:])])
