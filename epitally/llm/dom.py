@@ -4,18 +4,29 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 TEXT = "#text"
 OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
+WORD_CHARACTER = re.compile(r"\w")
 # Elements by what the HTML standard says of them: never shown as text, laid out as blocks, and
 # without an end tag.
-UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
+UNSEEN = frozenset(
+    "audio canvas datalist iframe noscript script select style svg template textarea title "
+    "video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+WHOLE_PAGE = frozenset(["html", "head", "body"])
+NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# An inline end tag looks for its element among so many open ones.
+END_TAG_REACH = 8
 # The open elements that a start tag ends, besides a paragraph.
 ENDS = {
     "li": {"li"},
@@ -44,7 +55,8 @@ def parse_page(html: str) -> list[Node]:
     """The nodes in page order, beginning with the root. A parent comes before its children.
 
     Inline elements are part of their text block, in which character references are decoded and
-    white space is reduced to single spaces.
+    white space is reduced to single spaces. Hidden ones are left out. A block that lies wholly in
+    named inline elements takes the attributes of the first.
     """
     builder = _TreeBuilder()
     # The parser raises on two things that browsers read as a comment and as an invalid character.
@@ -58,13 +70,27 @@ def parse_page(html: str) -> list[Node]:
     return nodes
 
 
+def is_hidden(attributes: dict[str, str | None]) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    return "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
+
+
+class _Inline(NamedTuple):
+    """An open inline element, with what it and those around it say of its text."""
+
+    tag: str
+    names: dict[str, str | None]
+    hidden: bool
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("#root", -1, 0, {})]
         self._open, self._open_tags = [0], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._in_link = False
         self._unseen: list[str] = []
+        self._begin_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
@@ -77,38 +103,65 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(tag, self._open[-1], len(self._open), dict(attrs)))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in UNSEEN:
             self._unseen.append(tag)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self.end_block()
+        elif tag not in VOID and tag not in WHOLE_PAGE:
+            self._open_inline(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.pop()
-        elif tag == "a":
-            self._in_link = False
         elif tag in BLOCKS:
             self.end_block()
             still_open = max(0, self._open_tags[tag] - 1)
             while self._open_tags[tag] > still_open:
                 self._close_current()
+        else:
+            self._close_inline(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+        if self._unseen or self._inline[-1].hidden:
+            return
+        self._pieces.append(data)
+        if self._in_link:
+            self._link_chars += len(data.strip())
+        if WORD_CHARACTER.search(data):
+            self._names.append(self._inline[-1].names)
+            self._has_plain_words |= not self._in_link
 
     def end_block(self) -> None:
         """Make a node of the text since the last block boundary, if there is any."""
         if text := " ".join("".join(self._pieces).split()):
-            sizes = len(text), min(len(text), self._link_chars)
-            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), {}, text, *sizes))
-        self._pieces, self._link_chars = [], 0
+            # Links with only separators between them are links throughout.
+            only_links = self._link_chars and not self._has_plain_words
+            sizes = len(text), len(text) if only_links else min(len(text), self._link_chars)
+            names = self._names[0] if self._names and all(self._names) else {}
+            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), names, text, *sizes))
+        self._begin_block()
+
+    def _begin_block(self) -> None:
+        self._pieces, self._names, self._link_chars, self._has_plain_words = [], [], 0, False
+        self._inline = [_Inline(TEXT, {}, False)]
+
+    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes
+        _, names, hidden = self._inline[-1]
+        names = names or {key: attributes[key] for key in NAMING_ATTRIBUTES if key in attributes}
+        self._inline.append(_Inline(tag, names, hidden or is_hidden(attributes)))
+
+    def _close_inline(self, tag: str) -> None:
+        if tag == "a":
+            self._in_link = False
+        for back, element in enumerate(reversed(self._inline[-END_TAG_REACH:]), 1):
+            if element.tag == tag:
+                del self._inline[-back:]
+                break
 
     @property
     def _current(self) -> str:

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
-from epitally.llm.dom import TEXT, Node
+from epitally.llm.dom import HEADINGS, NAMING_ATTRIBUTES, TEXT, Node, is_hidden
 
 N_FEATURES = 1 << 16
 FEATURES_PER_NODE = 7
 FRAME_SHARE = 0.95
-HEADLINES = frozenset(["h1", "h2"])
+HEADLINES = {"h1": 2, "h2": 1}
 # A headline and its text meet within so many levels of the tree.
 HEADLINE_REACH = 3
 # What pages call their main text, and what they call the furniture around it, in tags, roles,
@@ -29,19 +29,26 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset(["head", "header", "top"])
 MAIN_KINDS = ("article", "main", "named main")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words that count even when they are run together with others, as in "commentlist".
+JOINED_WORD = re.compile("advert|comment(?!ary)|content|cookie|footer|newsletter|sidebar")
+# What follows these in a name says what an element has or is about, as in "page-with-sidebar".
+QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
+# The headings that announce furniture.
+FURNITURE_HEADING = re.compile(
+    r"\W*(?:\d+ )?(?:(?:reader|user)s?\W* )?(?:comments?|replies|leave a (?:comment|reply)"
+    r"|advertisement|sponsored(?: \w+)?|(?:more|related) (?:articles|links|posts|stories)"
+    r"|most (?:popular|read)|you (?:may|might) also like)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def node_features(page: list[Node]) -> list[int]:
     """``FEATURES_PER_NODE`` numbers for each node, in a row."""
     prose = max(1, page[0].chars - page[0].link_chars)
     shares = [(node.chars - node.link_chars) / prose for node in page]
-    frames = _frames(page, shares)
-    kinds = [_kind(node, number in frames) for number, node in enumerate(page)]
-    strongest = next((kind for kind in MAIN_KINDS if kind in kinds), "")
-    zones = [""]
-    for node, kind in zip(page[1:], kinds[1:]):
-        zones.append(_zone(zones[node.parent], kind))
+    kinds = _kinds(page, shares)
+    zones = _zones(page, kinds)
+    strongest = next((kind for kind in MAIN_KINDS if kind in zones), "")
     numbers = []
     for node, kind, share, zone, place in zip(page, kinds, shares, zones, _places(page, zones)):
         links = 3 * node.link_chars // node.chars if node.chars else -1
@@ -77,12 +84,56 @@ def _lineage(page: list[Node], number: int) -> Iterator[int]:
         number = page[number].parent
 
 
-def _frames(page: list[Node], shares: list[float]) -> set[int]:
+def _kinds(page: list[Node], shares: list[float]) -> list[str]:
+    """What each node says that it is. Of several articles, all but the leading one are furniture."""
+    ranks = _headline_ranks(page)
+    frames = _frames(page, shares, ranks)
+    announced = {n for n in _announced(page) - frames if ranks[n] < HEADLINES["h1"]}
+    kinds = [
+        "furniture" if number in announced else _kind(node, number in frames)
+        for number, node in enumerate(page)
+    ]
+    if kinds.count("article") > 1:
+        zones = _zones(page, kinds)
+        articles = [n for n, kind in enumerate(kinds) if kind == zones[n] == "article"]
+        leading = max(articles, key=lambda n: (ranks[n], shares[n]), default=0)
+        for number in articles:
+            is_whole = shares[number] >= FRAME_SHARE * shares[leading]
+            if not (is_whole and leading in islice(_lineage(page, number), HEADLINE_REACH)):
+                kinds[number] = "furniture"
+    return kinds
+
+
+def _is_furniture_heading(page: list[Node], node: Node) -> bool:
+    tag = page[node.parent].tag
+    return tag in HEADINGS and tag != "h1" and bool(FURNITURE_HEADING.fullmatch(node.text))
+
+
+def _announced(page: list[Node]) -> set[int]:
+    """The elements that open with a heading such as "3 comments"."""
+    headings = (node.parent for node in page if _is_furniture_heading(page, node))
+    return {number - 1 for number in headings if page[number].parent == number - 1} - {0}
+
+
+def _headline_ranks(page: list[Node]) -> list[int]:
+    """For each node, 2 if it holds a headline in an ``h1``, 1 if in an ``h2``, and else 0."""
+    ranks = [0] * len(page)
+    for number in range(len(page) - 1, 0, -1):
+        node = page[number]
+        if node.tag == TEXT and not _is_furniture_heading(page, node):
+            ranks[number] = HEADLINES.get(page[node.parent].tag, 0)
+        ranks[node.parent] = max(ranks[node.parent], ranks[number])
+    return ranks
+
+
+def _frames(page: list[Node], shares: list[float], ranks: list[int]) -> set[int]:
     """The elements that hold nearly the whole page, or its ``main``, or its article's headline.
 
-    They are no furniture, even if they are named after some, as in ``layout-with-sidebar``.
+    They are no furniture, even if they are named after some, as in ``sidebar-layout``. A long
+    thread of comments may be nearly the whole page, too, but it leaves the headline outside.
     """
-    frames = {number for number, share in enumerate(shares) if share >= FRAME_SHARE}
+    large = (number for number, share in enumerate(shares) if share >= FRAME_SHARE)
+    frames = {number for number in large if ranks[number] or not ranks[0]}
     in_article = [False]
     for number, node in enumerate(page[1:], 1):
         in_article.append(in_article[node.parent] or node.tag == "article")
@@ -93,14 +144,19 @@ def _frames(page: list[Node], shares: list[float]) -> set[int]:
     return frames
 
 
+@lru_cache(maxsize=4096)
+def _name_words(names: str) -> frozenset[str]:
+    own = QUALIFIER.sub("", names)
+    return frozenset([*map(str.lower, NAME_PART.findall(own)), *JOINED_WORD.findall(own.lower())])
+
+
 def _kind(node: Node, is_frame: bool) -> str:
     """What an element says that it is."""
-    attributes, words = node.attributes, set()
+    attributes, words = node.attributes, frozenset()
     if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {part.lower() for part in NAME_PART.findall(names)}
-        if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
+        if is_hidden(attributes) or FURNITURE_HEADING.fullmatch(attributes.get("aria-label") or ""):
             return "furniture"
+        words = _name_words(" ".join(attributes.get(name) or "" for name in NAMING_ATTRIBUTES))
     if not is_frame or node.tag in FURNITURE_TAGS - {"form"}:
         if words & FURNITURE_WORDS or node.tag in FURNITURE_TAGS:
             return "furniture"
@@ -111,6 +167,13 @@ def _kind(node: Node, is_frame: bool) -> str:
     return "named main" if words & MAIN_WORDS else ""
 
 
+def _zones(page: list[Node], kinds: list[str]) -> list[str]:
+    zones = [""]
+    for node, kind in zip(page[1:], kinds[1:]):
+        zones.append(_zone(zones[node.parent], kind))
+    return zones
+
+
 def _zone(outer: str, kind: str) -> str:
     """The part of the page that a node lies in, given that of its parent and its own kind."""
     if not kind or outer == "furniture" or (outer == "article" and kind in MAIN_KINDS):

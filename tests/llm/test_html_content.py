@@ -46,12 +46,19 @@ def model(spark):
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; &am", ["<p> &amp; é😀 &am"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", [*"abcde"]),
         ("<svg><svg><text>no</text></svg>no</svg><![if x]>yes", ["yes"]),
+        ("a<span hidden>b<b>c</span>d<input hidden>e<i style='display: none'>f<p>g", ["ade", "g"]),
+        ("<video src=a>No video for you.</video>a", ["a"]),
     ],
 )
 def test_text_blocks(html, blocks):
     assert [node.text for node in parse_page(html) if node.text] == blocks
 
 
+def test_a_block_takes_the_name_of_an_inline_element_that_holds_all_of_it():
+    page = parse_page("<p> <span class=ad><b>Buy</b> now</span>!<p>An <span class=ad>ad</span>")
+    assert [node.attributes for node in page if node.text] == [{"class": "ad"}, {}]
+
+
 @given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=3)).map("".join))
 def test_any_text_parses_to_a_tree(html):
     nodes = parse_page(html)
