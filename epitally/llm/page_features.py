@@ -85,7 +85,7 @@ def _lineage(page: list[Node], number: int) -> Iterator[int]:
 
 
 def _kinds(page: list[Node], shares: list[float]) -> list[str]:
-    """What each node says that it is. Of several articles, all but the leading one are furniture."""
+    """What each node says that it is. Of several articles, all but one are furniture."""
     ranks = _headline_ranks(page)
     frames = _frames(page, shares, ranks)
     announced = {n for n in _announced(page) - frames if ranks[n] < HEADLINES["h1"]}
