@@ -1,14 +1,19 @@
 """Questions about paths, answered by whichever file system Spark itself would use for them."""
 
+from functools import cache
+
 from pyspark.sql import SparkSession
 
+# No file system allows this character in a path.
+SEPARATOR = "\0"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._to_path, self._paths_of, self._wrap = _java_functions(spark.sparkContext._jvm)
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
@@ -38,22 +43,20 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return [match.getPath().getName() for match in self._glob(pattern)]
+        return [parts[-1] for parts in self._split_paths(pattern)]
 
     def parent_names(self, pattern: str) -> list[str]:
         """The names of the folders that directly hold an entry matching a glob pattern."""
-        return [match.getPath().getParent().getName() for match in self._glob(pattern)]
+        return [parts[-2] for parts in self._split_paths(pattern)]
 
     def first_name(self, pattern: str) -> str | None:
         """The name of one entry that matches a glob pattern, if there is any."""
-        matches = self._glob(pattern)
-        return matches[0].getPath().getName() if matches else None
+        return next(iter(self.names(pattern)), None)
 
     def relative_paths(self, pattern: str) -> list[str]:
         """The paths, from this folder on, of the entries that match a glob pattern."""
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in self._glob(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return ["/".join(parts[-depth:]) for parts in self._split_paths(pattern)]
 
     def size(self, pattern: str) -> int:
         """The bytes in the files that match a glob pattern."""
@@ -71,3 +74,16 @@ class Folder:
 
     def _glob(self, pattern: str):
         return self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or []
+
+    def _split_paths(self, pattern: str) -> list[list[str]]:
+        """The parts of each matching path. They leave the JVM as one text, not call by call."""
+        if not (matches := self._glob(pattern)):
+            return []
+        listing = self._wrap(self._paths_of(matches)).mkString(SEPARATOR)
+        return [path.split("/") for path in listing.split(SEPARATOR)]
+
+
+@cache
+def _java_functions(jvm) -> tuple:
+    hadoop = jvm.org.apache.hadoop.fs
+    return hadoop.Path, hadoop.FileUtil.stat2Paths, jvm.scala.collection.mutable.ArraySeq.make

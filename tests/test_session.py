@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from epitally.session import cached, checkpointed, scratch_folder
+from epitally.storage import Folder
 
 
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
@@ -32,3 +33,15 @@ def test_a_cache_is_released_even_if_the_job_fails(spark):
         assert rows.storageLevel.useDisk
         raise OSError("stopped by the test")
     assert not rows.storageLevel.useDisk
+
+
+def test_a_folder_lists_names_with_any_characters(spark, tmp_path):
+    names = ["a b", "c,d", "line\nbreak", "é%20#?"]
+    for name in names:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "mark").touch()
+    folder = Folder(spark, str(tmp_path))
+    assert folder.names("*") == folder.parent_names("*/mark") == names
+    assert folder.relative_paths("*/m*") == [f"{name}/mark" for name in names]
+    assert folder.names("absent") == folder.names("absent*") == []
+    assert folder.first_name("absent*") is None
