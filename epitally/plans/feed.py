@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.formats import PAYLOAD_PARQUET
 from epitally.operators.calendar import list_dates
 from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings, state_indices
 from epitally.operators.rollup import rollup
@@ -21,7 +22,8 @@ from epitally.sources.live_feed import Feed, unanswered
 def response_log(spark: SparkSession, path: str) -> PartitionedTable:
     """The table in which every answer of the feed is kept, by the day that was asked for."""
     notes = schema(error=STRING, records=BIGINT, outcome=STRING)
-    return PartitionedTable(spark, path, StructType([*FEED_RESPONSES, *notes]), "feed_date")
+    layout = StructType([*FEED_RESPONSES, *notes])
+    return PartitionedTable(spark, path, layout, "feed_date", PAYLOAD_PARQUET)
 
 
 def fetch_into_log(

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from epitally.functions.values import valid_date
 from epitally.operators.calendar import list_dates
 from epitally.operators.json_records import DECLARED_FIELDS, explode_records
 from epitally.operators.messages import archive_rows, is_malformed, once_each, open_messages, usable
 from epitally.operators.rollup import rollup
-from epitally.operators.validation import accepted, check_for_rollup, rejected
+from epitally.operators.validation import OK, check_for_rollup, rejected, typed_fields
 from epitally.operators.versions import CHUNK, PUBLISH_ORDER, current_messages
 from epitally.schemas import (
     BIGINT,
@@ -96,15 +95,16 @@ def index_messages(
     owned = Folder(spark, f"{folder}/own_dates")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(open_messages(once_each(batch), DECLARED_FIELDS)) as opened:
-            _quarantine(opened, folder, batch_id)
+        with cached(_checked_records(once_each(batch))) as checked:
+            _quarantine(checked, folder, batch_id)
             origin = ["batch_date", "message_id"]
-            records = check_for_rollup(explode_records(usable(opened), *origin))
-            set_aside_from_batch(rejected(records), folder, "records", batch_id)
-            kept = accepted(records, STATE_DAILY, *origin)
+            records = usable(checked).withColumn("status", F.col("record_status"))
+            refused = rejected(records).select(*origin, "position", "record", "status")
+            set_aside_from_batch(refused, folder, "records", batch_id)
+            kept = records.where(F.col("status") == OK)
             sums.record(rollup(kept, [*origin, "date", "state"]), batch_id)
-            own_dates = F.transform(F.array_distinct("objects.date"), valid_date)
-            changed = inbox.receive(usable(opened).withColumn("dates", own_dates), batch_id)
+            own_dates = records.groupBy(*HEADER).agg(F.collect_set("date").alias("dates"))
+            changed = inbox.receive(own_dates, batch_id)
 
         # Superseded messages count here too, since the dates that they fed must be taken back.
         borne = list_dates(inbox.read(changed).select(F.explode("dates").alias("date")))
@@ -124,6 +124,31 @@ def _deliveries(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGES.names, *{"feed_date"}.intersection(messages.columns))
 
 
+def _checked_records(messages: DataFrame) -> DataFrame:
+    """A typed row for each record of a usable message, and one row for any other message.
+
+    These rows are cached, so they keep text only where it will be set aside: the ``data`` of a
+    malformed message, and a ``record`` whose ``record_status`` is not ok.
+    """
+    objects = F.when(F.col("status") == OK, F.col("objects")).otherwise(F.array(F.lit(None)))
+    opened = open_messages(messages, DECLARED_FIELDS).withColumns(
+        {
+            "objects": objects,
+            "data": F.when(is_malformed(), F.col("data")),
+            "message_status": F.col("status"),
+        }
+    )
+    return check_for_rollup(explode_records(opened, *HEADER, "data", "message_status")).select(
+        *HEADER,
+        "data",
+        F.col("message_status").alias("status"),
+        "position",
+        F.when(F.col("status") != OK, F.col("record")).alias("record"),
+        F.col("status").alias("record_status"),
+        *typed_fields(STATE_DAILY),
+    )
+
+
 def _only_growing(received: DataFrame, batch_id: int) -> list[date]:
     """The days to which a batch brings neither a higher version nor a newer copy of a chunk."""
     is_earlier, sent = F.col("batch_id") < batch_id, F.struct(*PUBLISH_ORDER)
