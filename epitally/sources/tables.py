@@ -21,7 +21,7 @@ def stream_parquet(
     # Spark reads a partition column after all others, but can only tell it from files that exist.
     # With the date declared last, the columns line up even if the folder is still empty.
     date_last = StructType(sorted(layout, key=lambda column: column.dataType == DATE))
-    reader = spark.readStream.schema(date_last)
+    reader = _session_for(spark, path, layout).readStream.schema(date_last)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

@@ -80,7 +80,8 @@ def keep_calendar_totals(
     """Keep each state's totals for every stretch of ``days`` consecutive calendar days.
 
     Each batch logs its sums by day, and only those are spread over the windows. A sliding
-    ``window`` on the records themselves would first copy every one of them ``days`` times.
+    ``window`` on the records themselves would first copy every one of them ``days`` times. The sums
+    are dealt out by state beforehand, so that a task holds the windows of its own states only.
     """
     spark = records.sparkSession
     daily = BatchLog(spark, f"{folder}/daily", schema(date=DATE, state=STRING, **COUNTS), "date")
@@ -95,7 +96,8 @@ def keep_calendar_totals(
         sums = daily.read([day for day in daily.dates() if _day_number(day) in needed])
         first_days = F.sequence(F.date_sub("date", days - 1), F.col("date"))
         windows = (
-            sums.withColumn("first_day", F.explode(first_days))
+            sums.repartition("state")
+            .withColumn("first_day", F.explode(first_days))
             .where(F.unix_date("first_day").isin(starts))
             .groupBy("first_day", "state")
             .agg(*totals(COUNTS))
