@@ -23,6 +23,7 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+COMPACT_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 # For rows that carry a payload, which is long and repeats its field names with every record.
 PAYLOAD_PARQUET = FileFormat(

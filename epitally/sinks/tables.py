@@ -32,7 +32,10 @@ def empty_frame(spark: SparkSession, layout: StructType) -> DataFrame:
 
 
 class PartitionedTable:
-    """A table with one folder for each value of a column, usually the date."""
+    """A table with one folder for each value of a column, usually the date.
+
+    Rows are shuffled by that column to be written, unless ``rebalance`` is off.
+    """
 
     def __init__(
         self,
@@ -41,6 +44,7 @@ class PartitionedTable:
         layout: StructType,
         partition_by: str = "date",
         file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -48,6 +52,7 @@ class PartitionedTable:
         self.layout = layout
         self.partition_by = partition_by
         self.file_format = file_format
+        self.rebalance = rebalance
 
     @staticmethod
     def for_rows(rows: DataFrame, path: str, partition_by: str = "date") -> "PartitionedTable":
@@ -131,7 +136,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-        arranged = rows.to(self.layout).hint("rebalance", self.partition_by)
+        typed = rows.to(self.layout)
+        arranged = typed.hint("rebalance", self.partition_by) if self.rebalance else typed
         return self.file_format.writer(arranged).partitionBy(*self._partition_columns())
 
     def _write(self, writer: DataFrameWriter) -> None:
@@ -167,8 +173,17 @@ class BatchLog(PartitionedTable):
     only its own rows, so each batch counts exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: StructType, by: str) -> None:
-        super().__init__(spark, path, StructType([*layout, StructField("batch_id", BIGINT)]), by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: StructType,
+        by: str,
+        file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
+    ) -> None:
+        stamped = StructType([*layout, StructField("batch_id", BIGINT)])
+        super().__init__(spark, path, stamped, by, file_format, rebalance)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as those of this batch."""

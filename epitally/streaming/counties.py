@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from epitally.formats import COMPACT_PARQUET
 from epitally.functions.measures import totals
 from epitally.operators.calendar import list_dates
 from epitally.operators.rollup import COUNTY_PRECEDENCE
-from epitally.operators.rows import all_present, without_matches
+from epitally.operators.rows import all_present, with_costly_column, without_matches
 from epitally.schemas import (
     BIGINT,
     COUNTY_DAILY,
@@ -45,13 +46,14 @@ def keep_state_sums(records: DataFrame, folder: str, interval: str | None = None
     """
     spark = records.sparkSession
     layout = StructType([*COUNTY_DAILY, *schema(row_hash=BIGINT)])
-    seen = BatchLog(spark, f"{folder}/records", layout, "date")
+    seen = BatchLog(spark, f"{folder}/records", layout, "date", COMPACT_PARQUET, rebalance=False)
     table = state_sums_table(spark, folder)
     sums = BatchLog(spark, f"{folder}/batch_sums", table.layout, "date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        hashed = batch.distinct().withColumn("row_hash", F.xxhash64(*COUNTY_DAILY.names))
-        seen.record(_unseen(hashed, seen, batch_id), batch_id)
+        row_hash = F.xxhash64(*COUNTY_DAILY.names)
+        unseen = _unseen(batch.withColumn("row_hash", row_hash), seen, batch_id).drop("row_hash")
+        seen.record(_distinct_in_order(unseen).withColumn("row_hash", row_hash), batch_id)
         by_state = seen.of_batch(batch_id).groupBy(*STATE_DAY)
         sums.record(by_state.agg(F.count("*").alias("records"), *totals(MEASURES)), batch_id)
         so_far = sums.read(sums.days_of(batch_id)).groupBy(*STATE_DAY)
@@ -68,6 +70,23 @@ def _unseen(hashed: DataFrame, seen: BatchLog, batch_id: int) -> DataFrame:
     return without_matches(hashed, suspects.where(F.col("batch_id").isin(batches)), hashed.columns)
 
 
+def _distinct_in_order(records: DataFrame) -> DataFrame:
+    """Each record once, ready to be written by date, after a single shuffle.
+
+    A task gets a range of counties in one week. It thus writes few files, and a county's names
+    travel next to their repeats and compress. The ranges split on every column, so no key is hot.
+    """
+    leading, week = ["week", "state", "uid"], F.floor(F.unix_date("date") / 7)
+    # Spark would drop a sort that only a plain projection separates from the shuffle.
+    return (
+        with_costly_column(records.sortWithinPartitions("uid"), "week", week)
+        .repartitionByRange(*leading, *[name for name in records.columns if name not in leading])
+        .distinct()
+        .drop("week")
+        .sortWithinPartitions(*STATE_DAY, "uid")
+    )
+
+
 def calendar_totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The table that :func:`keep_calendar_totals` maintains."""
     layout = schema(first_day=DATE, last_day=DATE, state=STRING, **COUNTS)

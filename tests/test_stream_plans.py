@@ -29,3 +29,10 @@ def test_days_are_dealt_out_by_state_before_they_multiply(spark, awkward_tables,
     assert re.search(r"Exchange hashpartitioning\(state#\d+, \d+\)", before)
     assert "ENSURE_REQUIREMENTS" not in after
     assert_matches_sql(result, streams.STREAM_CALENDAR_WINDOW_TOTALS_SQL, awkward_tables)
+
+
+def test_whole_records_are_shuffled_once_to_be_remembered(spark, awkward_tables, plan_that_wrote):
+    result = streams.stream_state_rollup(spark, awkward_tables)
+    assert plan_that_wrote["row_hash"].count("Exchange") == 1
+    assert "Sort [uid" in plan_that_wrote["row_hash"].partition("Exchange")[2]
+    assert_matches_sql(result, streams.STREAM_STATE_ROLLUP_SQL, awkward_tables)
