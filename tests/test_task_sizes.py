@@ -4,10 +4,12 @@ from random import Random
 
 import pytest
 
+from epitally.queries import all_queries, sql_of
 from epitally.schemas import COUNTY_DAILY
 from epitally.session import DENSE_TASK_BYTES, SHUFFLE_PARTITIONS, session_for_dense_table
 from epitally.sources.tables import read_table
 from tests.building import day, deliver
+from tests.comparing import assert_matches_sql
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -57,3 +59,21 @@ def test_shuffles_grow_with_the_table_and_the_callers_settings_hold(session):
     assert int(large.conf.get(SCAN_SIZE)) == 2048
     assert own.items() <= large.conf.getAll.items()
     assert session_for_dense_table(session, DENSE_TASK_BYTES) is session
+
+
+def assert_runs_in_small_tasks(session, name: str, data_dir: str) -> None:
+    query, context = all_queries()[name], session.sparkContext
+    result = query(session, data_dir)
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_matches_sql(result, sql_of(query), data_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(name))).stageIds)
+    assert tracker.getStageInfo(scan).numTasks >= FILES
+    assert int(result.sparkSession.conf.get(SHUFFLE_SIZE)) <= DENSE_TASK_BYTES
+
+
+def test_corrections_are_absorbed_in_small_tasks(session, large_tables):
+    assert_runs_in_small_tasks(session, "absorb_negative_corrections", large_tables)
