@@ -7,6 +7,7 @@ import pytest
 from epitally.queries import all_queries, sql_of
 from epitally.schemas import COUNTY_DAILY
 from epitally.session import DENSE_TASK_BYTES, SHUFFLE_PARTITIONS, session_for_dense_table
+from epitally.sinks.upsert import KeyedTable
 from epitally.sources.tables import read_table
 from tests.building import day, deliver
 from tests.comparing import assert_matches_sql
@@ -77,3 +78,16 @@ def assert_runs_in_small_tasks(session, name: str, data_dir: str) -> None:
 
 def test_corrections_are_absorbed_in_small_tasks(session, large_tables):
     assert_runs_in_small_tasks(session, "absorb_negative_corrections", large_tables)
+
+
+def test_a_backlog_of_reports_is_merged_in_small_tasks(session, large_tables, monkeypatch):
+    tasks, upsert = [], KeyedTable.upsert
+
+    def counted(table, rows, batch_id):
+        tasks.append(rows.rdd.getNumPartitions())
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", counted)
+    query = all_queries()["stream_latest_county_report"]
+    assert_matches_sql(query(session, large_tables), sql_of(query), large_tables)
+    assert min(tasks) >= FILES
