@@ -91,3 +91,7 @@ def test_a_backlog_of_reports_is_merged_in_small_tasks(session, large_tables, mo
     query = all_queries()["stream_latest_county_report"]
     assert_matches_sql(query(session, large_tables), sql_of(query), large_tables)
     assert min(tasks) >= FILES
+
+
+def test_the_feed_is_validated_in_small_tasks(session, large_tables):
+    assert_runs_in_small_tasks(session, "validate_county_feed", large_tables)
