@@ -7,6 +7,7 @@ from epitally.functions.measures import total
 from epitally.operators.calendar import WINDOW_DATES
 from epitally.operators.rollup import one_report_per_day
 from epitally.operators.rows import all_present
+from epitally.operators.tasks import tasks_needed
 from epitally.schemas import DAILY_COUNTS
 
 CUMULATIVE_COUNTS = ("confirmed", "deaths")
@@ -14,9 +15,24 @@ FOLD_BLOCK = 32
 
 
 def daily_cases(records: DataFrame) -> DataFrame:
-    """The sum of new ``cases`` per non-null uid and date."""
-    keyed = records.where(all_present("uid", "date"))
-    return keyed.groupBy("uid", "date").agg(total("confirmed_daily").alias("cases"))
+    """The sum of new ``cases`` per non-null uid and date.
+
+    There are nearly as many sums as records. So if a task has too many, they are dealt out before
+    anything is added up, and then by county to as many small tasks. In between they are summed per
+    ``origin``, the task that read them, so that no key is hot.
+    """
+    dated = records.where(all_present("uid", "date"))
+    keyed = dated.select("uid", "date", F.col("confirmed_daily").alias("cases"))
+    cases = total("cases").alias("cases")
+    if tasks := tasks_needed(keyed):
+        keyed = (
+            keyed.withColumn("origin", F.spark_partition_id())
+            .repartition(tasks, "uid", "origin")
+            .groupBy("uid", "origin", "date")
+            .agg(cases)
+            .repartition(tasks, "uid")
+        )
+    return keyed.groupBy("uid", "date").agg(cases)
 
 
 def cumulative_mismatches(records: DataFrame) -> DataFrame:
