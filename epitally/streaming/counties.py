@@ -12,6 +12,7 @@ from epitally.functions.measures import totals
 from epitally.operators.calendar import list_dates
 from epitally.operators.rollup import COUNTY_PRECEDENCE
 from epitally.operators.rows import all_present, with_costly_column, without_matches
+from epitally.operators.tasks import in_small_tasks
 from epitally.schemas import (
     BIGINT,
     COUNTY_DAILY,
@@ -133,7 +134,9 @@ def latest_reports_table(spark: SparkSession, folder: str) -> KeyedTable:
     )
 
     def merge(reports: DataFrame) -> DataFrame:
-        merged = reports.groupBy("uid").agg(
+        # To find the greatest struct, Spark sorts all rows of a task.
+        by_county = in_small_tasks(reports, "uid").groupBy("uid")
+        merged = by_county.agg(
             F.max(F.struct("date", *COUNTY_PRECEDENCE)).alias("report"),
             F.min("first_date").alias("first_date"),
             F.sum("records").alias("records"),

@@ -6,6 +6,8 @@ import pytest
 
 from epitally.operators import tasks
 from epitally.queries import all_queries, sql_of
+from epitally.sinks.tables import PartitionedTable
+from tests.building import bag, day, rows_of
 from tests.comparing import assert_matches_sql
 
 COUNTIES, DAYS = 80_000, 20
@@ -50,3 +52,22 @@ def test_daily_cases_are_summed_and_ordered_in_small_tasks(spark, one_row_group,
 def test_daily_cases_are_the_same_when_dealt_out(spark, awkward_tables, tiny_tasks, name):
     query = all_queries()[name]
     assert_matches_sql(query(spark, awkward_tables), sql_of(query), awkward_tables)
+
+
+def test_the_latest_reports_are_sorted_in_small_tasks(spark, one_row_group, capsys, monkeypatch):
+    replace = PartitionedTable.replace
+
+    def explained(table, rows):
+        rows.explain()
+        replace(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "replace", explained)
+    reports = all_queries()["stream_latest_county_report"](spark, one_row_group)
+    assert_deals_out_what_it_reads(capsys.readouterr().out)
+    spans = reports.groupBy("first_date", "date", "records").count()
+    assert rows_of(spans) == bag((day(1), day(DAYS), DAYS, COUNTIES))
+
+
+def test_the_latest_reports_are_the_same_when_dealt_out(spark, awkward_tables, tiny_tasks):
+    query = all_queries()["stream_latest_county_report"]
+    assert_matches_sql(query(spark, awkward_tables), sql_of(query), awkward_tables)
