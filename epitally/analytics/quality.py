@@ -7,10 +7,14 @@ from epitally.functions.measures import total, totals
 from epitally.functions.values import date_literal
 from epitally.operators.calendar import ReportingCalendar, date_span
 from epitally.operators.rows import all_present
+from epitally.operators.tasks import in_small_tasks
 
 
 def validate_feed(records: DataFrame) -> DataFrame:
-    """Per date, null included: how many records fail each check, and the change in volume."""
+    """Per date, null included: how many records fail each check, and the change in volume.
+
+    Distinct uids are counted exactly, as bits of a mask that up to 64 neighbouring uids share.
+    """
     counts = ["confirmed", "deaths", "confirmed_daily", "deaths_daily"]
     checks = {
         "no_uid": F.col("uid").isNull(),
@@ -19,12 +23,15 @@ def validate_feed(records: DataFrame) -> DataFrame:
         "null_counts": ~all_present(*counts),
         "negative_counts": F.least(*counts) < 0,
     }
-    per_county = records.groupBy("date", "uid").agg(
+    checked = records.withColumns({"block": F.shiftright("uid", 6), **checks})
+    narrow = in_small_tasks(checked.select("date", "block", "uid", *checks), "date", "block")
+    per_block = narrow.groupBy("date", "block").agg(
         F.count("*").alias("records"),
-        *[F.count_if(test).alias(name) for name, test in checks.items()],
+        *[F.count_if(name).alias(name) for name in checks],
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(uid & 63))"))).alias("uids"),
     )
-    surplus = total(F.when(all_present("uid"), F.col("records") - 1))
-    per_date = per_county.groupBy("date").agg(
+    surplus = total(F.col("records") - F.col("uids"))
+    per_date = per_block.groupBy("date").agg(
         *totals(["records", *checks]), surplus.alias("surplus_rows")
     )
     # This window sees one row per date.

@@ -6,8 +6,9 @@ import pytest
 
 from epitally.operators import tasks
 from epitally.queries import all_queries, sql_of
+from epitally.schemas import COUNTY_DAILY
 from epitally.sinks.tables import PartitionedTable
-from tests.building import bag, day, rows_of
+from tests.building import bag, day, deliver, rows_of
 from tests.comparing import assert_matches_sql
 
 COUNTIES, DAYS = 80_000, 20
@@ -71,3 +72,16 @@ def test_the_latest_reports_are_sorted_in_small_tasks(spark, one_row_group, caps
 def test_the_latest_reports_are_the_same_when_dealt_out(spark, awkward_tables, tiny_tasks):
     query = all_queries()["stream_latest_county_report"]
     assert_matches_sql(query(spark, awkward_tables), sql_of(query), awkward_tables)
+
+
+def test_repeated_counties_are_counted_in_small_tasks(spark, one_row_group, capsys):
+    all_queries()["validate_county_feed"](spark, one_row_group).explain()
+    assert_deals_out_what_it_reads(capsys.readouterr().out)
+
+
+def test_uids_of_any_size_and_sign_are_told_apart(spark, tmp_path, tiny_tasks):
+    uids = [*range(-130, 130), 2**32, 2**38, 2**63 - 1, -(2**63), None]
+    rows = [{"uid": uid, "date": date} for uid in uids + uids[::3] for date in (day(1), None)]
+    deliver(tmp_path / "county_daily.parquet", COUNTY_DAILY, rows)
+    query = all_queries()["validate_county_feed"]
+    assert_matches_sql(query(spark, str(tmp_path)), sql_of(query), str(tmp_path))
