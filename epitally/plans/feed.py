@@ -12,7 +12,7 @@ from epitally.operators.indices import DEFAULT_SETTINGS, IndexSettings, state_in
 from epitally.operators.rollup import rollup
 from epitally.operators.validation import accepted, check_for_rollup, is_not_dated, rejected
 from epitally.schemas import BIGINT, COUNTY_DAILY, FEED_RESPONSES, STATE_DAILY, STRING, schema
-from epitally.session import cached, checkpointed
+from epitally.session import cached, checkpointed, releasing_shuffles
 from epitally.sinks.tables import PartitionedTable, set_aside
 from epitally.sinks.topic import Topic
 from epitally.sources.feed import READY, as_messages, records_of, scan_feed
@@ -30,7 +30,8 @@ def fetch_into_log(
     feed: Feed, requests: DataFrame, log: PartitionedTable, run_time: datetime | None = None
 ) -> None:
     """Send the requests, many at once, and append every answer or failure to the log."""
-    log.append(feed.ask(requests, run_time))
+    with releasing_shuffles(requests.sparkSession):
+        log.append(feed.ask(requests, run_time))
 
 
 def poll_feed(
@@ -55,13 +56,18 @@ def poll_and_publish(feed: Feed, run_time: datetime, log: PartitionedTable, topi
 
     Each run's ready answers form one publication, and a run without any makes none. Answers that an
     earlier run logged but did not get to publish are sent now.
+
+    A run seldom brings more than a day's bodies, so the tasks that fetch them also log them, in
+    files of their own. Gathering them by day would put them on disk once more.
     """
     yesterday = run_time.astimezone(UTC).date() - timedelta(1)
-    poll_feed(feed, yesterday, yesterday, log, run_time)
+    poll_feed(feed, yesterday, yesterday, log.without_rebalancing(), run_time)
     run = F.unix_micros("requested_at")
     ready = log.read().where(F.col("outcome") == READY)
     published = set(topic.publications())
-    for micros, days in sorted(ready.groupBy(run).agg(F.collect_set("feed_date")).collect()):
+    with releasing_shuffles(log.spark):
+        runs = ready.groupBy(run).agg(F.collect_set("feed_date")).collect()
+    for micros, days in sorted(runs):
         if f"poll-at-{micros}" not in published:
             answers = log.read(days).where((F.col("outcome") == READY) & (run == micros))
             topic.publish(as_messages(answers), f"poll-at-{micros}")
